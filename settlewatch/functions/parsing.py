@@ -10,7 +10,7 @@ from settlewatch.schemas import MONEY, STRING, struct_of
 
 # Spark's own casts are more lenient than the wire formats, so text must match one of these first.
 _INTEGER = r"[+-]?\d++"
-_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _DAY = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -37,9 +37,12 @@ def parse_integer(text: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """A decimal number with optional sign and exponent, taken half away from zero to whole cents."""
     text = F.trim(text)
-    # An extreme exponent makes even try_cast to decimal raise or stall, so the size is checked first.
-    size = F.abs(F.when(_matches(text, _NUMBER), text).try_cast("double"))
-    return F.when(size < 1e9, F.when(size < 1e-3, "0").otherwise(text)).try_cast(MONEY)
+    return (
+        F.when(_matches(text, rf"{_DECIMAL}(?:[eE][+-]?\d)?"), text)
+        # An extreme exponent makes even try_cast to decimal raise or stall; a double takes any.
+        .when(_matches(text, f"{_DECIMAL}[eE]{_INTEGER}"), text.try_cast("double").cast("string"))
+        .try_cast(MONEY)
+    )
 
 
 def parse_date(text: Column) -> Column:

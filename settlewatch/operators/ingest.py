@@ -30,10 +30,13 @@ _SETTLEMENT_READERS = {
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Bronze rows: key and value as text, with any bytes that are not UTF-8 replaced."""
+    """Bronze rows: key and value as text, stamped with the time at which they were fetched.
+
+    Bytes that are not UTF-8 stay in the value. Parsing replaces them, and so must whoever stores it.
+    """
     return messages.selectExpr(
         "make_valid_utf8(string(msg_key)) AS msg_key",
-        "make_valid_utf8(string(msg_value)) AS msg_value",
+        "string(msg_value) AS msg_value",
         *schemas.BROKER_POSITION.names,
         "fetched_at AS ingested_time",
     )

@@ -1,6 +1,7 @@
 """The flows of the bronze, silver and gold layers. Each brings one table up to date and can be retried."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
@@ -28,8 +29,9 @@ class Flows:
 
     def load_messages(self, source: Endpoint) -> None:
         """Append new messages, decoded, to ``transactions_bronze``."""
-        messages = read_messages(self.warehouse.spark, source)
-        self._append(decode_messages(messages), self.warehouse.transactions_bronze)
+        decoded = decode_messages(read_messages(self.warehouse.spark, source))
+        storable = decoded.withColumn("msg_value", F.make_valid_utf8("msg_value"))
+        self._append(storable, self.warehouse.transactions_bronze)
 
     def load_settlements(self, source: Endpoint, csv_only: bool = True) -> None:
         """Append the data lines of new files, typed and rescued, to ``settlements_bronze``."""
