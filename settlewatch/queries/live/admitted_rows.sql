@@ -5,11 +5,13 @@ WITH valid AS (
            CASE WHEN arrived <= TIMESTAMPTZ '2024-01-10 12:00:00+00' THEN 1
                 WHEN arrived <= TIMESTAMPTZ '2024-01-20 12:00:00+00' THEN 2 ELSE 3 END AS run_no
     FROM bronze_rows WHERE verdict = 'valid'
+), watermarks AS (
+    SELECT source, later AS run_no, date_trunc('millisecond', max(event_time)) - delay AS watermark
+    FROM valid JOIN unnest([2, 3]) AS runs(later) ON run_no < later
+    GROUP BY source, later, delay
 ), on_time AS (
-    SELECT *, date_trunc('millisecond', max(event_time) OVER (
-                  PARTITION BY source ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-              )) - delay AS watermark
-    FROM valid QUALIFY watermark IS NULL OR event_time > watermark
+    FROM valid LEFT JOIN watermarks USING (source, run_no)
+    WHERE watermark IS NULL OR event_time > watermark
 ), candidates AS (
     FROM on_time QUALIFY row_number() OVER (PARTITION BY source, run_no, txn_id ORDER BY arrival_rank) = 1
 ), after_two AS (
