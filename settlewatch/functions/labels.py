@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in the given order; empty text if there are none."""
-    return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, in the given order; empty text if there are none."""
+    names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return F.expr(f"concat_ws(',', {names})")
 
 
 def sorted_list(texts: Column, separator: str = ",") -> Column:

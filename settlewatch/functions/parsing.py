@@ -1,4 +1,7 @@
-"""Strict readers for untrusted text. Each gives null for text it cannot read, and never fails a job."""
+"""Strict readers for untrusted text. Each gives null for text it cannot read, and never fails a job.
+
+A reader takes the name of the column that holds the text.
+"""
 
 from datetime import UTC, datetime
 
@@ -11,12 +14,16 @@ from settlewatch.schemas import MONEY, STRING, struct_of
 # Spark's own casts are more lenient than the wire formats, so text must match one of these first.
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_DAY = r"\d{4}-\d\d-\d\d"
+_SMALL_EXPONENT = r"(?:[eE][+-]?\d)?"
+_ANY_EXPONENT = f"[eE]{_INTEGER}"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # One field and its closing comma. Possessive repeats keep very long fields off the regex stack.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# The outer quotes of a field, or a doubled quote inside it.
+_CSV_QUOTING = r'\A"|"\z|"(")'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,52 +32,44 @@ _STRICT_JSON = {
 }
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
-
-
-def parse_integer(text: Column) -> Column:
+def parse_integer(column: str) -> Column:
     """A whole number that fits 32 bits."""
-    return F.when(_matches(text, _INTEGER), text).try_cast("int")
+    return _cast_if_matching(column, {_INTEGER: column}, "INT")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(column: str) -> Column:
     """A decimal number with optional sign and exponent, taken half away from zero to whole cents."""
-    text = F.trim(text)
-    return (
-        F.when(_matches(text, rf"{_DECIMAL}(?:[eE][+-]?\d)?"), text)
+    text = f"trim({column})"
+    forms = {
+        _DECIMAL + _SMALL_EXPONENT: text,
         # An extreme exponent makes even try_cast to decimal raise or stall; a double takes any.
-        .when(_matches(text, f"{_DECIMAL}[eE]{_INTEGER}"), text.try_cast("double").cast("string"))
-        .try_cast(MONEY)
-    )
+        _DECIMAL + _ANY_EXPONENT: f"string(try_cast({text} AS DOUBLE))",
+    }
+    return _cast_if_matching(text, forms, MONEY.simpleString())
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """A day written as ``yyyy-MM-dd``."""
-    text = F.trim(text)
-    return F.when(_matches(text, f"(?!0000){_DAY}"), text).try_cast("date")
+    text = f"trim({column})"
+    return _cast_if_matching(text, {_DAY: text}, "DATE")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(column: str) -> Column:
     """An ISO day, or day and time, within the years 1 to 9999. Without an offset it is taken as UTC."""
-    text = F.trim(text)
-    moment = (
-        F.when(_matches(text, _DAY + _TIME + _ZONE), text)
-        .when(_matches(text, _DAY + _TIME), F.concat(text, F.lit("Z")))
-        .when(_matches(text, _DAY), F.concat(text, F.lit("T00:00:00Z")))
-        .try_cast("timestamp")
-    )
+    text = f"trim({column})"
+    forms = {_DAY + _TIME + _ZONE: text, _DAY + _TIME: f"{text} || 'Z'", _DAY: f"{text} || 'T00:00:00Z'"}
+    moment = _cast_if_matching(text, forms, "TIMESTAMP_LTZ")
     return F.when(moment.between(datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)), moment)
 
 
-def parse_json(text: Column, schema: DataType) -> Column:
+def parse_json(column: str, schema: DataType) -> Column:
     """The value of text that is exactly one well-formed JSON document of the given shape.
 
     ``from_json`` alone ignores whatever follows the first value. Here the text is read as the first
     of two array items, so anything after the document makes the whole unreadable.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
+        F.concat(F.lit('{"items":['), column, F.lit(",null]}")),
         struct_of(items=ArrayType(schema), unreadable=STRING),
         _STRICT_JSON,
     )
@@ -78,14 +77,23 @@ def parse_json(text: Column, schema: DataType) -> Column:
     return F.when(framed["unreadable"].isNull() & (F.size(items) == 2), items[0])
 
 
-def split_csv(line: Column) -> Column:
+def split_csv(column: str) -> Column:
     """The fields of one RFC 4180 line, still quoted, so that their number can be checked."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    honouring_quotes = f"regexp_extract_all({column} || ',', r'{_CSV_FIELD}')"
+    return F.expr(f"""if(contains({column}, '"'), {honouring_quotes}, split({column}, ','))""")
 
 
-def csv_field(fields: Column, index: int) -> Column:
+def csv_field(column: str, index: int) -> Column:
     """The unquoted text of one field from :func:`split_csv`; null if it is empty or missing."""
-    field = F.get(fields, index)
-    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field)
-    return F.when(~field.isin("", '""'), unquoted)
+    field = f"get({column}, {index})"
+    return F.expr(
+        f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                 WHEN startswith({field}, '"') THEN regexp_replace({field}, r'{_CSV_QUOTING}', '$1')
+                 ELSE {field} END"""
+    )
+
+
+def _cast_if_matching(text: str, forms: dict[str, str], sql_type: str) -> Column:
+    """Cast the SQL expression that ``forms`` gives for the first pattern that matches all of ``text``."""
+    cases = " ".join(rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN {castable}" for pattern, castable in forms.items())
+    return F.expr(f"try_cast(CASE {cases} END AS {sql_type})")

@@ -14,6 +14,7 @@ LAYER_FLOWS = {
     ),
     "gold": ("reconciled",),
 }
+FLOWS = tuple(flow for flows in LAYER_FLOWS.values() for flow in flows)
 
 # Metrics that are the rows written by one flow.
 FLOW_METRICS = {

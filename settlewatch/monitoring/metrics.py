@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from settlewatch import schemas
 from settlewatch.functions.numbers import rate
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS, FLOW_METRICS
-from settlewatch.monitoring.progress import run_overview, settlement_load_spans, started_runs
+from settlewatch.monitoring.progress import run_overview, started_runs
 from settlewatch.operators.intervals import within_spans
 from settlewatch.operators.merge import upsert
+from settlewatch.sources.scratch import stage
 
 # Rejected settlements are measured only by the hand-started silver job.
 LOGGED_RUN_COLUMNS = [
@@ -37,7 +38,7 @@ def gold_metrics(reconciled: DataFrame) -> DataFrame:
 
 def rescued_by_run(log: DataFrame, settlements_bronze: DataFrame) -> DataFrame:
     """How many bronze settlements were ingested, and rescued, while each run loaded files."""
-    spans = settlement_load_spans(log)
+    spans = stage(run_overview(log).select("run_id", "run_start", "run_end").dropna())
     counts = _count_during(
         spans,
         settlements_bronze,
@@ -54,18 +55,16 @@ def logged_run_metrics(
     Row counts and durations are what the log reports. Rescued settlements and discrepancies are
     counted in the tables, among the rows ingested while the run loaded settlement files.
     """
+    runs = stage(started_runs(log).join(run_overview(log), "run_id", "left").join(schedule, "run_id", "left"))
     rescued = settlements_bronze.where("rescued_columns IS NOT NULL").select("ingested_time", "rescued_columns")
-    outcomes = reconciled.select("ingested_time", "reconciliation")
+    discrepant = reconciled.where(F.col("reconciliation").isin(*DISCREPANCY_METRICS.values()))
     counted = _count_during(
-        settlement_load_spans(log),
-        rescued.unionByName(outcomes, allowMissingColumns=True),
+        runs.select("run_id", "run_start", "run_end"),
+        rescued.unionByName(discrepant.select("ingested_time", "reconciliation"), allowMissingColumns=True),
         [F.count("rescued_columns").alias("settlement_rescued_count"), *discrepancy_counts()],
     )
     return (
-        started_runs(log)
-        .join(run_overview(log), "run_id", "left")
-        .join(counted, "run_id", "left")
-        .join(schedule, "run_id", "left")
+        runs.join(counted, "run_id", "left")
         .fillna(0, [*FLOW_METRICS, *DISCREPANCY_METRICS, "settlement_rescued_count"])
         .withColumns(
             {
@@ -108,9 +107,11 @@ def apply_updates(metrics: DataFrame, updates: DataFrame) -> DataFrame:
 def _count_during(spans: DataFrame, rows: DataFrame, counts: list[Column]) -> DataFrame:
     """Per run, ``counts`` over the rows ingested strictly inside its span.
 
-    The rows of one batch share their ingestion time, so counting comes first and little is joined.
+    The outer bounds of the spans reach the scan, so measuring one run skips most of the history. The
+    rows of one batch share their ingestion time, so counting comes first and little is joined.
     """
-    per_moment = rows.groupBy("ingested_time").agg(*counts)
+    earliest, latest = spans.agg(F.min("run_start")).scalar(), spans.agg(F.max("run_end")).scalar()
+    per_moment = rows.where(F.col("ingested_time").between(earliest, latest)).groupBy("ingested_time").agg(*counts)
     return (
         within_spans(per_moment, "ingested_time", spans, "run_start", "run_end")
         .groupBy("run_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from settlewatch.functions.numbers import or_zero
 from settlewatch.functions.parsing import parse_integer, parse_json
 from settlewatch.functions.times import seconds_between
-from settlewatch.monitoring.catalogue import FLOW_METRICS, LAYER_FLOWS
+from settlewatch.monitoring.catalogue import FLOW_METRICS, FLOWS, LAYER_FLOWS
 from settlewatch.schemas import STRING, struct_of
 from settlewatch.sources.run_log import FLOW_PROGRESS, RUN_STARTED
 
@@ -16,8 +16,8 @@ _DETAILS = struct_of(flow_progress=struct_of(metrics=struct_of(num_output_rows=S
 
 
 def started_runs(log: DataFrame) -> DataFrame:
-    """The ``run_id`` of every run whose start is logged."""
-    return _starts(log).select("run_id").distinct()
+    """``run_id`` and ``started_at`` of every run whose start is logged."""
+    return _starts(log).groupBy("run_id").agg(F.min("event_time").alias("started_at"))
 
 
 def latest_started_run(log: DataFrame) -> DataFrame:
@@ -32,16 +32,15 @@ def latest_run_events(log: DataFrame) -> DataFrame:
 
 def progress_events(log: DataFrame) -> DataFrame:
     """The progress events, with ``output_rows`` wherever their details hold a readable count."""
-    count = F.col("details.flow_progress.metrics.num_output_rows")
     return (
         log.where(F.col("event_type") == FLOW_PROGRESS)
-        .withColumn("details", parse_json(F.col("details"), _DETAILS))
+        .withColumn("details", parse_json("details", _DETAILS))
         .select(
             "event_id",
             F.col("origin.update_id").alias("run_id"),
             "origin.flow_name",
             "event_time",
-            parse_integer(count).cast("long").alias("output_rows"),
+            parse_integer("details.flow_progress.metrics.num_output_rows").cast("long").alias("output_rows"),
         )
     )
 
@@ -65,9 +64,10 @@ def run_overview(log: DataFrame) -> DataFrame:
 
     A layer lasts from the first to the last event of its flows. ``total_duration`` adds the layers
     up, so it counts overlaps twice and gaps not at all, and is null while a layer is missing.
+    ``run_start`` and ``run_end`` bound the time in which the run loaded settlement files.
     """
     flow, time = F.col("flow_name"), F.col("event_time")
-    known_flows = [name for flows in LAYER_FLOWS.values() for name in flows]
+    loading_time = F.when(flow == FLOW_METRICS["settlement_bronze_count"], time)
     layer_times = {layer: F.when(flow.isin(*flows), time) for layer, flows in LAYER_FLOWS.items()}
     return (
         _attributed_events(log)
@@ -75,7 +75,9 @@ def run_overview(log: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("event_count"),
             F.max(time).alias("last_event_time"),
-            sum(F.bool_or(flow == name).cast("long") for name in known_flows).alias("flows_seen"),
+            sum(F.bool_or(flow == name).cast("long") for name in FLOWS).alias("flows_seen"),
+            F.min(loading_time).alias("run_start"),
+            F.max(loading_time).alias("run_end"),
             *[
                 or_zero(F.sum(F.when(flow == name, F.col("output_rows")))).alias(metric)
                 for metric, name in FLOW_METRICS.items()
@@ -89,10 +91,36 @@ def run_overview(log: DataFrame) -> DataFrame:
     )
 
 
-def settlement_load_spans(log: DataFrame) -> DataFrame:
-    """``run_start`` and ``run_end`` of the time in which each run loaded settlement files."""
-    loads = flow_totals(log).where(F.col("flow_name") == FLOW_METRICS["settlement_bronze_count"])
-    return loads.selectExpr("run_id", "first_time AS run_start", "last_time AS run_end")
+def unfinished_runs(log: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The scheduled or logged runs from which a flow was never heard, and the layer at which each stopped.
+
+    The anomaly rules are blind to such runs, because a metric that is missing gives no finding.
+    """
+    flow = F.col("origin.flow_name")
+    heard = (
+        log.where("origin.update_id IS NOT NULL")
+        .groupBy(F.col("origin.update_id").alias("run_id"))
+        .agg(
+            F.bool_or(F.col("event_type") == RUN_STARTED).alias("started"),
+            F.collect_set(F.when((F.col("event_type") == FLOW_PROGRESS) & flow.isin(*FLOWS), flow)).alias("flows"),
+            F.max("event_time").alias("last_event_time"),
+        )
+    )
+    missing = F.col("missing")
+    stopped_in = [F.when(F.arrays_overlap(missing, F.lit(list(flows))), layer) for layer, flows in LAYER_FLOWS.items()]
+    return (
+        schedule.join(heard, "run_id", "full_outer")
+        .withColumn("missing", F.array_except(F.lit(list(FLOWS)), F.coalesce("flows", F.array())))
+        .where(F.size(missing) > 0)
+        .select(
+            "run_id",
+            "run_date",
+            F.coalesce("started", F.lit(False)).alias("started"),
+            F.coalesce(*stopped_in).alias("stopped_in_layer"),
+            F.array_join(missing, ",").alias("missing_flows"),
+            "last_event_time",
+        )
+    )
 
 
 def batch_totals(reports: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ The schedule has one row per start of the job, however much traffic there is. Wi
 the schedule or over the few outcomes of one payment, never over the traffic.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import money_total, or_zero, rate
-from settlewatch.functions.times import shift, utc_midnight
+from settlewatch.functions.times import seconds_between, shift, utc_midnight
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS
 from settlewatch.monitoring.metrics import discrepancy_rate
 from settlewatch.operators.intervals import with_next_run
@@ -19,6 +20,9 @@ from settlewatch.operators.reconcile import STALE_AFTER, outcome, reconcilable
 from settlewatch.operators.validation import is_quarantined, is_valid
 from settlewatch.sources.scratch import stage
 
+# Watermark delays worth comparing: 5 and 20 minutes, 1 and 6 hours, and 1, 3 and 7 days.
+CANDIDATE_DELAY_MINUTES = (5, 20, 60, 360, 1440, 4320, 10080)
+
 
 def rejections_by_run(parsed: DataFrame, settlements_bronze: DataFrame, schedule: DataFrame) -> DataFrame:
     """Rows taken in and rejected from each feed by each run. A row belongs to the next run after it arrived."""
@@ -46,19 +50,8 @@ def rejections_by_run(parsed: DataFrame, settlements_bronze: DataFrame, schedule
 
 def late_rows_by_run(rows: DataFrame, feed: Feed, schedule: DataFrame) -> DataFrame:
     """Each run's watermark for a feed, and the valid rows and the money that fall at or behind it."""
-    valid = rows.where(is_valid(feed)).selectExpr(
-        feed.arrival_time, f"{feed.event_time} AS event_time", f"{feed.amount} AS amount"
-    )
-    assigned = stage(with_next_run(valid, feed.arrival_time, schedule).select("run_id", "event_time", "amount"))
-    per_run = assigned.groupBy("run_id").agg(F.max("event_time").alias("newest"), F.count("*").alias("rows"))
-
-    earlier_runs = Window.orderBy("run_date", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = F.timestamp_millis(F.unix_millis(F.max("newest").over(earlier_runs)))
-    watermarks = stage(
-        schedule.join(per_run, "run_id", "left").select(
-            "run_id", shift(newest_before, -feed.delay).alias("watermark"), or_zero("rows").alias("valid_rows")
-        )
-    )
+    assigned, runs = _rows_and_runs(rows, feed, schedule)
+    watermarks = runs.withColumn("watermark", shift("newest_before", -feed.delay))
     dropped = assigned.join(watermarks, "run_id").where("event_time <= watermark")
     return (
         dropped.unionByName(watermarks, allowMissingColumns=True)
@@ -67,6 +60,26 @@ def late_rows_by_run(rows: DataFrame, feed: Feed, schedule: DataFrame) -> DataFr
     )
 
 
+def late_rows_by_delay(
+    rows: DataFrame, feed: Feed, schedule: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
+) -> DataFrame:
+    """For each candidate delay, the valid rows and the money that all runs together would drop as late."""
+    assigned, runs = _rows_and_runs(rows, feed, schedule)
+    seconds_behind = seconds_between("event_time", "newest_before")
+
+    def losses(minutes: int) -> Column:
+        late = seconds_behind >= minutes * 60
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            F.count_if(late).alias("dropped_rows"),
+            money_total(F.when(late, F.col("amount"))).alias("dropped_amount"),
+            rate(F.count_if(late), F.count("*")).alias("dropped_share"),
+        )
+
+    per_delay = assigned.join(runs, "run_id").agg(F.array(*map(losses, delay_minutes)).alias("losses"))
+    return per_delay.select(F.lit(feed.name).alias("source"), F.inline("losses"))
+
+
 def outcome_stretches(payments: DataFrame, settlements: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each payment's successive outcomes, with the runs from which and until which each one held.
 
@@ -130,3 +143,19 @@ def discrepancies_by_run(stretches: DataFrame, schedule: DataFrame) -> DataFrame
         .where("run_id IS NOT NULL")
         .withColumn("discrepancy_rate", discrepancy_rate())
     )
+
+
+def _rows_and_runs(rows: DataFrame, feed: Feed, schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid rows with the run that takes each, and the runs with the newest event time before each."""
+    valid = rows.where(is_valid(feed)).selectExpr(
+        feed.arrival_time, f"{feed.event_time} AS event_time", f"{feed.amount} AS amount"
+    )
+    assigned = stage(with_next_run(valid, feed.arrival_time, schedule).select("run_id", "event_time", "amount"))
+    per_run = assigned.groupBy("run_id").agg(F.max("event_time").alias("newest"), F.count("*").alias("rows"))
+    earlier_runs = Window.orderBy("run_date", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = schedule.join(per_run, "run_id", "left").select(
+        "run_id",
+        F.timestamp_millis(F.unix_millis(F.max("newest").over(earlier_runs))).alias("newest_before"),
+        or_zero("rows").alias("valid_rows"),
+    )
+    return assigned, stage(runs)

@@ -1,5 +1,7 @@
 """Choosing one row per payment within a batch. Across batches, see ``settlewatch.streaming.dedup``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
 def clean(rows: DataFrame, feed: Feed) -> DataFrame:
     """Silver rows of a feed when nothing counts as late: validated, standardized, then deduplicated."""
     return first_arrivals(accepted(rows, feed), feed)
+
+
+def stamp_processed(rows: DataFrame, clock: datetime) -> DataFrame:
+    """Add ``silver_processed_timestamp``, which silver payments carry: the clock of the run that kept them."""
+    return rows.withColumn("silver_processed_timestamp", F.lit(clock))

@@ -22,6 +22,7 @@ LATE_AFTER = timedelta(minutes=2)
 CSV_SUFFIX = ".csv"
 
 _PAYLOAD_AS_TEXT = schemas.struct_of(**dict.fromkeys(schemas.PAYLOAD.names, schemas.STRING))
+_PAYLOAD_READERS = {"amount": parse_amount, "initiated_timestamp": parse_timestamp}
 _SETTLEMENT_READERS = {
     "settlement_amount": parse_amount,
     "settlement_date": parse_date,
@@ -48,15 +49,10 @@ def parse_payloads(bronze: DataFrame, late_after: timedelta = LATE_AFTER) -> Dat
     ``late_flag`` marks messages that reached the broker more than ``late_after`` after the payment
     began. It is information only and drops nothing.
     """
-    texts = bronze.withColumn("payload", parse_json(F.col("msg_value"), _PAYLOAD_AS_TEXT)).select(
-        F.inline_outer(F.array("payload")), "*"
-    )
+    payloads = bronze.withColumn("payload", parse_json("msg_value", _PAYLOAD_AS_TEXT))
     typed = _with_computed_once(
-        texts,
-        {
-            "amount": parse_amount(F.col("amount")),
-            "initiated_timestamp": parse_timestamp(F.col("initiated_timestamp")),
-        },
+        payloads.selectExpr("inline_outer(array(payload))", "*"),
+        {name: read(name) for name, read in _PAYLOAD_READERS.items()},
     )
     initiated = F.col("initiated_timestamp")
     return typed.withColumns(
@@ -75,7 +71,7 @@ def in_csv_file() -> Column:
 
 def is_data_line() -> Column:
     """Whether a line is neither its file's header nor blank."""
-    return (F.col("line_no") > 1) & (F.trim("line_text") != "")
+    return F.expr("line_no > 1 AND trim(line_text) != ''")
 
 
 def parse_settlement_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame:
@@ -86,26 +82,24 @@ def parse_settlement_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame
     more fields than the schema is rescued whole, under the name ``extra``.
     """
     wanted = is_data_line() & in_csv_file() if csv_only else is_data_line()
-    fields = F.col("fields")
     texts = _with_computed_once(
-        lines.where(wanted).withColumn("fields", split_csv(F.col("line_text"))),
+        lines.where(wanted).withColumn("fields", split_csv("line_text")),
         {
-            f"{name}_text" if name in _SETTLEMENT_READERS else name: csv_field(fields, index)
+            f"{name}_text" if name in _SETTLEMENT_READERS else name: csv_field("fields", index)
             for index, name in enumerate(schemas.SETTLEMENT.names)
         },
     )
-    typed = _with_computed_once(
-        texts, {name: read(F.col(f"{name}_text")) for name, read in _SETTLEMENT_READERS.items()}
-    )
-    rescued = {name: F.expr(f"if({name} IS NULL, {name}_text, NULL)") for name in _SETTLEMENT_READERS}
-    rescued["extra"] = F.when(F.size(fields) > len(schemas.SETTLEMENT), F.col("line_text"))
-    names = names_where({name: text.isNotNull() for name, text in rescued.items()})
-    data = F.to_json(F.struct([text.alias(name) for name, text in rescued.items()]), {"ignoreNullFields": "true"})
+    typed = _with_computed_once(texts, {name: read(f"{name}_text") for name, read in _SETTLEMENT_READERS.items()})
+
+    rescued = {name: f"if({name} IS NULL, {name}_text, NULL)" for name in _SETTLEMENT_READERS}
+    rescued["extra"] = f"if(size(fields) > {len(schemas.SETTLEMENT)}, line_text, NULL)"
+    names = names_where({name: f"{text} IS NOT NULL" for name, text in rescued.items()})
+    texts_by_name = F.struct([F.expr(f"{text} AS {name}") for name, text in rescued.items()])
     any_rescued = names != ""
     return typed.withColumns(
         {
             "rescued_columns": F.when(any_rescued, names),
-            "rescued_data": F.when(any_rescued, data),
+            "rescued_data": F.when(any_rescued, F.to_json(texts_by_name, {"ignoreNullFields": "true"})),
             "ingested_time": F.col("fetched_at"),
         }
     ).selectExpr(*schemas.SETTLEMENTS_BRONZE.names)

@@ -32,7 +32,7 @@ def is_undecided(feed: Feed) -> Column:
 
 def failed_rules(feed: Feed) -> Column:
     """The names of the rules that the row breaks; empty text if none."""
-    return names_where({name: F.expr(f"NOT ({condition})") for name, condition in feed.rules.items()})
+    return names_where({name: f"NOT ({condition})" for name, condition in feed.rules.items()})
 
 
 def accepted(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -56,5 +56,5 @@ def undecided(rows: DataFrame, feed: Feed) -> DataFrame:
         F.col(feed.position).alias("position"),
         "txn_id",
         F.col(feed.amount).alias("amount"),
-        names_where({name: F.isnull(name) for name in feed.deciding_columns}).alias("null_columns"),
+        names_where({name: f"{name} IS NULL" for name in feed.deciding_columns}).alias("null_columns"),
     )

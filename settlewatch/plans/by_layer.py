@@ -5,9 +5,10 @@ payments are judged by calendar days, and gold keeps the result of every run. Co
 what is stored, so a retry after a stop reports the whole run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import rate
 from settlewatch.monitoring.metrics import gold_metrics
 from settlewatch.plans.flows import Flows
@@ -40,21 +41,23 @@ def load_silver(warehouse: Warehouse, run: Run) -> None:
     """Split new bronze rows into clean and quarantine tables and record counts and rejection rates."""
     flows, spark = Flows(warehouse, run), warehouse.spark
 
-    def payment_flows() -> DataFrame:
-        flows.parse_transactions()
-        reports, *_ = in_parallel(
-            spark, flows.clean_transactions, flows.quarantine_transactions, flows.standardize_transactions
+    def route(feed: Feed, typed: AppendTable) -> None:
+        in_parallel(
+            spark, lambda: flows.clean(feed, typed.read_stream()), lambda: flows.quarantine(feed, typed.read_stream())
         )
-        return reports
 
-    def settlement_flows() -> DataFrame:
-        reports, _ = in_parallel(spark, flows.clean_settlements, flows.quarantine_settlements)
-        return reports
+    def payment_flows() -> None:
+        parsed = warehouse.transactions_parsed
+        flows.parse(warehouse.transactions_bronze.read_stream())
+        in_parallel(spark, lambda: route(TRANSACTIONS, parsed), lambda: flows.standardize(parsed.read_stream()))
+
+    in_parallel(spark, payment_flows, lambda: route(SETTLEMENTS, warehouse.settlements_bronze))
+    flows.define_reconcilable_view()
 
     payments_read, settlements_read = (
-        reports.agg(F.sum("read_rows")).scalar() for reports in in_parallel(spark, payment_flows, settlement_flows)
+        warehouse.admissions(feed).read(run.run_id).agg(F.sum("read_rows")).scalar()
+        for feed in (TRANSACTIONS, SETTLEMENTS)
     )
-    flows.define_reconcilable_view()
     payments_rejected = _count(warehouse.transactions_quarantine, run)
     settlements_rejected = _count(warehouse.settlements_quarantine, run)
     _record(

@@ -14,14 +14,17 @@ from settlewatch.sources.messages import read_messages
 from settlewatch.sources.settlement_files import read_lines, with_line_numbers
 from settlewatch.sources.tables import AppendTable, empty_frame
 from settlewatch.sources.warehouse import Warehouse
-from settlewatch.streaming.dedup import SilverWriter
+from settlewatch.streaming.dedup import SilverWriter, append_unseen
 from settlewatch.streaming.sinks import append_stream, drain
 
 RECONCILABLE_VIEW = "reconcilable_transactions"
 
 
 class Flows:
-    """The flows as one run performs them on one warehouse."""
+    """The flows as one run performs them on one warehouse.
+
+    A flow that takes a stream saves its place in it, so every run must pass a stream of the same source.
+    """
 
     def __init__(self, warehouse: Warehouse, run: Run):
         self.warehouse = warehouse
@@ -43,42 +46,30 @@ class Flows:
 
         drain(read_lines(self.warehouse.spark, source), table, append)
 
-    def parse_transactions(self) -> None:
-        """Append new bronze messages to ``transactions_parsed``, so that each payload is parsed once."""
-        bronze = self.warehouse.transactions_bronze.read_stream()
+    def parse(self, bronze: DataFrame) -> None:
+        """Append a stream of bronze messages to ``transactions_parsed``, so that each payload is parsed once."""
         self._append(parse_payloads(bronze), self.warehouse.transactions_parsed)
 
-    def standardize_transactions(self) -> None:
-        """Append new valid messages, repeats included, to ``transactions_standardized``."""
-        parsed = self.warehouse.transactions_parsed.read_stream()
+    def standardize(self, parsed: DataFrame) -> None:
+        """Append a stream's valid messages, repeats included, to ``transactions_standardized``."""
         self._append(accepted(parsed, TRANSACTIONS), self.warehouse.transactions_standardized)
 
-    def quarantine_transactions(self) -> None:
-        """Append new messages that break a rule to ``transactions_quarantine``."""
-        parsed = self.warehouse.transactions_parsed.read_stream()
-        self._append(quarantined(parsed, TRANSACTIONS), self.warehouse.transactions_quarantine)
-
-    def quarantine_settlements(self) -> None:
-        """Append new settlements that break a rule to ``settlements_quarantine``."""
-        bronze = self.warehouse.settlements_bronze.read_stream()
-        self._append(quarantined(bronze, SETTLEMENTS), self.warehouse.settlements_quarantine)
+    def quarantine(self, feed: Feed, typed: DataFrame) -> None:
+        """Append a stream's rows that break a rule to the feed's quarantine table."""
+        self._append(quarantined(typed, feed), self.warehouse.quarantine(feed))
 
-    def clean_transactions(self, drop_late: bool = True) -> DataFrame:
-        """Append new first messages to ``transactions_silver``. Returns the run's batch reports."""
-        warehouse = self.warehouse
-        return self._clean(TRANSACTIONS, warehouse.transactions_parsed, warehouse.transactions_silver, drop_late)
+    def clean(self, feed: Feed, typed: DataFrame) -> None:
+        """Append each payment's first valid row to the feed's silver table, unless it comes too late."""
+        SilverWriter(feed, self.warehouse.silver(feed), self.warehouse.admissions(feed)).run(typed, self.run)
 
-    def clean_settlements(self, drop_late: bool = True) -> DataFrame:
-        """Append new first lines to ``settlements_silver``. Returns the run's batch reports."""
-        warehouse = self.warehouse
-        return self._clean(SETTLEMENTS, warehouse.settlements_bronze, warehouse.settlements_silver, drop_late)
+    def clean_however_late(self, feed: Feed, typed: DataFrame) -> None:
+        """Like :meth:`clean` without a watermark, at the price of checking each batch against all stored ids."""
+        append_unseen(typed, feed, self.warehouse.silver(feed), self.run)
 
-    def collect_undecided(self, parsed: DataFrame, settlements_bronze: DataFrame) -> DataFrame:
-        """Append what neither silver nor quarantine takes from two streams to ``undecided_rows``; return it."""
+    def collect_undecided(self, parsed: DataFrame, settlements_bronze: DataFrame) -> None:
+        """Append what neither silver nor quarantine takes from two streams to ``undecided_rows``."""
         rows = undecided(parsed, TRANSACTIONS).unionByName(undecided(settlements_bronze, SETTLEMENTS))
-        table = self.warehouse.append_table("undecided_rows", rows.schema)
-        self._append(rows, table)
-        return table.read()
+        self._append(rows, self.warehouse.undecided_rows)
 
     def define_reconcilable_view(self, name: str = RECONCILABLE_VIEW) -> None:
         """Name the silver payments that are expected to settle, for SQL. Later loads show in the view."""
@@ -103,11 +94,6 @@ class Flows:
     def _append(self, stream: DataFrame, table: AppendTable) -> None:
         append_stream(stream, table, self.run.run_id)
 
-    def _clean(self, feed: Feed, source: AppendTable, silver: AppendTable, drop_late: bool) -> DataFrame:
-        writer = SilverWriter(feed, silver, feed.delay if drop_late else None)
-        writer.run(source.read_stream(), self.run)
-        return writer.progress.read(self.run.run_id)
-
     def _reconciled(self, sla: Sla) -> DataFrame:
         payments, settlements = self.warehouse.transactions_silver, self.warehouse.settlements_silver
         return reconcile(payments.read(), settlements.read(), self.run.clock, sla)

@@ -1,6 +1,6 @@
 """A gold table that is kept current without reconciling all history again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
@@ -25,7 +25,7 @@ class IncrementalGold:
     """Gold under the rolling limit, merged from numbered deliveries of new silver rows.
 
     Each side of a payment is delivered once, so a complete pair is final as soon as the clock
-    cannot change it. Version ``n`` of the table holds what delivery ``n`` touched: the rows that it
+    cannot change it. Load ``n`` of the table holds what delivery ``n`` touched: the rows that it
     made final, which are never rewritten, and all that are still open. A delivery therefore costs
     its own size plus the open items, however long the history is.
 
@@ -40,7 +40,7 @@ class IncrementalGold:
         last = self._last_delivery()
         if last is not None and delivery <= last:
             return
-        old = self.table.read_stamped().where(self._in_delivery(last) & ~self._is_final()).alias("old")
+        old = self._open_rows().alias("old")
         new = match(payments, settlements).alias("new")
         either = [
             f"coalesce(old.{name}, new.{name}) AS {name}"
@@ -60,16 +60,16 @@ class IncrementalGold:
 
     def read(self) -> DataFrame:
         """One row per ``txn_id``: everything final, and what the last delivery left open."""
-        current = self._is_final() | self._in_delivery(self._last_delivery())
-        return self.table.read_stamped().where(current).selectExpr(*GOLD.names)
+        return self.table.read().where(_is_final()).union(self._open_rows())
 
     def _last_delivery(self) -> int | None:
         return max(map(int, self.table.load_ids()), default=None)
 
-    @staticmethod
-    def _in_delivery(delivery: int | None):
-        return F.col("load_id").cast("int") == delivery
+    def _open_rows(self) -> DataFrame:
+        last = self._last_delivery()
+        touched = self.table.read_load() if last is None else self.table.read_load(last)
+        return touched.where(~_is_final())
+
 
-    @staticmethod
-    def _is_final():
-        return F.col("reconciliation").isin(*_FINAL)
+def _is_final() -> Column:
+    return F.col("reconciliation").isin(*_FINAL)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from settlewatch import schemas
 from settlewatch.monitoring import anomalies, baseline
 from settlewatch.monitoring.catalogue import BASELINE_RUNS
+from settlewatch.monitoring.metrics import logged_run_metrics
 from settlewatch.monitoring.narrative import Model, narrate
+from settlewatch.monitoring.progress import started_runs
 from settlewatch.monitoring.summaries import summarize
 from settlewatch.operators.merge import upsert
 from settlewatch.run import Run
@@ -35,6 +37,16 @@ class Monitor:
         """Merge a single row of metrics as those of ``run``."""
         self.record(metrics.withColumns({"run_id": F.lit(run.run_id), "run_date": F.lit(run.run_date)}))
 
+    def record_logged_runs(self, log: DataFrame, schedule: DataFrame) -> None:
+        """Measure the runs that start in ``log`` against the stored tables and merge their metrics."""
+        warehouse = self.warehouse
+        self.record(logged_run_metrics(log, schedule, warehouse.settlements_bronze.read(), warehouse.reconciled.read()))
+
+    def backfill(self) -> None:
+        """Measure every run in the warehouse's log again. One without metrics is dated by its logged start."""
+        log = self.warehouse.run_log.read()
+        self.record_logged_runs(log, started_runs(log).withColumnRenamed("started_at", "run_date"))
+
     def freeze(self, runs: DataFrame, size: int = BASELINE_RUNS, min_runs: int = 0) -> DataFrame:
         """The baseline's statistics. The first call stores the earliest ``size`` runs as the baseline.
 

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import money_total
-from settlewatch.monitoring.catalogue import LAYER_FLOWS
+from settlewatch.monitoring.catalogue import FLOWS
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
@@ -24,29 +25,28 @@ def refresh(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: End
     """
     flows, spark, log = Flows(warehouse, run), warehouse.spark, warehouse.run_log
 
-    def logged(table: AppendTable | SnapshotTable, flow: Callable, *arguments: Endpoint) -> None:
+    def logged(table: AppendTable | SnapshotTable, flow: Callable[..., None], *arguments: object) -> None:
         log.flow_started(run.run_id, table.name)
         flow(*arguments)
         # Counted in storage, so that the figure also covers what a stopped attempt had written.
         written = table.read(run.run_id) if isinstance(table, AppendTable) else table.read()
         log.flow_completed(run.run_id, table.name, written.count())
 
-    def payment_flows() -> None:
-        logged(warehouse.transactions_bronze, flows.load_messages, messages)
-        logged(warehouse.transactions_parsed, flows.parse_transactions)
+    def route(feed: Feed, typed: AppendTable) -> None:
         in_parallel(
             spark,
-            lambda: logged(warehouse.transactions_silver, flows.clean_transactions),
-            lambda: logged(warehouse.transactions_quarantine, flows.quarantine_transactions),
+            lambda: logged(warehouse.silver(feed), flows.clean, feed, typed.read_stream()),
+            lambda: logged(warehouse.quarantine(feed), flows.quarantine, feed, typed.read_stream()),
         )
 
+    def payment_flows() -> None:
+        logged(warehouse.transactions_bronze, flows.load_messages, messages)
+        logged(warehouse.transactions_parsed, flows.parse, warehouse.transactions_bronze.read_stream())
+        route(TRANSACTIONS, warehouse.transactions_parsed)
+
     def settlement_flows() -> None:
         logged(warehouse.settlements_bronze, flows.load_settlements, settlements)
-        in_parallel(
-            spark,
-            lambda: logged(warehouse.settlements_silver, flows.clean_settlements),
-            lambda: logged(warehouse.settlements_quarantine, flows.quarantine_settlements),
-        )
+        route(SETTLEMENTS, warehouse.settlements_bronze)
 
     log.run_started(run.run_id)
     in_parallel(spark, payment_flows, settlement_flows)
@@ -57,7 +57,7 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of the tables that :func:`refresh` maintains, read back from storage."""
 
     def totals(name: str) -> DataFrame:
-        rows = getattr(warehouse, name).read()
+        rows = warehouse.tables[name].read()
         payment, settlement = (
             column if column in rows.columns else F.lit(0) for column in ("amount", "settlement_amount")
         )
@@ -68,4 +68,4 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
             money_total(settlement).alias("settlement_total"),
         )
 
-    return reduce(DataFrame.union, [totals(name) for names in LAYER_FLOWS.values() for name in names])
+    return reduce(DataFrame.union, map(totals, FLOWS))

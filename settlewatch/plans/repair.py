@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch.feeds import TRANSACTIONS
-from settlewatch.operators.dedup import clean
+from settlewatch.operators.dedup import clean, stamp_processed
 from settlewatch.run import Run
 from settlewatch.sources.warehouse import Warehouse
 
@@ -25,5 +25,5 @@ def replay_quarantined(warehouse: Warehouse, run: Run) -> DataFrame:
     silver = warehouse.transactions_silver
     recovered = recoverable(warehouse.transactions_quarantine.read(), silver.read())
     load_id = f"replay-{run.run_id}"
-    silver.append(recovered.withColumn("silver_processed_timestamp", F.lit(run.clock)), load_id, run.run_id)
-    return silver.read_stamped().where(F.col("load_id") == load_id).select(silver.schema.names)
+    silver.append(stamp_processed(recovered, run.clock), load_id, run.run_id)
+    return silver.read_load(load_id)

@@ -1,9 +1,8 @@
 """The job that a scheduler starts: update all layers, record the run's metrics, report anomalies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from settlewatch.monitoring.metrics import logged_run_metrics
+from settlewatch.monitoring.catalogue import BASELINE_RUNS
 from settlewatch.monitoring.narrative import Model
 from settlewatch.monitoring.progress import latest_run_events
 from settlewatch.plans.monitor import Monitor
@@ -22,7 +21,7 @@ def run_scheduled(
     log: DataFrame | None = None,
     schedule: DataFrame | None = None,
     model: Model | None = None,
-    min_baseline_runs: int = 0,
+    min_baseline_runs: int = BASELINE_RUNS,
 ) -> DataFrame:
     """Run the three tasks in order and return the findings of the newest run.
 
@@ -33,24 +32,19 @@ def run_scheduled(
         log: A run log kept elsewhere, whose latest run is then measured instead of ``run``.
         schedule: ``run_id`` and ``run_date`` of the runs in such a log.
         model: The language model that words the summary.
-        min_baseline_runs: See :meth:`Monitor.freeze`.
+        min_baseline_runs: There are no findings until this many earlier runs can be frozen as the baseline.
     """
     refresh(warehouse, run, messages, settlements)
 
     monitor = Monitor(warehouse)
-    # Frozen before the merge, so that a run is never part of the baseline that judges it.
-    monitor.freeze(monitor.metrics.read().where(F.col("run_id") != run.run_id), min_runs=min_baseline_runs)
-    if log is None:
-        events = warehouse.run_log.read(run.run_id)
-    else:
-        events = latest_run_events(log)
+    # Frozen before the merge, so that the run is judged by the runs before it.
+    monitor.freeze(monitor.metrics.read(), min_runs=min_baseline_runs)
+    events = warehouse.run_log.read(run.run_id) if log is None else latest_run_events(log)
     if schedule is None:
         schedule = warehouse.spark.sql(
             "SELECT :run_id AS run_id, :run_date AS run_date", {"run_id": run.run_id, "run_date": run.run_date}
         )
-    monitor.record(
-        logged_run_metrics(events, schedule, warehouse.settlements_bronze.read(), warehouse.reconciled.read())
-    )
+    monitor.record_logged_runs(events, schedule)
 
     monitor.score(monitor.metrics.read())
     return monitor.report_latest(model)

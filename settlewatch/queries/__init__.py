@@ -1,6 +1,7 @@
-"""Named queries: every job and report as a function of ``(spark, data_dir)`` over a recorded period.
+"""Named queries: every job and report as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the tables listed in ``settlewatch.sources.recording``. A query that stores
-tables does so in a new scratch warehouse, so it can be run at any time beside a live deployment.
-Where SQL can state a result, a ``.sql`` file of the same name lies beside the query.
+``data_dir`` is a recording, which holds the tables listed in ``settlewatch.sources.recording``.
+Reports also accept a warehouse, and then read its stored tables. A query that stores tables does so
+in a new scratch warehouse, so it can be run at any time beside a live deployment. Where SQL can
+state a result, a ``.sql`` file of the same name lies beside the query.
 """

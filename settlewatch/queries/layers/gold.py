@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.monitoring.replay import outcome_stretches
 from settlewatch.plans.incremental import IncrementalGold
-from settlewatch.queries.period import CLOCK, CUTS, Period, numbered_run
+from settlewatch.queries.inputs import open_layers
+from settlewatch.queries.period import CUTS, Period, numbered_run, scratch_warehouse
 from settlewatch.sources.recording import deliveries
 
 
@@ -32,7 +33,7 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = IncrementalGold(period.warehouse)
     payments = deliveries(period.warehouse.transactions_silver.read(), TRANSACTIONS.arrival_time, CUTS)
     settlements = deliveries(period.warehouse.settlements_silver.read(), SETTLEMENTS.arrival_time, CUTS)
-    for number, clock in enumerate([*CUTS, CLOCK], start=1):
+    for number, clock in enumerate([*CUTS, period.clock], start=1):
         gold.apply(number, next(payments), next(settlements), numbered_run(number, clock))
     return gold.read().select(
         "txn_id", "reconciliation", "flag", "amount", "settlement_amount", "first_run", "changed_run"
@@ -41,6 +42,6 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each payment's successive outcomes, with the scheduled runs between which each one held."""
-    period = Period(spark, data_dir)
-    stretches = outcome_stretches(period.payments(), period.settlements(), period.read("job_runs"))
-    return period.warehouse.store("outcome_history", stretches)
+    layers = open_layers(spark, data_dir)
+    stretches = outcome_stretches(layers.payments(), layers.settlements(), layers.schedule())
+    return scratch_warehouse(spark).store("outcome_history", stretches)

@@ -48,14 +48,15 @@ def record_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update all layers, measure the recorded log's latest run, and check it against the recorded history."""
     period = Period(spark, data_dir)
-    period.warehouse.run_metrics.write_once(period.read("run_history"))
+    period.warehouse.run_metrics.write_once(period.history())
     return run_scheduled(
         period.warehouse,
         numbered_run(1),
         period.source(MESSAGES),
         period.source(LINES),
-        log=period.read("run_events"),
-        schedule=period.read("job_runs"),
+        log=period.log(),
+        schedule=period.schedule(),
+        min_baseline_runs=0,
     )
 
 

@@ -1,46 +1,42 @@
 """Parsing, validating and deduplicating."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from settlewatch import schemas
-from settlewatch.feeds import TRANSACTIONS
-from settlewatch.operators.dedup import clean
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.operators.validation import quarantined
 from settlewatch.plans.flows import RECONCILABLE_VIEW
 from settlewatch.plans.repair import replay_quarantined
-from settlewatch.queries.period import CLOCK, LINES, Period
-from settlewatch.session import in_parallel
+from settlewatch.queries.period import LINES, MESSAGES, Period
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze payloads into a typed table. Text that cannot be read becomes null."""
     period = Period(spark, data_dir)
-    period.stream_to_parsed()
+    period.flows.load_messages(period.source(MESSAGES))
+    period.flows.parse(period.warehouse.transactions_bronze.read_stream())
     return period.warehouse.transactions_parsed.read()
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payments that break a rule into quarantine, with the names of those rules."""
     period = Period(spark, data_dir)
-    period.stream_to_parsed()
-    period.flows.quarantine_transactions()
+    period.flows.quarantine(TRANSACTIONS, period.parsed_stream())
     return period.warehouse.transactions_quarantine.read()
 
 
 def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every valid message, repeats included, into the table that is each payment's full trail."""
     period = Period(spark, data_dir)
-    period.stream_to_parsed()
-    period.flows.standardize_transactions()
+    period.flows.standardize(period.parsed_stream())
     return period.warehouse.transactions_standardized.read()
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the first valid message of each payment into silver."""
     period = Period(spark, data_dir)
-    period.stream_to_parsed()
-    period.flows.clean_transactions()
+    period.flows.parse(period.messages_stream())
+    period.flows.clean(TRANSACTIONS, period.warehouse.transactions_parsed.read_stream())
     return period.warehouse.transactions_silver.read()
 
 
@@ -48,7 +44,7 @@ def quarantine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the settlements that break a rule into quarantine, with the names of those rules."""
     period = Period(spark, data_dir)
     period.flows.load_settlements(period.source(LINES))
-    period.flows.quarantine_settlements()
+    period.flows.quarantine(SETTLEMENTS, period.warehouse.settlements_bronze.read_stream())
     return period.warehouse.settlements_quarantine.read()
 
 
@@ -56,20 +52,21 @@ def clean_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the first valid settlement of each payment into silver."""
     period = Period(spark, data_dir)
     period.flows.load_settlements(period.source(LINES))
-    period.flows.clean_settlements()
+    period.flows.clean(SETTLEMENTS, period.warehouse.settlements_bronze.read_stream())
     return period.warehouse.settlements_silver.read()
 
 
 def undecided_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect for review the rows that a null keeps out of both silver and quarantine."""
     period = Period(spark, data_dir)
-    return period.flows.collect_undecided(period.parsed_stream(), period.settlements_bronze_stream())
+    period.flows.collect_undecided(period.parsed_stream(), period.settlements_bronze_stream())
+    return period.warehouse.undecided_rows.read()
 
 
 def reconcilable_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and read the payments that are expected to settle through their SQL view."""
     period = Period(spark, data_dir)
-    period.warehouse.transactions_silver.append(period.payments(), "bulk", period.flows.run.run_id)
+    period.bulk_load({period.warehouse.transactions_silver: period.payments()})
     period.flows.define_reconcilable_view()
     return spark.table(RECONCILABLE_VIEW).select(*schemas.PAYLOAD.names, "late_flag", "txn_date", "txn_hour")
 
@@ -77,11 +74,12 @@ def reconcilable_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move payments that were rejected only for case or padding into silver, and list them."""
     period = Period(spark, data_dir)
-    warehouse, run, parsed = period.warehouse, period.flows.run, period.parsed()
-    silver = clean(parsed, TRANSACTIONS).withColumn("silver_processed_timestamp", F.lit(CLOCK))
-    in_parallel(
-        spark,
-        lambda: warehouse.transactions_silver.append(silver, "bulk", run.run_id),
-        lambda: warehouse.transactions_quarantine.append(quarantined(parsed, TRANSACTIONS), "bulk", run.run_id),
+    warehouse = period.warehouse
+    period.bulk_load(
+        {
+            warehouse.transactions_silver: period.payments(),
+            warehouse.transactions_quarantine: quarantined(period.parsed(), TRANSACTIONS),
+        }
     )
-    return replay_quarantined(warehouse, run).select(*schemas.PAYLOAD.names, "msg_partition", "msg_offset")
+    recovered = replay_quarantined(warehouse, period.flows.run)
+    return recovered.select(*schemas.PAYLOAD.names, "msg_partition", "msg_offset")

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
+from settlewatch.operators.ingest import decode_messages
 from settlewatch.plans.flows import Flows
 from settlewatch.queries.period import LINES, MESSAGES, Period
+from settlewatch.sources.messages import read_messages
 from settlewatch.sources.tables import AppendTable
 
 
@@ -14,9 +17,8 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     period = Period(spark, data_dir)
     for run, (topic,) in period.replay([MESSAGES]):
         flows = Flows(period.warehouse, run)
-        flows.load_messages(topic)
-        flows.parse_transactions()
-        flows.clean_transactions()
+        flows.parse(decode_messages(read_messages(spark, topic)))
+        flows.clean(TRANSACTIONS, period.warehouse.transactions_parsed.read_stream())
     columns = ["txn_id", "status", "amount", "initiated_timestamp", "msg_partition", "msg_offset"]
     return _with_run_number(period.warehouse.transactions_silver, columns)
 
@@ -27,7 +29,7 @@ def stream_dedup_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, (lines,) in period.replay([LINES]):
         flows = Flows(period.warehouse, run)
         flows.load_settlements(lines)
-        flows.clean_settlements()
+        flows.clean(SETTLEMENTS, period.warehouse.settlements_bronze.read_stream())
     columns = [*schemas.SETTLEMENT.names, "file_name", "line_no"]
     return _with_run_number(period.warehouse.settlements_silver, columns)
 

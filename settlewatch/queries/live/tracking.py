@@ -8,7 +8,6 @@ from settlewatch.plans.monitor import Monitor
 from settlewatch.queries.period import Period
 from settlewatch.session import in_parallel
 from settlewatch.streaming import alerts, totals
-from settlewatch.streaming.dedup import SilverWriter
 from settlewatch.streaming.latest_status import LatestStatus
 from settlewatch.streaming.matching import confirm_payments
 
@@ -24,7 +23,7 @@ def latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals of payments by channel and status, in which late messages still count."""
     period = Period(spark, data_dir)
-    _stream_all_payments_to_silver(period)
+    period.flows.clean_however_late(TRANSACTIONS, period.parsed_stream())
     return totals.update_hourly_volume(period.warehouse)
 
 
@@ -43,21 +42,19 @@ def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two clean streams and confirm the payments that were answered within a day."""
     period = Period(spark, data_dir)
-    warehouse, run = period.warehouse, period.flows.run
-    payments = SilverWriter(TRANSACTIONS, warehouse.transactions_silver, TRANSACTIONS.delay)
-    settlements = SilverWriter(SETTLEMENTS, warehouse.settlements_silver, SETTLEMENTS.delay)
+    flows = period.flows
     in_parallel(
         spark,
-        lambda: payments.run(period.parsed_stream(), run),
-        lambda: settlements.run(period.settlements_bronze_stream(), run),
+        lambda: flows.clean_however_late(TRANSACTIONS, period.parsed_stream()),
+        lambda: flows.clean_however_late(SETTLEMENTS, period.settlements_bronze_stream()),
     )
-    return confirm_payments(warehouse, run)
+    return confirm_payments(period.warehouse, flows.run)
 
 
 def stream_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each payment whose settlement is not confirmed by the end of the next day."""
     period = Period(spark, data_dir)
-    _stream_all_payments_to_silver(period)
+    period.flows.clean_however_late(TRANSACTIONS, period.parsed_stream())
     watch = alerts.DeadlineWatch(period.warehouse)
     payments = period.warehouse.transactions_silver.read_stream()
     watch.update(payments, period.settlements_bronze_stream(), period.flows.run)
@@ -67,11 +64,6 @@ def stream_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each metric value against the frozen baseline as soon as it is reported."""
     period = Period(spark, data_dir)
-    statistics = Monitor(period.warehouse).freeze(period.read("run_history"))
+    statistics = Monitor(period.warehouse).freeze(period.history())
     updates = period.read_stream("metric_updates")
     return alerts.alert_on_metric_updates(period.warehouse, updates, statistics, period.flows.run.run_id)
-
-
-def _stream_all_payments_to_silver(period: Period) -> None:
-    writer = SilverWriter(TRANSACTIONS, period.warehouse.transactions_silver, delay=None)
-    writer.run(period.parsed_stream(), period.flows.run)

@@ -6,13 +6,13 @@ from settlewatch.monitoring import anomalies, baseline, models, trends
 from settlewatch.monitoring.narrative import Model, narrate
 from settlewatch.monitoring.summaries import summarize
 from settlewatch.plans.monitor import Monitor
-from settlewatch.queries.period import Period
+from settlewatch.queries.inputs import open_layers
+from settlewatch.queries.period import scratch_warehouse
 
 
 def freeze_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fifty earliest runs as the baseline, once, and give their means, deviations and maxima."""
-    period = Period(spark, data_dir)
-    return Monitor(period.warehouse).freeze(period.read("run_history"))
+    return Monitor(scratch_warehouse(spark)).freeze(_history(spark, data_dir))
 
 
 def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def multivariate_run_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Period(spark, data_dir).read("run_history")
+    return open_layers(spark, data_dir).history()
 
 
 def _history_and_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -93,8 +93,7 @@ def _history_and_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def _scored_history(spark: SparkSession, data_dir: str) -> Monitor:
-    period = Period(spark, data_dir)
-    monitor, runs = Monitor(period.warehouse), period.read("run_history")
+    monitor, runs = Monitor(scratch_warehouse(spark)), _history(spark, data_dir)
     monitor.freeze(runs)
     monitor.score(runs)
     return monitor

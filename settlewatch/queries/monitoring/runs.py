@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.monitoring import metrics, progress, replay
 from settlewatch.plans.monitor import Monitor
-from settlewatch.queries.period import Period
+from settlewatch.queries.inputs import Layers, for_both_feeds, open_layers
+from settlewatch.queries.period import Period, scratch_warehouse
 
 
 def latest_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress events of the run that started last, with the row counts they report."""
-    return progress.progress_events(progress.latest_run_events(Period(spark, data_dir).read("run_events")))
+    return progress.progress_events(progress.latest_run_events(open_layers(spark, data_dir).log()))
 
 
 def flow_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each flow of each run reported, and when the flow began and ended."""
-    return progress.flow_totals(Period(spark, data_dir).read("run_events"))
+    return progress.flow_totals(open_layers(spark, data_dir).log())
 
 
 def layer_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many seconds the bronze, silver and gold layers took in each run."""
-    return progress.run_overview(Period(spark, data_dir).read("run_events")).select("run_id", *progress.DURATIONS)
+    return progress.run_overview(open_layers(spark, data_dir).log()).select("run_id", *progress.DURATIONS)
 
 
 def progress_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,56 +30,66 @@ def progress_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement rows that each run loaded, going by ingestion time, and how many were rescued."""
-    period = Period(spark, data_dir)
-    return metrics.rescued_by_run(period.read("run_events"), period.settlements_bronze())
+    layers = open_layers(spark, data_dir)
+    return metrics.rescued_by_run(layers.log(), layers.settlements_bronze())
 
 
 def collect_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the latest logged run and merge it into the metrics table."""
-    period = Period(spark, data_dir)
-    return _record_logged_runs(period, progress.latest_run_events(period.read("run_events")))
+    layers = open_layers(spark, data_dir)
+    return _record_logged_runs(layers, progress.latest_run_events(layers.log()))
 
 
 def backfill_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all logged runs at once and merge them into the metrics table."""
-    period = Period(spark, data_dir)
-    return _record_logged_runs(period, period.read("run_events"))
+    layers = open_layers(spark, data_dir)
+    return _record_logged_runs(layers, layers.log())
 
 
 def upsert_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the run history into the metrics table and merge the waiting single-value updates."""
     period = Period(spark, data_dir)
     table = period.warehouse.run_metrics
-    table.write_once(period.read("run_history"))
+    table.write_once(period.history())
     table.replace(metrics.apply_updates(table.read(), period.read("metric_updates")))
     return table.read()
 
 
 def rejection_rates_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scheduled run took in and rejected from each source, recounted from the data."""
-    period = Period(spark, data_dir)
-    return replay.rejections_by_run(period.parsed(), period.settlements_bronze(), period.read("job_runs"))
+    layers = open_layers(spark, data_dir)
+    return replay.rejections_by_run(layers.parsed(), layers.settlements_bronze(), layers.schedule())
 
 
 def discrepancy_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of gold, its discrepancy counts and their rate as they stood at each scheduled run."""
-    period = Period(spark, data_dir)
-    schedule = period.read("job_runs")
-    stretches = replay.outcome_stretches(period.payments(), period.settlements(), schedule)
+    layers = open_layers(spark, data_dir)
+    schedule = layers.schedule()
+    stretches = replay.outcome_stretches(layers.payments(), layers.settlements(), schedule)
     return replay.discrepancies_by_run(stretches, schedule)
 
 
 def watermark_drops_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows and the money that each scheduled run drops from each source as too late."""
-    period = Period(spark, data_dir)
-    schedule = period.read("job_runs")
-    payments = replay.late_rows_by_run(period.parsed(), TRANSACTIONS, schedule)
-    return payments.union(replay.late_rows_by_run(period.settlements_bronze(), SETTLEMENTS, schedule))
+    layers = open_layers(spark, data_dir)
+    return for_both_feeds(layers, replay.late_rows_by_run, layers.schedule())
+
+
+def watermark_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all scheduled runs together would drop from each source under shorter and longer watermarks."""
+    layers = open_layers(spark, data_dir)
+    return for_both_feeds(layers, replay.late_rows_by_delay, layers.schedule())
+
+
+def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that never started or stopped on the way, with the flows that they lack."""
+    layers = open_layers(spark, data_dir)
+    return progress.unfinished_runs(layers.log(), layers.schedule())
 
 
-def _record_logged_runs(period: Period, log: DataFrame) -> DataFrame:
-    monitor = Monitor(period.warehouse)
+def _record_logged_runs(layers: Layers, log: DataFrame) -> DataFrame:
+    monitor = Monitor(scratch_warehouse(log.sparkSession))
     monitor.record(
-        metrics.logged_run_metrics(log, period.read("job_runs"), period.settlements_bronze(), period.reconciled())
+        metrics.logged_run_metrics(log, layers.schedule(), layers.settlements_bronze(), layers.reconciled())
     )
     return monitor.metrics.read().select(metrics.LOGGED_RUN_COLUMNS)

@@ -1,14 +1,13 @@
-"""What the named queries share: the recorded period, its clock, and its layers computed on the fly."""
+"""A recorded period: its clock, its layers computed on the fly, and its replay through the jobs."""
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
-from settlewatch.operators.dedup import clean
+from settlewatch.operators.dedup import clean, stamp_processed
 from settlewatch.operators.ingest import decode_messages, parse_payloads, parse_settlement_lines
 from settlewatch.operators.reconcile import classify, match
 from settlewatch.plans.flows import Flows
@@ -17,6 +16,7 @@ from settlewatch.session import in_parallel
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.recording import Recording, deliveries
 from settlewatch.sources.scratch import scratch_folder
+from settlewatch.sources.tables import AppendTable
 from settlewatch.sources.warehouse import Warehouse
 
 # The end of the recorded period, and the times at which replays cut it into deliveries.
@@ -33,28 +33,35 @@ def numbered_run(number: int, moment: datetime = CLOCK) -> Run:
     return Run.at(f"run_{number}", moment)
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts as long as the application."""
+    return Warehouse(spark, scratch_folder(spark).path)
+
+
 class Period(Recording):
     """A recording with lazy views of its layers, as one first run would leave them, and scratch storage."""
 
+    clock = CLOCK
+
+    def messages(self) -> DataFrame:
+        """The rows of ``transactions_bronze``."""
+        return decode_messages(self.read(MESSAGES))
+
     def parsed(self) -> DataFrame:
         """The rows of ``transactions_parsed``."""
-        return parse_payloads(decode_messages(self.read(MESSAGES)))
-
-    def parsed_stream(self) -> DataFrame:
-        """The rows of ``transactions_parsed`` as a stream."""
-        return parse_payloads(decode_messages(self.read_stream(MESSAGES)))
+        return parse_payloads(self.messages())
 
     def settlements_bronze(self, csv_only: bool = True) -> DataFrame:
         """The rows of ``settlements_bronze``."""
         return parse_settlement_lines(self.read(LINES), csv_only)
 
-    def settlements_bronze_stream(self) -> DataFrame:
-        """The rows of ``settlements_bronze`` as a stream."""
-        return parse_settlement_lines(self.read_stream(LINES))
+    def lines_of_all_files(self) -> DataFrame:
+        """The typed data lines, also of the files that the scheduled job skips."""
+        return self.settlements_bronze(csv_only=False)
 
     def payments(self) -> DataFrame:
         """The rows of ``transactions_silver``."""
-        return clean(self.parsed(), TRANSACTIONS).withColumn("silver_processed_timestamp", F.lit(CLOCK))
+        return stamp_processed(clean(self.parsed(), TRANSACTIONS), self.clock)
 
     def settlements(self, csv_only: bool = True) -> DataFrame:
         """The rows of ``settlements_silver``."""
@@ -66,36 +73,56 @@ class Period(Recording):
 
     def reconciled(self) -> DataFrame:
         """The rows of ``reconciled``."""
-        return classify(self.matched(), CLOCK)
+        return classify(self.matched(), self.clock)
+
+    def log(self) -> DataFrame:
+        """The events of the run log."""
+        return self.read("run_events")
+
+    def schedule(self) -> DataFrame:
+        """``run_id`` and ``run_date`` of every start of the job."""
+        return self.read("job_runs")
+
+    def history(self) -> DataFrame:
+        """The rows of ``run_metrics``."""
+        return self.read("run_history")
+
+    def messages_stream(self) -> DataFrame:
+        """The rows of ``transactions_bronze`` as a stream."""
+        return decode_messages(self.read_stream(MESSAGES))
+
+    def parsed_stream(self) -> DataFrame:
+        """The rows of ``transactions_parsed`` as a stream."""
+        return parse_payloads(self.messages_stream())
+
+    def settlements_bronze_stream(self) -> DataFrame:
+        """The rows of ``settlements_bronze`` as a stream."""
+        return parse_settlement_lines(self.read_stream(LINES))
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """An empty warehouse that lasts as long as the application."""
-        return Warehouse(self.spark, scratch_folder(self.spark).path)
+        """The scratch warehouse into which jobs replay the period."""
+        return scratch_warehouse(self.spark)
 
     @cached_property
     def flows(self) -> Flows:
         """The flows of a single run on that warehouse, at the end of the period."""
         return Flows(self.warehouse, numbered_run(1))
 
+    def bulk_load(self, rows_by_table: dict[AppendTable, DataFrame]) -> None:
+        """Fill tables of that warehouse directly, for jobs that start from them."""
+        run_id = self.flows.run.run_id
+        in_parallel(self.spark, *[partial(table.append, rows, "bulk", run_id) for table, rows in rows_by_table.items()])
+
     def store_silver(self, csv_only: bool = True) -> None:
-        """Fill both silver tables in bulk, for jobs that start from them."""
-        warehouse, run_id = self.warehouse, self.flows.run.run_id
-        in_parallel(
-            self.spark,
-            lambda: warehouse.transactions_silver.append(self.payments(), "bulk", run_id),
-            lambda: warehouse.settlements_silver.append(self.settlements(csv_only), "bulk", run_id),
-        )
-
-    def stream_to_parsed(self) -> None:
-        """Stream the messages into ``transactions_bronze`` and on into ``transactions_parsed``."""
-        self.flows.load_messages(self.source(MESSAGES))
-        self.flows.parse_transactions()
+        """Fill both silver tables directly."""
+        silver = self.warehouse.silver
+        self.bulk_load({silver(TRANSACTIONS): self.payments(), silver(SETTLEMENTS): self.settlements(csv_only)})
 
     def replay(self, tables: Sequence[str], cuts: Sequence[datetime] = CUTS) -> Iterator[tuple[Run, list[Endpoint]]]:
         """Let the tables arrive again in growing folders. After each delivery, yield a run and the folders."""
         folders = [Endpoint.parquet(scratch_folder(self.spark).path) for _ in tables]
         parts = [deliveries(self.read(table), _ARRIVAL_TIMES[table], cuts) for table in tables]
-        for number, moment in enumerate([*cuts, CLOCK], start=1):
+        for number, moment in enumerate([*cuts, self.clock], start=1):
             in_parallel(self.spark, *[partial(folder.append, next(rows)) for folder, rows in zip(folders, parts)])
             yield numbered_run(number, moment), folders

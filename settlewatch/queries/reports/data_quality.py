@@ -1,32 +1,30 @@
 """The quality and completeness of both feeds."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
-from settlewatch.queries.period import LINES, MESSAGES, Period
+from settlewatch.queries.inputs import for_both_feeds, open_layers
+from settlewatch.queries.period import LINES, Period
 from settlewatch.reports import estimates, intake, quality
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which validation rules reject rows, per source and day."""
-    return _for_both_feeds(Period(spark, data_dir), quality.violations_by_day)
+    return for_both_feeds(open_layers(spark, data_dir), quality.violations_by_day)
 
 
 def row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every bronze row per source and day: quarantined, undecided, repeated or kept."""
-    return _for_both_feeds(Period(spark, data_dir), quality.conservation_by_day)
+    return for_both_feeds(open_layers(spark, data_dir), quality.conservation_by_day)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids in both sources, and whether their copies disagree."""
-    return _for_both_feeds(Period(spark, data_dir), quality.repeated_ids)
+    return for_both_feeds(open_layers(spark, data_dir), quality.repeated_ids)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of how late rows arrive in each source, for choosing the watermarks."""
-    return _for_both_feeds(Period(spark, data_dir), estimates.delay_quantiles)
+    return for_both_feeds(open_layers(spark, data_dir), estimates.delay_quantiles)
 
 
 def settlement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +34,24 @@ def settlement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of offsets that are missing from a partition, as a sign of lost messages."""
-    return intake.missing_offsets(Period(spark, data_dir).read(MESSAGES))
+    return intake.missing_offsets(open_layers(spark, data_dir).messages())
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that senders really use, including those that the declared schema drops."""
-    return intake.field_usage(Period(spark, data_dir).read(MESSAGES))
+    return intake.field_usage(open_layers(spark, data_dir).messages())
+
+
+def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's daily share of the traffic and how long its messages waited to be fetched."""
+    return intake.lag_by_partition(open_layers(spark, data_dir).messages())
+
+
+def rescued_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which senders write the settlement values that had to be rescued."""
+    return intake.rescued_shapes(open_layers(spark, data_dir).settlements_bronze())
 
 
-def _for_both_feeds(period: Period, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    return report(period.parsed(), TRANSACTIONS).union(report(period.settlements_bronze(), SETTLEMENTS))
+def payment_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver payments that pass validation although their fields contradict each other."""
+    return quality.contradictions(open_layers(spark, data_dir).payments())

@@ -2,53 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlewatch.queries.period import Period
+from settlewatch.queries.inputs import open_layers
+from settlewatch.queries.period import scratch_warehouse
 from settlewatch.reports import banks, estimates, payees
 
 
 def bank_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, late messages and reconciliation by payer bank and channel, with subtotals."""
-    period = Period(spark, data_dir)
-    return banks.scorecard(period.payments(), period.settlements())
+    layers = open_layers(spark, data_dir)
+    return banks.scorecard(layers.payments(), layers.settlements())
 
 
 def bank_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each bank paid and received on each settlement day, and its running net position."""
-    return banks.net_positions(Period(spark, data_dir).reconciled())
+    return banks.net_positions(open_layers(spark, data_dir).reconciled())
+
+
+def interbank_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bank owes which on each settlement day, once the payments between the two are netted."""
+    return banks.obligations(open_layers(spark, data_dir).reconciled())
 
 
 def bank_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a bank's successful payments are unusually many or few for that time of day."""
-    return banks.unusual_hours(Period(spark, data_dir).payments())
+    return banks.unusual_hours(open_layers(spark, data_dir).payments())
 
 
 def settlement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long payments take to settle, by payee bank and channel."""
-    return banks.latency(Period(spark, data_dir).reconciled())
+    return banks.latency(open_layers(spark, data_dir).reconciled())
 
 
 def top_exposed_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's ten payees that are owed the most for successful, unsettled payments."""
-    return payees.most_owed(Period(spark, data_dir).reconciled())
+    return payees.most_owed(open_layers(spark, data_dir).reconciled())
 
 
 def payee_running_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """At the moment of each payment, what its payee was still waiting to have settled."""
-    return payees.running_exposure(Period(spark, data_dir).matched())
+    return payees.running_exposure(open_layers(spark, data_dir).matched())
 
 
 def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely double charges, which deduplication misses because the second try has a new id."""
-    return payees.second_tries(Period(spark, data_dir).payments())
+    return payees.second_tries(open_layers(spark, data_dir).payments())
 
 
 def approx_active_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of payers and payees, and estimate their numbers per day and overall."""
-    period = Period(spark, data_dir)
-    sketches = period.warehouse.store("daily_parties", estimates.daily_party_sketches(period.payments()))
-    return estimates.parties_by_day(sketches)
+    sketches = estimates.daily_party_sketches(open_layers(spark, data_dir).payments())
+    return estimates.parties_by_day(scratch_warehouse(spark).store("daily_parties", sketches))
 
 
 def approx_heavy_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payees that receive one percent of all payments or more, with estimated counts."""
-    return estimates.heavy_payees(Period(spark, data_dir).payments())
+    return estimates.heavy_payees(open_layers(spark, data_dir).payments())

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.queries.period import CLOCK, Period
+from settlewatch.monitoring.replay import outcome_stretches
+from settlewatch.queries.inputs import open_layers
 from settlewatch.reports import exceptions, outcomes, risk
 from settlewatch.sources.scratch import scratch_folder, stage
 
@@ -14,66 +15,75 @@ TRAINING_ENDS = datetime(2024, 1, 20, tzinfo=UTC)
 
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments, and how much money, fall in each outcome."""
-    return outcomes.totals_by_outcome(Period(spark, data_dir).reconciled())
+    return outcomes.totals_by_outcome(open_layers(spark, data_dir).reconciled())
 
 
 def daily_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business day, what reconciled, what is still an exception, and the backlog so far."""
-    return outcomes.totals_by_day(Period(spark, data_dir).reconciled())
+    return outcomes.totals_by_day(open_layers(spark, data_dir).reconciled())
 
 
 def sla_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments whose outcome depends on whether the time limit is rolling or by calendar day."""
-    return outcomes.sla_disagreements(Period(spark, data_dir).matched(), CLOCK)
+    layers = open_layers(spark, data_dir)
+    return outcomes.sla_disagreements(layers.matched(), layers.clock)
 
 
 def matched_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs whose amounts or reference numbers disagree."""
-    return outcomes.value_mismatches(Period(spark, data_dir).reconciled())
+    return outcomes.value_mismatches(open_layers(spark, data_dir).reconciled())
 
 
 def reconcile_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes that change if each side's newest row counts instead of its first."""
-    period = Period(spark, data_dir)
-    return outcomes.changes_with_latest_rows(period.parsed(), period.settlements_bronze(), CLOCK)
+    layers = open_layers(spark, data_dir)
+    return outcomes.changes_with_latest_rows(layers.parsed(), layers.settlements_bronze(), layers.clock)
+
+
+def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one outcome turned into another between scheduled runs, and after how many hours."""
+    layers = open_layers(spark, data_dir)
+    return outcomes.transitions(outcome_stretches(layers.payments(), layers.settlements(), layers.schedule()))
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each orphan, whether its payment failed, was rejected, stayed undecided or never came."""
-    period = Period(spark, data_dir)
-    return exceptions.explain_orphans(period.settlements(), period.parsed())
+    layers = open_layers(spark, data_dir)
+    return exceptions.explain_orphans(layers.settlements(), layers.parsed())
 
 
 def unsettled_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unsettled payment, whether its line was rejected, undecided, skipped or never sent."""
-    period = Period(spark, data_dir)
-    return exceptions.explain_unsettled(period.payments(), period.settlements_bronze(csv_only=False), CLOCK)
+    layers = open_layers(spark, data_dir)
+    return exceptions.explain_unsettled(layers.payments(), layers.lines_of_all_files(), layers.clock)
 
 
 def rematch_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans and unsettled payments that belong together by reference number and amount."""
-    return exceptions.second_pass_matches(Period(spark, data_dir).matched(), CLOCK)
+    layers = open_layers(spark, data_dir)
+    return exceptions.second_pass_matches(layers.matched(), layers.clock)
 
 
 def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open exceptions by outcome, payee bank and age."""
-    return exceptions.aging(Period(spark, data_dir).reconciled(), CLOCK)
+    layers = open_layers(spark, data_dir)
+    return exceptions.aging(layers.reconciled(), layers.clock)
 
 
 def exception_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a hundred exceptions of each outcome, for manual audit."""
-    return exceptions.audit_sample(Period(spark, data_dir).reconciled())
+    return exceptions.audit_sample(open_layers(spark, data_dir).reconciled())
 
 
 def linked_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that shared reference numbers tangle together, each to be handled as one case."""
-    period = Period(spark, data_dir)
-    return exceptions.tangles(period.payments(), period.settlements())
+    layers = open_layers(spark, data_dir)
+    return exceptions.tangles(layers.payments(), layers.settlements())
 
 
 def exception_risk_model(spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Train on the payments begun before ``training_ends``, save the model, and score the later ones."""
-    gold = Period(spark, data_dir).reconciled().where("payment_txn_id IS NOT NULL")
+    gold = open_layers(spark, data_dir).reconciled().where("payment_txn_id IS NOT NULL")
     examples = stage(gold.select("txn_id", "initiated_timestamp", "flag", *risk.INPUT_COLUMNS))
     in_training = F.col("initiated_timestamp") < training_ends
     model = (scratch_folder(spark) / "risk_model").path

@@ -37,14 +37,9 @@ def scorecard(payments: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def net_positions(reconciled: DataFrame) -> DataFrame:
     """What each bank paid and received in settled payments per settlement day, and its running net."""
-    legs = (
-        reconciled.where("flag = 0")
-        .dropna(subset=["settlement_date", "payer_bank", "payee_bank"])
-        .selectExpr(
-            "settlement_date",
-            "stack(2, payer_bank, settlement_amount, NULL, payee_bank, NULL, settlement_amount)"
-            " AS (bank, paid, received)",
-        )
+    legs = _transfers(reconciled).selectExpr(
+        "settlement_date",
+        "stack(2, payer_bank, settlement_amount, NULL, payee_bank, NULL, settlement_amount) AS (bank, paid, received)",
     )
     so_far = Window.partitionBy("bank").orderBy("settlement_date")
     return (
@@ -55,6 +50,32 @@ def net_positions(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def obligations(reconciled: DataFrame) -> DataFrame:
+    """Per settlement day and two banks with payments between them, the gross amount and who owes the net.
+
+    Where the two directions cancel out, the bank whose code sorts first is named as debtor of 0.
+    """
+    banks = ("payer_bank", "payee_bank")
+    return (
+        _transfers(reconciled)
+        .where("payer_bank != payee_bank")
+        .groupBy("settlement_date", F.least(*banks).alias("one"), F.greatest(*banks).alias("other"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            money_total("settlement_amount").alias("gross_amount"),
+            money_total(F.expr("if(payer_bank < payee_bank, settlement_amount, -settlement_amount)")).alias("owed"),
+        )
+        .selectExpr(
+            "settlement_date",
+            "if(owed >= 0, one, other) AS debtor_bank",
+            "if(owed >= 0, other, one) AS creditor_bank",
+            "payment_count",
+            "gross_amount",
+            "abs(owed) AS net_amount",
+        )
+    )
+
+
 def latency(reconciled: DataFrame, percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Seconds from initiation to settlement by payee bank and channel, with exact nearest-rank percentiles.
 
@@ -129,3 +150,8 @@ def unusual_hours(payments: DataFrame, limit: float = ZSCORE_LIMIT) -> DataFrame
         )
         .where(F.abs("zscore") > limit)
     )
+
+
+def _transfers(reconciled: DataFrame) -> DataFrame:
+    """The settled payments whose day and banks are known."""
+    return reconciled.where("flag = 0").dropna(subset=["settlement_date", "payer_bank", "payee_bank"])

@@ -1,8 +1,12 @@
-"""Estimates from sketches, which take one pass and a fixed amount of memory at any scale."""
+"""Estimates from sketches, which take one pass and a fixed amount of memory at any scale.
+
+A scan of hundreds of thousands of tasks leaves as many sketches, too many for one task to merge.
+So sketches over all rows are merged in two steps, first within groups of tasks.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from settlewatch.feeds import Feed
@@ -13,10 +17,11 @@ PERMILLES = (500, 900, 950, 990, 999)
 
 # 2^14 registers give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a quantile by less than 0.02% of the rows in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 16_384
 # Counts are off by at most about 0.02% of all rows.
 _TRACKED_PAYEES = 10_000
+_TASK_GROUPS = 256
 
 
 def daily_party_sketches(payments: DataFrame) -> DataFrame:
@@ -46,11 +51,13 @@ def parties_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def delay_quantiles(rows: DataFrame, feed: Feed, permilles: tuple[int, ...] = PERMILLES) -> DataFrame:
     """Quantiles of how long after its event a valid row arrives, as a basis for the feed's ``delay``."""
     delay = seconds_between(feed.event_time, feed.arrival_time)
-    quantiles = F.percentile_approx(delay, [permille / 1000 for permille in permilles], _QUANTILE_ACCURACY)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([permille / 1000 for permille in permilles]))
+    by_permille = F.map_from_arrays(F.lit(list(permilles)), quantiles)
     return (
-        rows.where(is_valid(feed))
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(permilles)), quantiles).alias("delays"))
-        .select("row_count", F.explode("delays").alias("permille", "delay_seconds"))
+        _by_task_group(rows.where(is_valid(feed)))
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(delay, _QUANTILE_SKETCH_SIZE).alias("part"))
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_double("part", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("row_count", F.explode(F.when(F.col("row_count") > 0, by_permille)).alias("permille", "delay_seconds"))
         .select(F.lit(feed.name).alias("source"), "permille", "row_count", "delay_seconds")
     )
 
@@ -58,15 +65,21 @@ def delay_quantiles(rows: DataFrame, feed: Feed, permilles: tuple[int, ...] = PE
 def heavy_payees(payments: DataFrame, share: float = 0.01) -> DataFrame:
     """Every payee that has ``share`` of the payments or more, and perhaps some just below it."""
     cutoff = 0.95 * share
-    top = F.expr(f"approx_top_k(payee_vpa, {int(2 / cutoff)}, {max(_TRACKED_PAYEES, int(100 / share))})")
+    tracked, reported = max(_TRACKED_PAYEES, int(100 / share)), int(2 / cutoff)
     return (
-        payments.where("payee_vpa IS NOT NULL")
-        .agg(top.alias("top"), F.count("*").alias("total_count"))
-        .select(F.inline("top").alias("payee_vpa", "estimated_count"), "total_count")
+        _by_task_group(payments.where("payee_vpa IS NOT NULL"))
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(payee_vpa, {tracked}) AS part"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total_count"), F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (payee_vpa, estimated_count)", "total_count")
         .where(F.col("estimated_count") >= F.col("total_count") * cutoff)
     )
 
 
+def _by_task_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("task_group", F.spark_partition_id() % _TASK_GROUPS).groupBy("task_group")
+
+
 def _combined_sketches() -> list[Column]:
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("payers", "payees")]
     return [F.sum("payment_count").alias("payment_count"), *estimates]

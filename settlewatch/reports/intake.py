@@ -1,6 +1,6 @@
 """Audits of the raw input: lost messages, drifting payloads, and odd settlement files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -8,6 +8,7 @@ from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS
 from settlewatch.functions.numbers import money_total, or_zero
 from settlewatch.functions.parsing import parse_json
+from settlewatch.functions.times import seconds_between, utc_date
 from settlewatch.operators.ingest import in_csv_file, is_data_line, parse_settlement_lines
 from settlewatch.operators.ordering import numbered, with_previous
 from settlewatch.operators.validation import is_quarantined
@@ -38,15 +39,29 @@ def missing_offsets(messages: DataFrame, slice_width: int = SLICE_WIDTH) -> Data
     )
 
 
+def lag_by_partition(messages: DataFrame) -> DataFrame:
+    """Per partition and day of arrival, its share of the day's messages and their wait at the broker."""
+    lag = seconds_between("msg_timestamp", "ingested_time")
+    whole_day = F.sum("message_count").over(Window.partitionBy("arrival_date"))
+    return (
+        messages.groupBy("msg_partition", utc_date("msg_timestamp").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+        .withColumn("traffic_share", F.col("message_count") / whole_day)
+    )
+
+
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level fields the well-formed payloads have, declared or not, how often and since when.
 
     Most payloads have the same shape, so they are counted by shape before the fields are listed.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    payload = parse_json(text, MapType(schemas.STRING, schemas.STRING))
     shapes = stage(
-        messages.select(payload.alias("payload"), "msg_timestamp")
+        messages.selectExpr("try_validate_utf8(string(msg_value)) AS text", "msg_timestamp")
+        .withColumn("payload", parse_json("text", MapType(schemas.STRING, schemas.STRING)))
         .selectExpr(
             "map_keys(payload) AS names",
             "transform(map_values(payload), value -> value IS NULL) AS nulls",
@@ -72,6 +87,27 @@ def field_usage(messages: DataFrame) -> DataFrame:
     )
 
 
+def rescued_shapes(settlements_bronze: DataFrame) -> DataFrame:
+    """Rescued values by column and shape, in which ``9`` stands for a run of digits and ``a`` for one of letters.
+
+    A day written as ``30/01/2024`` has the shape ``9/9/9``, so one row stands for one habit of a sender.
+    """
+    rescued = F.from_json("rescued_data", MapType(schemas.STRING, schemas.STRING))
+    shape = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), r"\d+", "9")
+    return (
+        settlements_bronze.where("rescued_data IS NOT NULL")
+        .select(F.explode(rescued).alias("column_name", "text"), "landed_at")
+        .where(F.col("column_name").isin(schemas.SETTLEMENT.names))
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("text").alias("example"),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+        )
+    )
+
+
 def file_controls(lines: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Control totals for every file, and for a resent one the name of the file that it copies."""
     is_header = (F.col("line_no") == 1) & (F.col("line_text") == SETTLEMENT_HEADER)

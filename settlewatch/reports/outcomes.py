@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import money_total
-from settlewatch.functions.times import utc_date
+from settlewatch.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS
 from settlewatch.operators.reconcile import Sla, outcome
 from settlewatch.operators.validation import accepted
@@ -53,6 +53,21 @@ def totals_by_day(reconciled: DataFrame) -> DataFrame:
     return days.withColumn("backlog_amount", F.sum("exception_amount").over(so_far).cast(MONEY_TOTAL))
 
 
+def transitions(stretches: DataFrame) -> DataFrame:
+    """Per outcome and the one that followed it, the number of such changes and the hours until they came.
+
+    Takes the rows of ``replay.outcome_stretches``. It shows which exceptions clear by themselves.
+    """
+    hours = seconds_between("valid_from", "valid_to") / SECONDS_PER_HOUR
+    following = F.lead("reconciliation").over(Window.partitionBy("txn_id").orderBy("valid_from"))
+    return (
+        stretches.withColumn("to_outcome", following)
+        .where("to_outcome IS NOT NULL")
+        .groupBy(F.col("reconciliation").alias("from_outcome"), "to_outcome")
+        .agg(F.count("*").alias("change_count"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
+    )
+
+
 def sla_disagreements(matched: DataFrame, clock: datetime) -> DataFrame:
     """The payments to which the rolling and the calendar limit give different outcomes."""
     return (

@@ -1,12 +1,22 @@
-"""Where a feed's bronze rows go, and why. Each report takes the typed rows of one feed."""
+"""Where a feed's typed rows go and why, and what validation lets through."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewatch.feeds import Feed
+from settlewatch.functions.labels import names_where
 from settlewatch.functions.times import seconds_between, utc_date
 from settlewatch.operators.validation import accepted, failed_rules, is_valid
 
+# Signs of a faulty sender that no validation rule looks at. The response code 00 means approved.
+CONTRADICTIONS = {
+    "success_not_approved": "status = 'SUCCESS' AND npci_response_code != '00'",
+    "failure_approved": "status = 'FAILED' AND npci_response_code = '00'",
+    "key_is_not_id": "msg_key IS DISTINCT FROM txn_id",
+    "sent_before_begun": "msg_timestamp < initiated_timestamp",
+    "pays_itself": "payer_vpa = payee_vpa AND payer_vpa != ''",
+}
+
 
 def violations_by_day(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per day of arrival and rule, the rows that break it and those that break nothing else."""
@@ -73,6 +83,12 @@ def repeated_ids(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def contradictions(payments: DataFrame) -> DataFrame:
+    """The silver payments that show any of ``CONTRADICTIONS``, with the names of those they show."""
+    found = names_where(CONTRADICTIONS).alias("contradictions")
+    return payments.select("txn_id", "payer_bank", "status", "amount", found).where("contradictions != ''")
+
+
 def _source(feed: Feed) -> Column:
     return F.lit(feed.name).alias("source")
 

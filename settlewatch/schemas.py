@@ -87,6 +87,13 @@ SETTLEMENTS_BRONZE = struct_of(
 SETTLEMENTS_SILVER = struct_of(SETTLEMENT, FILE_POSITION)
 SETTLEMENTS_QUARANTINE = struct_of(SETTLEMENTS_SILVER, failed_rules=STRING)
 
+# Both feeds
+
+UNDECIDED = struct_of(source=STRING, container=STRING, position=LONG, txn_id=STRING, amount=MONEY, null_columns=STRING)
+ADMISSIONS = struct_of(
+    batch_id=LONG, watermark=TIMESTAMP, newest_event_time=TIMESTAMP, read_rows=LONG, valid_rows=LONG, late_rows=LONG
+)
+
 # Reconciliation
 
 MATCHED = struct_of(

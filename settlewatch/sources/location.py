@@ -1,4 +1,4 @@
-"""Paths on whichever file system Spark is configured for: HDFS, an object store or a shared mount."""
+"""Paths on whichever file system Spark is configured for, such as HDFS or a shared mount."""
 
 import uuid
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of this folder's entries that start with it."""
         file_system, path = self._resolve()
         if not file_system.exists(path):

@@ -1,12 +1,12 @@
 """Settlement files: watching a landing folder, and writing files in the exchange format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import WIRE_TIME_OPTIONS
-from settlewatch.operators.ordering import numbered
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.scratch import stage
 
 # RFC 4180 with a header. Spark's defaults escape with a backslash and trim what they write.
 _CSV_OPTIONS = {
@@ -22,6 +22,7 @@ def landing_folder(path: str, **options: str) -> Endpoint:
 
     The files are read as lines of text and typed later, because Spark's CSV reader cannot say
     which values of a row did not fit. A file counts however old its modification time is.
+    Names that begin with ``.`` or ``_`` are skipped, so senders can use them while they upload.
     """
     return Endpoint("text", {"path": path, "recursiveFileLookup": "true", "maxFileAge": "36500d", **options})
 
@@ -45,14 +46,21 @@ def read_lines(spark: SparkSession, source: Endpoint) -> DataFrame:
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """One batch of :func:`read_lines` in the ``SETTLEMENT_LINES`` schema.
 
-    A large file is read by many tasks, so its lines are numbered split by split.
+    A large file is read by many tasks. A first pass counts the lines of each split, which tells
+    every task where its numbering starts. Only those counts are shuffled, not the lines.
     """
     if "line_no" in lines.columns:
         return lines
-    in_read_order = lines.withColumn("read_order", F.monotonically_increasing_id())
-    return numbered(
-        in_read_order, ["file_name"], ["read_order"], "line_no", slice_by=F.col("split_start")
-    ).select(schemas.SETTLEMENT_LINES.names)
+    # The tasks of a micro-batch are fixed and read their splits in order, so both passes count alike.
+    counted = lines.withColumn("read_order", F.monotonically_increasing_id())
+    split = ["file_name", "split_start"]
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
+    offsets = counted.groupBy(split).agg((lines_so_far - F.max("read_order")).alias("offset"))
+    return (
+        counted.join(stage(offsets), split)
+        .withColumn("line_no", F.col("read_order") + F.col("offset"))
+        .select(schemas.SETTLEMENT_LINES.names)
+    )
 
 
 def export_settlements(settlements: DataFrame, folder: str) -> None:

@@ -2,9 +2,12 @@
 
 Every write goes to a hidden draft folder and becomes visible through one rename. A stopped job
 therefore leaves a table as it was, and nothing that is stored is ever overwritten. A table takes
-one writer at a time.
+one writer at a time, and needs a file system that renames a folder atomically.
 """
 
+from typing import ClassVar, Self
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +24,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A folder of Parquet files with a declared schema."""
+    """A folder of Parquet files with a declared schema. Each write adds one subfolder."""
+
+    _PREFIX: ClassVar[str]
 
     def __init__(self, location: Location, schema: StructType):
         self.location = location
@@ -29,11 +34,23 @@ class Table:
         self.name = location.name
         self.spark = location.spark
 
+    @classmethod
+    def found_at(cls, location: Location) -> Self | None:
+        """The table of this kind that is stored there, with the columns of its files; None if there is none."""
+        writes = location.names(cls._PREFIX)
+        if not writes:
+            return None
+        folder = location / f"{cls._PREFIX}{writes[0]}"
+        return cls(location, location.spark.read.parquet(folder.path, recursiveFileLookup=True).schema)
+
     @property
     def checkpoint(self) -> str:
         """Where the stream that feeds this table saves its progress, so that the two move together."""
         return (self.location / "_checkpoint").path
 
+    def _folder(self, write: int | str) -> Location:
+        return self.location / f"{self._PREFIX}{path_segment(str(write))}"
+
 
 class AppendTable(Table):
     """A table that grows by whole loads, in folders ``load_id=<load>/load_run_id=<run>``.
@@ -42,19 +59,24 @@ class AppendTable(Table):
     are stamped with the run that stored it.
     """
 
+    _PREFIX = "load_id="
+
     def append(self, df: DataFrame, load_id: int | str, run_id: str) -> bool:
         """Store the table's columns of ``df``, unless that load is stored already. True if it wrote."""
-        target = self.location / f"load_id={path_segment(str(load_id))}"
-        if target.exists():
+        if self.has_load(load_id):
             return False
         draft = self.location.draft()
         df.selectExpr(*self.schema.names).write.parquet((draft / f"load_run_id={path_segment(run_id)}").path)
-        draft.rename_to(target)
+        draft.rename_to(self._folder(load_id))
         return True
 
+    def has_load(self, load_id: int | str) -> bool:
+        """Whether that load is stored."""
+        return self._folder(load_id).exists()
+
     def load_ids(self) -> list[str]:
-        """The stored loads, as their folders name them."""
-        return self.location.names("load_id=")
+        """The ids of the stored loads."""
+        return [unquote(name) for name in self.location.names(self._PREFIX)]
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """All rows, or those that one run appended."""
@@ -63,6 +85,13 @@ class AppendTable(Table):
             rows = rows.where(F.col("load_run_id") == run_id)
         return rows.drop(*_STAMP.names)
 
+    def read_load(self, *load_ids: int | str) -> DataFrame:
+        """The rows of some stored loads. The rest of the table is not even listed."""
+        if not load_ids:
+            return empty_frame(self.spark, self.schema)
+        folders = [self._folder(load_id).path for load_id in load_ids]
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def read_stamped(self) -> DataFrame:
         """All rows, with their ``load_id`` and ``load_run_id``."""
         return self.spark.read.schema(self._stamped).parquet(self.location.make_folder().path)
@@ -80,9 +109,11 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """A table that is replaced as a whole, in folders ``version=<n>``. The highest version counts."""
 
+    _PREFIX = "version="
+
     def version(self) -> int | None:
         """The current version; None until the first write."""
-        return max(map(int, self.location.names("version=")), default=None)
+        return max(map(int, self.location.names(self._PREFIX)), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one; none until the first write."""
@@ -112,8 +143,5 @@ class SnapshotTable(Table):
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, oldest first, for a retention policy to expire."""
-        versions = sorted(map(int, self.location.names("version=")))
+        versions = sorted(map(int, self.location.names(self._PREFIX)))
         return [self._folder(version).path for version in versions[:-1]]
-
-    def _folder(self, version: int) -> Location:
-        return self.location / f"version={version}"

@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlewatch import schemas
+from settlewatch.feeds import Feed
 from settlewatch.sources.location import Location
 from settlewatch.sources.run_log import RunLog
 from settlewatch.sources.tables import AppendTable, SnapshotTable
 
 
 class Warehouse:
-    """One folder on shared storage with a subfolder per table. A table is created by its first write."""
+    """One folder on shared storage with a subfolder per table. A table is created by its first write.
+
+    Attributes:
+        tables: The tables below, and any that jobs have declared since, by name.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.tables: dict[str, AppendTable | SnapshotTable] = {}
         table = self.append_table
 
         self.transactions_bronze = table("transactions_bronze", schemas.TRANSACTIONS_BRONZE)
@@ -24,8 +30,11 @@ class Warehouse:
         self.transactions_standardized = table("transactions_standardized", schemas.TRANSACTIONS_PARSED)
         self.transactions_quarantine = table("transactions_quarantine", schemas.TRANSACTIONS_QUARANTINE)
         self.transactions_silver = table("transactions_silver", schemas.TRANSACTIONS_SILVER)
+        self.transactions_admissions = table("transactions_admissions", schemas.ADMISSIONS)
         self.settlements_quarantine = table("settlements_quarantine", schemas.SETTLEMENTS_QUARANTINE)
         self.settlements_silver = table("settlements_silver", schemas.SETTLEMENTS_SILVER)
+        self.settlements_admissions = table("settlements_admissions", schemas.ADMISSIONS)
+        self.undecided_rows = table("undecided_rows", schemas.UNDECIDED)
 
         self.reconciled = self.snapshot_table("reconciled", schemas.RECONCILED)
         self.reconciled_by_run = table("reconciled_by_run", schemas.RECONCILED)
@@ -33,16 +42,43 @@ class Warehouse:
         self.run_metrics = self.snapshot_table("run_metrics", schemas.RUN_METRICS)
         self.run_log = RunLog(self.root / "run_log")
 
+    def quarantine(self, feed: Feed) -> AppendTable:
+        """The rows of a feed that broke a rule."""
+        return self.tables[f"{feed.name}_quarantine"]
+
+    def silver(self, feed: Feed) -> AppendTable:
+        """The valid, standardized and deduplicated rows of a feed."""
+        return self.tables[f"{feed.name}_silver"]
+
+    def admissions(self, feed: Feed) -> AppendTable:
+        """For each batch offered to a feed's silver table, its watermark and the rows it dropped as late."""
+        return self.tables[f"{feed.name}_admissions"]
+
     def append_table(self, name: str, schema: StructType) -> AppendTable:
-        """The append-only table of that name."""
-        return AppendTable(self.root / name, schema)
+        """Declare the append-only table of that name."""
+        table = self.tables[name] = AppendTable(self.root / name, schema)
+        return table
 
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:
-        """The replaceable table of that name."""
-        return SnapshotTable(self.root / name, schema)
+        """Declare the replaceable table of that name."""
+        table = self.tables[name] = SnapshotTable(self.root / name, schema)
+        return table
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of that name with ``rows`` and return it as read back."""
         table = self.snapshot_table(name, rows.schema)
         table.replace(rows)
         return table.read()
+
+    def discover(self) -> dict[str, AppendTable | SnapshotTable]:
+        """Declare the tables that other jobs have stored here, with the columns of their files; return all."""
+        for name in set(self.root.names()) - set(self.tables):
+            for kind in (AppendTable, SnapshotTable):
+                if table := kind.found_at(self.root / name):
+                    self.tables[name] = table
+        return self.tables
+
+    def register_views(self) -> None:
+        """Make every table, as it stands now, and the run log available to SQL under its name."""
+        for name, table in {**self.discover(), "run_log": self.run_log}.items():
+            table.read().createOrReplaceTempView(name)

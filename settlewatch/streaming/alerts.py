@@ -20,9 +20,9 @@ _WATCHED = struct_of(_BREACH, confirmed_at=TIMESTAMP)
 class DeadlineWatch:
     """Alerts on payments for which no SETTLED line has landed by the end of the next UTC day.
 
-    The watchlist holds only what is unresolved: payments without a timely confirmation, and
-    confirmations whose payment has not come. Deadlines are judged by the run's clock and not by a
-    watermark, so alerts fall due even when both feeds have gone silent.
+    The watchlist holds only what is unresolved: payments with neither a timely confirmation nor an
+    alert, and confirmations without a watched payment. Deadlines are judged by the run's clock and
+    not by a watermark, so alerts fall due even when both feeds have gone silent.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -38,13 +38,20 @@ class DeadlineWatch:
         )
         drain(news, self.watchlist, self._watch)
 
-        overdue = self.watchlist.read().where(F.col("deadline") < run.clock)
-        unreported = overdue.join(self.alerts.read(), "txn_id", "left_anti")
-        self.alerts.append(unreported, len(self.alerts.load_ids()), run.run_id)
+        overdue = self._unreported().where(F.col("deadline") < run.clock)
+        self.alerts.append(overdue, f"{self.watchlist.version()}-{len(self._raised())}", run.run_id)
+
+    def _raised(self) -> list[str]:
+        """The loads of alerts drawn from the current watchlist. Those of earlier ones have left it."""
+        prefix = f"{self.watchlist.version()}-"
+        return [load_id for load_id in self.alerts.load_ids() if load_id.startswith(prefix)]
+
+    def _unreported(self) -> DataFrame:
+        return self.watchlist.read().join(self.alerts.read_load(*self._raised()), "txn_id", "left_anti")
 
     def _watch(self, news: DataFrame, batch_id: int) -> bool:
         known = (
-            self.watchlist.read()
+            self._unreported()
             .unionByName(news)
             .groupBy("txn_id")
             .agg(

@@ -1,4 +1,4 @@
-"""Keeping the first valid row of each payment across batches and runs, with bounded memory.
+"""Keeping the first valid row of each payment across batches and runs.
 
 The rules are those of ``dropDuplicatesWithinWatermark``. That operator itself does not serve: it
 keeps an arbitrary copy from a batch, while a PENDING and a SUCCESS copy reconcile differently, and
@@ -6,66 +6,62 @@ it sends every copy of a hot id to one task. Here each batch is reduced to its f
 anti-joined with the recent part of the silver table, which thereby is the memory.
 """
 
-from datetime import timedelta
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from settlewatch.feeds import Feed
 from settlewatch.functions.times import shift, to_micros
-from settlewatch.operators.dedup import clean
+from settlewatch.operators.dedup import clean, stamp_processed
 from settlewatch.operators.validation import is_valid
 from settlewatch.run import Run
-from settlewatch.schemas import LONG, TIMESTAMP, struct_of
 from settlewatch.session import in_parallel
 from settlewatch.sources.tables import AppendTable
 from settlewatch.streaming.sinks import drain
 
-PROGRESS = struct_of(
-    batch_id=LONG,
-    watermark=TIMESTAMP,
-    newest_event_time=TIMESTAMP,
-    read_rows=LONG,
-    valid_rows=LONG,
-    late_rows=LONG,
-)
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Memory:
+    """What earlier batches leave to the next: its watermark, and the silver rows whose ids it must skip."""
+
+    watermark: Column | None
+    remembered: DataFrame | None
 
 
 class SilverWriter:
-    """Validates, standardizes and deduplicates a feed into its silver table.
+    """Validates, standardizes and deduplicates a feed into its silver table, with bounded memory.
 
     A batch's watermark is the newest event time among the valid rows of earlier batches, in whole
-    milliseconds, less ``delay``. Rows at or before it are dropped as late. An id is forgotten once
-    its kept row lies ``delay`` or more before the watermark. With a ``delay`` of None nothing is
-    late and nothing is forgotten.
+    milliseconds, less the feed's ``delay``. Rows at or before it are dropped as late. An id is
+    forgotten once its kept row lies ``delay`` or more before the watermark.
 
-    Attributes:
-        progress: One row per batch, with its watermark and the rows it read and dropped as late.
+    Args:
+        admissions: Takes one row per batch, with its watermark and the rows it read and dropped as late.
     """
 
-    def __init__(self, feed: Feed, silver: AppendTable, delay: timedelta | None):
+    def __init__(self, feed: Feed, silver: AppendTable, admissions: AppendTable):
         self.feed = feed
         self.silver = silver
-        self.delay = delay
-        self.progress = AppendTable(silver.location / "_dedup" / "progress", PROGRESS)
+        self.admissions = admissions
 
-    def run(self, rows: DataFrame, run: Run) -> StreamingQuery:
-        """Process all that the stream ``rows`` has available."""
-        return drain(rows, self.silver, lambda batch, batch_id: self._admit(batch, batch_id, run))
+    def run(self, typed: DataFrame, run: Run) -> None:
+        """Process all that the stream ``typed`` has available."""
+        drain(typed, self.silver, lambda batch, batch_id: self._admit(batch, batch_id, run))
 
     def _admit(self, batch: DataFrame, batch_id: int, run: Run) -> bool:
-        watermark, remembered = self._memory(batch_id)
-        late = F.coalesce(F.col(self.feed.event_time) <= watermark, F.lit(False))
-        kept = clean(batch.where(~late), self.feed).withColumn("silver_processed_timestamp", F.lit(run.clock))
-        if remembered is not None:
-            kept = kept.join(remembered, "txn_id", "left_anti")
-
-        valid = is_valid(self.feed)
+        memory = self._memory(batch_id)
+        watermark = F.lit(memory.watermark).cast("timestamp")
+        event_time, valid = F.col(self.feed.event_time), is_valid(self.feed)
+        late = F.coalesce(event_time <= watermark, F.lit(False))
+        kept = _unseen(batch.where(~late), self.feed, memory.remembered, run)
         report = batch.agg(
             F.lit(batch_id).cast("long").alias("batch_id"),
             watermark.alias("watermark"),
-            F.max(F.when(valid, F.col(self.feed.event_time))).alias("newest_event_time"),
+            F.max(F.when(valid, event_time)).alias("newest_event_time"),
             F.count("*").alias("read_rows"),
             F.count_if(valid).alias("valid_rows"),
             F.count_if(valid & late).alias("late_rows"),
@@ -74,29 +70,43 @@ class SilverWriter:
         wrote = in_parallel(
             self.silver.spark,
             lambda: self.silver.append(kept, batch_id, run.run_id),
-            lambda: self.progress.append(report, batch_id, run.run_id),
+            lambda: self.admissions.append(report, batch_id, run.run_id),
         )
+        late_rows = 0 if memory.watermark is None else self.admissions.read_load(batch_id).first().late_rows
+        logger.info("run %s, batch %d: %d %s dropped as late", run.run_id, batch_id, late_rows, self.feed.name)
         return any(wrote)
 
-    def _memory(self, batch_id: int) -> tuple[Column, DataFrame | None]:
-        """The batch's watermark, which may be null, and the silver rows whose ids are still remembered."""
-        no_watermark = F.lit(None).cast("timestamp")
-        if not self.silver.load_ids():
-            return no_watermark, None
-        stored = self.silver.read_stamped()
-        if self.delay is None:
-            return no_watermark, stored
+    def _memory(self, batch_id: int) -> _Memory:
+        stored = self.silver.read_stamped() if self.silver.load_ids() else None
+        if stored is None:
+            return _Memory(None, None)
 
-        earlier = self.progress.read().where(F.col("batch_id") < batch_id)
+        delay = to_micros(self.feed.delay)
+        earlier = self.admissions.read().where(F.col("batch_id") < batch_id)
         newest = F.unix_millis(F.max("newest_event_time")) * 1000
-        horizon = earlier.agg(F.timestamp_micros(newest - 2 * to_micros(self.delay))).scalar()
+        horizon = earlier.agg(F.timestamp_micros(newest - 2 * delay)).scalar()
         recent = earlier.where(F.col("newest_event_time") >= horizon)
         newest_micros, first_recent_batch = recent.agg(newest, F.min("batch_id")).first()
         if newest_micros is None:
-            return no_watermark, stored
+            return _Memory(None, stored)
 
-        watermark = F.timestamp_micros(F.lit(newest_micros - to_micros(self.delay)))
+        watermark = F.timestamp_micros(F.lit(newest_micros - delay))
         # Folders of batches that hold only forgotten ids are never opened.
         forgotten_load = F.coalesce(F.col("load_id").try_cast("long") < first_recent_batch, F.lit(False))
-        unexpired = F.col(self.feed.event_time) > shift(watermark, -self.delay)
-        return watermark, stored.where(~forgotten_load & unexpired)
+        unexpired = F.col(self.feed.event_time) > shift(watermark, -self.feed.delay)
+        return _Memory(watermark, stored.where(~forgotten_load & unexpired))
+
+
+def append_unseen(typed: DataFrame, feed: Feed, silver: AppendTable, run: Run) -> None:
+    """Deduplicate a stream into a silver table when nothing counts as late and no id is ever forgotten."""
+
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        stored = silver.read() if silver.load_ids() else None
+        return silver.append(_unseen(batch, feed, stored, run), batch_id, run.run_id)
+
+    drain(typed, silver, append)
+
+
+def _unseen(batch: DataFrame, feed: Feed, remembered: DataFrame | None, run: Run) -> DataFrame:
+    firsts = stamp_processed(clean(batch, feed), run.clock)
+    return firsts if remembered is None else firsts.join(remembered, "txn_id", "left_anti")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewatch.feeds import TRANSACTIONS
 from settlewatch.schemas import INT, LONG, MONEY, STRING, TIMESTAMP, struct_of
 from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.sinks import drain
@@ -18,35 +17,40 @@ class LatestStatus:
     """A table with one row per ``txn_id``, merged from batches of valid messages in any order.
 
     The table is as large as all history, so rewriting it for every batch would cost far more than
-    the batch. Each batch is stored as changes that readers merge in, and only every
-    ``compact_every`` batches are the changes folded into the snapshot.
+    the batch. Only every ``rewrite_every``-th batch, beginning with the first, is merged into a new
+    snapshot. The batches between are stored as changes, which readers merge in.
     """
 
-    def __init__(self, warehouse: Warehouse, compact_every: int = 20):
+    def __init__(self, warehouse: Warehouse, rewrite_every: int = 20):
         self.snapshot = warehouse.snapshot_table("latest_status", _STATE)
         self.changes = warehouse.append_table("latest_status_changes", _STATE)
-        self.compact_every = compact_every
+        self.rewrite_every = rewrite_every
 
     def update(self, standardized: DataFrame, run_id: str) -> None:
         """Merge in all that a stream of valid, standardized messages has available."""
 
         def merge(states: DataFrame, batch_id: int) -> bool:
-            wrote = self.changes.append(_combine(states), batch_id, run_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                self.snapshot.replace(self._states(), version=batch_id)
-            return wrote
+            if batch_id == self.snapshot.version() or self.changes.has_load(batch_id):
+                return False
+            if batch_id % self.rewrite_every:
+                return self.changes.append(_merged(states), batch_id, run_id)
+            everything = self.snapshot.read().union(self._pending_changes()).union(states)
+            return self.snapshot.replace(_merged(everything), version=batch_id)
 
         one_state_per_message = standardized.select(
             "txn_id",
-            F.struct(*TRANSACTIONS.arrival_order, "status").alias("first"),
+            F.struct(*_FIRST.names).alias("first"),
             F.struct(*_LAST.names).alias("last"),
             F.lit(1).alias("message_count"),
         )
-        drain(one_state_per_message, self.changes, merge)
+        drain(one_state_per_message, self.snapshot, merge)
 
     def read(self) -> DataFrame:
         """The values of each payment's last message, with its first status and its number of messages."""
-        return self._states().selectExpr(
+        states = self.snapshot.read()
+        if self._pending_loads():
+            states = _merged(states.union(self._pending_changes()))
+        return states.selectExpr(
             "txn_id",
             "last.status",
             "last.npci_response_code",
@@ -58,15 +62,15 @@ class LatestStatus:
             "message_count",
         )
 
-    def _states(self) -> DataFrame:
-        folded_through = self.snapshot.version()
-        if folded_through is None:
-            return _combine(self.changes.read())
-        newer = self.changes.read_stamped().where(F.col("load_id").cast("long") > folded_through)
-        return _combine(self.snapshot.read(folded_through).unionByName(newer.select(_STATE.names)))
+    def _pending_loads(self) -> list[str]:
+        merged_through = self.snapshot.version() or 0
+        return [load_id for load_id in self.changes.load_ids() if int(load_id) > merged_through]
 
+    def _pending_changes(self) -> DataFrame:
+        return self.changes.read_load(*self._pending_loads())
 
-def _combine(states: DataFrame) -> DataFrame:
+
+def _merged(states: DataFrame) -> DataFrame:
     return states.groupBy("txn_id").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),

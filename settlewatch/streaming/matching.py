@@ -9,11 +9,22 @@ from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.times import SECONDS_PER_HOUR, seconds_between
 from settlewatch.operators.reconcile import outcome, reconcilable
 from settlewatch.run import Run
+from settlewatch.session import default_settings
 from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.sinks import append_stream
 
 ANSWER_WITHIN = timedelta(hours=24)
 
+# The join remembers days of payments. Spark's default store would keep them all on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def timely_pairs(
     payments: DataFrame, settlements: DataFrame, run: Run, within: timedelta = ANSWER_WITHIN
@@ -58,7 +69,8 @@ def confirm_payments(warehouse: Warehouse, run: Run) -> DataFrame:
     payments, settlements = warehouse.transactions_silver, warehouse.settlements_silver
     pairs = timely_pairs(payments.read_stream(), settlements.read_stream(), run)
     table = warehouse.append_table("confirmed_payments", pairs.schema)
-    append_stream(pairs, table, run.run_id)
+    with default_settings(warehouse.spark, _STATE_ON_DISK):
+        append_stream(pairs, table, run.run_id)
     return table.read()
 
 

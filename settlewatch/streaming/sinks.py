@@ -24,7 +24,8 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
             batch.write.format("noop").mode("append").save()
 
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.queryName(table.location.path)
+        .outputMode(output_mode)
         .option("checkpointLocation", table.checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(write_batch)
