@@ -21,14 +21,15 @@ def rate(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.try_divide(part, whole)).otherwise(0.0)
 
 
-def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and infinity. Spark sorts NaN above infinity."""
-    return F.when(F.abs(value.cast("double")) < float("inf"), value)
+def finite(column: str) -> Column:
+    """The column's value, or null in place of NaN and infinity. Spark sorts NaN above infinity."""
+    return F.expr(f"if(abs(double({column})) < double('Infinity'), {column}, NULL)")
 
 
-def deviation(sample_stddev: Column, least: Column, greatest: Column) -> Column:
-    """A sample standard deviation that is exactly 0, not floating-point noise, when all values are equal."""
-    return F.when(sample_stddev.isNotNull() & (least == greatest), 0.0).otherwise(sample_stddev)
+def sample_deviation(value: Column) -> Column:
+    """Aggregate: the sample standard deviation. It is exactly 0, not rounding noise, for equal values."""
+    stddev = F.stddev_samp(value)
+    return F.when(stddev.isNotNull() & (F.min(value) == F.max(value)), 0.0).otherwise(stddev)
 
 
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:

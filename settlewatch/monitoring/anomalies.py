@@ -7,32 +7,36 @@ A finding is the first rule that fits a metric's value:
 * ``low_volume``: a feed delivered fewer than ``VOLUME_FLOOR`` rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlewatch.functions.numbers import deviation, finite, zscore
-from settlewatch.monitoring.baseline import limits_by_metric, measurements
+from settlewatch.functions.numbers import finite, zscore
+from settlewatch.monitoring.baseline import in_sequence, limits_by_metric, measurements
 from settlewatch.monitoring.catalogue import (
     BASELINE_RUNS,
     CHECKED_METRICS,
     DENSE_METRICS,
+    RARE_METRICS,
     VOLUME_FLOOR,
     VOLUME_METRICS,
     ZSCORE_LIMIT,
 )
-from settlewatch.operators.ordering import numbered
 
 FINDING = ("metric", "rule", "metric_value", "zscore", "baseline_mean", "baseline_stddev", "threshold")
 
 
-def verdicts(runs: DataFrame, statistics: DataFrame, ignore_zero: bool = False) -> DataFrame:
-    """One row per run and checked metric; ``rule`` is null where nothing is unusual.
+def verdicts(
+    runs: DataFrame, statistics: DataFrame, ignore_zero: bool = False, keep: Sequence[str] = ("run_id", "run_date")
+) -> DataFrame:
+    """One row per run and checked metric, with the run's ``keep`` columns. A null ``rule`` means all is usual.
 
     A rare metric that was always 0 in the baseline reaches its threshold with another 0.
     ``ignore_zero`` silences that.
     """
-    values = measurements(runs.select("run_id", "run_date", *CHECKED_METRICS))
-    return _judge(_with_limits(values, statistics), ignore_zero).select("run_id", "run_date", *FINDING)
+    values = measurements(runs.select(*keep, *CHECKED_METRICS))
+    return _judge(_with_limits(values, statistics), ignore_zero).select(*keep, *FINDING)
 
 
 def findings(runs: DataFrame, statistics: DataFrame, ignore_zero: bool = False) -> DataFrame:
@@ -42,7 +46,7 @@ def findings(runs: DataFrame, statistics: DataFrame, ignore_zero: bool = False)
 
 def update_findings(updates: DataFrame, statistics: DataFrame) -> DataFrame:
     """The metric updates whose value is unusual, each judged by itself. Also works on a stream."""
-    values = updates.withColumn("metric_value", finite(F.col("metric_value")))
+    values = updates.withColumn("metric_value", finite("metric_value"))
     judged = _judge(_with_limits(values, statistics))
     return judged.where("rule IS NOT NULL").select("update_seq", "run_id", *FINDING)
 
@@ -53,27 +57,16 @@ def trailing_findings(runs: DataFrame, size: int = BASELINE_RUNS, block_runs: in
     History is cut into blocks of ``block_runs`` runs. Each block also gets the runs that lead up to
     it, so the sliding statistics of all blocks are computed in parallel.
     """
-    dated = runs.where("run_date IS NOT NULL").select("run_id", "run_date", *CHECKED_METRICS)
     own_block, last_block = f"position DIV {block_runs}", f"(position + {size}) DIV {block_runs}"
-    blocks = numbered(dated, [], ["run_date", "run_id"], "position").withColumn(
-        "block", F.expr(f"explode(sequence({own_block}, {last_block}))")
-    )
-    before = Window.partitionBy("metric", "block").orderBy("position").rowsBetween(-size, -1)
-    mean, stddev, least, greatest = (
-        statistic("metric_value").over(before) for statistic in (F.avg, F.stddev_samp, F.min, F.max)
-    )
-    dense = F.col("metric").isin(*DENSE_METRICS)
+    blocks = in_sequence(runs).withColumn("block", F.expr(f"explode(sequence({own_block}, {last_block}))"))
+    before = Window.partitionBy("block").orderBy("position").rowsBetween(-size, -1)
+    statistics = {f"{metric}_mean": F.avg(metric) for metric in DENSE_METRICS}
+    statistics |= {f"{metric}_stddev": F.stddev_samp(metric) for metric in DENSE_METRICS}
+    statistics |= {f"{metric}_threshold": F.max(metric) for metric in RARE_METRICS}
     limited = (
-        measurements(blocks)
-        .withColumns({"mean": mean, "stddev": stddev, "least": least, "greatest": greatest})
+        blocks.withColumns({name: statistic.over(before) for name, statistic in statistics.items()})
         .where(f"position > {size} AND block = {own_block}")
-        .withColumns(
-            {
-                "baseline_mean": F.when(dense, F.col("mean")),
-                "baseline_stddev": deviation(F.col("stddev"), F.col("least"), F.col("greatest")),
-                "threshold": F.when(~dense, F.col("greatest")),
-            }
-        )
+        .select("run_id", "run_date", limits_by_metric(with_values=True))
     )
     return _judge(limited).where("rule IS NOT NULL").select("run_id", "run_date", *FINDING)
 
@@ -92,7 +85,7 @@ def low_volume_runs(runs: DataFrame, floor: int = VOLUME_FLOOR) -> DataFrame:
 
 def _with_limits(values: DataFrame, statistics: DataFrame) -> DataFrame:
     # The statistics are one row, so the broadcast has one row per checked metric.
-    return values.join(F.broadcast(limits_by_metric(statistics)), "metric")
+    return values.join(F.broadcast(statistics.select(limits_by_metric())), "metric")
 
 
 def _judge(values: DataFrame, ignore_zero: bool = False) -> DataFrame:

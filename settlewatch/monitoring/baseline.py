@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
-from settlewatch.functions.numbers import deviation, finite, zscore
+from settlewatch.functions.numbers import finite, sample_deviation, zscore
 from settlewatch.monitoring.catalogue import BASELINE_RUNS, CHECKED_METRICS, DENSE_METRICS, RARE_METRICS
+from settlewatch.operators.ordering import numbered
 
 STATISTICS = schemas.struct_of(
     baseline_runs=schemas.LONG,
@@ -27,12 +28,19 @@ def latest_run(runs: DataFrame) -> DataFrame:
     return runs.orderBy(F.desc_nulls_last("run_date"), F.desc("run_id")).limit(1)
 
 
+def in_sequence(runs: DataFrame) -> DataFrame:
+    """The dated runs with their ``position`` in time, from 1, and their checked metrics, finite or null."""
+    values = [finite(metric).alias(metric) for metric in CHECKED_METRICS]
+    dated = runs.where("run_date IS NOT NULL").select("run_id", "run_date", *values)
+    return numbered(dated, [], ["run_date", "run_id"], "position")
+
+
 def measurements(runs: DataFrame, metrics: tuple[str, ...] = CHECKED_METRICS) -> DataFrame:
     """One row per run and metric, with the run's other columns. ``metric_value`` is finite or null."""
     others = [name for name in runs.columns if name not in schemas.METRICS.names]
     pairs = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
     stacked = runs.selectExpr(*others, f"stack({len(metrics)}, {pairs}) AS (metric, metric_value)")
-    return stacked.withColumn("metric_value", finite(F.col("metric_value")))
+    return stacked.withColumn("metric_value", finite("metric_value"))
 
 
 def statistics_of(baseline: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def statistics_of(baseline: DataFrame) -> DataFrame:
     Dense metrics get a mean and a sample deviation, rare ones their maximum as a threshold.
     Values that are not finite count as missing.
     """
-    values = {metric: finite(F.col(metric)) for metric in CHECKED_METRICS}
+    values = {metric: finite(metric) for metric in CHECKED_METRICS}
     columns = [F.count("*")]
     for metric in DENSE_METRICS:
         columns += [F.avg(values[metric]), sample_deviation(values[metric])]
@@ -49,19 +57,17 @@ def statistics_of(baseline: DataFrame) -> DataFrame:
     return baseline.agg(*columns).toDF(*STATISTICS.names).where("baseline_runs > 0")
 
 
-def sample_deviation(value: Column) -> Column:
-    """Aggregate: the sample standard deviation, exactly 0 for equal values and null for a single one."""
-    return deviation(F.stddev_samp(value), F.min(value), F.max(value))
-
-
-def limits_by_metric(statistics: DataFrame) -> DataFrame:
-    """The statistics row as one row per checked metric."""
+def limits_by_metric(with_values: bool = False) -> Column:
+    """Generator: a row's statistics as one row per checked metric, on request with the metric's own value."""
     none = "double(NULL)"
-    rows = [f"'{metric}', {metric}_mean, {metric}_stddev, {none}" for metric in DENSE_METRICS]
-    rows += [f"'{metric}', {none}, {none}, double({metric}_threshold)" for metric in RARE_METRICS]
-    return statistics.selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) AS (metric, baseline_mean, baseline_stddev, threshold)"
-    )
+    limits = {metric: f"{metric}_mean, {metric}_stddev, {none}" for metric in DENSE_METRICS}
+    limits |= {metric: f"{none}, {none}, double({metric}_threshold)" for metric in RARE_METRICS}
+    names = "metric, baseline_mean, baseline_stddev, threshold"
+    if with_values:
+        limits = {metric: f"{cells}, double({metric})" for metric, cells in limits.items()}
+        names += ", metric_value"
+    rows = ", ".join(f"'{metric}', {cells}" for metric, cells in limits.items())
+    return F.expr(f"stack({len(limits)}, {rows}) AS ({names})")
 
 
 def score(runs: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def score(runs: DataFrame, statistics: DataFrame) -> DataFrame:
     row = statistics.first()
     constants = {field.name: F.lit(row and row[field.name]).cast(field.dataType) for field in STATISTICS[1:]}
     scores = {
-        f"{metric}_zscore": zscore(finite(F.col(metric)), F.col(f"{metric}_mean"), F.col(f"{metric}_stddev"))
+        f"{metric}_zscore": zscore(finite(metric), F.col(f"{metric}_mean"), F.col(f"{metric}_stddev"))
         for metric in DENSE_METRICS
     }
     return runs.where(F.lit(row is not None)).withColumns(constants).withColumns(scores)

@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlewatch.functions.numbers import finite
-from settlewatch.monitoring.baseline import measurements, sample_deviation
+from settlewatch.functions.numbers import finite, sample_deviation
+from settlewatch.monitoring.baseline import measurements
 from settlewatch.monitoring.catalogue import DENSE_METRICS, VOLUME_METRICS, ZSCORE_LIMIT
 
 # The total duration is the sum of three others and would make every covariance matrix singular.
@@ -115,7 +115,7 @@ def _by_metric(values: dict[str, float]) -> Column:
 
 def _complete(runs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The runs in which all of ``columns`` are finite."""
-    return runs.select("run_id", *[finite(F.col(name)).alias(name) for name in columns]).dropna()
+    return runs.select("run_id", *[finite(name).alias(name) for name in columns]).dropna()
 
 
 def _moments(rows: DataFrame, columns: tuple[str, ...]) -> tuple[int, np.ndarray, np.ndarray]:

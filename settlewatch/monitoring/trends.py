@@ -1,25 +1,24 @@
-"""How findings behave over many runs. Both reports take the rows of ``anomalies.verdicts``."""
+"""How findings behave over many runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch.functions.times import utc_date
-from settlewatch.operators.ordering import running_sums
+from settlewatch.monitoring.anomalies import verdicts
+from settlewatch.monitoring.baseline import in_sequence
+from settlewatch.operators.ordering import SLICE_WIDTH, numbered
 
 
-def streaks(verdicts: DataFrame, min_runs: int = 2) -> DataFrame:
+def streaks(runs: DataFrame, statistics: DataFrame, min_runs: int = 2, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Incidents: stretches of consecutive dated runs that all have a finding for the same metric.
 
     The runs of one streak have the same number of quiet runs before them, which identifies it.
     """
-    dated = verdicts.where("run_date IS NOT NULL").selectExpr(
-        "metric", "run_date", "run_id", "int(rule IS NULL) AS quiet"
-    )
+    found = verdicts(in_sequence(runs), statistics, keep=["run_id", "run_date", "position"]).where("rule IS NOT NULL")
     run = F.struct("run_date", "run_id")
     return (
-        running_sums(dated, ["metric"], ["run_date", "run_id"], ["quiet"])
-        .where("quiet = 0")
-        .groupBy("metric", "running_quiet")
+        numbered(found, ["metric"], ["position"], "finding_no", slice_by=F.expr(f"position DIV {slice_width}"))
+        .groupBy("metric", F.expr("position - finding_no AS quiet_runs_before"))
         .agg(F.min(run).alias("first"), F.max(run).alias("last"), F.count("*").alias("run_count"))
         .where(F.col("run_count") >= min_runs)
         .selectExpr(
@@ -33,12 +32,12 @@ def streaks(verdicts: DataFrame, min_runs: int = 2) -> DataFrame:
     )
 
 
-def monthly_drift(verdicts: DataFrame) -> DataFrame:
+def monthly_drift(runs: DataFrame, statistics: DataFrame) -> DataFrame:
     """Each metric's level and alert rate per UTC month. A rising rate means the baseline has aged."""
     month = F.left(utc_date("run_date").cast("string"), F.lit(len("yyyy-MM")))
     measured, found = F.count("metric_value"), F.count("rule")
     return (
-        verdicts.where("run_date IS NOT NULL")
+        verdicts(runs.where("run_date IS NOT NULL"), statistics)
         .groupBy(month.alias("run_month"), "metric")
         .agg(
             measured.alias("measured_runs"),

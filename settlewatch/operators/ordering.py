@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from settlewatch.sources.scratch import stage
 
+# A good width for slices of a unique counter, such as an offset. Each then has at most this many rows.
+SLICE_WIDTH = 1 << 16
+
 _SLICE = "_slice"
 _OWN = "_own_row"
 

@@ -9,6 +9,7 @@ from settlewatch.operators.ingest import decode_messages, parse_payloads, parse_
 from settlewatch.operators.reconcile import EXPECTED_TO_SETTLE, Sla, reconcile
 from settlewatch.operators.validation import accepted, quarantined, undecided
 from settlewatch.run import Run
+from settlewatch.session import default_settings
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.messages import read_messages
 from settlewatch.sources.settlement_files import read_lines, with_line_numbers
@@ -19,6 +20,8 @@ from settlewatch.streaming.sinks import append_stream, drain
 
 RECONCILABLE_VIEW = "reconcilable_transactions"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Flows:
     """The flows as one run performs them on one warehouse.
@@ -38,13 +41,15 @@ class Flows:
 
     def load_settlements(self, source: Endpoint, csv_only: bool = True) -> None:
         """Append the data lines of new files, typed and rescued, to ``settlements_bronze``."""
-        table = self.warehouse.settlements_bronze
+        spark, table = self.warehouse.spark, self.warehouse.settlements_bronze
 
         def append(lines: DataFrame, batch_id: int) -> bool:
             rows = parse_settlement_lines(with_line_numbers(lines), csv_only)
             return table.append(rows, batch_id, self.run.run_id)
 
-        drain(read_lines(self.warehouse.spark, source), table, append)
+        # Spark would start one task per new file just to list it, which takes longer than reading a small file.
+        with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            drain(read_lines(spark, source), table, append)
 
     def parse(self, bronze: DataFrame) -> None:
         """Append a stream of bronze messages to ``transactions_parsed``, so that each payload is parsed once."""

@@ -9,7 +9,8 @@ WITH split AS (
     SELECT *, trim(f[3], ' ') AS amount_text, trim(f[5], ' ') AS date_text, trim(f[6], ' ') AS time_text,
            CASE WHEN regexp_full_match(amount_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast(amount_text AS DECIMAL(10, 2)) END AS settlement_amount,
-           CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN try_cast(date_text AS DATE) END AS settlement_date,
+           CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d')
+                THEN try_cast(date_text AS DATE) END AS settlement_date,
            CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?')
                 THEN timezone('UTC', try_cast(time_text AS TIMESTAMP))
                 WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')

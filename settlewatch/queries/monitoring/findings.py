@@ -54,12 +54,12 @@ def anomaly_narrative(spark: SparkSession, data_dir: str, model: Model | None =
 
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: findings for the same metric in two or more consecutive runs."""
-    return trends.streaks(anomalies.verdicts(*_history_and_statistics(spark, data_dir)))
+    return trends.streaks(*_history_and_statistics(spark, data_dir))
 
 
 def baseline_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's level and alert rate month by month, to judge whether the baseline still fits."""
-    return trends.monthly_drift(anomalies.verdicts(*_history_and_statistics(spark, data_dir)))
+    return trends.monthly_drift(*_history_and_statistics(spark, data_dir))
 
 
 def trailing_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

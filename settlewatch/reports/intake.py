@@ -10,15 +10,12 @@ from settlewatch.functions.numbers import money_total, or_zero
 from settlewatch.functions.parsing import parse_json
 from settlewatch.functions.times import seconds_between, utc_date
 from settlewatch.operators.ingest import in_csv_file, is_data_line, parse_settlement_lines
-from settlewatch.operators.ordering import numbered, with_previous
+from settlewatch.operators.ordering import SLICE_WIDTH, numbered, with_previous
 from settlewatch.operators.validation import is_quarantined
 from settlewatch.sources.scratch import stage
 
 SETTLEMENT_HEADER = ",".join(schemas.SETTLEMENT.names)
 
-# Offsets and line numbers are unique, so a slice of this width has at most this many rows.
-SLICE_WIDTH = 1 << 16
-
 
 def missing_offsets(messages: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """The ranges of offsets that are absent between two messages of a partition."""

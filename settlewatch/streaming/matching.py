@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # An inner join emits nothing when rows expire, so the next batch with data may as well clear them.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
