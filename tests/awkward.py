@@ -184,10 +184,11 @@ class Awkward:
         return run | {"gold_duration": self.pick(0.1, rarely=[None]), "orphan_record_count": 0}
 
     def update(self, number: int) -> dict:
+        unusable = [None, math.nan, -math.inf, 2.0**63]
         return {
             "update_seq": number,
             "run_id": self.pick(*self.run_ids, "past-1", "past-2", "PAST-1"),
             "run_date": self.pick(self.moment(), None),
             "metric": self.pick(*schemas.METRICS.names, rarely=["GOLD_COUNT", "run_date", ""]),
-            "metric_value": self.pick(9.9, 10.0, -3.7, 0.0, 40.0, rarely=[None, math.nan, -math.inf, 2.0**63], chance=0.2),
+            "metric_value": self.pick(9.9, 10.0, -3.7, 0.0, 40.0, rarely=unusable, chance=0.2),
         }

@@ -1,10 +1,16 @@
+"""Fixtures that the tests share."""
+
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from settlewatch.session import build_session
+from settlewatch.sources.location import Location
 from settlewatch.sources.warehouse import Warehouse
+from tests.awkward import Awkward
+from tests.helpers import Sources, write_recording
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +34,46 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def recordings(data_dir, tmp_path_factory) -> dict[str, str]:
+    return {
+        "recorded": data_dir,
+        "awkward": write_recording(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables()),
+        "empty": write_recording(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["recorded", "awkward", "empty"])
+def any_recording(request, recordings) -> str:
+    return recordings[request.param]
+
+
+@pytest.fixture
+def sources(spark, tmp_path) -> Sources:
+    return Sources(spark, tmp_path)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A block in which the job dies at its write to a table, before or just after that write becomes visible."""
+    rename = Location.rename_to
+
+    @contextmanager
+    def stopping(table: str, written: bool):
+        def rename_or_die(draft: Location, target: Location) -> None:
+            in_table = target.path.split("/")[-2] == table
+            if written or not in_table:
+                rename(draft, target)
+            if in_table:
+                raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "rename_to", rename_or_die)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

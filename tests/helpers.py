@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from settlewatch import schemas
 from settlewatch.operators.ingest import decode_messages, parse_payloads, parse_settlement_lines
+from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.recording import TABLES
 
 HEADER = "txn_id,rrn,settlement_amount,settlement_status,settlement_date,settled_timestamp"
@@ -104,6 +105,31 @@ def drop_file(folder: Path, records: list[dict], schema: StructType) -> None:
     pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+class Sources:
+    """A topic and a folder of settlement lines that a test fills delivery by delivery."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        self._spark, self._topic, self._lines = spark, folder / "topic", folder / "lines"
+        self._topic.mkdir()
+        self._lines.mkdir()
+        self._sent = self._files = 0
+        self.endpoints = Endpoint.parquet(str(self._topic)), Endpoint.parquet(str(self._lines))
+
+    def deliver(self, payloads: Sequence[str] = (), lines: Sequence[str] = (), when: datetime = NOON) -> None:
+        if payloads:
+            drop_file(self._topic, messages(payloads, self._sent, when), schemas.MESSAGES)
+            self._sent += len(payloads)
+        if lines:
+            drop_file(self._lines, file_lines(lines, f"{self._files}.csv", when), schemas.SETTLEMENT_LINES)
+            self._files += 1
+
+    def parsed_stream(self) -> DataFrame:
+        return parse_payloads(decode_messages(self.endpoints[0].read_stream(self._spark, schemas.MESSAGES)))
+
+    def typed_stream(self) -> DataFrame:
+        return parse_settlement_lines(self.endpoints[1].read_stream(self._spark, schemas.SETTLEMENT_LINES))
+
+
 def write_recording(folder: Path, **tables: list[dict]) -> str:
     """Write a recording in which the tables that are not given are empty."""
     for name, schema in TABLES.items():
