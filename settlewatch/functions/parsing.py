@@ -3,8 +3,6 @@
 A reader takes the name of the column that holds the text.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -20,6 +18,10 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# In SQL, because a Python datetime this early would reach Spark through the Julian calendar.
+_FIRST_MOMENT = "TIMESTAMP_LTZ '0001-01-01 00:00:00Z'"
+_LAST_MOMENT = "TIMESTAMP_LTZ '9999-12-31 23:59:59.999999Z'"
+
 # One field and its closing comma. Possessive repeats keep very long fields off the regex stack.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 # The outer quotes of a field, or a doubled quote inside it.
@@ -59,7 +61,7 @@ def parse_timestamp(column: str) -> Column:
     text = f"trim({column})"
     forms = {_DAY + _TIME + _ZONE: text, _DAY + _TIME: f"{text} || 'Z'", _DAY: f"{text} || 'T00:00:00Z'"}
     moment = _cast_if_matching(text, forms, "TIMESTAMP_LTZ")
-    return F.when(moment.between(datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)), moment)
+    return F.when(moment.between(F.expr(_FIRST_MOMENT), F.expr(_LAST_MOMENT)), moment)
 
 
 def parse_json(column: str, schema: DataType) -> Column:

@@ -39,8 +39,8 @@ def timely_pairs(
     limit = int(within.total_seconds())
     # Intervals follow the session's zone. The spare hour covers a clock change; the filter is exact.
     candidates = F.expr(
-        "txn_id = settlement_txn_id AND settled_timestamp >= initiated_timestamp"
-        f" AND settled_timestamp <= initiated_timestamp + INTERVAL {limit + SECONDS_PER_HOUR} SECONDS"
+        "txn_id = settlement_txn_id AND settlements_time >= transactions_time"
+        f" AND settlements_time <= transactions_time + INTERVAL {limit + SECONDS_PER_HOUR} SECONDS"
     )
     payment_side = reconcilable(payments).select("txn_id", "status", "amount", "initiated_timestamp")
     settlement_side = settlements.selectExpr(
@@ -62,7 +62,7 @@ def timely_pairs(
             seconds_between("initiated_timestamp", "settled_timestamp").alias("latency_seconds"),
             outcome(run.clock).alias("reconciliation"),
         )
-        .where(F.col("latency_seconds") <= limit)
+        .where(F.col("latency_seconds").between(0, limit))
     )
 
 
@@ -77,4 +77,7 @@ def confirm_payments(warehouse: Warehouse, run: Run) -> DataFrame:
 
 
 def _watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.withWatermark(feed.event_time, f"{int(feed.delay.total_seconds())} seconds")
+    """Add ``<feed>_time``: the event time, but after the epoch, which is where Spark's first watermark lies."""
+    time = f"{feed.name}_time"
+    timed = rows.withColumn(time, F.greatest(feed.event_time, F.timestamp_seconds(F.lit(1))))
+    return timed.withWatermark(time, f"{int(feed.delay.total_seconds())} seconds")

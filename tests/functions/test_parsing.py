@@ -43,6 +43,8 @@ TIMESTAMPS = {
     " 2024-01-09T08:15:42 ": at("2024-01-09 08:15:42"),
     "2024-03-10 02:30:00": at("2024-03-10 02:30"),
     "2024-02-29": at("2024-02-29 00:00"),
+    "0001-01-01T00:00:00": at("0001-01-01 00:00"),
+    "9999-12-31T23:59:59Z": at("9999-12-31 23:59:59"),
 } | dict.fromkeys(
     [None, "", "now", "2024", "2024-1-9", "2023-02-29", "2024-01-09T08:15", "2024-01-09T25:00:00", "1704788142"]
     + ["2024-01-09T08:15:42 UTC", "9999-12-31T23:59:59-05:00"]

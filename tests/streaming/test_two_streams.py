@@ -37,6 +37,19 @@ def test_a_pair_is_confirmed_once_whichever_side_comes_first(spark, warehouse, s
     assert dict(spark.conf.getAll) == settings
 
 
+def test_a_first_run_also_confirms_pairs_dated_at_or_before_the_epoch(warehouse, sources):
+    began = {"epoch": "1970-01-01", "earlier": "1960-01-01", "too slow": "1950-01-01"}
+    settled = began | {"too slow": "1951-01-01"}
+    sources.deliver(
+        [payload(name, initiated_timestamp=day) for name, day in began.items()],
+        [line(name, time=day) for name, day in settled.items()],
+    )
+    flows = Flows(warehouse, Run.at("run", NOON))
+    flows.clean(TRANSACTIONS, sources.parsed_stream())
+    flows.clean(SETTLEMENTS, sources.typed_stream())
+    assert sorted(column(confirm_payments(warehouse, flows.run), "txn_id")) == ["earlier", "epoch"]
+
+
 @pytest.fixture
 def alerts_at(warehouse, sources):
     """Run the deadline watch at a time and give the ids that this run alerted on."""
