@@ -11,12 +11,14 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 
+from settlewatch.feeds import FEEDS
 from settlewatch.monitoring.catalogue import BASELINE_RUNS
 from settlewatch.monitoring.narrative import ChatModel
 from settlewatch.plans import by_layer
+from settlewatch.plans.incremental import IncrementalGold
 from settlewatch.plans.monitor import Monitor
 from settlewatch.plans.refresh import refresh
-from settlewatch.plans.repair import replay_quarantined
+from settlewatch.plans.repair import recover_late, replay_quarantined
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.plans.tracking import track
 from settlewatch.queries.catalogue import named_queries
@@ -27,6 +29,7 @@ from settlewatch.sources.messages import kafka_topic, publish_messages
 from settlewatch.sources.settlement_files import export_settlements, landing_folder
 from settlewatch.sources.tables import SnapshotTable
 from settlewatch.sources.warehouse import Warehouse
+from settlewatch.streaming.latest_status import LatestStatus
 
 # Secrets come from the environment, so that they show neither in process lists nor in job definitions.
 KAFKA_USER_VARIABLE = "SETTLEWATCH_KAFKA_USER"
@@ -61,7 +64,7 @@ def build_parser() -> ArgumentParser:
     scheduled.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="the chat model that words the summary")
     add(_refresh, _job_options, _source_options)
     add(_bronze, _job_options, _source_options)
-    for job in (_silver, _gold, _track, _repair):
+    for job in (_silver, _gold, _merge, _track, _repair, _recover):
         add(job, _job_options)
     add(_backfill, _warehouse_option)
     freeze = add(_freeze, _warehouse_option)
@@ -124,6 +127,11 @@ def _gold(options: Namespace) -> None:
     by_layer.load_gold(_warehouse(options), _run(options))
 
 
+def _merge(options: Namespace) -> None:
+    """Merge new silver rows into the incremental gold table and age its open rows."""
+    IncrementalGold(_warehouse(options)).catch_up(_run(options))
+
+
 def _track(options: Namespace) -> None:
     """Bring the live totals, statuses and confirmations up to date and raise deadline alerts."""
     track(_warehouse(options), _run(options))
@@ -134,6 +142,13 @@ def _repair(options: Namespace) -> None:
     print(f"{replay_quarantined(_warehouse(options), _run(options)).count()} payment(s) recovered")
 
 
+def _recover(options: Namespace) -> None:
+    """Move payments and settlements that were dropped as late into silver."""
+    warehouse, run = _warehouse(options), _run(options)
+    for feed in FEEDS:
+        print(f"{recover_late(warehouse, feed, run).count()} {feed.name} recovered")
+
+
 def _backfill(options: Namespace) -> None:
     """Rebuild the metrics of every run in the run log."""
     Monitor(_warehouse(options)).backfill()
@@ -170,6 +185,8 @@ def _sql(options: Namespace) -> None:
     """Run a Spark SQL query over the warehouse's tables."""
     warehouse = _warehouse(options)
     warehouse.register_views()
+    IncrementalGold(warehouse).read().createOrReplaceTempView("reconciled_incremental")
+    LatestStatus(warehouse).read().createOrReplaceTempView("latest_status")
     _deliver(warehouse.spark.sql(options.statement), options)
 
 

@@ -92,5 +92,7 @@ SETTLEMENTS = Feed(
     status="settlement_status",
 )
 
+FEEDS = (TRANSACTIONS, SETTLEMENTS)
+
 # How both feeds write times on the wire: whole seconds, at the senders' offset.
 WIRE_TIME_OPTIONS = {"timeZone": "+05:30", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}

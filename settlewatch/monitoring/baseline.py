@@ -13,8 +13,9 @@ STATISTICS = schemas.struct_of(
     **{f"{metric}_{kind}": schemas.DOUBLE for metric in DENSE_METRICS for kind in ("mean", "stddev")},
     **{f"{metric}_threshold": schemas.METRICS[metric].dataType for metric in RARE_METRICS},
 )
+_LIMITS = schemas.without(STATISTICS, "baseline_runs")
 SCORED = schemas.struct_of(
-    schemas.RUN_METRICS, STATISTICS[1:], **{f"{metric}_zscore": schemas.DOUBLE for metric in DENSE_METRICS}
+    schemas.RUN_METRICS, _LIMITS, **{f"{metric}_zscore": schemas.DOUBLE for metric in DENSE_METRICS}
 )
 
 
@@ -76,7 +77,7 @@ def score(runs: DataFrame, statistics: DataFrame) -> DataFrame:
     The single statistics row is fetched and attached as constants, so scoring needs no join.
     """
     row = statistics.first()
-    constants = {field.name: F.lit(row and row[field.name]).cast(field.dataType) for field in STATISTICS[1:]}
+    constants = {field.name: F.lit(row and row[field.name]).cast(field.dataType) for field in _LIMITS}
     scores = {
         f"{metric}_zscore": zscore(finite(metric), F.col(f"{metric}_mean"), F.col(f"{metric}_stddev"))
         for metric in DENSE_METRICS

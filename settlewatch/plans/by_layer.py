@@ -8,7 +8,7 @@ what is stored, so a retry after a stop reports the whole run.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
+from settlewatch.feeds import FEEDS, SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import rate
 from settlewatch.monitoring.metrics import gold_metrics
 from settlewatch.plans.flows import Flows
@@ -41,22 +41,20 @@ def load_silver(warehouse: Warehouse, run: Run) -> None:
     """Split new bronze rows into clean and quarantine tables and record counts and rejection rates."""
     flows, spark = Flows(warehouse, run), warehouse.spark
 
-    def route(feed: Feed, typed: AppendTable) -> None:
-        in_parallel(
-            spark, lambda: flows.clean(feed, typed.read_stream()), lambda: flows.quarantine(feed, typed.read_stream())
-        )
+    def route(feed: Feed) -> None:
+        typed = warehouse.typed(feed).read_stream()
+        in_parallel(spark, lambda: flows.clean(feed, typed), lambda: flows.quarantine(feed, typed))
 
     def payment_flows() -> None:
         parsed = warehouse.transactions_parsed
         flows.parse(warehouse.transactions_bronze.read_stream())
-        in_parallel(spark, lambda: route(TRANSACTIONS, parsed), lambda: flows.standardize(parsed.read_stream()))
+        in_parallel(spark, lambda: route(TRANSACTIONS), lambda: flows.standardize(parsed.read_stream()))
 
-    in_parallel(spark, payment_flows, lambda: route(SETTLEMENTS, warehouse.settlements_bronze))
+    in_parallel(spark, payment_flows, lambda: route(SETTLEMENTS))
     flows.define_reconcilable_view()
 
     payments_read, settlements_read = (
-        warehouse.admissions(feed).read(run.run_id).agg(F.sum("read_rows")).scalar()
-        for feed in (TRANSACTIONS, SETTLEMENTS)
+        warehouse.admissions(feed).read(run.run_id).agg(F.sum("read_rows")).scalar() for feed in FEEDS
     )
     payments_rejected = _count(warehouse.transactions_quarantine, run)
     settlements_rejected = _count(warehouse.settlements_quarantine, run)
@@ -83,4 +81,4 @@ def _count(table: AppendTable, run: Run, column: str = "*") -> Column:
 
 
 def _record(warehouse: Warehouse, run: Run, **metrics: Column) -> None:
-    Monitor(warehouse).record_run(run, warehouse.spark.range(1, numPartitions=1).withColumns(metrics))
+    Monitor(warehouse).record(run.to_frame(warehouse.spark).withColumns(metrics))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
+from settlewatch.feeds import FEEDS
+from settlewatch.operators.dedup import first_arrivals
 from settlewatch.operators.reconcile import (
     RECONCILED,
     SETTLED_RECONCILED,
@@ -14,6 +16,7 @@ from settlewatch.operators.reconcile import (
 )
 from settlewatch.run import Run
 from settlewatch.sources.warehouse import Warehouse
+from settlewatch.streaming.sinks import drain
 
 GOLD = schemas.struct_of(schemas.RECONCILED, first_run=schemas.INT, changed_run=schemas.INT)
 
@@ -24,42 +27,55 @@ _FINAL = (RECONCILED, SETTLED_RECONCILED, STATUS_MISMATCH, STALE_PENDING)
 class IncrementalGold:
     """Gold under the rolling limit, merged from numbered deliveries of new silver rows.
 
-    Each side of a payment is delivered once, so a complete pair is final as soon as the clock
-    cannot change it. Load ``n`` of the table holds what delivery ``n`` touched: the rows that it
-    made final, which are never rewritten, and all that are still open. A delivery therefore costs
-    its own size plus the open items, however long the history is.
+    A complete pair is final as soon as the clock cannot change it. Load ``n`` of the table holds
+    what delivery ``n`` touched: the rows that it made final, which are never read again, and all
+    that are still open. A delivery therefore costs its own size plus the open items, however long
+    the history is.
+
+    If silver holds an id twice, the result differs from a full rebuild, which pairs each with each:
+    here an open row keeps the side that it has, and after a final one the id starts a new row.
 
     ``first_run`` and ``changed_run`` name the deliveries that created a row and last changed its outcome.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.append_table("reconciled_incremental", GOLD)
+        self.warehouse = warehouse
+        self.table = warehouse.append_table("incremental_gold_deliveries", GOLD)
+        self.runs = warehouse.append_table("incremental_gold_runs", schemas.JOB_RUNS)
+
+    def catch_up(self, run: Run) -> None:
+        """Deliver what the silver tables have gained since the last call."""
+        # The run itself joins the stream, so that there is a batch to age open rows even without arrivals.
+        self.runs.append(run.to_frame(self.warehouse.spark), run.run_id, run.run_id)
+        news = self.runs.read_stream()
+        for feed in FEEDS:
+            rows = self.warehouse.silver(feed).read_stream().select(F.struct("*").alias(feed.name))
+            news = news.unionByName(rows, allowMissingColumns=True)
+
+        def deliver(batch: DataFrame, batch_id: int) -> bool:
+            sides = [first_arrivals(batch.dropna(subset=feed.name).select(f"{feed.name}.*"), feed) for feed in FEEDS]
+            return self.apply(batch_id + 1, *sides, run)
 
-    def apply(self, delivery: int, payments: DataFrame, settlements: DataFrame, run: Run) -> None:
-        """Merge new silver rows and age the open ones. A delivery that has been passed is ignored."""
+        drain(news, self.table, deliver)
+
+    def apply(self, delivery: int, payments: DataFrame, settlements: DataFrame, run: Run) -> bool:
+        """Merge new silver rows and age the open ones, unless that delivery has been passed. True if it wrote."""
         last = self._last_delivery()
         if last is not None and delivery <= last:
-            return
-        old = self._open_rows().alias("old")
-        new = match(payments, settlements).alias("new")
-        either = [
-            f"coalesce(old.{name}, new.{name}) AS {name}"
-            for name in schemas.MATCHED.names
-            if name != "ingested_time"
-        ]
+            return False
+        old, new = self._open_rows().alias("old"), match(payments, settlements).alias("new")
         merged = old.join(new, F.expr("old.txn_id = new.txn_id"), "full_outer").selectExpr(
-            *either,
-            "coalesce(if(new.payment_txn_id IS NOT NULL, new.ingested_time, NULL),"
-            " old.ingested_time, new.ingested_time) AS ingested_time",
+            *[f"if({_old_value_stays(name)}, old.{name}, new.{name}) AS {name}" for name in schemas.MATCHED.names],
             f"coalesce(first_run, {delivery:d}) AS first_run",
             "changed_run",
             "reconciliation AS outcome_before",
         )
         changed_run = F.expr(f"if(reconciliation = outcome_before, changed_run, {delivery:d})")
-        self.table.append(classify(merged, run.clock).withColumn("changed_run", changed_run), delivery, run.run_id)
+        touched = classify(merged, run.clock).withColumn("changed_run", changed_run)
+        return self.table.append(touched, delivery, run.run_id)
 
     def read(self) -> DataFrame:
-        """One row per ``txn_id``: everything final, and what the last delivery left open."""
+        """The current gold rows: everything final, and what the last delivery left open."""
         return self.table.read().where(_is_final()).union(self._open_rows())
 
     def _last_delivery(self) -> int | None:
@@ -73,3 +89,13 @@ class IncrementalGold:
 
 def _is_final() -> Column:
     return F.col("reconciliation").isin(*_FINAL)
+
+
+def _old_value_stays(column: str) -> str:
+    """The SQL condition under which an open row already has the side that the column comes from."""
+    if column == "txn_id":
+        return "old.txn_id IS NOT NULL"
+    if column == "ingested_time":
+        return "old.payment_txn_id IS NOT NULL OR old.txn_id IS NOT NULL AND new.payment_txn_id IS NULL"
+    side = "settlement" if column in schemas.SETTLEMENT_SIDE.names else "payment"
+    return f"old.{side}_txn_id IS NOT NULL"

@@ -32,21 +32,22 @@ def refresh(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: End
         written = table.read(run.run_id) if isinstance(table, AppendTable) else table.read()
         log.flow_completed(run.run_id, table.name, written.count())
 
-    def route(feed: Feed, typed: AppendTable) -> None:
+    def route(feed: Feed) -> None:
+        typed = warehouse.typed(feed).read_stream()
         in_parallel(
             spark,
-            lambda: logged(warehouse.silver(feed), flows.clean, feed, typed.read_stream()),
-            lambda: logged(warehouse.quarantine(feed), flows.quarantine, feed, typed.read_stream()),
+            lambda: logged(warehouse.silver(feed), flows.clean, feed, typed),
+            lambda: logged(warehouse.quarantine(feed), flows.quarantine, feed, typed),
         )
 
     def payment_flows() -> None:
         logged(warehouse.transactions_bronze, flows.load_messages, messages)
         logged(warehouse.transactions_parsed, flows.parse, warehouse.transactions_bronze.read_stream())
-        route(TRANSACTIONS, warehouse.transactions_parsed)
+        route(TRANSACTIONS)
 
     def settlement_flows() -> None:
         logged(warehouse.settlements_bronze, flows.load_settlements, settlements)
-        route(SETTLEMENTS, warehouse.settlements_bronze)
+        route(SETTLEMENTS)
 
     log.run_started(run.run_id)
     in_parallel(spark, payment_flows, settlement_flows)

@@ -1,9 +1,9 @@
-"""Recovering payments that were rejected only for letter case or padding."""
+"""Bringing into silver what was turned away for its spelling or for coming late. No silver row changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewatch.feeds import TRANSACTIONS
+from settlewatch.feeds import TRANSACTIONS, Feed
 from settlewatch.operators.dedup import clean, stamp_processed
 from settlewatch.run import Run
 from settlewatch.sources.warehouse import Warehouse
@@ -11,19 +11,27 @@ from settlewatch.sources.warehouse import Warehouse
 _REPAIRED_COLUMNS = ("status", "channel", "txn_type")
 
 
-def recoverable(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
-    """Quarantined payments that are valid once trimmed and upper-cased, and that silver lacks."""
-    repaired = quarantine.withColumns({name: F.upper(F.trim(name)) for name in _REPAIRED_COLUMNS})
-    return clean(repaired, TRANSACTIONS).join(silver, "txn_id", "left_anti")
+def replay_quarantined(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Insert and return the quarantined payments that are valid once trimmed and upper-cased.
 
+    The quarantine table stays as it is, as the record of what was sent.
+    """
+    rejected = warehouse.transactions_quarantine.read()
+    repaired = rejected.withColumns({name: F.upper(F.trim(name)) for name in _REPAIRED_COLUMNS})
+    return _insert_missing(warehouse, TRANSACTIONS, repaired, f"replay-{run.run_id}", run)
 
-def replay_quarantined(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Insert the recoverable payments into silver and return those of this run.
 
-    No silver row changes, and the quarantine table stays as the record of what was sent.
+def recover_late(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
+    """Insert and return the first valid row of each id that the watermark kept out of silver altogether.
+
+    Until then their partners show in gold as orphans or as unsettled. This reads the feed's whole
+    history, so it is for occasional use, such as after a sender's clock has run ahead.
     """
-    silver = warehouse.transactions_silver
-    recovered = recoverable(warehouse.transactions_quarantine.read(), silver.read())
-    load_id = f"replay-{run.run_id}"
-    silver.append(stamp_processed(recovered, run.clock), load_id, run.run_id)
+    return _insert_missing(warehouse, feed, warehouse.typed(feed).read(), f"late-{run.run_id}", run)
+
+
+def _insert_missing(warehouse: Warehouse, feed: Feed, typed: DataFrame, load_id: str, run: Run) -> DataFrame:
+    silver = warehouse.silver(feed)
+    missing = clean(typed, feed).join(silver.read(), "txn_id", "left_anti")
+    silver.append(stamp_processed(missing, run.clock), load_id, run.run_id)
     return silver.read_load(load_id)

@@ -40,11 +40,7 @@ def run_scheduled(
     # Frozen before the merge, so that the run is judged by the runs before it.
     monitor.freeze(monitor.metrics.read(), min_runs=min_baseline_runs)
     events = warehouse.run_log.read(run.run_id) if log is None else latest_run_events(log)
-    if schedule is None:
-        schedule = warehouse.spark.sql(
-            "SELECT :run_id AS run_id, :run_date AS run_date", {"run_id": run.run_id, "run_date": run.run_date}
-        )
-    monitor.record_logged_runs(events, schedule)
+    monitor.record_logged_runs(events, run.to_frame(warehouse.spark) if schedule is None else schedule)
 
     monitor.score(monitor.metrics.read())
     return monitor.report_latest(model)

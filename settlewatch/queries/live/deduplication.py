@@ -1,39 +1,60 @@
 """Deduplication under watermarks, over the period replayed in three deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
-from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
+from settlewatch.feeds import FEEDS, SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.operators.ingest import decode_messages
 from settlewatch.plans.flows import Flows
-from settlewatch.queries.period import LINES, MESSAGES, Period
+from settlewatch.plans.repair import recover_late
+from settlewatch.queries.period import LINES, MESSAGES, Period, numbered_run
+from settlewatch.session import in_parallel
 from settlewatch.sources.messages import read_messages
-from settlewatch.sources.tables import AppendTable
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each of three runs adds to silver under the 20-minute watermark."""
-    period = Period(spark, data_dir)
-    for run, (topic,) in period.replay([MESSAGES]):
-        flows = Flows(period.warehouse, run)
-        flows.parse(decode_messages(read_messages(spark, topic)))
-        flows.clean(TRANSACTIONS, period.warehouse.transactions_parsed.read_stream())
-    columns = ["txn_id", "status", "amount", "initiated_timestamp", "msg_partition", "msg_offset"]
-    return _with_run_number(period.warehouse.transactions_silver, columns)
+    kept = _replay_into_silver(Period(spark, data_dir), TRANSACTIONS)
+    return kept.select("run_no", "txn_id", "status", "amount", "initiated_timestamp", "msg_partition", "msg_offset")
 
 
 def stream_dedup_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each of three runs adds to silver under the one-day watermark."""
-    period = Period(spark, data_dir)
-    for run, (lines,) in period.replay([LINES]):
-        flows = Flows(period.warehouse, run)
-        flows.load_settlements(lines)
-        flows.clean(SETTLEMENTS, period.warehouse.settlements_bronze.read_stream())
-    columns = [*schemas.SETTLEMENT.names, "file_name", "line_no"]
-    return _with_run_number(period.warehouse.settlements_silver, columns)
-
-
-def _with_run_number(silver: AppendTable, columns: list[str]) -> DataFrame:
+    kept = _replay_into_silver(Period(spark, data_dir), SETTLEMENTS)
+    return kept.select("run_no", *schemas.SETTLEMENT.names, "file_name", "line_no")
+
+
+def recover_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After those three runs, move the payments and settlements that were lost as late into silver."""
+
+    def recovered(feed: Feed) -> DataFrame:
+        period = Period(spark, data_dir)
+        _replay_into_silver(period, feed)
+        return recover_late(period.warehouse, feed, numbered_run(4)).select(
+            F.lit(feed.name).alias("source"),
+            "txn_id",
+            F.col(feed.status).alias("status"),
+            F.col(feed.amount).alias("amount"),
+            F.col(feed.event_time).alias("event_time"),
+            F.col(feed.arrival_time).alias("arrival_time"),
+        )
+
+    payments, settlements = in_parallel(spark, *[partial(recovered, feed) for feed in FEEDS])
+    return payments.union(settlements)
+
+
+def _replay_into_silver(period: Period, feed: Feed) -> DataFrame:
+    """Take each delivery of a feed as far as silver. Returns the silver rows with the number of their run."""
+    warehouse = period.warehouse
+    for run, (source,) in period.replay([MESSAGES if feed is TRANSACTIONS else LINES]):
+        flows = Flows(warehouse, run)
+        if feed is TRANSACTIONS:
+            flows.parse(decode_messages(read_messages(period.spark, source)))
+        else:
+            flows.load_settlements(source)
+        flows.clean(feed, warehouse.typed(feed).read_stream())
     run_no = F.substring_index("load_run_id", "_", -1).cast("int")
-    return silver.read_stamped().select(run_no.alias("run_no"), *columns)
+    return warehouse.silver(feed).read_stamped().withColumn("run_no", run_no)

@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,10 @@ class Run:
             raise ValueError("run_date and clock must carry a time zone")
 
     @classmethod
-    def at(cls, run_id: str, moment: datetime) -> "Run":
+    def at(cls, run_id: str, moment: datetime) -> Self:
         """A run that starts at ``moment`` and judges time limits against it."""
         return cls(run_id, moment, moment)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The run as one row with ``run_id`` and ``run_date``."""
+        return spark.sql("SELECT ? AS run_id, ? AS run_date", [self.run_id, self.run_date])

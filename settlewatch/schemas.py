@@ -32,6 +32,11 @@ def struct_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """The schema less the named fields."""
+    return StructType([field for field in schema if field.name not in names])
+
+
 # Payments
 
 PAYLOAD = struct_of(
@@ -96,12 +101,11 @@ ADMISSIONS = struct_of(
 
 # Reconciliation
 
-MATCHED = struct_of(
-    struct_of(txn_id=STRING, payment_txn_id=STRING),
-    TRANSACTIONS_PARSED[1:],
-    struct_of(settlement_txn_id=STRING, settlement_rrn=STRING),
-    SETTLEMENT[2:],
+PAYMENT_SIDE = struct_of(struct_of(payment_txn_id=STRING), without(TRANSACTIONS_PARSED, "txn_id"))
+SETTLEMENT_SIDE = struct_of(
+    struct_of(settlement_txn_id=STRING, settlement_rrn=STRING), without(SETTLEMENT, "txn_id", "rrn")
 )
+MATCHED = struct_of(struct_of(txn_id=STRING), PAYMENT_SIDE, SETTLEMENT_SIDE)
 RECONCILED = struct_of(MATCHED, reconciliation=STRING, flag=INT)
 
 # Monitoring

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,9 @@ from settlewatch.sources.location import Location, path_segment
 RUN_STARTED = "create_update"
 FLOW_PROGRESS = "flow_progress"
 
+# An event's row count has 32 bits, so a larger write is reported in several events.
+_MAX_ROWS_PER_EVENT = 2**31 - 1
+
 
 class RunLog:
     """Events in the ``RUN_EVENTS`` schema, one small file each.
@@ -45,12 +49,14 @@ class RunLog:
     def flow_completed(self, run_id: str, flow: str, total_rows: int) -> None:
         """Log that a run has written ``total_rows`` to a table, counting earlier attempts.
 
-        The event reports only the rows that no earlier attempt has reported.
+        Only the rows that no earlier attempt has reported are reported now.
         """
         prefix = f"{flow}.completed."
         reported = max(map(int, self._folder(run_id).names(prefix)), default=0)
-        progress = {"status": "COMPLETED", "metrics": {"num_output_rows": total_rows - reported}}
-        self._append(run_id, flow, f"{prefix}{total_rows}", FLOW_PROGRESS, progress)
+        subtotals = [reported, *range(reported + _MAX_ROWS_PER_EVENT, total_rows, _MAX_ROWS_PER_EVENT), total_rows]
+        for before, after in pairwise(subtotals):
+            progress = {"status": "COMPLETED", "metrics": {"num_output_rows": after - before}}
+            self._append(run_id, flow, f"{prefix}{after}", FLOW_PROGRESS, progress)
 
     def _folder(self, run_id: str) -> Location:
         return self.location / f"run-{path_segment(run_id)}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlewatch import schemas
-from settlewatch.feeds import Feed
+from settlewatch.feeds import TRANSACTIONS, Feed
 from settlewatch.sources.location import Location
 from settlewatch.sources.run_log import RunLog
 from settlewatch.sources.tables import AppendTable, SnapshotTable
@@ -42,6 +42,10 @@ class Warehouse:
         self.run_metrics = self.snapshot_table("run_metrics", schemas.RUN_METRICS)
         self.run_log = RunLog(self.root / "run_log")
 
+    def typed(self, feed: Feed) -> AppendTable:
+        """All rows of a feed, typed but not yet validated."""
+        return self.transactions_parsed if feed.name == TRANSACTIONS.name else self.settlements_bronze
+
     def quarantine(self, feed: Feed) -> AppendTable:
         """The rows of a feed that broke a rule."""
         return self.tables[f"{feed.name}_quarantine"]

@@ -22,7 +22,7 @@ class LatestStatus:
     """
 
     def __init__(self, warehouse: Warehouse, rewrite_every: int = 20):
-        self.snapshot = warehouse.snapshot_table("latest_status", _STATE)
+        self.snapshot = warehouse.snapshot_table("latest_status_snapshot", _STATE)
         self.changes = warehouse.append_table("latest_status_changes", _STATE)
         self.rewrite_every = rewrite_every
 

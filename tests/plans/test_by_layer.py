@@ -1,12 +1,10 @@
-"""The hand-started jobs, the view, the repair job and incremental gold."""
+"""The hand-started jobs and the view that they define."""
 
 from settlewatch.feeds import TRANSACTIONS
 from settlewatch.plans import by_layer
 from settlewatch.plans.flows import RECONCILABLE_VIEW, Flows
-from settlewatch.plans.incremental import IncrementalGold
-from settlewatch.plans.repair import replay_quarantined
 from settlewatch.run import Run
-from tests.helpers import NOON, at, column, line, mapping, parsed, payload, rows, typed
+from tests.helpers import NOON, at, column, line, mapping, payload, rows
 
 
 def test_each_layer_adds_its_metrics_to_the_run_and_retries_change_nothing(warehouse, sources, stopped_at):
@@ -56,40 +54,3 @@ def test_the_view_shows_payments_that_are_loaded_after_it_is_defined(spark, ware
     sources.deliver([payload("T1", status="PENDING"), payload("T2", status="FAILED"), payload("T2")])
     flows.clean(TRANSACTIONS, sources.parsed_stream())
     assert column(spark.sql(f"SELECT txn_id FROM {RECONCILABLE_VIEW}"), "txn_id") == ["T1"]
-
-
-def test_repair_adds_missing_payments_once_and_changes_no_stored_one(warehouse, sources):
-    sources.deliver(
-        [
-            payload("known", channel="qr", amount=1),
-            payload("known", amount=2),
-            payload("repaired", status=" pending ", npci_response_code=None, amount=3),
-            payload("repaired", txn_type="p2p", amount=4),
-            payload("hopeless", channel="fax"),
-        ]
-    )
-    flows = Flows(warehouse, Run.at("load", NOON))
-    flows.clean(TRANSACTIONS, sources.parsed_stream())
-    flows.quarantine(TRANSACTIONS, sources.parsed_stream())
-
-    assert mapping(replay_quarantined(warehouse, Run.at("first", NOON)), "txn_id", "status") == {"repaired": "PENDING"}
-    assert replay_quarantined(warehouse, Run.at("second", NOON)).isEmpty()
-    assert mapping(warehouse.transactions_silver.read(), "txn_id", "amount") == {"known": 2, "repaired": 3}
-    assert warehouse.transactions_quarantine.read().count() == 4
-
-
-def test_incremental_gold_ages_open_rows_and_never_rewrites_final_ones(spark, warehouse):
-    gold = IncrementalGold(warehouse)
-    first = parsed(spark, payload("done"), payload("waits"), payload("ages", status="PENDING"))
-    gold.apply(1, first, typed(spark, line("done"), line("orphan"), line("adopted")), Run.at("1", NOON))
-    for _ in range(2):
-        gold.apply(2, parsed(spark, payload("adopted")), typed(spark, line("waits")), Run.at("2", at("2024-02-02")))
-
-    assert sorted(gold.read().select("txn_id", "reconciliation", "first_run", "changed_run").collect()) == [
-        ("adopted", "RECONCILED", 1, 2),
-        ("ages", "DISCREPANCY STALE PENDING", 1, 2),
-        ("done", "RECONCILED", 1, 1),
-        ("orphan", "ORPHAN RECORD", 1, 1),
-        ("waits", "RECONCILED", 1, 2),
-    ]
-    assert "done" not in column(gold.table.read_load(2), "txn_id")

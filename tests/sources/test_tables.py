@@ -70,6 +70,11 @@ def test_sql_sees_the_tables_that_other_jobs_stored(spark, warehouse):
     assert [session.table(name).count() for name in ("added", "replaced", "reconciled", "run_log")] == [2, 3, 0, 0]
 
 
+def test_a_flow_of_billions_of_rows_is_logged_in_full(warehouse):
+    warehouse.run_log.flow_completed("run", "reconciled", 7 * 10**9)
+    assert column(flow_totals(warehouse.run_log.read()), "output_rows") == [7 * 10**9]
+
+
 def test_a_retried_run_logs_only_the_rows_that_are_new(warehouse):
     log = warehouse.run_log
     for total_rows in (5, 5, 12):

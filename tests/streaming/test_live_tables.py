@@ -44,16 +44,16 @@ def metric_alerts(warehouse, period):
 
 
 @pytest.mark.parametrize(
-    ("update", "source", "definition"),
+    ("update", "source", "table", "query"),
     [
-        (latest_status, "payment_messages", "latest_status_upsert"),
-        (hourly_volume, "payment_messages", "stream_hourly_volume"),
-        (rejection_windows, "payment_messages", "stream_rejection_windows"),
-        (run_status, "run_events", "stream_run_monitor"),
-        (metric_alerts, "metric_updates", "stream_anomaly_alerts"),
+        (latest_status, "payment_messages", "latest_status_snapshot", "latest_status_upsert"),
+        (hourly_volume, "payment_messages", "hourly_volume", "stream_hourly_volume"),
+        (rejection_windows, "payment_messages", "rejection_windows", "stream_rejection_windows"),
+        (run_status, "run_events", "run_status", "stream_run_monitor"),
+        (metric_alerts, "metric_updates", "metric_alerts", "stream_anomaly_alerts"),
     ],
 )
-def test_cuts_and_a_stop_change_nothing(spark, warehouse, tmp_path, stopped_at, update, source, definition):
+def test_cuts_and_a_stop_change_nothing(spark, warehouse, tmp_path, stopped_at, update, source, table, query):
     tables = Awkward(seed=2, payments=150).tables()
     records = tables.pop(source)
     random.Random(0).shuffle(records)
@@ -67,7 +67,7 @@ def test_cuts_and_a_stop_change_nothing(spark, warehouse, tmp_path, stopped_at,
         part = records[delivery * size : (delivery + 1) * size]
         drop_file(tmp_path / "recording" / f"{source}.parquet", part, TABLES[source])
         if delivery == 2:
-            with stopped_at(update.__name__, written=True):
+            with stopped_at(table, written=True):
                 update(warehouse, period)
         result = update(warehouse, period)
-    assert_same_rows(result.toArrow(), run_sql(sql_definition(definition), folder))
+    assert_same_rows(result.toArrow(), run_sql(sql_definition(query), folder))

@@ -52,13 +52,20 @@ def test_a_young_deployment_can_freeze_a_smaller_baseline(deployment, capsys):
     assert "txn_bronze_count_mean" in capsys.readouterr().out
 
 
-def test_tracking_fills_live_tables_that_sql_can_read(spark, deployment, tmp_path):
-    start("track", deployment, "--clock", "2024-02-02T12:00")
-    tables = ["hourly_volume", "run_status", "latest_status", "confirmed_payments", "undecided_rows"]
+def test_the_other_jobs_fill_tables_that_sql_can_read(spark, deployment, tmp_path):
+    for job in ("recover", "track", "merge"):
+        start(job, deployment, "--clock", "2024-02-02T12:00")
+    tables = {
+        "hourly_volume": 2,
+        "run_status": 2,
+        "latest_status": 3,
+        "confirmed_payments": 2,
+        "undecided_rows": 1,
+        "reconciled_incremental": 4,
+    }
     counts = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in tables)
     start("sql", deployment, counts, "--output", tmp_path / "counts")
-    found = mapping(spark.read.parquet(str(tmp_path / "counts")), "name", "n")
-    assert found == dict(zip(tables, [2, 2, 3, 2, 1], strict=True))
+    assert mapping(spark.read.parquet(str(tmp_path / "counts")), "name", "n") == tables
 
 
 def test_a_report_reads_the_stored_gold_table(spark, deployment, tmp_path):
