@@ -22,11 +22,12 @@ from settlewatch.plans.repair import recover_late, replay_quarantined
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.plans.tracking import track
 from settlewatch.queries.catalogue import named_queries
+from settlewatch.reports.intake import file_controls
 from settlewatch.run import Run
 from settlewatch.session import active_session
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.messages import kafka_topic, publish_messages
-from settlewatch.sources.settlement_files import export_settlements, landing_folder
+from settlewatch.sources.settlement_files import export_settlements, landing_folder, read_folder
 from settlewatch.sources.tables import SnapshotTable
 from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.latest_status import LatestStatus
@@ -71,6 +72,7 @@ def build_parser() -> ArgumentParser:
     freeze.add_argument("--runs", type=int, default=BASELINE_RUNS, help="how many (default: %(default)s)")
     add(_publish, _warehouse_option).add_argument("--to", required=True, type=topic_endpoint, help=_TOPIC_HELP)
     add(_export, _warehouse_option).add_argument("--to", required=True, help="a folder that does not exist yet")
+    add(_audit, _settlements_option, _output_options)
     add(_superseded, _warehouse_option)
     add(_sql, _warehouse_option, _output_options).add_argument("statement")
     query = add(_query, _output_options)
@@ -173,6 +175,11 @@ def _export(options: Namespace) -> None:
     export_settlements(_warehouse(options).settlements_silver.read(), options.to)
 
 
+def _audit(options: Namespace) -> None:
+    """Give control totals for the files in a landing folder, and spot changed headers and resent files."""
+    _deliver(file_controls(read_folder(active_session(), options.settlements)), options)
+
+
 def _superseded(options: Namespace) -> None:
     """List the folders of replaced table versions, for a retention policy to expire."""
     snapshots = [table for table in _warehouse(options).discover().values() if isinstance(table, SnapshotTable)]
@@ -214,6 +221,10 @@ def _job_options(parser: ArgumentParser) -> None:
 
 def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument("--messages", required=True, type=topic_endpoint, help=_TOPIC_HELP)
+    _settlements_option(parser)
+
+
+def _settlements_option(parser: ArgumentParser) -> None:
     parser.add_argument("--settlements", required=True, type=landing_folder, help="the folder where CSV files land")
 
 

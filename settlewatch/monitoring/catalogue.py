@@ -26,6 +26,12 @@ FLOW_METRICS = {
     "gold_count": "reconciled",
 }
 
+# Per feed, the metrics for the rows taken in, the rows rejected, and the share of the latter.
+REJECTION_METRICS = {
+    "transactions": ("txn_bronze_count", "txn_silver_reject_count", "txn_rejection_rate"),
+    "settlements": ("settlement_bronze_count", "settlement_silver_rejected_count", "settlement_rejection_rate"),
+}
+
 # Metrics that count one outcome. Together they make the discrepancy rate.
 DISCREPANCY_METRICS = {
     "gold_discrep_unsettled_success_count": UNSETTLED_SUCCESS,

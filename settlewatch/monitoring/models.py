@@ -5,6 +5,7 @@ the solution goes back to Spark as a column expression.
 """
 
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,46 +23,32 @@ _MIN_EXCESS_SECONDS = 0.001
 _SINGULAR = 1e-12
 
 
+class _Clip(NamedTuple):
+    """The interval of a metric's values that is still kept, and how many passes have narrowed it."""
+
+    low: float = -np.inf
+    high: float = np.inf
+    passes: int = 0
+
+
 def clipped_statistics(runs: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Mean and deviation of each dense metric after outliers have been discarded again and again.
 
     What is kept of a metric is always an interval of its values, so each pass is one aggregation
-    with new bounds, for all metrics at once.
+    with new bounds, for all metrics at once, and returns a single row per metric.
     """
-    metric, value = F.col("metric"), F.col("metric_value")
-    values = measurements(runs.select(*DENSE_METRICS), DENSE_METRICS)
-    kept = F.col("kept")
-    aggregates = [
-        F.count(kept).alias("kept_runs"),
-        (F.count(value) - F.count(kept)).alias("removed_runs"),
-        F.avg(kept).alias("clipped_mean"),
-        sample_deviation(kept).alias("clipped_stddev"),
-        F.min(kept).alias("least"),
-        F.max(kept).alias("greatest"),
-    ]
-    low, high = dict.fromkeys(DENSE_METRICS, -np.inf), dict.fromkeys(DENSE_METRICS, np.inf)
-    passes = dict.fromkeys(DENSE_METRICS, 0)
-
-    def described(rows: DataFrame) -> DataFrame:
-        inside = value.between(_by_metric(low), _by_metric(high))
-        return rows.withColumn("kept", F.when(inside, value)).groupBy(metric).agg(*aggregates)
-
-    changing = list(DENSE_METRICS)
-    while changing:
-        states = described(values.where(metric.isin(changing))).where("clipped_stddev > 0").collect()
-        changing = []
+    clips = dict.fromkeys(DENSE_METRICS, _Clip())
+    narrowed = dict(clips)
+    while narrowed:
+        states = _describe_kept(runs, narrowed).where("clipped_stddev > 0").collect()
+        narrowed = {}
         for state in states:
             reach = deviations * state.clipped_stddev
-            floor, ceiling = state.clipped_mean - reach, state.clipped_mean + reach
-            if state.least < floor or state.greatest > ceiling:
-                low[state.metric], high[state.metric] = max(floor, state.least), min(ceiling, state.greatest)
-                passes[state.metric] += 1
-                changing.append(state.metric)
-
-    every_metric = runs.sparkSession.range(1).select(F.explode(F.lit(list(DENSE_METRICS))).alias("metric"))
-    return described(values.unionByName(every_metric, allowMissingColumns=True)).select(
-        metric, _by_metric(passes).alias("rounds"), "kept_runs", "removed_runs", "clipped_mean", "clipped_stddev"
-    )
+            low, high = max(state.least, state.clipped_mean - reach), min(state.greatest, state.clipped_mean + reach)
+            if (low, high) != (state.least, state.greatest):
+                narrowed[state.metric] = _Clip(low, high, clips[state.metric].passes + 1)
+        clips |= narrowed
+    return _describe_kept(runs, clips).drop("least", "greatest")
 
 
 def slow_runs(runs: DataFrame) -> DataFrame:
@@ -109,8 +96,29 @@ def unusual_combinations(runs: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def _by_metric(values: dict[str, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("metric")]
+def _describe_kept(runs: DataFrame, clips: dict[str, _Clip]) -> DataFrame:
+    """One row of statistics per metric in ``clips``, over the values inside its interval."""
+    metrics = F.lit(list(clips))
+    low, high, passes = (
+        F.map_from_arrays(metrics, F.lit(list(field)))[F.col("metric")] for field in zip(*clips.values(), strict=True)
+    )
+    value, kept = F.col("metric_value"), F.col("kept")
+    every_metric = runs.sparkSession.range(1, numPartitions=1).select(F.explode(metrics).alias("metric"))
+    return (
+        measurements(runs.select(*clips), tuple(clips))
+        .unionByName(every_metric, allowMissingColumns=True)
+        .withColumn("kept", F.when(value.between(low, high), value))
+        .groupBy("metric")
+        .agg(
+            passes.alias("rounds"),
+            F.count(kept).alias("kept_runs"),
+            (F.count(value) - F.count(kept)).alias("removed_runs"),
+            F.avg(kept).alias("clipped_mean"),
+            sample_deviation(kept).alias("clipped_stddev"),
+            F.min(kept).alias("least"),
+            F.max(kept).alias("greatest"),
+        )
+    )
 
 
 def _complete(runs: DataFrame, columns: tuple[str, ...]) -> DataFrame:

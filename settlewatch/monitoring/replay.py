@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import money_total, or_zero, rate
 from settlewatch.functions.times import seconds_between, shift, utc_midnight
-from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS
+from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS, REJECTION_METRICS
 from settlewatch.monitoring.metrics import discrepancy_rate
 from settlewatch.operators.intervals import with_next_run
 from settlewatch.operators.reconcile import STALE_AFTER, outcome, reconcilable
@@ -26,26 +26,17 @@ CANDIDATE_DELAY_MINUTES = (5, 20, 60, 360, 1440, 4320, 10080)
 
 def rejections_by_run(parsed: DataFrame, settlements_bronze: DataFrame, schedule: DataFrame) -> DataFrame:
     """Rows taken in and rejected from each feed by each run. A row belongs to the next run after it arrived."""
-    result = schedule
-    for rows, feed, taken, rejected, share in (
-        (parsed, TRANSACTIONS, "txn_bronze_count", "txn_silver_reject_count", "txn_rejection_rate"),
-        (
-            settlements_bronze,
-            SETTLEMENTS,
-            "settlement_bronze_count",
-            "settlement_silver_rejected_count",
-            "settlement_rejection_rate",
-        ),
-    ):
+    runs = schedule
+    for rows, feed in ((parsed, TRANSACTIONS), (settlements_bronze, SETTLEMENTS)):
+        taken, rejected, share = REJECTION_METRICS[feed.name]
         verdicts = rows.select(feed.arrival_time, is_quarantined(feed).alias("rejected"))
         counts = (
             with_next_run(verdicts, feed.arrival_time, schedule)
             .groupBy("run_id")
             .agg(F.count("*").alias(taken), F.count_if("rejected").alias(rejected))
         )
-        result = result.join(counts, "run_id", "left").fillna(0)
-        result = result.withColumn(share, rate(F.col(rejected), F.col(taken)))
-    return result
+        runs = runs.join(counts, "run_id", "left").fillna(0).withColumn(share, rate(F.col(rejected), F.col(taken)))
+    return runs
 
 
 def late_rows_by_run(rows: DataFrame, feed: Feed, schedule: DataFrame) -> DataFrame:

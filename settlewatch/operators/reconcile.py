@@ -46,14 +46,15 @@ def match(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     A row without a partner has nulls for the other side. So the settlement of a failed payment
     stands alone, like one whose payment never came.
     """
-    payment_side = reconcilable(payments).selectExpr(
-        *schemas.TRANSACTIONS_PARSED.names, "txn_id AS payment_txn_id"
-    )
+    payment_side = reconcilable(payments).selectExpr(*schemas.TRANSACTIONS_PARSED.names, "txn_id AS payment_txn_id")
     settlement_side = settlements.selectExpr(
         "txn_id",
         "txn_id AS settlement_txn_id",
         "rrn AS settlement_rrn",
-        *schemas.SETTLEMENT.names[2:],
+        "settlement_amount",
+        "settlement_status",
+        "settlement_date",
+        "settled_timestamp",
         "ingested_time AS settlement_ingested_time",
     )
     return (
@@ -63,15 +64,15 @@ def match(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     )
 
 
-def outcome(clock: Column | datetime, sla: Sla = Sla.ROLLING, prefix: str = "") -> Column:
+def outcome(clock: Column | datetime, sla: Sla = Sla.ROLLING) -> Column:
     """The outcome of a matched row at the time ``clock``.
 
-    Reads ``status``, ``initiated_timestamp``, ``settlement_status`` and ``settlement_date``, each
-    with ``prefix`` before its name. Silver rows always have a status, so a null one is a missing side.
+    Reads ``status``, ``initiated_timestamp``, ``settlement_status`` and ``settlement_date``. Silver
+    rows always have a status, so a null one is a missing side.
     """
     now = F.lit(clock)
-    status, answer = F.col(f"{prefix}status"), F.col(f"{prefix}settlement_status")
-    began, answered_on = F.col(f"{prefix}initiated_timestamp"), F.col(f"{prefix}settlement_date")
+    status, answer = F.col("status"), F.col("settlement_status")
+    began, answered_on = F.col("initiated_timestamp"), F.col("settlement_date")
     due, today = F.date_add(utc_date(began), 1), utc_date(now)
     if Sla(sla) is Sla.ROLLING:
         held_too_long = unanswered_too_long = began < shift(now, -STALE_AFTER)

@@ -49,7 +49,7 @@ class Flows:
 
         # Spark would start one task per new file just to list it, which takes longer than reading a small file.
         with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            drain(read_lines(spark, source), table, append)
+            drain(read_lines(spark, source, csv_only), table, append)
 
     def parse(self, bronze: DataFrame) -> None:
         """Append a stream of bronze messages to ``transactions_parsed``, so that each payload is parsed once."""

@@ -30,7 +30,10 @@ class Monitor:
         self.scored = warehouse.snapshot_table("scored_metrics", baseline.SCORED)
 
     def record(self, rows: DataFrame) -> None:
-        """Merge metrics by ``run_id``. A known run keeps its date and the metrics that ``rows`` lack."""
+        """Merge metrics by ``run_id``, creating the table if it is missing.
+
+        A known run keeps its date and the metrics that ``rows`` lack.
+        """
         self.metrics.replace(upsert(self.metrics.read(), rows, ["run_id"], insert_only=["run_date"]))
 
     def record_run(self, run: Run, metrics: DataFrame) -> None:

@@ -113,10 +113,28 @@ def unusual_hours(payments: DataFrame, limit: float = ZSCORE_LIMIT) -> DataFrame
         )
     )
     all_days = cells.agg(F.collect_set("txn_date")).scalar()  # bounded by the calendar
-    day_count = cells.agg(F.count_distinct("txn_date")).scalar()
-    # Exact sums, so that a constant series has a deviation of exactly 0.
+    mean, stddev = F.col("usual_mean"), F.col("usual_stddev")
+    zero_is_unusual = zscore(F.lit(0), mean, stddev) < -limit
+    silent_days = F.when(zero_is_unusual, F.array_except(all_days, F.col("seen.txn_date"))).otherwise(F.array())
+    zeros = F.transform("silent", lambda day: F.struct(day.alias("txn_date"), F.lit(0).alias("success_count")))
+    return (
+        _success_series(cells)
+        .withColumn("silent", silent_days)
+        .select("*", F.inline(F.concat("seen", zeros)))
+        .select("payer_bank", "txn_date", "txn_hour", "success_count", mean, stddev)
+        .withColumn("zscore", zscore(F.col("success_count"), mean, stddev))
+        .where(F.abs("zscore") > limit)
+    )
+
+
+def _success_series(cells: DataFrame) -> DataFrame:
+    """Per bank and hour, the days ``seen`` with successes, and mean and deviation over all days.
+
+    The sums are exact, so that a constant series has a deviation of exactly 0.
+    """
     count = F.col("success_count").cast("decimal(14,0)")
-    series = (
+    variance = F.expr("try_divide(double(days * squares - total * total), days * (days - 1))")
+    return (
         cells.where("payer_bank IS NOT NULL AND success_count > 0")
         .groupBy("payer_bank", "txn_hour")
         .agg(
@@ -124,31 +142,8 @@ def unusual_hours(payments: DataFrame, limit: float = ZSCORE_LIMIT) -> DataFrame
             F.sum("success_count").cast("decimal(18,0)").alias("total"),
             F.sum(count * count).alias("squares"),
         )
-        .withColumn("n", day_count)
-        .withColumns(
-            {
-                "usual_mean": F.expr("double(total) / n"),
-                "usual_stddev": F.expr("sqrt(try_divide(double(n * squares - total * total), n * (n - 1)))"),
-            }
-        )
-    )
-    mean, stddev = F.col("usual_mean"), F.col("usual_stddev")
-    zero_is_unusual = zscore(F.lit(0), mean, stddev) < -limit
-    silent_days = F.when(zero_is_unusual, F.array_except(all_days, F.col("seen.txn_date"))).otherwise(F.array())
-    zeros = F.transform("silent", lambda day: F.struct(day.alias("txn_date"), F.lit(0).alias("success_count")))
-    return (
-        series.withColumn("silent", silent_days)
-        .select("*", F.inline(F.concat("seen", zeros)))
-        .select(
-            "payer_bank",
-            "txn_date",
-            "txn_hour",
-            "success_count",
-            mean,
-            stddev,
-            zscore(F.col("success_count"), mean, stddev).alias("zscore"),
-        )
-        .where(F.abs("zscore") > limit)
+        .withColumn("days", cells.agg(F.count_distinct("txn_date")).scalar())
+        .withColumns({"usual_mean": F.expr("double(total) / days"), "usual_stddev": F.sqrt(variance)})
     )
 
 

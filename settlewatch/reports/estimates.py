@@ -69,7 +69,7 @@ def heavy_payees(payments: DataFrame, share: float = 0.01) -> DataFrame:
     return (
         _by_task_group(payments.where("payee_vpa IS NOT NULL"))
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(payee_vpa, {tracked}) AS part"))
-        .groupBy(F.lit(True))
+        .groupBy(F.lit(True))  # without payments there is then no row, rather than an empty sketch
         .agg(F.sum("rows").alias("total_count"), F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (payee_vpa, estimated_count)", "total_count")
         .where(F.col("estimated_count") >= F.col("total_count") * cutoff)

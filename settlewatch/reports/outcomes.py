@@ -106,23 +106,21 @@ def changes_with_latest_rows(parsed: DataFrame, settlements_bronze: DataFrame, c
 
     An id that has no gold row under one of the two choices shows ``ABSENT`` for it.
     """
+    # A failed payment stays out of the match, which a null status stands for.
     payments = accepted(parsed, TRANSACTIONS).withColumn("status", F.expr("nullif(status, 'FAILED')"))
     settlements = accepted(settlements_bronze, SETTLEMENTS)
     pairs = _first_and_latest(payments, TRANSACTIONS, "status", "initiated_timestamp").join(
         _first_and_latest(settlements, SETTLEMENTS, "settlement_status", "settlement_date"), "txn_id", "full_outer"
     )
-
-    def outcome_of(end: str) -> Column:
-        neither_side = F.coalesce(f"{end}.status", f"{end}.settlement_status").isNull()
-        return F.when(neither_side, ABSENT).otherwise(outcome(clock, prefix=f"{end}.")).alias(f"{end}_outcome")
-
-    sides = {
-        end: F.struct(f"{end}_{TRANSACTIONS.name}.*", f"{end}_{SETTLEMENTS.name}.*") for end in ("first", "latest")
-    }
-    return pairs.withColumns(sides).select("txn_id", *map(outcome_of, sides)).where("first_outcome != latest_outcome")
+    judged = F.when(F.coalesce("status", "settlement_status").isNull(), ABSENT).otherwise(outcome(clock))
+    for end in ("first", "latest"):
+        chosen = pairs.select("*", f"{end}_transactions.*", f"{end}_settlements.*")
+        pairs = chosen.select(*pairs.columns, judged.alias(f"{end}_outcome"))
+    return pairs.where("first_outcome != latest_outcome").select("txn_id", "first_outcome", "latest_outcome")
 
 
 def _first_and_latest(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
+    """Per id, the columns of its first and its last row as the structs ``first_<feed>`` and ``latest_<feed>``."""
     values, arrival = F.struct(*columns), F.struct(*feed.arrival_order)
     return rows.groupBy("txn_id").agg(
         F.min_by(values, arrival).alias(f"first_{feed.name}"), F.max_by(values, arrival).alias(f"latest_{feed.name}")

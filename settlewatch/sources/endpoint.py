@@ -1,7 +1,8 @@
 """A Spark data source or sink, named by format and options so that jobs can take it as a parameter."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,10 +16,18 @@ class Endpoint:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def parquet(cls, path: str, **options: str) -> "Endpoint":
+    def parquet(cls, path: str, **options: str) -> Self:
         """Parquet files at a path or glob."""
         return cls("parquet", {"path": path, **options})
 
+    def with_defaults(self, **options: str) -> Self:
+        """The endpoint with these options wherever it has none of its own."""
+        return replace(self, options={**options, **self.options})
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that the endpoint holds now."""
+        return spark.read.load(format=self.format, **self.options)
+
     def read_stream(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Open the endpoint as a stream. Leave out ``schema`` for formats that bring their own."""
         return spark.readStream.load(format=self.format, schema=schema, **self.options)

@@ -28,6 +28,8 @@ def kafka_topic(servers: str, topic: str, login: tuple[str, str] | None = None)
         "subscribe": topic,
         "topic": topic,
         "startingOffsets": "earliest",
+        # Otherwise a single task reads all that a busy partition holds.
+        "maxRecordsPerPartition": "500000",
     }
     if login:
         user, password = (text.replace("\\", "\\\\").replace('"', '\\"') for text in login)

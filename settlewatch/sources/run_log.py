@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from settlewatch import schemas
 from settlewatch.sources.location import Location, path_segment
+from settlewatch.sources.tables import empty_frame
 
 RUN_STARTED = "create_update"
 FLOW_PROGRESS = "flow_progress"
@@ -30,8 +31,9 @@ class RunLog:
     def read(self, run_id: str | None = None) -> DataFrame:
         """All events so far, or those of one run."""
         folder = self.location if run_id is None else self._folder(run_id)
-        reader = self.location.spark.read.schema(schemas.RUN_EVENTS)
-        return reader.json(folder.make_folder().path, recursiveFileLookup=True)
+        if not folder.exists():
+            return empty_frame(folder.spark, schemas.RUN_EVENTS)
+        return folder.spark.read.schema(schemas.RUN_EVENTS).json(folder.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
         """The events as a stream."""

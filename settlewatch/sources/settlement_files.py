@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import WIRE_TIME_OPTIONS
+from settlewatch.operators.ingest import CSV_SUFFIX
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.scratch import stage
 
@@ -27,14 +28,43 @@ def landing_folder(path: str, **options: str) -> Endpoint:
     return Endpoint("text", {"path": path, "recursiveFileLookup": "true", "maxFileAge": "36500d", **options})
 
 
-def read_lines(spark: SparkSession, source: Endpoint) -> DataFrame:
+def read_lines(spark: SparkSession, source: Endpoint, csv_only: bool = True) -> DataFrame:
     """A stream of lines from a landing folder, or from files that hold the ``SETTLEMENT_LINES`` schema.
 
-    Pass each batch through :func:`with_line_numbers`.
+    With ``csv_only``, a landing folder's other files are not even opened. Pass each batch through
+    :func:`with_line_numbers`.
     """
     if source.format != "text":
         return source.read_stream(spark, schemas.SETTLEMENT_LINES)
-    return source.read_stream(spark).selectExpr(
+    files = source.with_defaults(pathGlobFilter=f"*{CSV_SUFFIX}") if csv_only else source
+    return _lines_of(files.read_stream(spark))
+
+
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """One micro-batch of :func:`read_lines` in the ``SETTLEMENT_LINES`` schema."""
+    # The tasks of a micro-batch are fixed, so every pass over it gives a line the same read order.
+    return batch if "line_no" in batch.columns else _numbered(_in_read_order(batch))
+
+
+def read_folder(spark: SparkSession, folder: Endpoint) -> DataFrame:
+    """The lines of all files that a landing folder holds now, in the ``SETTLEMENT_LINES`` schema."""
+    return _numbered(stage(_in_read_order(_lines_of(folder.read(spark)))))
+
+
+def export_settlements(settlements: DataFrame, folder: str) -> None:
+    """Write settlements as headered CSV files into a folder that does not exist yet."""
+    writer = settlements.select(schemas.SETTLEMENT.names).write
+    writer.options(**_CSV_OPTIONS, **WIRE_TIME_OPTIONS).csv(folder)
+
+
+def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of exported files with every field as text, which is what a recipient sees."""
+    as_text = schemas.struct_of(**dict.fromkeys(schemas.SETTLEMENT.names, schemas.STRING))
+    return spark.read.schema(as_text).options(**_CSV_OPTIONS, multiLine="true", lineSep="\n").csv(folder)
+
+
+def _lines_of(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
@@ -43,33 +73,21 @@ def read_lines(spark: SparkSession, source: Endpoint) -> DataFrame:
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """One batch of :func:`read_lines` in the ``SETTLEMENT_LINES`` schema.
+def _in_read_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Turn the read order, which counts up within each split of a file, into line numbers.
 
     A large file is read by many tasks. A first pass counts the lines of each split, which tells
     every task where its numbering starts. Only those counts are shuffled, not the lines.
     """
-    if "line_no" in lines.columns:
-        return lines
-    # The tasks of a micro-batch are fixed and read their splits in order, so both passes count alike.
-    counted = lines.withColumn("read_order", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = counted.groupBy(split).agg((lines_so_far - F.max("read_order")).alias("offset"))
+    offsets = lines.groupBy(split).agg((lines_so_far - F.max("read_order")).alias("offset"))
     return (
-        counted.join(stage(offsets), split)
+        lines.join(stage(offsets), split)
         .withColumn("line_no", F.col("read_order") + F.col("offset"))
         .select(schemas.SETTLEMENT_LINES.names)
     )
-
-
-def export_settlements(settlements: DataFrame, folder: str) -> None:
-    """Write settlements as headered CSV files into a folder that does not exist yet."""
-    writer = settlements.select(schemas.SETTLEMENT.names).write
-    writer.options(**_CSV_OPTIONS, **WIRE_TIME_OPTIONS).csv(folder)
-
-
-def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of exported files with every field as text, which is what a recipient sees."""
-    as_text = schemas.struct_of(**dict.fromkeys(schemas.SETTLEMENT.names, schemas.STRING))
-    return spark.read.schema(as_text).options(**_CSV_OPTIONS, multiLine="true", lineSep="\n").csv(folder)

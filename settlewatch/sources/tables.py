@@ -94,7 +94,9 @@ class AppendTable(Table):
 
     def read_stamped(self) -> DataFrame:
         """All rows, with their ``load_id`` and ``load_run_id``."""
-        return self.spark.read.schema(self._stamped).parquet(self.location.make_folder().path)
+        if not self.location.exists():
+            return empty_frame(self.spark, self._stamped)
+        return self.spark.read.schema(self._stamped).parquet(self.location.path)
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream, which gives a restarted query only what was appended since."""

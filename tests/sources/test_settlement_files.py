@@ -25,6 +25,7 @@ def test_each_file_is_loaded_once_by_the_run_that_finds_it(warehouse, tmp_path):
     (folder / "a b.csv").write_bytes(b"\xef\xbb\xbf" + content("T1", "T2", line_break="\r\n"))
     (folder / "only header.csv").write_bytes(content())
     (folder / "notes.txt").write_bytes(content("skipped"))
+    (folder / "not really packed.gz").write_bytes(content("never opened"))
     load(warehouse, folder, "first")
 
     (folder / "bank" / "old.csv").write_bytes(content("T3"))

@@ -6,7 +6,8 @@ from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.streaming.alerts import DeadlineWatch
-from settlewatch.streaming.matching import confirm_payments
+from settlewatch.streaming.matching import confirm_payments, timely_pairs
+from settlewatch.streaming.sinks import append_stream
 from tests.helpers import NOON, at, column, line, mapping, payload
 
 
@@ -50,6 +51,16 @@ def test_a_first_run_also_confirms_pairs_dated_at_or_before_the_epoch(warehouse,
     assert sorted(column(confirm_payments(warehouse, flows.run), "txn_id")) == ["earlier", "epoch"]
 
 
+def test_the_join_forgets_rows_that_no_partner_can_reach_any_more(warehouse, sources):
+    removed = []
+    for day in ("2024-01-01", "2024-01-10", "2024-01-20"):
+        sources.deliver([payload(day, initiated_timestamp=day)], [line(f"orphan {day}", time=day)])
+        pairs = timely_pairs(sources.parsed_stream(), sources.typed_stream(), Run.at("run", NOON))
+        query = append_stream(pairs, warehouse.append_table("pairs", pairs.schema), "run")
+        removed.append(sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress))
+    assert removed == [0, 2, 2]
+
+
 @pytest.fixture
 def alerts_at(warehouse, sources):
     """Run the deadline watch at a time and give the ids that this run alerted on."""

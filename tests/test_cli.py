@@ -99,6 +99,16 @@ def test_silver_can_be_published_and_exported(spark, deployment, tmp_path):
     assert sorted(column(spark.read.csv(str(tmp_path / "files"), header=True), "txn_id")) == ["T1", "T3"]
 
 
+def test_the_audit_spots_a_changed_header_and_a_resent_file(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, header in {"a.csv": HEADER, "b.csv": "id,number"}.items():
+        (tmp_path / "landing" / name).write_text("\n".join([header, line("T1"), line("T2")]))
+    cli.main(["audit", "--settlements", str(tmp_path / "landing"), "--output", str(tmp_path / "audit")])
+    audit = spark.read.parquet(str(tmp_path / "audit")).sort("file_name")
+    original = (tmp_path / "landing" / "a.csv").as_uri().replace("///", "/")
+    assert audit.select("header_ok", "total_amount", "copy_of").collect() == [(True, 200, None), (False, 200, original)]
+
+
 def test_replaced_versions_are_listed_and_current_ones_are_not(deployment, capsys):
     start("superseded", deployment)
     listed = [path for path in capsys.readouterr().out.splitlines() if "/reconciled/" in path]
