@@ -1,10 +1,13 @@
 """Building rows of the metrics table, which has one per run."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.functions.numbers import rate
+from settlewatch.functions.times import shift
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS, FLOW_METRICS
 from settlewatch.monitoring.progress import run_overview, started_runs
 from settlewatch.operators.intervals import within_spans
@@ -47,15 +50,36 @@ def rescued_by_run(log: DataFrame, settlements_bronze: DataFrame) -> DataFrame:
     return spans.join(counts, "run_id", "left").fillna(0)
 
 
+def ingestion_spans(stamped_rows: DataFrame) -> DataFrame:
+    """For each run that stamped bronze rows, a span that holds all their ingestion times strictly inside."""
+    margin = timedelta(microseconds=1)
+    return stamped_rows.groupBy(F.col("load_run_id").alias("run_id")).agg(
+        shift(F.min("ingested_time"), -margin).alias("run_start"),
+        shift(F.max("ingested_time"), margin).alias("run_end"),
+    )
+
+
 def logged_run_metrics(
-    log: DataFrame, schedule: DataFrame, settlements_bronze: DataFrame, reconciled: DataFrame
+    log: DataFrame,
+    schedule: DataFrame,
+    settlements_bronze: DataFrame,
+    reconciled: DataFrame,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """A metrics row for every run whose start is in ``log``, dated by ``schedule``.
 
     Row counts and durations are what the log reports. Rescued settlements and discrepancies are
-    counted in the tables, among the rows ingested while the run loaded settlement files.
+    counted in the tables, among the rows ingested within the run's span.
+
+    Args:
+        spans: From :func:`ingestion_spans`. Without them, a run's span is the time in which the log
+            shows it loading settlement files, which misses payments fetched before or after that.
     """
-    runs = stage(started_runs(log).join(run_overview(log), "run_id", "left").join(schedule, "run_id", "left"))
+    runs = started_runs(log).join(run_overview(log), "run_id", "left").join(schedule, "run_id", "left")
+    if spans is not None:
+        runs = runs.drop("run_start", "run_end").join(spans, "run_id", "left")
+    runs = stage(runs)
+
     rescued = settlements_bronze.where("rescued_columns IS NOT NULL").select("ingested_time", "rescued_columns")
     discrepant = reconciled.where(F.col("reconciliation").isin(*DISCREPANCY_METRICS.values()))
     counted = _count_during(

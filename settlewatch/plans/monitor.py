@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from settlewatch import schemas
 from settlewatch.monitoring import anomalies, baseline
 from settlewatch.monitoring.catalogue import BASELINE_RUNS
-from settlewatch.monitoring.metrics import logged_run_metrics
+from settlewatch.monitoring.metrics import ingestion_spans, logged_run_metrics
 from settlewatch.monitoring.narrative import Model, narrate
 from settlewatch.monitoring.progress import started_runs
 from settlewatch.monitoring.summaries import summarize
@@ -40,15 +40,24 @@ class Monitor:
         """Merge a single row of metrics as those of ``run``."""
         self.record(metrics.withColumns({"run_id": F.lit(run.run_id), "run_date": F.lit(run.run_date)}))
 
-    def record_logged_runs(self, log: DataFrame, schedule: DataFrame) -> None:
+    def record_logged_runs(self, log: DataFrame, schedule: DataFrame, spans: DataFrame | None = None) -> None:
         """Measure the runs that start in ``log`` against the stored tables and merge their metrics."""
-        warehouse = self.warehouse
-        self.record(logged_run_metrics(log, schedule, warehouse.settlements_bronze.read(), warehouse.reconciled.read()))
+        lines, gold = self.warehouse.settlements_bronze.read(), self.warehouse.reconciled.read()
+        self.record(logged_run_metrics(log, schedule, lines, gold, spans))
+
+    def measure(self, run: Run) -> None:
+        """Record the metrics of a run that has updated this warehouse."""
+        log, schedule = self.warehouse.run_log.read(run.run_id), run.to_frame(self.warehouse.spark)
+        self.record_logged_runs(log, schedule, self._ingestion_spans().where(F.col("run_id") == run.run_id))
 
     def backfill(self) -> None:
-        """Measure every run in the warehouse's log again. One without metrics is dated by its logged start."""
+        """Measure every run in the warehouse's log again, against gold as it stands now.
+
+        A run that has no metrics yet is dated by its logged start.
+        """
         log = self.warehouse.run_log.read()
-        self.record_logged_runs(log, started_runs(log).withColumnRenamed("started_at", "run_date"))
+        schedule = started_runs(log).withColumnRenamed("started_at", "run_date")
+        self.record_logged_runs(log, schedule, self._ingestion_spans())
 
     def freeze(self, runs: DataFrame, size: int = BASELINE_RUNS, min_runs: int = 0) -> DataFrame:
         """The baseline's statistics. The first call stores the earliest ``size`` runs as the baseline.
@@ -81,3 +90,10 @@ class Monitor:
         else:
             logger.info("no findings for the latest run")
         return found.withColumn("origin_layer", F.lit(summary and summary.origin_layer).cast("string"))
+
+    def _ingestion_spans(self) -> DataFrame:
+        messages, lines = (
+            table.read_stamped().select("load_run_id", "ingested_time")
+            for table in (self.warehouse.transactions_bronze, self.warehouse.settlements_bronze)
+        )
+        return ingestion_spans(messages.union(lines))

@@ -34,13 +34,17 @@ def run_scheduled(
         model: The language model that words the summary.
         min_baseline_runs: There are no findings until this many earlier runs can be frozen as the baseline.
     """
+    if (log is None) != (schedule is None):
+        raise ValueError("log and schedule must be given together")
     refresh(warehouse, run, messages, settlements)
 
     monitor = Monitor(warehouse)
     # Frozen before the merge, so that the run is judged by the runs before it.
     monitor.freeze(monitor.metrics.read(), min_runs=min_baseline_runs)
-    events = warehouse.run_log.read(run.run_id) if log is None else latest_run_events(log)
-    monitor.record_logged_runs(events, run.to_frame(warehouse.spark) if schedule is None else schedule)
+    if log is None:
+        monitor.measure(run)
+    else:
+        monitor.record_logged_runs(latest_run_events(log), schedule)
 
     monitor.score(monitor.metrics.read())
     return monitor.report_latest(model)

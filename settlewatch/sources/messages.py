@@ -43,10 +43,14 @@ def kafka_topic(servers: str, topic: str, login: tuple[str, str] | None = None)
 
 
 def read_messages(spark: SparkSession, source: Endpoint) -> DataFrame:
-    """A stream in the ``MESSAGES`` schema, from Kafka or from files that hold that schema."""
+    """A stream in the ``MESSAGES`` schema, from Kafka or from files that hold that schema.
+
+    Files may lack ``fetched_at``; their messages then count as fetched now.
+    """
     if source.format == "kafka":
         return from_kafka_envelope(source.read_stream(spark))
-    return source.read_stream(spark, schemas.MESSAGES)
+    recorded = source.read_stream(spark, schemas.MESSAGES)
+    return recorded.withColumn("fetched_at", F.coalesce("fetched_at", F.current_timestamp()))
 
 
 def from_kafka_envelope(records: DataFrame) -> DataFrame:

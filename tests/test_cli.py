@@ -23,7 +23,7 @@ def deployment(spark, tmp_path_factory) -> Warehouse:
     (root / "landing").mkdir()
     warehouse = Warehouse(spark, str(root / "warehouse"))
     for number, (day, (payloads, settled)) in enumerate(DAYS.items()):
-        drop_file(root / "topic", messages(payloads, first_offset=10 * number), schemas.MESSAGES)
+        drop_file(root / "topic", messages(payloads, 10 * number), schemas.without(schemas.MESSAGES, "fetched_at"))
         (root / "landing" / f"{day}.csv").write_text("\n".join([HEADER, *[line(name, date="tbd") for name in settled]]))
         sources = ["--messages", root / "topic", "--settlements", root / "landing"]
         start("scheduled", warehouse, *sources, "--run-id", day, "--run-date", f"{day}T12:00")
@@ -37,7 +37,8 @@ def start(command: str, warehouse: Warehouse, *arguments) -> None:
 
 def test_scheduled_runs_record_their_metrics_and_a_backfill_finds_the_same(deployment):
     columns = ["run_id", "txn_bronze_count", "txn_silver_reject_count", "settlement_rescued_count", "gold_count"]
-    expected = [("2024-01-30", 4, 1, 1, 2), ("2024-02-02", 1, 0, 1, 4)]
+    columns += ["gold_discrep_unsettled_success_count", "discrepancy_rate"]
+    expected = [("2024-01-30", 4, 1, 1, 2, 1, 0.5), ("2024-02-02", 1, 0, 1, 4, 1, 0.25)]
     assert sorted(deployment.run_metrics.read().select(columns).collect()) == expected
     start("backfill", deployment)
     assert sorted(deployment.run_metrics.read().select(columns).collect()) == expected
