@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
 
     scheduled = add(_scheduled, _job_options, _source_options)
     scheduled.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="the chat model that words the summary")
+    scheduled.add_argument("--ignore-zero", action="store_true", help="never report a rare event's count of 0")
     add(_refresh, _job_options, _source_options)
     add(_bronze, _job_options, _source_options)
     for job in (_silver, _gold, _merge, _track, _repair, _recover):
@@ -105,7 +106,8 @@ def instant(text: str) -> datetime:
 def _scheduled(options: Namespace) -> None:
     """Update all layers, record the run's metrics and report its anomalies."""
     model = ChatModel(*options.model, api_key=os.environ.get(MODEL_KEY_VARIABLE)) if options.model else None
-    findings = run_scheduled(_warehouse(options), _run(options), options.messages, options.settlements, model=model)
+    sources = options.messages, options.settlements
+    findings = run_scheduled(_warehouse(options), _run(options), *sources, model=model, ignore_zero=options.ignore_zero)
     findings.show(truncate=False)
 
 

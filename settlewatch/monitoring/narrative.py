@@ -6,6 +6,7 @@ import time
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ class ChatModel:
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                     return json.load(response)["choices"][0]["message"]["content"]
-            except (OSError, ValueError, LookupError) as error:
+            except (OSError, HTTPException, ValueError, LookupError, TypeError) as error:
                 logger.warning("model %s gave no answer: %s", self.name, error)
         return None
 

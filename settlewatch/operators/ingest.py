@@ -1,6 +1,5 @@
 """From raw messages and lines to typed rows. All of it works on batches and on streams."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from settlewatch.functions.parsing import (
     split_csv,
 )
 from settlewatch.functions.times import shift, utc_date, utc_hour
+from settlewatch.operators.projection import with_computed_once
 
 LATE_AFTER = timedelta(minutes=2)
 CSV_SUFFIX = ".csv"
@@ -50,7 +50,7 @@ def parse_payloads(bronze: DataFrame, late_after: timedelta = LATE_AFTER) -> Dat
     began. It is information only and drops nothing.
     """
     payloads = bronze.withColumn("payload", parse_json("msg_value", _PAYLOAD_AS_TEXT))
-    typed = _with_computed_once(
+    typed = with_computed_once(
         payloads.selectExpr("inline_outer(array(payload))", "*"),
         {name: read(name) for name, read in _PAYLOAD_READERS.items()},
     )
@@ -82,14 +82,14 @@ def parse_settlement_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame
     more fields than the schema is rescued whole, under the name ``extra``.
     """
     wanted = is_data_line() & in_csv_file() if csv_only else is_data_line()
-    texts = _with_computed_once(
+    texts = with_computed_once(
         lines.where(wanted).withColumn("fields", split_csv("line_text")),
         {
             f"{name}_text" if name in _SETTLEMENT_READERS else name: csv_field("fields", index)
             for index, name in enumerate(schemas.SETTLEMENT.names)
         },
     )
-    typed = _with_computed_once(texts, {name: read(f"{name}_text") for name, read in _SETTLEMENT_READERS.items()})
+    typed = with_computed_once(texts, {name: read(f"{name}_text") for name, read in _SETTLEMENT_READERS.items()})
 
     rescued = {name: f"if({name} IS NULL, {name}_text, NULL)" for name in _SETTLEMENT_READERS}
     rescued["extra"] = f"if(size(fields) > {len(schemas.SETTLEMENT)}, line_text, NULL)"
@@ -103,14 +103,3 @@ def parse_settlement_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame
             "ingested_time": F.col("fetched_at"),
         }
     ).selectExpr(*schemas.SETTLEMENTS_BRONZE.names)
-
-
-def _with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that are costly and that later filters will mention.
-
-    Spark pushes a filter below a projection by copying the projected expression into every place
-    that names it. It cannot do so through a generator, so the values pass through a one-row one.
-    """
-    computed = df.withColumns(dict(columns))
-    others = [name for name in computed.columns if name not in columns]
-    return computed.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -77,16 +77,18 @@ class Monitor:
         self.scored.replace(baseline.score(runs, self.statistics.read()))
         return self.scored.read()
 
-    def report_latest(self, model: Model | None = None) -> DataFrame:
+    def report_latest(self, model: Model | None = None, ignore_zero: bool = False) -> DataFrame:
         """Check the newest scored run, log and store a summary, and return the findings.
 
-        Each finding also has the run's ``origin_layer``.
+        Each finding also has the run's ``origin_layer``. For ``ignore_zero``, see ``anomalies.verdicts``.
         """
-        found = anomalies.findings(baseline.latest_run(self.scored.read()), self.statistics.read())
+        found = anomalies.findings(baseline.latest_run(self.scored.read()), self.statistics.read(), ignore_zero)
         found = self.warehouse.store("latest_findings", found)
         summary = self.warehouse.store("latest_summary", narrate(summarize(found), model, parallel_calls=1)).first()
         if summary:
             logger.warning("run %s: %s", summary.run_id, summary.narrative)
+        elif self.statistics.version() is None:
+            logger.info("the latest run was not checked, because no baseline is frozen yet")
         else:
             logger.info("no findings for the latest run")
         return found.withColumn("origin_layer", F.lit(summary and summary.origin_layer).cast("string"))

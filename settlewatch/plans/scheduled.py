@@ -22,6 +22,7 @@ def run_scheduled(
     schedule: DataFrame | None = None,
     model: Model | None = None,
     min_baseline_runs: int = BASELINE_RUNS,
+    ignore_zero: bool = False,
 ) -> DataFrame:
     """Run the three tasks in order and return the findings of the newest run.
 
@@ -33,6 +34,7 @@ def run_scheduled(
         schedule: ``run_id`` and ``run_date`` of the runs in such a log.
         model: The language model that words the summary.
         min_baseline_runs: There are no findings until this many earlier runs can be frozen as the baseline.
+        ignore_zero: Gives no finding for a rare event that happened neither in the baseline nor in the run.
     """
     if (log is None) != (schedule is None):
         raise ValueError("log and schedule must be given together")
@@ -47,4 +49,4 @@ def run_scheduled(
         monitor.record_logged_runs(latest_run_events(log), schedule)
 
     monitor.score(monitor.metrics.read())
-    return monitor.report_latest(model)
+    return monitor.report_latest(model, ignore_zero)

@@ -26,6 +26,8 @@ CUTS = (datetime(2024, 1, 10, 12, tzinfo=UTC), datetime(2024, 1, 20, 12, tzinfo=
 MESSAGES = "payment_messages"
 LINES = "settlement_lines"
 _ARRIVAL_TIMES = {MESSAGES: TRANSACTIONS.arrival_time, LINES: SETTLEMENTS.arrival_time}
+# A recording is in time order, so few tasks write each delivery. Small row groups let many tasks parse it.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
 
 
 def numbered_run(number: int, moment: datetime = CLOCK) -> Run:
@@ -121,7 +123,7 @@ class Period(Recording):
 
     def replay(self, tables: Sequence[str], cuts: Sequence[datetime] = CUTS) -> Iterator[tuple[Run, list[Endpoint]]]:
         """Let the tables arrive again in growing folders. After each delivery, yield a run and the folders."""
-        folders = [Endpoint.parquet(scratch_folder(self.spark).path) for _ in tables]
+        folders = [Endpoint.parquet(scratch_folder(self.spark).path, **_SMALL_ROW_GROUPS) for _ in tables]
         parts = [deliveries(self.read(table), _ARRIVAL_TIMES[table], cuts) for table in tables]
         for number, moment in enumerate([*cuts, self.clock], start=1):
             in_parallel(self.spark, *[partial(folder.append, next(rows)) for folder, rows in zip(folders, parts)])

@@ -9,6 +9,7 @@ from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.functions.numbers import money_total
 from settlewatch.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS
+from settlewatch.operators.projection import with_computed_once
 from settlewatch.operators.reconcile import Sla, outcome
 from settlewatch.operators.validation import accepted
 from settlewatch.schemas import MONEY_TOTAL
@@ -115,7 +116,7 @@ def changes_with_latest_rows(parsed: DataFrame, settlements_bronze: DataFrame, c
     judged = F.when(F.coalesce("status", "settlement_status").isNull(), ABSENT).otherwise(outcome(clock))
     for end in ("first", "latest"):
         chosen = pairs.select("*", f"{end}_transactions.*", f"{end}_settlements.*")
-        pairs = chosen.select(*pairs.columns, judged.alias(f"{end}_outcome"))
+        pairs = with_computed_once(chosen, {f"{end}_outcome": judged}).select(*pairs.columns, f"{end}_outcome")
     return pairs.where("first_outcome != latest_outcome").select("txn_id", "first_outcome", "latest_outcome")
 
 

@@ -1,5 +1,7 @@
 """Each payment's newest state, so that a final status replaces an earlier PENDING."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,7 @@ class LatestStatus:
                 return False
             if batch_id % self.rewrite_every:
                 return self.changes.append(_merged(states), batch_id, run_id)
-            everything = self.snapshot.read().union(self._pending_changes()).union(states)
-            return self.snapshot.replace(_merged(everything), version=batch_id)
+            return self.snapshot.replace(_merged(*self._stored_parts(), states), version=batch_id)
 
         one_state_per_message = standardized.select(
             "txn_id",
@@ -47,9 +48,8 @@ class LatestStatus:
 
     def read(self) -> DataFrame:
         """The values of each payment's last message, with its first status and its number of messages."""
-        states = self.snapshot.read()
-        if self._pending_loads():
-            states = _merged(states.union(self._pending_changes()))
+        snapshot, *changes = self._stored_parts()
+        states = _merged(snapshot, *changes) if changes else snapshot
         return states.selectExpr(
             "txn_id",
             "last.status",
@@ -62,15 +62,16 @@ class LatestStatus:
             "message_count",
         )
 
-    def _pending_loads(self) -> list[str]:
-        merged_through = self.snapshot.version() or 0
-        return [load_id for load_id in self.changes.load_ids() if int(load_id) > merged_through]
-
-    def _pending_changes(self) -> DataFrame:
-        return self.changes.read_load(*self._pending_loads())
+    def _stored_parts(self) -> list[DataFrame]:
+        """The snapshot and, if there are any, the changes that came after it."""
+        version = self.snapshot.version()
+        snapshot = self.snapshot.read(version)
+        newer = [load_id for load_id in self.changes.load_ids() if int(load_id) > (version or 0)]
+        return [snapshot, self.changes.read_load(*newer)] if newer else [snapshot]
 
 
-def _merged(states: DataFrame) -> DataFrame:
+def _merged(*parts: DataFrame) -> DataFrame:
+    states = reduce(DataFrame.union, parts)
     return states.groupBy("txn_id").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
