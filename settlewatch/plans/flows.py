@@ -61,7 +61,7 @@ class Flows:
 
     def quarantine(self, feed: Feed, typed: DataFrame) -> None:
         """Append a stream's rows that break a rule to the feed's quarantine table."""
-        self._append(quarantined(typed, feed), self.warehouse.quarantine(feed))
+        self._append(quarantined(typed, feed), self.warehouse.quarantine(feed), sparse=True)
 
     def clean(self, feed: Feed, typed: DataFrame) -> None:
         """Append each payment's first valid row to the feed's silver table, unless it comes too late."""
@@ -74,7 +74,7 @@ class Flows:
     def collect_undecided(self, parsed: DataFrame, settlements_bronze: DataFrame) -> None:
         """Append what neither silver nor quarantine takes from two streams to ``undecided_rows``."""
         rows = undecided(parsed, TRANSACTIONS).unionByName(undecided(settlements_bronze, SETTLEMENTS))
-        self._append(rows, self.warehouse.undecided_rows)
+        self._append(rows, self.warehouse.undecided_rows, sparse=True)
 
     def define_reconcilable_view(self, name: str = RECONCILABLE_VIEW) -> None:
         """Name the silver payments that are expected to settle, for SQL. Later loads show in the view."""
@@ -96,8 +96,8 @@ class Flows:
         """Append that match to ``reconciled_by_run``, which keeps one result per run."""
         self.warehouse.reconciled_by_run.append(self._reconciled(sla), self.run.run_id, self.run.run_id)
 
-    def _append(self, stream: DataFrame, table: AppendTable) -> None:
-        append_stream(stream, table, self.run.run_id)
+    def _append(self, stream: DataFrame, table: AppendTable, sparse: bool = False) -> None:
+        append_stream(stream, table, self.run.run_id, sparse)
 
     def _reconciled(self, sla: Sla) -> DataFrame:
         payments, settlements = self.warehouse.transactions_silver, self.warehouse.settlements_silver

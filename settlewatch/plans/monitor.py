@@ -62,8 +62,8 @@ class Monitor:
     def freeze(self, runs: DataFrame, size: int = BASELINE_RUNS, min_runs: int = 0) -> DataFrame:
         """The baseline's statistics. The first call stores the earliest ``size`` runs as the baseline.
 
-        Later calls change nothing. A new deployment passes ``min_runs`` to put freezing off, and
-        get no statistics, until it has that many runs.
+        Later calls change nothing. A new deployment passes ``min_runs`` to put freezing off until it
+        has that many runs; until then there are no statistics.
         """
         earliest = baseline.earliest_runs(runs, size)
         if self.baseline_runs.version() is None and (not min_runs or earliest.count() >= min_runs):

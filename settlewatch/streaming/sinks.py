@@ -35,9 +35,18 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
     return query
 
 
-def append_stream(stream: DataFrame, table: AppendTable, run_id: str) -> StreamingQuery:
-    """Append all available rows to a table, stamped with the run."""
-    return drain(stream, table, lambda batch, batch_id: table.append(batch, batch_id, run_id))
+def append_stream(stream: DataFrame, table: AppendTable, run_id: str, sparse: bool = False) -> StreamingQuery:
+    """Append all available rows to a table, stamped with the run.
+
+    Args:
+        sparse: The stream keeps only a small part of its input. Its rows are then gathered into
+            files of a good size, instead of leaving a tiny one for every task of the scan.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        return table.append(batch.hint("rebalance") if sparse else batch, batch_id, run_id)
+
+    return drain(stream, table, append)
 
 
 def upsert_stream(totals: DataFrame, table: SnapshotTable, keys: Sequence[str]) -> StreamingQuery:

@@ -7,6 +7,7 @@ import pytest
 from settlewatch.feeds import TRANSACTIONS
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
+from settlewatch.streaming.sinks import append_stream
 from tests.helpers import NOON, at, column, mapping, payload, rows
 
 
@@ -57,6 +58,23 @@ def test_many_runs_agree_with_a_plain_loop(run_with, warehouse):
     assert mapping(warehouse.transactions_silver.read_stamped(), "msg_offset", "load_run_id") == expected
 
 
+def test_exact_copies_are_treated_as_by_sparks_own_operator(run_with, warehouse, sources):
+    draw = random.Random(1)
+    by_spark = (
+        sources.parsed_stream()
+        .withWatermark("initiated_timestamp", "20 minutes")
+        .dropDuplicatesWithinWatermark(["txn_id"])
+        .select("txn_id")
+    )
+    table = warehouse.append_table("by_spark", by_spark.schema)
+    for run in range(4):
+        times = {f"T{n}": NOON + TRANSACTIONS.delay * (run + draw.randint(-4, 2) / 2) for n in range(30)}
+        payloads = [payload(txn_id, initiated_timestamp=time.isoformat()) for txn_id, time in times.items()]
+        kept = run_with(str(run), *payloads * 2)
+        append_stream(by_spark, table, str(run))
+        assert kept == sorted(column(table.read(str(run)), "txn_id"))
+
+
 @pytest.mark.parametrize("table", ["transactions_silver", "transactions_admissions"])
 @pytest.mark.parametrize("written", [False, True])
 def test_a_stop_at_either_write_loses_and_repeats_nothing(run_with, warehouse, stopped_at, table, written):
