@@ -35,10 +35,6 @@ class StoredLayers:
         """The typed settlement lines."""
         return self._warehouse.settlements_bronze.read()
 
-    def lines_of_all_files(self) -> DataFrame:
-        """The same lines, since a warehouse knows nothing of the files that its jobs skipped."""
-        return self.settlements_bronze()
-
     def payments(self) -> DataFrame:
         """The silver payments."""
         return self._warehouse.transactions_silver.read()

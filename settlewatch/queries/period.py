@@ -57,10 +57,6 @@ class Period(Recording):
         """The rows of ``settlements_bronze``."""
         return parse_settlement_lines(self.read(LINES), csv_only)
 
-    def lines_of_all_files(self) -> DataFrame:
-        """The typed data lines, also of the files that the scheduled job skips."""
-        return self.settlements_bronze(csv_only=False)
-
     def payments(self) -> DataFrame:
         """The rows of ``transactions_silver``."""
         return stamp_processed(clean(self.parsed(), TRANSACTIONS), self.clock)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlewatch.monitoring.replay import outcome_stretches
 from settlewatch.queries.inputs import open_layers
+from settlewatch.queries.period import Period
 from settlewatch.reports import exceptions, outcomes, risk
 from settlewatch.sources.scratch import scratch_folder, stage
 
@@ -47,15 +48,21 @@ def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each orphan, whether its payment failed, was rejected, stayed undecided or never came."""
+    """For each orphan, whether its payment failed, was rejected, stayed undecided, was too late or never came."""
     layers = open_layers(spark, data_dir)
-    return exceptions.explain_orphans(layers.settlements(), layers.parsed())
+    if isinstance(layers, Period):
+        return _unmatched_in_first_run(exceptions.explain_orphans(layers.settlements(), layers.parsed()))
+    return exceptions.explain_orphans(layers.matched().where("payment_txn_id IS NULL"), layers.parsed())
 
 
 def unsettled_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unsettled payment, whether its line was rejected, undecided, skipped or never sent."""
+    """For each unsettled payment, whether its line was rejected, undecided, skipped, too late or never sent."""
     layers = open_layers(spark, data_dir)
-    return exceptions.explain_unsettled(layers.payments(), layers.lines_of_all_files(), layers.clock)
+    if isinstance(layers, Period):
+        lines = layers.settlements_bronze(csv_only=False)
+        return _unmatched_in_first_run(exceptions.explain_unsettled(layers.payments(), lines, layers.clock))
+    unsettled = layers.matched().where("settlement_txn_id IS NULL")
+    return exceptions.explain_unsettled(unsettled, layers.settlements_bronze(), layers.clock)
 
 
 def rematch_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +96,12 @@ def exception_risk_model(spark: SparkSession, data_dir: str, training_ends: date
     model = (scratch_folder(spark) / "risk_model").path
     risk.train_risk_model(examples.where(in_training), model)
     return risk.with_risk(examples.where(~in_training), model).select("txn_id", "flag", "risk")
+
+
+def _unmatched_in_first_run(explained: DataFrame) -> DataFrame:
+    """Of all silver rows of one side, explained as if they had no partner, those that really have none.
+
+    A first run drops nothing as late, so that cause marks the matched rows. Finding them this way
+    saves parsing the other side a second time for gold.
+    """
+    return explained.where(F.col("cause") != exceptions.DROPPED_LATE)

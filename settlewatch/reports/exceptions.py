@@ -15,15 +15,15 @@ from settlewatch.operators.validation import is_valid
 from settlewatch.reports.outcomes import business_time, business_value
 from settlewatch.sources.scratch import stage
 
+# The only way in which a valid row that should have been matched can be missing from silver.
+DROPPED_LATE = "dropped_late"
+
 # Age bands and the age in days at which each ends.
 AGE_BANDS = {"under_1d": 1, "1d_to_3d": 3, "3d_to_7d": 7, "7d_plus": float("inf")}
 
 
-def explain_orphans(settlements: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Each silver settlement without a reconcilable payment, and what became of that payment.
-
-    One aggregation over the messages both finds the orphans and explains them.
-    """
+def explain_orphans(orphans: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For each settlement that has no reconcilable payment, what became of that payment."""
     valid = F.col("valid")
     messages = (
         parsed.withColumn("valid", is_valid(TRANSACTIONS))
@@ -37,19 +37,18 @@ def explain_orphans(settlements: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     cause = (
         F.when(F.col("kept") == "FAILED", "failed_payment")
+        .when(F.isnotnull("kept"), DROPPED_LATE)
         .when(F.col("quarantined"), "quarantined")
         .when(F.col("undecided"), "undecided")
         .otherwise("no_message")
     )
-    return (
-        settlements.join(messages, "txn_id", "left")
-        .where("kept IS NULL OR kept = 'FAILED'")
-        .select("txn_id", "settlement_amount", cause.alias("cause"), or_zero("message_count").alias("message_count"))
+    return orphans.join(messages, "txn_id", "left").select(
+        "txn_id", "settlement_amount", cause.alias("cause"), or_zero("message_count").alias("message_count")
     )
 
 
-def explain_unsettled(payments: DataFrame, lines_of_all_files: DataFrame, clock: datetime) -> DataFrame:
-    """Each reconcilable payment without a silver settlement, and what became of its lines.
+def explain_unsettled(unsettled: DataFrame, lines_of_all_files: DataFrame, clock: datetime) -> DataFrame:
+    """For each reconcilable payment that has no settlement, its outcome and what became of its lines.
 
     ``lines_of_all_files`` are typed lines that include those of files not named ``*.csv``.
     """
@@ -59,22 +58,22 @@ def explain_unsettled(payments: DataFrame, lines_of_all_files: DataFrame, clock:
         .groupBy("txn_id")
         .agg(
             F.count("*").alias("line_count"),
-            F.bool_or(loaded & valid).alias("in_silver"),
+            F.bool_or(loaded & valid).alias("accepted"),
             F.bool_or(loaded & ~valid).alias("quarantined"),
             F.bool_or(loaded & valid.isNull()).alias("undecided"),
         )
     )
     cause = (
-        F.when(F.col("quarantined"), "quarantined")
+        F.when(F.col("accepted"), DROPPED_LATE)
+        .when(F.col("quarantined"), "quarantined")
         .when(F.col("undecided"), "undecided")
         .when(F.col("line_count") > 0, "skipped_file")
         .otherwise("no_line")
     )
     return (
-        reconcilable(payments)
+        reconcilable(unsettled)
         .join(lines, "txn_id", "left")
-        .where("in_silver IS NOT TRUE")
-        .selectExpr("*", "string(NULL) AS settlement_status", "date(NULL) AS settlement_date")
+        .withColumns({"settlement_status": F.expr("string(NULL)"), "settlement_date": F.expr("date(NULL)")})
         .select(
             "txn_id",
             outcome(clock).alias("reconciliation"),
