@@ -184,8 +184,9 @@ def _audit(options: Namespace) -> None:
 
 def _superseded(options: Namespace) -> None:
     """List the folders of replaced table versions, for a retention policy to expire."""
-    snapshots = [table for table in _warehouse(options).discover().values() if isinstance(table, SnapshotTable)]
-    for table in snapshots:
+    warehouse = _warehouse(options)
+    snapshots = [table for table in warehouse.discover().values() if isinstance(table, SnapshotTable)]
+    for table in [*snapshots, IncrementalGold(warehouse), LatestStatus(warehouse)]:
         for folder in table.superseded():
             print(folder)
 

@@ -1,6 +1,6 @@
 """A gold table that is kept current without reconciling all history again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
@@ -19,6 +19,7 @@ from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.sinks import drain
 
 GOLD = schemas.struct_of(schemas.RECONCILED, first_run=schemas.INT, changed_run=schemas.INT)
+_STORED = schemas.struct_of(GOLD, is_open=schemas.BOOLEAN)
 
 # Outcomes of complete pairs that no later clock can change.
 _FINAL = (RECONCILED, SETTLED_RECONCILED, STATUS_MISMATCH, STALE_PENDING)
@@ -28,9 +29,9 @@ class IncrementalGold:
     """Gold under the rolling limit, merged from numbered deliveries of new silver rows.
 
     A complete pair is final as soon as the clock cannot change it. Load ``n`` of the table holds
-    what delivery ``n`` touched: the rows that it made final, which are never read again, and all
-    that are still open. A delivery therefore costs its own size plus the open items, however long
-    the history is.
+    what delivery ``n`` touched, in two partitions: the rows that it made final, which no later
+    delivery reads, and all that are still open. A delivery therefore costs its own size plus the
+    open items, however long the history is.
 
     If silver holds an id twice, the result differs from a full rebuild, which pairs each with each:
     here an open row keeps the side that it has, and after a final one the id starts a new row.
@@ -40,7 +41,7 @@ class IncrementalGold:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.append_table("incremental_gold_deliveries", GOLD)
+        self.table = warehouse.append_table("incremental_gold_deliveries", _STORED, partition_by=["is_open"])
         self.runs = warehouse.append_table("incremental_gold_runs", schemas.JOB_RUNS)
 
     def catch_up(self, run: Run) -> None:
@@ -71,12 +72,19 @@ class IncrementalGold:
             "reconciliation AS outcome_before",
         )
         changed_run = F.expr(f"if(reconciliation = outcome_before, changed_run, {delivery:d})")
-        touched = classify(merged, run.clock).withColumn("changed_run", changed_run)
+        is_open = ~F.col("reconciliation").isin(*_FINAL)
+        touched = classify(merged, run.clock).withColumns({"changed_run": changed_run, "is_open": is_open})
         return self.table.append(touched, delivery, run.run_id)
 
     def read(self) -> DataFrame:
         """The current gold rows: everything final, and what the last delivery left open."""
-        return self.table.read().where(_is_final()).union(self._open_rows())
+        return self.table.read().where("NOT is_open").union(self._open_rows()).drop("is_open")
+
+    def superseded(self) -> list[str]:
+        """The folders with the open rows of earlier deliveries, for a retention policy to expire."""
+        earlier = sorted(map(int, self.table.load_ids()))[:-1]
+        folders = [load / "is_open=true" for load in self.table.load_folders(earlier)]
+        return [folder.path for folder in folders if folder.exists()]
 
     def _last_delivery(self) -> int | None:
         return max(map(int, self.table.load_ids()), default=None)
@@ -84,11 +92,7 @@ class IncrementalGold:
     def _open_rows(self) -> DataFrame:
         last = self._last_delivery()
         touched = self.table.read_load() if last is None else self.table.read_load(last)
-        return touched.where(~_is_final())
-
-
-def _is_final() -> Column:
-    return F.col("reconciliation").isin(*_FINAL)
+        return touched.where("is_open")
 
 
 def _old_value_stays(column: str) -> str:

@@ -5,6 +5,7 @@ therefore leaves a table as it was, and nothing that is stored is ever overwritt
 one writer at a time, and needs a file system that renames a folder atomically.
 """
 
+from collections.abc import Iterable, Sequence
 from typing import ClassVar, Self
 from urllib.parse import unquote
 
@@ -16,6 +17,7 @@ from settlewatch.schemas import STRING, struct_of
 from settlewatch.sources.location import Location, path_segment
 
 _STAMP = struct_of(load_id=STRING, load_run_id=STRING)
+_RUN_PREFIX = "load_run_id="
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -57,16 +59,24 @@ class AppendTable(Table):
 
     A load is a micro-batch or any other named set of rows. It is stored at most once, and its rows
     are stamped with the run that stored it.
+
+    Args:
+        partition_by: The last columns of ``schema``, if they are to divide each load into subfolders.
     """
 
     _PREFIX = "load_id="
 
+    def __init__(self, location: Location, schema: StructType, partition_by: Sequence[str] = ()):
+        super().__init__(location, schema)
+        self.partition_by = list(partition_by)
+
     def append(self, df: DataFrame, load_id: int | str, run_id: str) -> bool:
         """Store the table's columns of ``df``, unless that load is stored already. True if it wrote."""
         if self.has_load(load_id):
             return False
         draft = self.location.draft()
-        df.selectExpr(*self.schema.names).write.parquet((draft / f"load_run_id={path_segment(run_id)}").path)
+        writer = df.selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
+        writer.parquet((draft / f"{_RUN_PREFIX}{path_segment(run_id)}").path)
         draft.rename_to(self._folder(load_id))
         return True
 
@@ -78,6 +88,11 @@ class AppendTable(Table):
         """The ids of the stored loads."""
         return [unquote(name) for name in self.location.names(self._PREFIX)]
 
+    def load_folders(self, load_ids: Iterable[int | str]) -> list[Location]:
+        """The folders that hold the files or the partitions of some loads, as far as they still exist."""
+        loads = map(self._folder, load_ids)
+        return [load / f"{_RUN_PREFIX}{run}" for load in loads for run in load.names(_RUN_PREFIX)]
+
     def read(self, run_id: str | None = None) -> DataFrame:
         """All rows, or those that one run appended."""
         rows = self.read_stamped()
@@ -90,7 +105,8 @@ class AppendTable(Table):
         if not load_ids:
             return empty_frame(self.spark, self.schema)
         folders = [self._folder(load_id).path for load_id in load_ids]
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._stamped).option("basePath", self.location.path)
+        return reader.parquet(*folders).drop(*_STAMP.names)
 
     def read_stamped(self) -> DataFrame:
         """All rows, with their ``load_id`` and ``load_run_id``."""

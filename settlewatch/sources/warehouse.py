@@ -1,5 +1,7 @@
 """The stored tables of one deployment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -58,9 +60,9 @@ class Warehouse:
         """For each batch offered to a feed's silver table, its watermark and the rows it dropped as late."""
         return self.tables[f"{feed.name}_admissions"]
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
+    def append_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> AppendTable:
         """Declare the append-only table of that name."""
-        table = self.tables[name] = AppendTable(self.root / name, schema)
+        table = self.tables[name] = AppendTable(self.root / name, schema, partition_by)
         return table
 
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:

@@ -62,6 +62,12 @@ class LatestStatus:
             "message_count",
         )
 
+    def superseded(self) -> list[str]:
+        """The folders of changes that the snapshot has taken in, for a retention policy to expire."""
+        version = self.snapshot.version() or 0
+        merged = [load_id for load_id in self.changes.load_ids() if int(load_id) < version]
+        return [folder.path for folder in self.changes.load_folders(merged)]
+
     def _stored_parts(self) -> list[DataFrame]:
         """The snapshot and, if there are any, the changes that came after it."""
         version = self.snapshot.version()

@@ -1,5 +1,7 @@
 """Gold that is merged delivery by delivery."""
 
+import shutil
+
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.operators.reconcile import reconcile
@@ -26,6 +28,11 @@ def test_incremental_gold_ages_open_rows_and_never_rewrites_final_ones(spark, wa
     ]
     assert "done" not in column(gold.table.read_load(2), "txn_id")
 
+    before, (superseded,) = gold.read().toArrow(), gold.superseded()
+    shutil.rmtree(superseded)
+    assert_same_rows(gold.read().toArrow(), before)
+    assert gold.superseded() == []
+
 
 def test_catching_up_equals_a_full_rebuild_after_every_run(spark, warehouse, recordings, stopped_at):
     period, gold = Period(spark, recordings["awkward"]), IncrementalGold(warehouse)

@@ -1,6 +1,7 @@
 """Live tables must not depend on how their stream is cut, or on a stop in between."""
 
 import random
+import shutil
 
 import pytest
 
@@ -16,7 +17,7 @@ from settlewatch.streaming import totals
 from settlewatch.streaming.alerts import alert_on_metric_updates
 from settlewatch.streaming.latest_status import LatestStatus
 from tests.awkward import Awkward
-from tests.helpers import NOON, assert_same_rows, drop_file, run_sql, write_recording
+from tests.helpers import NOON, assert_same_rows, drop_file, payload, run_sql, write_recording
 
 
 def latest_status(warehouse, period):
@@ -71,3 +72,14 @@ def test_cuts_and_a_stop_change_nothing(spark, warehouse, tmp_path, stopped_at,
                 update(warehouse, period)
         result = update(warehouse, period)
     assert_same_rows(result.toArrow(), run_sql(sql_definition(query), folder))
+
+
+def test_changes_can_expire_once_the_latest_status_has_taken_them_in(warehouse, sources):
+    table = LatestStatus(warehouse, rewrite_every=2)
+    for status in ("PENDING", "FAILED", "PENDING", "SUCCESS"):
+        sources.deliver([payload(status=status)])
+        table.update(sources.parsed_stream(), "run")
+    (superseded,) = table.superseded()
+    shutil.rmtree(superseded)
+    assert table.superseded() == []
+    assert table.read().select("first_status", "status", "message_count").collect() == [("PENDING", "SUCCESS", 4)]
