@@ -92,33 +92,26 @@ def run_overview(log: DataFrame) -> DataFrame:
 
 
 def unfinished_runs(log: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The scheduled or logged runs from which a flow was never heard, and the layer at which each stopped.
+    """The scheduled or logged runs in which a flow never reported its rows, and the layer where each stopped.
 
     The anomaly rules are blind to such runs, because a metric that is missing gives no finding.
     """
-    flow = F.col("origin.flow_name")
-    heard = (
-        log.where("origin.update_id IS NOT NULL")
-        .groupBy(F.col("origin.update_id").alias("run_id"))
-        .agg(
-            F.bool_or(F.col("event_type") == RUN_STARTED).alias("started"),
-            F.collect_set(F.when((F.col("event_type") == FLOW_PROGRESS) & flow.isin(*FLOWS), flow)).alias("flows"),
-            F.max("event_time").alias("last_event_time"),
-        )
-    )
-    missing = F.col("missing")
+    flow, missing = F.col("flow_name"), F.col("missing")
+    reporting = F.collect_set(F.when(flow.isin(*FLOWS) & F.isnotnull("output_rows"), flow)).alias("reporting")
+    heard = _attributed_events(log).groupBy("run_id").agg(reporting, F.max("event_time").alias("last_progress"))
     stopped_in = [F.when(F.arrays_overlap(missing, F.lit(list(flows))), layer) for layer, flows in LAYER_FLOWS.items()]
     return (
-        schedule.join(heard, "run_id", "full_outer")
-        .withColumn("missing", F.array_except(F.lit(list(FLOWS)), F.coalesce("flows", F.array())))
+        schedule.join(started_runs(log), "run_id", "full_outer")
+        .join(heard, "run_id", "full_outer")
+        .withColumn("missing", F.array_except(F.lit(list(FLOWS)), F.coalesce("reporting", F.array())))
         .where(F.size(missing) > 0)
         .select(
             "run_id",
             "run_date",
-            F.coalesce("started", F.lit(False)).alias("started"),
+            "started_at",
+            "last_progress",
             F.coalesce(*stopped_in).alias("stopped_in_layer"),
             F.array_join(missing, ",").alias("missing_flows"),
-            "last_event_time",
         )
     )
 

@@ -16,10 +16,9 @@ from settlewatch.streaming.sinks import append_stream
 ANSWER_WITHIN = timedelta(hours=24)
 
 # The join remembers days of payments. Spark's default store would keep them all on the executors' heaps.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -71,7 +70,8 @@ def confirm_payments(warehouse: Warehouse, run: Run) -> DataFrame:
     payments, settlements = warehouse.transactions_silver, warehouse.settlements_silver
     pairs = timely_pairs(payments.read_stream(), settlements.read_stream(), run)
     table = warehouse.append_table("confirmed_payments", pairs.schema)
-    with default_settings(warehouse.spark, _STATE_ON_DISK):
+    store_is_chosen = warehouse.spark.conf.get(_STATE_STORE, None) is not None
+    with default_settings(warehouse.spark, {} if store_is_chosen else _STATE_ON_DISK):
         append_stream(pairs, table, run.run_id)
     return table.read()
 

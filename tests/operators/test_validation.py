@@ -9,7 +9,7 @@ from tests.helpers import at, column, file_lines, frame, line, mapping, parsed,
 
 VALID, UNDECIDED = "(valid)", "(undecided)"
 
-# One change to a valid row, and the verdict or the rules that the row then breaks.
+# One made-up change to a valid row, and the verdict or the rules that the row then breaks.
 PAYMENT_CASES = [
     ({"amount": 0.01}, VALID),
     ({"amount": 99999.99}, VALID),

@@ -6,14 +6,15 @@ from datetime import timedelta
 import pytest
 
 from settlewatch import schemas
-from settlewatch.monitoring.progress import flow_totals
+from settlewatch.monitoring.progress import flow_totals, unfinished_runs
 from settlewatch.plans.monitor import Monitor
 from settlewatch.plans.refresh import refresh, table_totals
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.run import Run
-from tests.helpers import NOON, frame, line, mapping, payload
+from tests.helpers import NOON, column, frame, line, mapping, payload
 
 RUN = Run.at("today", NOON)
+# Made up for the tests, the corrupted rows included.
 PAYLOADS = [payload("T1"), payload("T1"), payload("T2"), payload("T3", amount=-1), "not json"]
 LINES = [line("T1"), line("T3"), line("T4", amount="n/a")]
 ROW_COUNTS = {
@@ -34,7 +35,10 @@ def test_each_row_is_stored_and_logged_once_despite_stops_in_every_layer(warehou
     for table in ("transactions_bronze", "transactions_parsed", "transactions_quarantine", "reconciled"):
         with stopped_at(table, written):
             refresh(warehouse, RUN, *sources.endpoints)
+    schedule = RUN.to_frame(warehouse.spark)
+    assert column(unfinished_runs(warehouse.run_log.read(), schedule), "missing_flows") == ["reconciled"]
     refresh(warehouse, RUN, *sources.endpoints)
+    assert unfinished_runs(warehouse.run_log.read(), schedule).isEmpty()
 
     assert mapping(table_totals(warehouse), "table_name", "row_count") == ROW_COUNTS
     assert mapping(flow_totals(warehouse.run_log.read()), "flow_name", "output_rows") == ROW_COUNTS

@@ -1,4 +1,4 @@
-"""Loading real files from a landing folder, and writing files that load again."""
+"""Loading real files from a landing folder, and writing files that load again. All content is made up."""
 
 import gzip
 import os

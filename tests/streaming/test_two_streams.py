@@ -5,6 +5,7 @@ import pytest
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
+from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.alerts import DeadlineWatch
 from settlewatch.streaming.matching import confirm_payments, timely_pairs
 from settlewatch.streaming.sinks import append_stream
@@ -51,6 +52,19 @@ def test_a_first_run_also_confirms_pairs_dated_at_or_before_the_epoch(warehouse,
     assert sorted(column(confirm_payments(warehouse, flows.run), "txn_id")) == ["earlier", "epoch"]
 
 
+def test_a_state_store_that_the_session_names_is_respected(spark, warehouse, sources):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
+    sources.deliver([payload("T1")], [line("T1")])
+    flows = Flows(warehouse, Run.at("run", NOON))
+    flows.clean(TRANSACTIONS, sources.parsed_stream())
+    flows.clean(SETTLEMENTS, sources.typed_stream())
+    assert column(confirm_payments(Warehouse(session, warehouse.root.path), flows.run), "txn_id") == ["T1"]
+
+
 def test_the_join_forgets_rows_that_no_partner_can_reach_any_more(warehouse, sources):
     removed = []
     for day in ("2024-01-01", "2024-01-10", "2024-01-20"):
