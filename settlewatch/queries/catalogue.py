@@ -48,10 +48,10 @@ def sql_files() -> dict[str, Path]:
 
 def sql_definition(name: str) -> str:
     """One DuckDB statement over the recorded tables that says what the query must return."""
-    return with_definitions(sql_files()[name].read_text())
+    return _with_definitions(sql_files()[name].read_text())
 
 
-def with_definitions(sql: str) -> str:
+def _with_definitions(sql: str) -> str:
     """The statement with everything that its ``-- uses:`` line names, directly or not, put before it."""
     files, steps = sql_files(), {}
 
