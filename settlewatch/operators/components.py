@@ -26,7 +26,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    # The root of a large component is a hot key. Spark splits it only if both sides come straight from a shuffle.
+    return links.join(least.hint("rebalance"), "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -59,10 +59,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file here. Fails if there is one already."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file here. Fails if there is one already."""
         file_system, path = self._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
