@@ -1,7 +1,10 @@
 """The search graph of one shard: Vamana, from Subramanya et al., "DiskANN" (NeurIPS 2019).
 
-Searches and prunings advance a batch at a time, as array operations. A node's edges are a row of
-node numbers, filled up with ``NO_NODE``.
+Searches climb towards the largest inner product, so they propose long vectors as neighbours too.
+Pruning goes by the distance between directions; for vectors of one length the two orders agree.
+
+Both advance a batch at a time, as array operations. A node's edges are a row of node numbers,
+filled up with ``NO_NODE``.
 """
 
 from dataclasses import dataclass
@@ -28,17 +31,17 @@ class GraphSettings:
 
 
 class Graph:
-    """Points in Euclidean space, their out-edges, and the nodes at which every search starts."""
+    """Points other than the origin, their out-edges, and the nodes at which every search starts."""
 
     def __init__(self, points: np.ndarray, edges: np.ndarray, entries: np.ndarray):
-        self.points, self.edges, self.entries = points, edges, entries
-        self._half_norms = np.einsum("ij,ij->i", points, points) / 2
+        self.points, self.edges, self.entries = points / np.abs(points).max(), edges, entries
+        self._directions = _unit(points)
 
     @classmethod
     def build(cls, points: np.ndarray, settings: GraphSettings, seed: int) -> "Graph":
         """Search for each point in turn, keep a diverse part of the nodes passed, and link those back to it.
 
-        A node that no path reaches in the end becomes an entry, so every point can be found.
+        In the end, nodes that no path reaches get an edge, so every point can be found.
         """
         order = np.random.default_rng(seed).permutation(len(points))
         # Spare places for backward edges, so that a node is not pruned again for each of them.
@@ -47,16 +50,16 @@ class Graph:
             start = 0
             while start < len(points):
                 nodes = order[start : start + np.clip(start // 4, 4, _SEARCH_BATCH)]
-                _, passed = graph._walk(points[nodes], settings.build_beam)
+                _, passed = graph._walk(graph._directions[nodes], settings.build_beam)
                 graph._prune(nodes, np.hstack([passed, graph.edges[nodes]]), settings)
                 graph._link_back(nodes, settings)
                 start += len(nodes)
-        graph._enter_unreached()
+        graph._reach_all()
         return graph
 
     def search(self, targets: np.ndarray, beam: int) -> np.ndarray:
         """For each target, the ``beam`` nearest nodes found, in no order."""
-        batches = np.split(targets, range(_SEARCH_BATCH, len(targets), _SEARCH_BATCH))
+        batches = np.split(_unit(targets), range(_SEARCH_BATCH, len(targets), _SEARCH_BATCH))
         return np.vstack([self._walk(batch, beam)[0] for batch in batches])
 
     def _walk(self, targets: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +74,7 @@ class Graph:
             row, node = rows[np.nonzero(fresh)[0]], offered[fresh]
             seen[row, node] = True
             found = np.full(offered.shape, np.inf)
-            found[fresh] = self._half_norms[node] - np.vecdot(self.points.take(node, axis=0), targets.take(row, axis=0))
+            found[fresh] = -np.vecdot(self.points.take(node, axis=0), targets.take(row, axis=0))
 
             best = np.argpartition(np.hstack([distances[rows], found]), beam - 1, axis=1)[:, :beam]
             best += (beam + offered.shape[1]) * np.arange(len(rows))[:, None]
@@ -96,17 +99,18 @@ class Graph:
 
         When none is left, go on with those to which no edge leads closer by the relaxation factor.
         """
-        points, half_norms = self.points[candidates], self._half_norms[candidates]
-        own = half_norms + self._half_norms[nodes, None] - np.vecdot(points, self.points[nodes, None])
-        own[candidates == NO_NODE] = np.inf
-        products, detour = points @ points.transpose(0, 2, 1), np.full(own.shape, np.inf)
+        directions = self._directions[candidates]
+        nearness = np.vecdot(self.points[candidates], self._directions[nodes, None])
+        # One less the cosine is half the squared distance between two directions.
+        own = np.where(candidates == NO_NODE, np.inf, 1 - np.vecdot(directions, self._directions[nodes, None]))
+        cosines, detour = directions @ directions.transpose(0, 2, 1), np.full(own.shape, np.inf)
         rows, edges = np.arange(len(nodes)), np.full((len(nodes), self.edges.shape[1]), NO_NODE)
         for place in range(min(settings.degree, candidates.shape[1])):
             strict = own < detour
             eligible = np.where(strict.any(axis=1, keepdims=True), strict, own < settings.relaxation**2 * detour)
-            pick = np.where(eligible, own, np.inf).argmin(axis=1)
+            pick = np.where(eligible, nearness, -np.inf).argmax(axis=1)
             edges[:, place] = np.where(eligible[rows, pick], candidates[rows, pick], NO_NODE)
-            detour = np.minimum(detour, half_norms + half_norms[rows, pick, None] - products[rows, pick])
+            detour = np.minimum(detour, 1 - cosines[rows, pick])
             own[rows, pick] = np.inf
         return edges
 
@@ -121,16 +125,27 @@ class Graph:
         crowded = (merged[:, width:] != NO_NODE).any(axis=1)
         self._prune(targets[crowded], merged[crowded], settings)
 
-    def _enter_unreached(self) -> None:
-        reached, frontier = np.zeros(len(self.points) + 1, bool), self.entries
-        reached[NO_NODE] = True
+    def _reach_all(self) -> None:
+        """Give each unreached node an edge from the most similar reached one with room, or else make it an entry."""
+        reached, frontier = np.zeros(len(self.points), bool), self.entries
         while not reached.all():
             if not len(frontier):
-                frontier = np.array([reached.argmin()])
-                self.entries = np.append(self.entries, frontier)
+                frontier = np.array([lost := reached.argmin()])
+                has_room = reached & (self.edges[:, -1] == NO_NODE)
+                source = np.where(has_room, self._directions @ self._directions[lost], -np.inf).argmax()
+                if has_room[source]:
+                    self.edges[source, self.edges[source].argmin()] = lost
+                else:
+                    self.entries = np.append(self.entries, lost)
             reached[frontier] = True
             frontier = np.unique(self.edges[frontier])
-            frontier = frontier[~reached[frontier]]
+            frontier = frontier[(frontier != NO_NODE) & ~reached[frontier]]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The directions of the vectors. Scaling first keeps the squares of extreme components finite."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _others(nodes: np.ndarray, proposed: np.ndarray) -> np.ndarray:

@@ -2,9 +2,6 @@
 
 Rows are dealt into shards of bounded size by a hash, so a dense region makes no hot shard. Each
 shard has its own graph. Every block of queries searches every shard, and Spark keeps the best.
-
-A graph needs a distance. Giving all vectors of a shard the same length, by one more component that
-is 0 in the queries, makes the nearest of them the one with the largest inner product.
 """
 
 import math
@@ -28,7 +25,9 @@ _NODES = "length int, shard int, node int, ids array<long>, vector array<double>
 _HITS = "query_id long, vec_id long, score double"
 
 
-def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def build_index(
+    vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """A stored table with one row per node, that indexes every usable row of ``vec_id`` and ``embedding``.
 
     A row is unusable if its id or vector is null, or the vector is zero or has a null or non-finite
@@ -41,7 +40,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: Grap
     def build(table: pa.Table) -> pa.Table:
         table, shard = table.sort_by("vec_id"), table["shard"][0]
         points, node = np.unique(_matrix(table["vector"]), axis=0, return_inverse=True)
-        graph = Graph.build(_lifted(points), settings, shard.as_py())
+        graph = Graph.build(points, settings, shard.as_py())
         ids = table["vec_id"].to_numpy()[np.argsort(node, kind="stable")]
         nodes = np.arange(len(points), dtype=np.int32)
         return pa.table(
@@ -59,7 +58,9 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: Grap
     return stage(rows.withColumn("shard", _dealt(shards)).groupBy("length", "shard").applyInArrow(build, _NODES))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM, block_queries: int = BLOCK_QUERIES
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` for the ``k`` best rows found for each usable query.
 
     The score is the inner product of the original vectors in double precision, and ties go to the
@@ -82,8 +83,8 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.T
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     nodes = nodes.sort_by("node")
     points, asked = _matrix(nodes["vector"]), _matrix(queries["vector"])
-    graph = Graph(_lifted(points), _matrix(nodes["edges"]), np.flatnonzero(nodes["entry"].to_numpy()))
-    found = graph.search(np.pad(asked / np.abs(asked).max(axis=1, keepdims=True), ((0, 0), (0, 1))), beam)
+    graph = Graph(points, _matrix(nodes["edges"]), np.flatnonzero(nodes["entry"].to_numpy()))
+    found = graph.search(asked, beam)
 
     # Summing in the order of the components gives equal vectors equal scores, whatever their shard.
     scores = sum(component[found] * weight[:, None] for component, weight in zip(points.T, asked.T))
@@ -113,12 +114,6 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _lifted(points: np.ndarray) -> np.ndarray:
-    scaled = points / np.abs(points).max()
-    squares = np.vecdot(scaled, scaled)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-
-
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
