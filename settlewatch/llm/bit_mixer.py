@@ -1,9 +1,11 @@
 """Predicting bytes bit by bit, by logistic mixing as in Mahoney's PAQ compressors.
 
-Each predictor gives the log-odds of the next bit in one context. A mixer adds them with weights,
-of which a gate picks the set, and an adaptive map refines the sum. Weights and map learn by
-gradient steps on the coding cost. Here all log-odds are signed towards the bit that really comes,
-so the cost of a bit is ``log(1 + exp(-x))``.
+Each predictor gives the log-odds of the next bit in one hashed context. The first layer adds those
+of the corpus with weights, of which a gate picks the set, and an adaptive map refines the sum. The
+second layer mixes the result with a predictor that knows only the current text, and goes on learning
+while that text is scored. All learning is by gradient steps on the coding cost.
+
+Log-odds are signed towards the bit that really comes, so the cost of a bit is ``log(1 + exp(-x))``.
 """
 
 from dataclasses import dataclass, field
@@ -11,7 +13,6 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from settlewatch.llm import arrays
-from settlewatch.llm.ngrams import MAX_ORDER
 
 # The bytes of context of the predictors that are counted on the corpus.
 ORDERS = (1, 2, 3, 4)
@@ -20,132 +21,125 @@ GRAM_BYTES = max(ORDERS) + 1
 LOGIT_STEP = 1 / 8
 
 # The gate is the bit's place in its byte, and which of these log-odds the longest context exceeds.
-_CERTAINTIES = np.searchsorted([0, 0.75, 1.5, 2.5, 4, 6], LOGIT_STEP * np.arange(128)).astype(np.uint8)
+_CERTAINTIES = np.searchsorted([0, 0.75, 1.5, 2.5, 4, 6], LOGIT_STEP * np.arange(128))
 _GATES = 8 * (int(_CERTAINTIES.max()) + 1)
-# The map has a correction for each place in a byte and each whole number of log-odds up to this.
-_MAP_REACH = 8
+# The map has a correction for each gate and each whole number of log-odds below this.
+_MAP_LEVELS = 9
 _TRAINING_BATCH, _TRAINING_RATE = 512, 0.05
 # Within a text, the weights take a step of this size after each block of bytes.
 _BLOCK, _ONLINE_RATE = 128, 0.002
-_INPUTS = len(ORDERS) + 1
+# How many n-grams pass through the first layer at once, so that they fit the processor's cache.
+_SLICE = 1 << 12
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
 _SIGNS = (2 * _BITS - 1) * np.float32(LOGIT_STEP)
 # For each bit of a byte, a leading 1 and the bits before it.
-_PREFIXES = ((np.arange(256, 512)[:, None]) >> np.arange(8, 0, -1)).astype(np.int32)
-# What the repeat predictor says, by the bits in which its guess is wrong. It is silent after the
+_PREFIXES = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
+# What the text's own predictor says, by the bits in which its guess is wrong. It is silent after the
 # first of them, and in the last row, which stands for no guess.
 _REPEAT_INPUTS = np.vstack([3 * (1 - 2 * _BITS) * (_BITS.cumsum(axis=1) == _BITS), np.zeros(8)]).astype(np.float32)
+_NO_GUESS = 256
 
 
 @dataclass
 class Mixer:
-    """A weight per gate and predictor, and the corrections of the map."""
+    """The first layer: a weight per predictor and gate, and the corrections of the map."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((_GATES, len(ORDERS)), 1 / len(ORDERS), np.float32))
-    corrections: np.ndarray = field(default_factory=lambda: np.zeros((8, _MAP_REACH + 1), np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32))
+    corrections: np.ndarray = field(default_factory=lambda: np.zeros(_GATES * _MAP_LEVELS, np.float32))
 
     def to_vector(self) -> np.ndarray:
         """All parameters in one array."""
-        return np.concatenate([self.weights.ravel(), self.corrections.ravel()])
+        return np.concatenate([self.weights.ravel(), self.corrections])
 
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> "Mixer":
         """The inverse of ``to_vector``."""
-        weights, corrections = np.split(vector.astype(np.float32), [_GATES * len(ORDERS)])
-        return cls(weights.reshape(_GATES, -1), corrections.reshape(8, -1))
+        weights, corrections = np.split(vector.astype(np.float32), [len(ORDERS) * _GATES])
+        return cls(weights.reshape(-1, _GATES), corrections)
+
+
+class _Prediction:
+    """The first layer's values for some n-grams, each with a row per n-gram and a column per bit."""
+
+    def __init__(self, grams: np.ndarray, table: np.ndarray, mixer: Mixer):
+        logits = table.take(slots(grams, len(table).bit_length() - 1))
+        self.inputs = logits * _SIGNS.take(grams & 255, axis=0)
+        self.gates = _CERTAINTIES.take(np.abs(logits[-1])) * 8 + np.arange(8)
+        self.mixed = (self.inputs * mixer.weights.take(self.gates, axis=1)).sum(axis=0)
+        self.cells = self.gates * _MAP_LEVELS + np.minimum(np.abs(self.mixed), _MAP_LEVELS - 1).astype(np.intp)
+        self.refined = self.mixed + np.sign(self.mixed) * mixer.corrections.take(self.cells)
 
 
 def slots(grams: np.ndarray, table_bits: int) -> np.ndarray:
-    """Where the table has each predictor's log-odds for each bit of each n-gram's last byte."""
-    contexts = np.column_stack([((grams >> 8) & (256**order - 1)) << 3 | order for order in ORDERS])
-    bases = (arrays.scramble(contexts) >> (64 - table_bits)).astype(np.int32)
-    return bases[:, :, None] ^ _PREFIXES[grams & 255, None, :]
+    """Where the table has the log-odds, by predictor, n-gram, and bit of the n-gram's last byte."""
+    contexts = np.stack([((grams >> 8) & (256**order - 1)) << 3 | order for order in ORDERS])
+    bases = (arrays.scramble(contexts) >> (64 - table_bits)).view(np.int64)
+    return np.repeat(bases, 8).reshape(*bases.shape, 8) ^ _PREFIXES.take(grams & 255, axis=0)
 
 
 def learn(grams: np.ndarray, counts: np.ndarray, table: np.ndarray) -> Mixer:
     """One online pass over n-grams that ``table`` has not counted, with AdaGrad's step sizes."""
-    mixer = Mixer()
-    weight_squares, map_squares = np.full_like(mixer.weights, 1e-6), np.full_like(mixer.corrections, 1e-3)
+    values = Mixer().to_vector()
+    squares = np.full(len(values), 1e-4)
     # Scaling by the mean batch, not by each, lets an n-gram pull in proportion to its count.
     shares = counts / (counts.mean() * _TRAINING_BATCH)
     for start in range(0, len(grams), _TRAINING_BATCH):
         batch = slice(start, start + _TRAINING_BATCH)
-        inputs, gates = _predictions(grams[batch], table)
-        inputs = inputs.transpose(0, 2, 1)
-        mixed = np.vecdot(inputs, mixer.weights[gates])
-        level = np.rint(np.clip(mixed, -_MAP_REACH, _MAP_REACH)).astype(int)
-        cell = np.arange(8), np.abs(level)
-        refined = mixed + np.sign(level) * mixer.corrections[cell]
-        for values, squares, index, pull in (
-            (mixer.weights, weight_squares, gates, (shares[batch, None] * _error(mixed))[:, :, None] * inputs),
-            (mixer.corrections, map_squares, cell, shares[batch, None] * _error(refined) * np.sign(level)),
-        ):
-            gradient = np.zeros(values.shape)
-            np.add.at(gradient, index, pull)
-            squares += gradient**2
-            values += _TRAINING_RATE * gradient / np.sqrt(squares)
-    return mixer
+        seen, share = _Prediction(grams[batch], table, Mixer.from_vector(values)), shares[batch, None]
+        pulls = [(seen.gates, share * _error(seen.mixed) * given, _GATES) for given in seen.inputs]
+        pulls.append((seen.cells, share * _error(seen.refined) * np.sign(seen.mixed), _GATES * _MAP_LEVELS))
+        gradient = np.concatenate([np.bincount(index.ravel(), pull.ravel(), size) for index, pull, size in pulls])
+        squares += gradient**2
+        values += _TRAINING_RATE * gradient / np.sqrt(squares)
+    return Mixer.from_vector(values)
 
 
 def code_lengths(grams: np.ndarray, offsets: np.ndarray, table: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The bits that each text costs, from its n-grams of ``MAX_ORDER``.
+    """The bits that each text costs. The text's own predictor takes all but the last byte of an n-gram as context.
 
-    Every text starts with the trained weights and tunes its own copy as it goes, so it never
-    affects another. All texts advance together, a block at a time.
+    Every text tunes its own second layer, so it never affects another. All texts advance together,
+    a block at a time.
     """
     different, index = arrays.distinct(grams & (256**GRAM_BYTES - 1))
-    inputs, gates = _predictions(different.to_numpy(), table)
     # The last row, of zeros, fills up a text's last block. It costs one bit per bit and teaches nothing.
-    weighted = np.zeros((len(different) + 1, _INPUTS, 8), np.float32)
-    for predictor, weights in enumerate(mixer.weights.T):
-        weighted[:-1, predictor] = inputs[:, predictor] * weights.take(gates)
+    first_layer = np.zeros((len(different) + 1, 8), np.float32)
+    for start in range(0, len(different), _SLICE):
+        some = different.slice(start, _SLICE).to_numpy()
+        first_layer[start : start + len(some)] = _Prediction(some, table, mixer).refined
 
     lengths = np.diff(offsets)
     blocks = -(-lengths // _BLOCK)
-    first_block = arrays.offsets_of(blocks)
     filler = np.repeat(offsets[1:], blocks * _BLOCK - lengths)
     index = np.insert(index, filler, len(different)).reshape(-1, _BLOCK)
-    misses = np.insert(_repeat_misses(grams, offsets), filler, 256).reshape(-1, _BLOCK)
+    misses = np.insert(_repeat_misses(grams, offsets), filler, _NO_GUESS).reshape(-1, _BLOCK)
 
-    # A text's gains, as a matrix that takes the inputs of a byte to the log-odds of its eight bits.
-    wiring = np.tile(np.eye(8, dtype=np.float32), (_INPUTS, 1))
-    gains = np.tile(wiring, (len(lengths), 1, 1))
-    gains[:, -8:] = 0
-    factors = np.exp(np.hstack([mixer.corrections[:, :0:-1], -mixer.corrections])).ravel()
-    centres = (2 * _MAP_REACH + 1) * np.arange(8, dtype=np.float32) + _MAP_REACH + 0.5
-    centres, steps = np.tile(centres, (_BLOCK, 1)), _ONLINE_RATE * wiring
-
-    by_length, bits = np.argsort(-blocks, kind="stable"), 8.0 * (lengths - blocks * _BLOCK)
+    first_block, by_length = arrays.offsets_of(blocks), np.argsort(-blocks, kind="stable")
+    bits = 8.0 * (lengths - blocks * _BLOCK)
+    corpus_weight, own_weight = np.ones((len(lengths), 1), np.float32), np.zeros((len(lengths), 1), np.float32)
     for step, texts in enumerate(np.bincount(arrays.places(first_block)).tolist()):
         block = first_block[by_length[:texts]] + step
-        given = weighted.take(index[block], axis=0)
-        given[:, :, -1] = _REPEAT_INPUTS.take(misses[block], axis=0)
-        given = given.reshape(texts, _BLOCK, -1)
-        mixed = np.clip(given @ gains[:texts], -30, 30)
-        odds = np.exp(-mixed)
-        refined = odds * factors.take((np.clip(mixed, -_MAP_REACH, _MAP_REACH) + centres).astype(np.intp))
-        bits[by_length[:texts]] += np.log2(1 + refined).reshape(texts, -1).sum(axis=1)
-        gains[:texts] += steps * (given.transpose(0, 2, 1) @ (odds / (1 + odds)))
+        corpus = first_layer.take(index[block], axis=0).reshape(texts, -1)
+        own = _REPEAT_INPUTS.take(misses[block], axis=0).reshape(texts, -1)
+        # The inverse of the probability given to each bit.
+        surprise = 1 + np.exp(np.minimum(-corpus_weight[:texts] * corpus - own_weight[:texts] * own, 80))
+        bits[by_length[:texts]] += np.log2(surprise).sum(axis=1)
+        error = 1 - 1 / surprise
+        corpus_weight[:texts, 0] += _ONLINE_RATE * np.vecdot(error, corpus)
+        own_weight[:texts, 0] += _ONLINE_RATE * np.vecdot(error, own)
     return bits
 
 
-def _predictions(grams: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signed log-odds by n-gram, predictor and bit, and the gate by n-gram and bit."""
-    logits = table.take(slots(grams, len(table).bit_length() - 1))
-    gates = _CERTAINTIES.take(np.abs(logits[:, -1])) * 8 + np.arange(8)
-    return logits * _SIGNS[grams & 255, None, :], gates
-
-
 def _repeat_misses(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte XOR the one that last followed the same hashed context in its text, or 256 if none did."""
-    keys = (arrays.owners(offsets) << 20 | arrays.buckets(grams >> 8, 20)) << 31 | np.arange(len(grams))
-    keys.sort()
-    context, position = keys >> 31, keys & (2**31 - 1)
-    byte = grams.astype(np.uint8).take(position).astype(np.int16)
-    misses = np.full(len(grams), 256, np.int16)
-    again = np.flatnonzero(context[1:] == context[:-1])
-    misses[position[again + 1]] = byte[again + 1] ^ byte[again]
+    """Each byte XOR the one that last followed the same hashed context in its text, if any did."""
+    misses = np.full(len(grams), _NO_GUESS, np.int16)
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        own = grams[start:end]
+        # Sorted keys of context, position and byte put each use of a context after the one before.
+        keys = np.sort(arrays.buckets(own >> 8, 23) << 40 | np.arange(0, len(own) << 8, 1 << 8) | own & 255)
+        change = keys[1:] ^ keys[:-1]
+        again = change < 1 << 40
+        misses[start:end][keys[1:][again] >> 8 & 0xFFFFFFFF] = change[again] & 255
     return misses
 
 

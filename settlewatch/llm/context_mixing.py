@@ -81,9 +81,9 @@ def _bit_counts(grams: DataFrame, table_bits: int) -> DataFrame:
         for start in range(0, len(grams), _FOLDED_GRAMS):
             gram, fold, times = (column.slice(start, _FOLDED_GRAMS).to_numpy() for column in (grams, folds, counts))
             outcome = 2 * fold[:, None] + np.unpackbits(gram.astype(np.uint8)[:, None], axis=1)
-            cells = bit_mixer.slots(gram, table_bits).astype(np.int64) << 2 | outcome[:, None, :]
+            cells = bit_mixer.slots(gram, table_bits) << 2 | outcome
             different, index = arrays.distinct(cells.ravel())
-            totals = np.bincount(index, np.repeat(times, cells[0].size))
+            totals = np.bincount(index, np.broadcast_to(times[:, None], cells.shape).ravel())
             yield pa.table({"cell": different, "count": totals.astype(np.int64)})
 
     # N-grams that end in the same context share most of their slots, so they are added up in one task.
@@ -100,7 +100,8 @@ def _bit_counts(grams: DataFrame, table_bits: int) -> DataFrame:
 
 def _table(bits: DataFrame, ones: str, zeros: str, table_bits: int) -> np.ndarray:
     steps = F.rint(F.log((F.col(ones) + _PRIOR) / (F.col(zeros) + _PRIOR)) / bit_mixer.LOGIT_STEP)
-    slot, logit = bits.select("slot", F.greatest(F.least(steps, F.lit(127)), F.lit(-127)).cast("byte")).toArrow().columns
+    in_one_byte = F.greatest(F.least(steps, F.lit(127)), F.lit(-127)).cast("byte")
+    slot, logit = bits.select("slot", in_one_byte).toArrow().columns
     table = np.zeros(1 << table_bits, np.int8)
     table[slot.to_numpy()] = logit.to_numpy()
     return table

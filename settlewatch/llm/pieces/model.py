@@ -62,11 +62,7 @@ def parse_model(content: bytes) -> PieceModel:
     """The model in a file's content. Raises ``ValueError`` for features that would be encoded wrongly."""
     # The numbers are those of the fields in sentencepiece_model.proto.
     parts = list(_fields(content))
-    entries = (dict(_fields(value)) for number, value in parts if number == 1)
-    pieces = [
-        Piece(entry[1].decode().replace(SPACE_MARK, " "), *struct.unpack("<f", entry.get(2, bytes(4))), Kind(entry.get(3, 1)))
-        for entry in entries
-    ]
+    pieces = [_piece(dict(_fields(value))) for number, value in parts if number == 1]
     trainer, normaliser, denormaliser = (dict(_fields(dict(parts).get(number, b""))) for number in (2, 3, 5))
     unsupported = {
         "a word or character vocabulary": trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE),
@@ -87,6 +83,11 @@ def parse_model(content: bytes) -> PieceModel:
     )
 
 
+def _piece(entry: dict[int, int | bytes]) -> Piece:
+    (score,) = struct.unpack("<f", entry.get(2, bytes(4)))
+    return Piece(entry[1].decode().replace(SPACE_MARK, " "), score, Kind(entry.get(3, Kind.NORMAL)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     at = 0
     while at < len(message):

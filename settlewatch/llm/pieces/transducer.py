@@ -126,7 +126,7 @@ class Transducer:
 
 
 def _determinise(weights: dict[str, float], fallback_weight: float) -> _State:
-    """The start state. An arc says how far back it begins, its weight, and its piece, which is empty for the fallback."""
+    """The start state. An arc holds how far back it begins, its weight, and its piece; the fallback has none."""
     start = _State(None, ((-1, fallback_weight, ""),))
     states = {"": start}
     for prefix in sorted({piece[: end + 1] for piece in weights for end in range(len(piece))}, key=len):

@@ -89,7 +89,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is a multiple of ``QUERY_EVERY``, those with the largest inner products."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEAREST)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), asked, NEAREST)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

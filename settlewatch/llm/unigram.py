@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch.llm import arrays
+from settlewatch.llm.joins import boxed
 from settlewatch.llm.tasks import CHUNK_BYTES, total_counts, unpack, unused_name, whole_text, with_computed
 from settlewatch.sources.scratch import stage
 
@@ -41,9 +42,8 @@ def scores(docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS) ->
     The score is the sum of ``log10((c + 1) / (N + V + 1))`` over the tokens, for a token seen ``c``
     times among ``N``, of which ``V`` differ. A null text is empty, and so has one token.
     """
-    total, kinds, ends = counts.agg(
-        F.sum("count"), F.count("*"), F.max(F.when(F.col("token") == END, F.col("count")))
-    ).fillna(0).first()
+    of_end = F.max(F.when(F.col("token") == END, F.col("count")))
+    total, kinds, ends = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), of_end).first())
     short = counts.where(F.octet_length("token").between(1, _HEAD_WORD_BYTES))
     head = docs.sparkSession.sparkContext.broadcast(short.where(F.col("count") >= _floor(short, head_words)).toArrow())
 
@@ -54,20 +54,21 @@ def scores(docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS) ->
         known = arrays.row_sums(seen > 0, offsets) + (ends > 0)
         return [np.diff(offsets) + 1, known, arrays.row_sums(np.log10(seen + 1), offsets) + np.log10(ends + 1), rare]
 
-    others = docs.select(F.struct("*").dropFields("text").alias("others"), "text")
+    others = boxed(docs, "text").withColumn("original", F.col("original").dropFields("text"))
     columns = "n_tokens long, known long, logs double, rare array<string>"
     looked_up = with_computed(others, columns, look_up, whole_text(), chunk_bytes=4 * CHUNK_BYTES).drop("text")
     # Staging fixes the row numbers, so that both sides of the join see the same.
     rows = stage(looked_up.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.explode("rare").alias("token")).join(counts, "token")
-    tails = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    result, name = F.struct(
+    tails = rare.groupBy("row").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+    result = F.struct(
         "n_tokens",
         F.expr("known + coalesce(rare_known, 0) AS n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         F.expr(f"logs + coalesce(rare_logs, 0) - n_tokens * log10({total + kinds + 1}) AS base_score"),
-    ), unused_name()
-    return unpack(rows.join(tails, "row", "left").select("others.*", result.alias(name)), name)
+    )
+    name = unused_name()
+    return unpack(rows.join(tails, "row", "left").select("original.*", result.alias(name)), name)
 
 
 def _floor(counts: DataFrame, words: int) -> int:
