@@ -61,7 +61,7 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits(), model: DataFrame |
     ``model`` is from ``kneser_ney.estimate``. By default it learns from the corpus itself, from every
     text that is not full of symbols or capitals: a model that had learned junk would find junk likely.
     """
-    model = kneser_ney.estimate(docs, limits.order, _prose) if model is None else model
+    model = kneser_ney.estimate(docs, limits.order, prose_only) if model is None else model
     scores = stage(kneser_ney.cross_entropies(docs, model))
     reach = F.col("reach") + limits.spare_bits / F.col("symbols")
     perplexities = attach(scores, F.col("key.group"), _bands(scores, limits), F.col("key")).select(
@@ -82,6 +82,13 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), model: DataFrame | Non
     return unboxed(with_verdicts(boxed(docs, "doc_id", "text", "lang"), limits, model).where("kept"))
 
 
+def prose_only(texts: pa.Array) -> pa.Array:
+    """The texts that are not full of symbols or capitals."""
+    size = pc.binary_length(texts).to_numpy()
+    capitals = _count_bytes(texts, string.ascii_uppercase.encode())
+    return texts.filter((_count_bytes(texts, SYMBOLS) <= _PROSE_SYMBOLS * size) & (capitals <= _PROSE_CAPITALS * size))
+
+
 def _bands(scores: DataFrame, limits: Limits) -> DataFrame:
     # Rounding bounds the values that an exact percentile has to hold.
     quartiles = F.percentile(F.round("entropy", 3), [0.25, 0.5, 0.75])
@@ -90,12 +97,6 @@ def _bands(scores: DataFrame, limits: Limits) -> DataFrame:
     return by_language.agg(quartiles[1].alias("median"), reach.alias("reach")).withColumnRenamed("group", "key")
 
 
-def _prose(texts: pa.Array) -> pa.Array:
-    size = pc.binary_length(texts).to_numpy()
-    capitals = _count_bytes(texts, string.ascii_uppercase.encode())
-    return texts.filter((_count_bytes(texts, SYMBOLS) <= _PROSE_SYMBOLS * size) & (capitals <= _PROSE_CAPITALS * size))
-
-
 def _measures(texts: pa.Array) -> list[np.ndarray]:
     words, offsets = arrays.split_words(texts)
     return [
