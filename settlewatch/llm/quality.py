@@ -60,6 +60,7 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits(), model: DataFrame |
 
     ``model`` is from ``kneser_ney.estimate``. By default it learns from the corpus itself, from every
     text that is not full of symbols or capitals: a model that had learned junk would find junk likely.
+    It does learn prose that has the wrong ``lang``; only a model of trusted texts rejects that.
     """
     model = kneser_ney.estimate(docs, limits.order, prose_only) if model is None else model
     scores = stage(kneser_ney.cross_entropies(docs, model))

@@ -26,8 +26,9 @@ def labels(docs):
     return docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
 
 
-def pages(docs):
-    return docs.withColumns({"page_id": F.col("doc_id"), "url": F.concat(F.lit("s://a.b/"), "text")})
+def judge_urls(docs):
+    pages = docs.withColumns({"page_id": F.col("doc_id"), "url": F.concat(F.lit("s://a.b/"), "text")})
+    return with_url_verdicts(pages, docs.selectExpr("'b' AS host", "lang AS path", "'block' AS verdict"))
 
 
 def search(docs):
@@ -41,7 +42,7 @@ ADDING_COLUMNS = {
     "simhash": simhash.near_duplicate_groups,
     "token_counts": lambda docs: counts.with_token_counts(docs, counts.read_vocabulary(docs.sparkSession)),
     "unigram": lambda docs: unigram.scores(docs, unigram.count_tokens(docs)),
-    "urls": lambda docs: with_url_verdicts(pages(docs), docs.selectExpr("'b' AS host", "lang AS path", "'x' AS verdict")),
+    "urls": judge_urls,
 }
 STAGES = {name: lambda docs, step=step: step(docs.sparkSession, docs, "") for name, step in corpus_pipeline.STAGES}
 CASES = {**ADDING_COLUMNS, **STAGES, "neighbours": search}

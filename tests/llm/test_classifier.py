@@ -13,7 +13,8 @@ from tests.llm.corpus import fold, prose, read_rows, records, table, write_corpu
 def test_scores_are_the_weighted_vote_of_the_exact_neighbours(spark):
     texts = [prose("north", 40, seed).replace(" ", " | ", seed % 7) for seed in range(80)]
     docs = table(spark, records([*texts, None, ""]))
-    marks = pa.table({"doc_id": [*range(50), 60, 61, None, 999], "label": [*[n % 3 % 2 for n in range(50)], None, 7, 1, 1]})
+    labels = {doc_id: doc_id % 3 % 2 for doc_id in range(50)} | {60: None, 61: 7, None: 1, 999: 1}
+    marks = pa.table({"doc_id": [*labels], "label": [*labels.values()]})
     model = classifier.fit(docs, spark.createDataFrame(marks), max_examples=40, dimensions=12)
     assert model.examples.shape == (40, 12)
 

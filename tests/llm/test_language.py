@@ -37,7 +37,8 @@ def test_no_path_scores_higher_than_the_one_found():
 
 
 def test_spans_cover_a_mixed_text_and_ignore_one_stray_word(spark, model):
-    parts = [f"\n{prose('east', 20, 'a')} ", f"{prose('north', 30, 'b')} lami {prose('north', 30, 'c')}\n", "ñato " * 15]
+    middle = f"{prose('north', 30, 'b')} lami {prose('north', 30, 'c')}\n"
+    parts = [f"\n{prose('east', 20, 'a')} ", middle, "ñato " * 15]
     bounds = offsets_of(list(map(len, parts)))
     _, found = identify(spark, model, "ñú", "".join(parts))
     assert found["spans"] == [

@@ -60,7 +60,7 @@ def test_measures_equal_plain_counting(spark):
     assert sorted(measured.collect()) == [(doc_id, *measures(text)) for doc_id, text in enumerate(texts)]
 
 
-def test_entropies_equal_the_textbook_recursion_however_the_model_is_sharded(spark, data_dir):
+def test_entropies_equal_the_textbook_recursion_however_the_model_is_sharded(spark):
     seen = {"north": [prose("north", 150, 0), "", "quiz jump wax"], None: [prose("east", 10, 0)]}
     plain = {name: PlainKneserNey(seen.get(name, []), 3) for name in ("north", None, "unseen")}
     assert plain["north"].discounts[3] != plain["unseen"].discounts[3]
@@ -90,7 +90,6 @@ def test_junk_falls_outside_the_bands_and_prose_stays_however_often_it_is_copied
         "over a fifth repeated": (" ".join(hundred[:89] + hundred[:10]), True, False),
         "missing": (None, True, False),
         "shouted": (prose("north", 200, "loud").upper().replace(" ", "!! "), False, False),
-        "foreign": (prose("south", 200, "foreign"), False, False),
         "noise": (" ".join(f"{draw.getrandbits(32):x}" for _ in range(100)), False, False),
         "too predictable": (" ".join("ult" * size for size in range(40, 70)), False, False),
     }
@@ -101,3 +100,10 @@ def test_junk_falls_outside_the_bands_and_prose_stays_however_often_it_is_copied
     by_name = {row["source"]: row for row in found if row["source"]}
     assert {name: (row["text"], row["base_failed"], row["kept"]) for name, row in by_name.items()} == verdicts
     assert by_name["too predictable"]["perplexity"] < by_name["too predictable"]["min_perplexity"]
+
+
+def test_a_model_of_trusted_texts_also_rejects_prose_in_another_language(spark):
+    own = [prose("north", 200, seed) for seed in range(20)]
+    model = kneser_ney.estimate(table(spark, records(own[:10], lang="north")), 3)
+    docs = table(spark, records([*own[10:], prose("south", 200, "foreign")], lang="north"))
+    assert {row["text"] for row in rows(quality.keep_good(docs, model=model))} == set(own[10:])

@@ -42,7 +42,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
 @pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0])
 def test_attaching_gives_the_same_rows_by_broadcast_and_by_salt(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    rows = spark.range(300).selectExpr("id", "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'rare' ELSE 'hot' END AS key", "7 AS v")
+    key = "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'rare' ELSE 'hot' END AS key"
+    rows = spark.range(300).selectExpr("id", key, "7 AS v")
     values = spark.sql("FROM VALUES (NULL, 1), ('hot', 2), ('unused', 3) AS t(key, v)")
     attached = joins.attach(rows, F.col("key"), values, F.col("id"))
     assert attached.columns == ["id", "key", "v"]
