@@ -3,17 +3,18 @@
 A reader takes the name of the column that holds the text.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from settlewatch.schemas import MONEY, STRING, struct_of
 
 # Spark's own casts are more lenient than the wire formats, so text must match one of these first.
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_SMALL_EXPONENT = r"(?:[eE][+-]?\d)?"
-_ANY_EXPONENT = f"[eE]{_INTEGER}"
+_EXPONENT = f"[eE]{_INTEGER}"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -27,6 +28,12 @@ _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 # The outer quotes of a field, or a doubled quote inside it.
 _CSV_QUOTING = r'\A"|"\z|"(")'
 
+# A word that no sender can know, and so cannot forge.
+_SEAL = f"s{secrets.token_hex(8)}"
+# All up to the next JSON number that is a value, with strings skipped whole, and then that number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,11 +49,10 @@ def parse_integer(column: str) -> Column:
 def parse_amount(column: str) -> Column:
     """A decimal number with optional sign and exponent, taken half away from zero to whole cents."""
     text = f"trim({column})"
-    forms = {
-        _DECIMAL + _SMALL_EXPONENT: text,
-        # An extreme exponent makes even try_cast to decimal raise or stall; a double takes any.
-        _DECIMAL + _ANY_EXPONENT: f"string(try_cast({text} AS DOUBLE))",
-    }
+    # An extreme exponent makes even try_cast to decimal raise or stall. Such a number is 0 cents or too
+    # large whatever its digits, and a double shows which.
+    rough = f"try_cast({text} AS DOUBLE)"
+    forms = {_DECIMAL: text, _DECIMAL + _EXPONENT: f"if(abs({rough}) BETWEEN 1e-3 AND 1e9, {text}, string({rough}))"}
     return _cast_if_matching(text, forms, MONEY.simpleString())
 
 
@@ -64,19 +70,36 @@ def parse_timestamp(column: str) -> Column:
     return F.when(moment.between(F.expr(_FIRST_MOMENT), F.expr(_LAST_MOMENT)), moment)
 
 
-def parse_json(column: str, schema: DataType) -> Column:
-    """The value of text that is exactly one well-formed JSON document of the given shape.
+def parse_json(column: str | Column, schema: StructType | MapType) -> Column:
+    """The value of text that is exactly one well-formed JSON object of the given shape.
 
     ``from_json`` alone ignores whatever follows the first value. Here the text is read as the first
-    of two array items, so anything after the document makes the whole unreadable.
+    of two array items. The second is a seal, which text that breaks out of its place cannot supply.
     """
+    is_struct = isinstance(schema, StructType)
+    sealable = struct_of(schema, **{_SEAL: STRING}) if is_struct else schema
     framed = F.from_json(
-        F.concat(F.lit('{"items":['), column, F.lit(",null]}")),
-        struct_of(items=ArrayType(schema), unreadable=STRING),
+        F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":"1"}}]}}')),
+        struct_of(**{_SEAL: ArrayType(sealable)}, unreadable=STRING),
         _STRICT_JSON,
     )
-    items = framed["items"]
-    return F.when(framed["unreadable"].isNull() & (F.size(items) == 2), items[0])
+    items = framed[_SEAL]
+    intact = framed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+    return F.when(intact, F.get(F.transform(items, lambda item: item.dropFields(_SEAL)) if is_struct else items, 0))
+
+
+def protect_numbers(column: str) -> Column:
+    """JSON text with each number as a marked string, which the parser does not pass through a double."""
+    return F.regexp_replace(column, _UP_TO_NUMBER + _JSON_NUMBER, f'$1"{_SEAL}$2"')
+
+
+def restore_numbers(column: str) -> Column:
+    """A value that was parsed from :func:`protect_numbers`, with the numbers as they were written."""
+    return F.expr(
+        f"""CASE WHEN startswith({column}, '{_SEAL}') THEN substr({column}, {len(_SEAL) + 1})
+                 WHEN contains({column}, '{_SEAL}') THEN regexp_replace({column}, '"{_SEAL}([^"]*)"', '$1')
+                 ELSE {column} END"""
+    )
 
 
 def split_csv(column: str) -> Column:

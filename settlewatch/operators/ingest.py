@@ -13,6 +13,8 @@ from settlewatch.functions.parsing import (
     parse_date,
     parse_json,
     parse_timestamp,
+    protect_numbers,
+    restore_numbers,
     split_csv,
 )
 from settlewatch.functions.times import shift, utc_date, utc_hour
@@ -49,11 +51,12 @@ def parse_payloads(bronze: DataFrame, late_after: timedelta = LATE_AFTER) -> Dat
     ``late_flag`` marks messages that reached the broker more than ``late_after`` after the payment
     began. It is information only and drops nothing.
     """
-    payloads = bronze.withColumn("payload", parse_json("msg_value", _PAYLOAD_AS_TEXT))
-    typed = with_computed_once(
+    payloads = bronze.withColumn("payload", parse_json(protect_numbers("msg_value"), _PAYLOAD_AS_TEXT))
+    texts = with_computed_once(
         payloads.selectExpr("inline_outer(array(payload))", "*"),
-        {name: read(name) for name, read in _PAYLOAD_READERS.items()},
+        {name: restore_numbers(name) for name in schemas.PAYLOAD.names},
     )
+    typed = with_computed_once(texts, {name: read(name) for name, read in _PAYLOAD_READERS.items()})
     initiated = F.col("initiated_timestamp")
     return typed.withColumns(
         {

@@ -31,6 +31,9 @@ AMOUNTS = {
     "0.0049": Decimal("0.00"),
     "1.5E2": Decimal("150.00"),
     "1e-400": Decimal("0.00"),
+    "0e999999999": Decimal("0.00"),
+    "1.00499999999999999999e00": Decimal("1.00"),
+    f"1004{'9' * 60}e-63": Decimal("1.00"),
     "99999999.994": Decimal("99999999.99"),
 } | dict.fromkeys(
     [None, "", " ", "99999999.995", "1e999999999", "1,000", "1 0", "NaN", "0x10", "1d", "\t1", "1\n", "١"]
@@ -89,7 +92,8 @@ def test_json_must_be_exactly_one_object(spark):
         '{"A": "x"}': {"a": None},
     }
     broken = ["", "null", "7", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"}}', '{"a": "x"} y', "{},{}", "{'a': 'x'}", None]
-    cases = readable | dict.fromkeys(broken)
+    breaking_out = ['{"a": "x"},null]} garbage', '{"a": "x"},{}]}', '{"a": "x"},{}],"other":[{}']
+    cases = readable | dict.fromkeys(broken + breaking_out)
     assert read_all(spark, lambda text: parse_json(text, struct_of(a=STRING)), cases) == cases
 
 
