@@ -17,7 +17,7 @@ from settlewatch.monitoring.narrative import ChatModel
 from settlewatch.plans import by_layer
 from settlewatch.plans.incremental import IncrementalGold
 from settlewatch.plans.monitor import Monitor
-from settlewatch.plans.refresh import refresh
+from settlewatch.plans.refresh import rebuild, refresh
 from settlewatch.plans.repair import recover_late, replay_quarantined
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.plans.tracking import track
@@ -25,11 +25,12 @@ from settlewatch.queries.catalogue import named_queries
 from settlewatch.reports.intake import file_controls
 from settlewatch.run import Run
 from settlewatch.session import active_session
+from settlewatch.sources import catalog
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.landing import LandingFolder
 from settlewatch.sources.messages import kafka_topic, publish_messages
-from settlewatch.sources.settlement_files import export_settlements, landing_folder, read_folder
-from settlewatch.sources.tables import SnapshotTable
-from settlewatch.sources.warehouse import Warehouse
+from settlewatch.sources.settlement_files import export_settlements, read_lines
+from settlewatch.sources.warehouse import BATCH_BYTES, Warehouse
 from settlewatch.streaming.latest_status import LatestStatus
 
 # Secrets come from the environment, so that they show neither in process lists nor in job definitions.
@@ -45,12 +46,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("settlewatch").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    finally:
+        # Even a job that fails may have replaced a table.
+        if options.database:
+            catalog.publish(_warehouse(options), options.database)
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. Each is named and described after the function that performs it."""
     parser = ArgumentParser(prog="settlewatch", description="Payment reconciliation and run monitoring.")
+    parser.set_defaults(database=None, batch_mb=BATCH_BYTES >> 20)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Namespace], None], *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -66,10 +73,10 @@ def build_parser() -> ArgumentParser:
     scheduled.add_argument("--ignore-zero", action="store_true", help="never report a rare event's count of 0")
     add(_refresh, _job_options, _source_options)
     add(_bronze, _job_options, _source_options)
-    for job in (_silver, _gold, _merge, _track, _repair, _recover):
+    for job in (_silver, _gold, _merge, _track, _repair, _recover, _rebuild):
         add(job, _job_options)
-    add(_backfill, _warehouse_option)
-    freeze = add(_freeze, _warehouse_option)
+    add(_backfill, _writer_options)
+    freeze = add(_freeze, _writer_options)
     freeze.add_argument("--runs", type=int, default=BASELINE_RUNS, help="how many (default: %(default)s)")
     add(_publish, _warehouse_option).add_argument("--to", required=True, type=topic_endpoint, help=_TOPIC_HELP)
     add(_export, _warehouse_option).add_argument("--to", required=True, help="a folder that does not exist yet")
@@ -106,19 +113,19 @@ def instant(text: str) -> datetime:
 def _scheduled(options: Namespace) -> None:
     """Update all layers, record the run's metrics and report its anomalies."""
     model = ChatModel(*options.model, api_key=os.environ.get(MODEL_KEY_VARIABLE)) if options.model else None
-    sources = options.messages, options.settlements
+    sources = options.messages, _landing(options)
     findings = run_scheduled(_warehouse(options), _run(options), *sources, model=model, ignore_zero=options.ignore_zero)
     findings.show(truncate=False)
 
 
 def _refresh(options: Namespace) -> None:
     """Update bronze, silver and gold without monitoring."""
-    refresh(_warehouse(options), _run(options), options.messages, options.settlements)
+    refresh(_warehouse(options), _run(options), options.messages, _landing(options))
 
 
 def _bronze(options: Namespace) -> None:
     """Load both sources, with files of any suffix, and record how much came in."""
-    by_layer.load_bronze(_warehouse(options), _run(options), options.messages, options.settlements)
+    by_layer.load_bronze(_warehouse(options), _run(options), options.messages, _landing(options))
 
 
 def _silver(options: Namespace) -> None:
@@ -153,6 +160,11 @@ def _recover(options: Namespace) -> None:
         print(f"{recover_late(warehouse, feed, run).count()} {feed.name} recovered")
 
 
+def _rebuild(options: Namespace) -> None:
+    """Make all tables after bronze anew from the stored bronze rows, without reading the sources."""
+    rebuild(_warehouse(options), _run(options))
+
+
 def _backfill(options: Namespace) -> None:
     """Rebuild the metrics of every run in the run log."""
     Monitor(_warehouse(options)).backfill()
@@ -179,14 +191,13 @@ def _export(options: Namespace) -> None:
 
 def _audit(options: Namespace) -> None:
     """Give control totals for the files in a landing folder, and spot changed headers and resent files."""
-    _deliver(file_controls(read_folder(active_session(), options.settlements)), options)
+    _deliver(file_controls(read_lines(active_session(), _landing(options))), options)
 
 
 def _superseded(options: Namespace) -> None:
-    """List the folders of replaced table versions, for a retention policy to expire."""
+    """List the folders of replaced tables and versions, for a retention policy to expire."""
     warehouse = _warehouse(options)
-    snapshots = [table for table in warehouse.discover().values() if isinstance(table, SnapshotTable)]
-    for table in [*snapshots, IncrementalGold(warehouse), LatestStatus(warehouse)]:
+    for table in (warehouse, IncrementalGold(warehouse), LatestStatus(warehouse)):
         for folder in table.superseded():
             print(folder)
 
@@ -194,7 +205,7 @@ def _superseded(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Run a Spark SQL query over the warehouse's tables."""
     warehouse = _warehouse(options)
-    warehouse.register_views()
+    catalog.register_views(warehouse)
     IncrementalGold(warehouse).read().createOrReplaceTempView("reconciled_incremental")
     LatestStatus(warehouse).read().createOrReplaceTempView("latest_status")
     _deliver(warehouse.spark.sql(options.statement), options)
@@ -215,8 +226,14 @@ def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
 
 
-def _job_options(parser: ArgumentParser) -> None:
+def _writer_options(parser: ArgumentParser) -> None:
     _warehouse_option(parser)
+    parser.add_argument("--database", help="afterwards, enter the tables by name in this database of the catalog")
+
+
+def _job_options(parser: ArgumentParser) -> None:
+    _writer_options(parser)
+    parser.add_argument("--batch-mb", type=int, default=BATCH_BYTES >> 20, help="input per commit (default: 256 GB)")
     parser.add_argument("--run-id", help="give a failed run's id to retry it (default: a new id)")
     parser.add_argument("--run-date", type=instant, help="when the run counts as started (default: now)")
     parser.add_argument("--clock", type=instant, help="the time that limits are judged against (default: run date)")
@@ -228,7 +245,8 @@ def _source_options(parser: ArgumentParser) -> None:
 
 
 def _settlements_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--settlements", required=True, type=landing_folder, help="the folder where CSV files land")
+    parser.add_argument("--settlements", required=True, help="the folder where CSV files land")
+    parser.add_argument("--skip-uploads", action="store_true", help="leave out names that begin with . or _")
 
 
 def _output_options(parser: ArgumentParser) -> None:
@@ -237,7 +255,11 @@ def _output_options(parser: ArgumentParser) -> None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(active_session(), options.warehouse)
+    return Warehouse(active_session(), options.warehouse, options.batch_mb << 20)
+
+
+def _landing(options: Namespace) -> LandingFolder:
+    return LandingFolder(options.settlements, options.skip_uploads)
 
 
 def _run(options: Namespace) -> Run:

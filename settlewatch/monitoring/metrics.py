@@ -1,13 +1,10 @@
 """Building rows of the metrics table, which has one per run."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.functions.numbers import rate
-from settlewatch.functions.times import shift
 from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS, FLOW_METRICS
 from settlewatch.monitoring.progress import run_overview, started_runs
 from settlewatch.operators.intervals import within_spans
@@ -39,6 +36,18 @@ def gold_metrics(reconciled: DataFrame) -> DataFrame:
     return counts.withColumn("discrepancy_rate", discrepancy_rate())
 
 
+def new_discrepancies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with the counts of the discrepancies that gold has gained, and the rate of all that it holds.
+
+    A message or line counts in the run in which it gets the outcome, whether by arriving or by ageing.
+    """
+    identity = ["reconciliation", "txn_id", "msg_partition", "msg_offset", "settled_timestamp"]
+    discrepant = F.col("reconciliation").isin(*DISCREPANCY_METRICS.values())
+    gained = after.where(discrepant).select(identity).exceptAll(before.where(discrepant).select(identity))
+    overall = gold_metrics(after).select("discrepancy_rate").scalar()
+    return gained.agg(*discrepancy_counts()).withColumn("discrepancy_rate", overall)
+
+
 def rescued_by_run(log: DataFrame, settlements_bronze: DataFrame) -> DataFrame:
     """How many bronze settlements were ingested, and rescued, while each run loaded files."""
     spans = stage(run_overview(log).select("run_id", "run_start", "run_end").dropna())
@@ -50,36 +59,22 @@ def rescued_by_run(log: DataFrame, settlements_bronze: DataFrame) -> DataFrame:
     return spans.join(counts, "run_id", "left").fillna(0)
 
 
-def ingestion_spans(stamped_rows: DataFrame) -> DataFrame:
-    """For each run that stamped bronze rows, a span that holds all their ingestion times strictly inside."""
-    margin = timedelta(microseconds=1)
-    return stamped_rows.groupBy(F.col("load_run_id").alias("run_id")).agg(
-        shift(F.min("ingested_time"), -margin).alias("run_start"),
-        shift(F.max("ingested_time"), margin).alias("run_end"),
-    )
+def reported_metrics(log: DataFrame, schedule: DataFrame) -> DataFrame:
+    """What ``log`` reports of every run that starts in it, dated by ``schedule``: row counts, durations and span."""
+    runs = started_runs(log).join(run_overview(log), "run_id", "left").join(schedule, "run_id", "left")
+    rejection_rate = rate(F.col("txn_silver_reject_count"), F.col("txn_bronze_count"))
+    return runs.fillna(0, [*FLOW_METRICS]).withColumn("txn_rejection_rate", rejection_rate)
 
 
 def logged_run_metrics(
-    log: DataFrame,
-    schedule: DataFrame,
-    settlements_bronze: DataFrame,
-    reconciled: DataFrame,
-    spans: DataFrame | None = None,
+    log: DataFrame, schedule: DataFrame, settlements_bronze: DataFrame, reconciled: DataFrame
 ) -> DataFrame:
-    """A metrics row for every run whose start is in ``log``, dated by ``schedule``.
-
-    Row counts and durations are what the log reports. Rescued settlements and discrepancies are
-    counted in the tables, among the rows ingested within the run's span.
+    """A metrics row for every run of a log that was kept apart from the tables.
 
-    Args:
-        spans: From :func:`ingestion_spans`. Without them, a run's span is the time in which the log
-            shows it loading settlement files, which misses payments fetched before or after that.
+    Rescued settlements and discrepancies are counted among the rows ingested while the log shows the
+    run loading settlement files. A warehouse knows better what its own runs did; see ``Monitor.measure``.
     """
-    runs = started_runs(log).join(run_overview(log), "run_id", "left").join(schedule, "run_id", "left")
-    if spans is not None:
-        runs = runs.drop("run_start", "run_end").join(spans, "run_id", "left")
-    runs = stage(runs)
-
+    runs = stage(reported_metrics(log, schedule))
     rescued = settlements_bronze.where("rescued_columns IS NOT NULL").select("ingested_time", "rescued_columns")
     discrepant = reconciled.where(F.col("reconciliation").isin(*DISCREPANCY_METRICS.values()))
     counted = _count_during(
@@ -89,13 +84,8 @@ def logged_run_metrics(
     )
     return (
         runs.join(counted, "run_id", "left")
-        .fillna(0, [*FLOW_METRICS, *DISCREPANCY_METRICS, "settlement_rescued_count"])
-        .withColumns(
-            {
-                "txn_rejection_rate": rate(F.col("txn_silver_reject_count"), F.col("txn_bronze_count")),
-                "discrepancy_rate": discrepancy_rate(),
-            }
-        )
+        .fillna(0, [*DISCREPANCY_METRICS, "settlement_rescued_count"])
+        .withColumn("discrepancy_rate", discrepancy_rate())
         .selectExpr(*LOGGED_RUN_COLUMNS)
     )
 

@@ -4,9 +4,10 @@ import json
 import logging
 import time
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,7 +31,10 @@ INSTRUCTIONS = (
 
 @dataclass(frozen=True)
 class ChatModel:
-    """A model behind an HTTP endpoint that speaks the common chat-completions format."""
+    """A model behind an HTTP endpoint that speaks the common chat-completions format.
+
+    An answer that was cut off at ``max_tokens`` counts as none.
+    """
 
     url: str
     name: str
@@ -49,18 +53,27 @@ class ChatModel:
             time.sleep(2**attempt - 1)
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                    return json.load(response)["choices"][0]["message"]["content"]
+                    choice = json.load(response)["choices"][0]
+                    answer = choice["message"]["content"]
+                    return None if choice.get("finish_reason") == "length" else answer
             except (OSError, HTTPException, ValueError, LookupError, TypeError) as error:
                 logger.warning("model %s gave no answer: %s", self.name, error)
         return None
 
 
-def narrate(summaries: DataFrame, model: Model | None = None, parallel_calls: int = 4) -> DataFrame:
+def narrate(
+    summaries: DataFrame,
+    model: Model | None = None,
+    tasks: int = 4,
+    calls_per_task: int = 8,
+    patience_seconds: float = 120,
+) -> DataFrame:
     """One ``narrative`` per row of ``summaries.summarize``.
 
-    The executors ask the model, ``parallel_calls`` at a time, so store the result rather than
-    computing it twice. Where there is no model or no answer, a fixed text stands in, because an
-    alert must not wait for its wording. ``narrated_by`` tells the two apart.
+    The executors ask the model, so store the result rather than computing it twice. A task stops
+    asking once it has gone ``patience_seconds`` without an answer. Where there is no model or no
+    answer, a fixed text stands in, because an alert must not wait for its wording. ``narrated_by``
+    tells the two apart.
     """
     fixed_text = F.format_string(
         "The run departs from normal first in the %s layer (%s), with %d more finding(s) further on: %s.",
@@ -73,12 +86,29 @@ def narrate(summaries: DataFrame, model: Model | None = None, parallel_calls: in
         answered = summaries.withColumn("answer", F.lit(None).cast("string"))
     else:
 
+        def put_answer(question: str, answers: list, row: int) -> None:
+            answers[row] = model(INSTRUCTIONS, question) or None
+
         @F.pandas_udf("string")
-        def ask(questions: pd.Series) -> pd.Series:
-            return questions.map(lambda question: model(INSTRUCTIONS, question) or None)
+        def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            deadline = time.monotonic() + patience_seconds
+            for questions in batches:
+                answers, start = [None] * len(questions), 0
+                while start < len(questions) and time.monotonic() < deadline:
+                    rows = range(start, min(start + calls_per_task, len(questions)))
+                    # Daemon threads, because a call that hangs cannot be stopped, only left behind.
+                    calls = [Thread(target=put_answer, args=(questions[n], answers, n), daemon=True) for n in rows]
+                    for call in calls:
+                        call.start()
+                    for call in calls:
+                        call.join(max(deadline - time.monotonic(), 0))
+                    if any(answers[row] for row in rows):
+                        deadline = time.monotonic() + patience_seconds
+                    start = rows.stop
+                yield pd.Series(answers, dtype=object)
 
         question = F.format_string("Unusual metrics: %s. The earliest is in layer %s.", "digest", "origin_layer")
-        answered = summaries.repartition(parallel_calls).withColumn("answer", ask.asNondeterministic()(question))
+        answered = summaries.repartition(tasks).withColumn("answer", ask.asNondeterministic()(question))
     return answered.select(
         "run_id",
         "run_date",

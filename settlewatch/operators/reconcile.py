@@ -1,5 +1,6 @@
 """Matching payments with settlements and naming the outcome of each pair."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from enum import StrEnum
 
@@ -40,13 +41,17 @@ def reconcilable(payments: DataFrame) -> DataFrame:
     return payments.where(EXPECTED_TO_SETTLE)
 
 
-def match(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+def match(payments: DataFrame, settlements: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Reconcilable payments and settlements side by side, on ``txn_id`` alone.
 
     A row without a partner has nulls for the other side. So the settlement of a failed payment
-    stands alone, like one whose payment never came.
+    stands alone, like one whose payment never came. An id with several rows pairs each with each.
+    ``carried`` names further columns to keep, each of one side.
     """
-    payment_side = reconcilable(payments).selectExpr(*schemas.TRANSACTIONS_PARSED.names, "txn_id AS payment_txn_id")
+    of_payment = [name for name in carried if name in payments.columns]
+    payment_side = reconcilable(payments).selectExpr(
+        *schemas.TRANSACTIONS_PARSED.names, "txn_id AS payment_txn_id", *of_payment
+    )
     settlement_side = settlements.selectExpr(
         "txn_id",
         "txn_id AS settlement_txn_id",
@@ -56,11 +61,12 @@ def match(payments: DataFrame, settlements: DataFrame) -> DataFrame:
         "settlement_date",
         "settled_timestamp",
         "ingested_time AS settlement_ingested_time",
+        *[name for name in carried if name not in of_payment],
     )
     return (
         payment_side.join(settlement_side, "txn_id", "full_outer")
         .withColumn("ingested_time", F.coalesce("ingested_time", "settlement_ingested_time"))
-        .selectExpr(*schemas.MATCHED.names)
+        .selectExpr(*schemas.MATCHED.names, *carried)
     )
 
 

@@ -15,12 +15,14 @@ from settlewatch.plans.flows import Flows
 from settlewatch.plans.monitor import Monitor
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
+from settlewatch.sources.catalog import define_reconcilable_view
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.settlement_files import SettlementSource
 from settlewatch.sources.tables import AppendTable
 from settlewatch.sources.warehouse import Warehouse
 
 
-def load_bronze(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: Endpoint) -> None:
+def load_bronze(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: SettlementSource) -> None:
     """Load both sources and record how much the run took in."""
     flows = Flows(warehouse, run)
     in_parallel(
@@ -42,16 +44,16 @@ def load_silver(warehouse: Warehouse, run: Run) -> None:
     flows, spark = Flows(warehouse, run), warehouse.spark
 
     def route(feed: Feed) -> None:
-        typed = warehouse.typed(feed).read_stream()
-        in_parallel(spark, lambda: flows.clean(feed, typed), lambda: flows.quarantine(feed, typed))
+        whole, batches = warehouse.typed(feed).read_stream(), warehouse.in_batches(warehouse.typed(feed))
+        in_parallel(spark, lambda: flows.clean(feed, whole), lambda: flows.quarantine(feed, batches))
 
     def payment_flows() -> None:
-        parsed = warehouse.transactions_parsed
-        flows.parse(warehouse.transactions_bronze.read_stream())
-        in_parallel(spark, lambda: route(TRANSACTIONS), lambda: flows.standardize(parsed.read_stream()))
+        flows.parse(warehouse.in_batches(warehouse.transactions_bronze))
+        parsed = warehouse.in_batches(warehouse.transactions_parsed)
+        in_parallel(spark, lambda: route(TRANSACTIONS), lambda: flows.standardize(parsed))
 
     in_parallel(spark, payment_flows, lambda: route(SETTLEMENTS))
-    flows.define_reconcilable_view()
+    define_reconcilable_view(warehouse)
 
     payments_read, settlements_read = (
         warehouse.admissions(feed).read(run.run_id).agg(F.sum("read_rows")).scalar() for feed in FEEDS

@@ -1,32 +1,34 @@
 """The flows of the bronze, silver and gold layers. Each brings one table up to date and can be retried."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
-from settlewatch.operators.ingest import decode_messages, parse_payloads, parse_settlement_lines
-from settlewatch.operators.reconcile import EXPECTED_TO_SETTLE, Sla, reconcile
+from settlewatch.operators.ingest import decode_messages, in_csv_file, parse_payloads, parse_settlement_lines
+from settlewatch.operators.reconcile import Sla, reconcile
 from settlewatch.operators.validation import accepted, quarantined, undecided
 from settlewatch.run import Run
-from settlewatch.session import default_settings
+from settlewatch.session import in_parallel
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.landing import LandingFolder, read_files, register_new_files
 from settlewatch.sources.messages import read_messages
-from settlewatch.sources.settlement_files import read_lines, with_line_numbers
-from settlewatch.sources.tables import AppendTable, empty_frame
+from settlewatch.sources.settlement_files import SettlementSource, describe
+from settlewatch.sources.tables import AppendTable
 from settlewatch.sources.warehouse import Warehouse
-from settlewatch.streaming.dedup import SilverWriter, append_unseen
+from settlewatch.streaming.dedup import SilverWriter
 from settlewatch.streaming.sinks import append_stream, drain
 
-RECONCILABLE_VIEW = "reconcilable_transactions"
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_Step = Callable[[DataFrame], DataFrame]
 
 
 class Flows:
     """The flows as one run performs them on one warehouse.
 
     A flow that takes a stream saves its place in it, so every run must pass a stream of the same source.
+    Each batch of the layers' tables is reported in ``batch_progress``.
     """
 
     def __init__(self, warehouse: Warehouse, run: Run):
@@ -35,70 +37,97 @@ class Flows:
 
     def load_messages(self, source: Endpoint) -> None:
         """Append new messages, decoded, to ``transactions_bronze``."""
-        decoded = decode_messages(read_messages(self.warehouse.spark, source))
-        storable = decoded.withColumn("msg_value", F.make_valid_utf8("msg_value"))
-        self._append(storable, self.warehouse.transactions_bronze)
 
-    def load_settlements(self, source: Endpoint, csv_only: bool = True) -> None:
-        """Append the data lines of new files, typed and rescued, to ``settlements_bronze``."""
-        spark, table = self.warehouse.spark, self.warehouse.settlements_bronze
+        def storable(messages: DataFrame) -> DataFrame:
+            return decode_messages(messages).withColumn("msg_value", F.make_valid_utf8("msg_value"))
+
+        stream = read_messages(self.warehouse.spark, source.in_batches(self.warehouse.batch_bytes))
+        self._convert(stream, storable, self.warehouse.transactions_bronze, "payment messages")
+
+    def load_settlements(self, source: SettlementSource, csv_only: bool = True) -> None:
+        """Append the data lines of new files, typed and rescued, to ``settlements_bronze``.
 
-        def append(lines: DataFrame, batch_id: int) -> bool:
-            rows = parse_settlement_lines(with_line_numbers(lines), csv_only)
-            return table.append(rows, batch_id, self.run.run_id)
+        With ``csv_only``, a landing folder's other files are not even opened.
+        """
+        warehouse, is_folder = self.warehouse, isinstance(source, LandingFolder)
+        if is_folder:
+            files = source.files(warehouse.spark)
+            wanted = files.where(in_csv_file()) if csv_only else files
+            register_new_files(wanted, warehouse.settlement_files, warehouse.batch_bytes, self.run.run_id)
+            # Each file of the register names one batch, and a batch takes at least one file.
+            stream = warehouse.settlement_files.read_stream(batch_bytes=1)
+        else:
+            stream = source.in_batches(warehouse.batch_bytes).read_stream(warehouse.spark, schemas.SETTLEMENT_LINES)
 
-        # Spark would start one task per new file just to list it, which takes longer than reading a small file.
-        with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            drain(read_lines(spark, source, csv_only), table, append)
+        def typed(batch: DataFrame) -> DataFrame:
+            return parse_settlement_lines(read_files(batch) if is_folder else batch, csv_only)
+
+        self._convert(stream, typed, warehouse.settlements_bronze, describe(warehouse.spark, source))
 
     def parse(self, bronze: DataFrame) -> None:
         """Append a stream of bronze messages to ``transactions_parsed``, so that each payload is parsed once."""
-        self._append(parse_payloads(bronze), self.warehouse.transactions_parsed)
+        self._convert(bronze, parse_payloads, self.warehouse.transactions_parsed, "transactions_bronze")
 
     def standardize(self, parsed: DataFrame) -> None:
         """Append a stream's valid messages, repeats included, to ``transactions_standardized``."""
-        self._append(accepted(parsed, TRANSACTIONS), self.warehouse.transactions_standardized)
+        table = self.warehouse.transactions_standardized
+        self._select(TRANSACTIONS, parsed, lambda batch: accepted(batch, TRANSACTIONS), table)
 
     def quarantine(self, feed: Feed, typed: DataFrame) -> None:
-        """Append a stream's rows that break a rule to the feed's quarantine table."""
-        self._append(quarantined(typed, feed), self.warehouse.quarantine(feed), sparse=True)
+        """Append a stream's rows that break a rule to the feed's quarantine table, gathered into few files."""
+        table = self.warehouse.quarantine(feed)
+        self._select(feed, typed, lambda batch: quarantined(batch, feed).hint("rebalance"), table)
 
     def clean(self, feed: Feed, typed: DataFrame) -> None:
-        """Append each payment's first valid row to the feed's silver table, unless it comes too late."""
-        SilverWriter(feed, self.warehouse.silver(feed), self.warehouse.admissions(feed)).run(typed, self.run)
+        """Append each payment's first valid row to the feed's silver table, unless it comes too late.
 
-    def clean_however_late(self, feed: Feed, typed: DataFrame) -> None:
-        """Like :meth:`clean` without a watermark, at the price of checking each batch against all stored ids."""
-        append_unseen(typed, feed, self.warehouse.silver(feed), self.run)
+        Each batch moves the watermark, so the stream should give all that a run has as one.
+        """
+        writer = SilverWriter(feed, self.warehouse.silver(feed), self.warehouse.admissions(feed), self.run)
+        self._drain(typed, writer.admit, writer.silver, self.warehouse.typed(feed).name)
 
     def collect_undecided(self, parsed: DataFrame, settlements_bronze: DataFrame) -> None:
         """Append what neither silver nor quarantine takes from two streams to ``undecided_rows``."""
         rows = undecided(parsed, TRANSACTIONS).unionByName(undecided(settlements_bronze, SETTLEMENTS))
-        self._append(rows, self.warehouse.undecided_rows, sparse=True)
-
-    def define_reconcilable_view(self, name: str = RECONCILABLE_VIEW) -> None:
-        """Name the silver payments that are expected to settle, for SQL. Later loads show in the view."""
-        spark, silver = self.warehouse.spark, self.warehouse.transactions_silver
-        if not silver.load_ids():
-            # SQL takes the columns from the files, so there has to be one.
-            silver.append(empty_frame(spark, silver.schema), "columns", self.run.run_id)
-        view, folder = (text.replace("`", "``") for text in (name, silver.location.path))
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {', '.join(schemas.TRANSACTIONS_SILVER.names)}"
-            f" FROM parquet.`{folder}` WHERE {EXPECTED_TO_SETTLE}"
-        )
+        append_stream(rows, self.warehouse.undecided_rows, self.run.run_id, sparse=True)
+
+    def reconciled(self, sla: Sla = Sla.ROLLING) -> DataFrame:
+        """The match of both silver tables at the run's clock. They are bucketed alike, so it needs no shuffle."""
+        payments, settlements = self.warehouse.transactions_silver, self.warehouse.settlements_silver
+        return reconcile(payments.read_by_id(), settlements.read_by_id(), self.run.clock, sla)
 
     def replace_gold(self, sla: Sla = Sla.ROLLING) -> None:
-        """Replace ``reconciled`` with the match of both silver tables at the run's clock."""
-        self.warehouse.reconciled.replace(self._reconciled(sla))
+        """Replace ``reconciled`` with that match."""
+        self.warehouse.reconciled.replace(self.reconciled(sla), run_id=self.run.run_id)
 
     def append_gold(self, sla: Sla = Sla.CALENDAR) -> None:
         """Append that match to ``reconciled_by_run``, which keeps one result per run."""
-        self.warehouse.reconciled_by_run.append(self._reconciled(sla), self.run.run_id, self.run.run_id)
+        self.warehouse.reconciled_by_run.append(self.reconciled(sla), self.run.run_id, self.run.run_id)
 
-    def _append(self, stream: DataFrame, table: AppendTable, sparse: bool = False) -> None:
-        append_stream(stream, table, self.run.run_id, sparse)
+    def _convert(self, stream: DataFrame, step: _Step, table: AppendTable, source: str) -> None:
+        """Run a flow that stores every record which it reads."""
 
-    def _reconciled(self, sla: Sla) -> DataFrame:
-        payments, settlements = self.warehouse.transactions_silver, self.warehouse.settlements_silver
-        return reconcile(payments.read(), settlements.read(), self.run.clock, sla)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            table.append(step(batch), batch_id, self.run.run_id)
+
+        self._drain(stream, write, table, source)
+
+    def _select(self, feed: Feed, typed: DataFrame, step: _Step, table: AppendTable) -> None:
+        """Run a flow that stores some of a feed's rows."""
+
+        def write(batch: DataFrame, batch_id: int) -> int:
+            steps = batch.count, lambda: table.append(step(batch), batch_id, self.run.run_id)
+            return in_parallel(table.spark, *steps)[0]
+
+        self._drain(typed, write, table, self.warehouse.typed(feed).name)
+
+    def _drain(
+        self, stream: DataFrame, write: Callable[[DataFrame, int], int | None], table: AppendTable, source: str
+    ) -> None:
+        """Store and report each batch of a stateless stream. ``write`` gives the rows read, if it drops some."""
+
+        def write_and_report(batch: DataFrame, batch_id: int) -> bool:
+            self.warehouse.batch_progress.record(table, batch_id, source, write(batch, batch_id))
+            return True
+
+        drain(stream, table, write_and_report)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
-from settlewatch.feeds import FEEDS
-from settlewatch.operators.dedup import first_arrivals
+from settlewatch.feeds import FEEDS, SETTLEMENTS, TRANSACTIONS, Feed
 from settlewatch.operators.reconcile import (
     RECONCILED,
     SETTLED_RECONCILED,
@@ -15,11 +14,13 @@ from settlewatch.operators.reconcile import (
     match,
 )
 from settlewatch.run import Run
+from settlewatch.sources.scratch import stage
 from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.sinks import drain
 
 GOLD = schemas.struct_of(schemas.RECONCILED, first_run=schemas.INT, changed_run=schemas.INT)
-_STORED = schemas.struct_of(GOLD, is_open=schemas.BOOLEAN)
+_LINE = schemas.struct_of(file_name=schemas.STRING, line_no=schemas.LONG)
+_STORED = schemas.struct_of(GOLD, _LINE, is_open=schemas.BOOLEAN)
 
 # Outcomes of complete pairs that no later clock can change.
 _FINAL = (RECONCILED, SETTLED_RECONCILED, STATUS_MISMATCH, STALE_PENDING)
@@ -29,19 +30,17 @@ class IncrementalGold:
     """Gold under the rolling limit, merged from numbered deliveries of new silver rows.
 
     A complete pair is final as soon as the clock cannot change it. Load ``n`` of the table holds
-    what delivery ``n`` touched, in two partitions: the rows that it made final, which no later
-    delivery reads, and all that are still open. A delivery therefore costs its own size plus the
-    open items, however long the history is.
+    what delivery ``n`` touched, in two partitions: the rows that it made final, which are never
+    written again, and all that are still open. A delivery shuffles and writes only its own rows and
+    the open ones. The final ones are just scanned, in their buckets, for ids that come again; as in
+    a full rebuild, each payment of such an id is paired with each of its settlements.
 
-    If silver holds an id twice, the result differs from a full rebuild, which pairs each with each:
-    here an open row keeps the side that it has, and after a final one the id starts a new row.
-
-    ``first_run`` and ``changed_run`` name the deliveries that created a row and last changed its outcome.
+    ``first_run`` and ``changed_run`` name the deliveries that opened an id and last gave it this outcome.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.append_table("incremental_gold_deliveries", _STORED, partition_by=["is_open"])
+        self.table = warehouse.bucketed_table("incremental_gold_deliveries", _STORED, partition_by=["is_open"])
         self.runs = warehouse.append_table("incremental_gold_runs", schemas.JOB_RUNS)
 
     def catch_up(self, run: Run) -> None:
@@ -54,7 +53,7 @@ class IncrementalGold:
             news = news.unionByName(rows, allowMissingColumns=True)
 
         def deliver(batch: DataFrame, batch_id: int) -> bool:
-            sides = [first_arrivals(batch.dropna(subset=feed.name).select(f"{feed.name}.*"), feed) for feed in FEEDS]
+            sides = [batch.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in FEEDS]
             return self.apply(batch_id + 1, *sides, run)
 
         drain(news, self.table, deliver)
@@ -64,21 +63,21 @@ class IncrementalGold:
         last = self._last_delivery()
         if last is not None and delivery <= last:
             return False
-        old, new = self._open_rows().alias("old"), match(payments, settlements).alias("new")
-        merged = old.join(new, F.expr("old.txn_id = new.txn_id"), "full_outer").selectExpr(
-            *[f"if({_old_value_stays(name)}, old.{name}, new.{name}) AS {name}" for name in schemas.MATCHED.names],
-            f"coalesce(first_run, {delivery:d}) AS first_run",
-            "changed_run",
-            "reconciliation AS outcome_before",
+        open_rows = self._open_rows()
+        opened = open_rows.groupBy("txn_id").agg(F.min("first_run").alias("first_run"))
+        changed = open_rows.groupBy("txn_id", "reconciliation").agg(F.max("changed_run").alias("changed_run"))
+        touched = (
+            classify(self._unfinished_pairs(open_rows, payments, settlements), run.clock)
+            .join(opened, "txn_id", "left")
+            .join(changed, ["txn_id", "reconciliation"], "left")
+            .fillna(delivery, ["first_run", "changed_run"])
+            .withColumn("is_open", ~F.col("reconciliation").isin(*_FINAL))
         )
-        changed_run = F.expr(f"if(reconciliation = outcome_before, changed_run, {delivery:d})")
-        is_open = ~F.col("reconciliation").isin(*_FINAL)
-        touched = classify(merged, run.clock).withColumns({"changed_run": changed_run, "is_open": is_open})
         return self.table.append(touched, delivery, run.run_id)
 
     def read(self) -> DataFrame:
         """The current gold rows: everything final, and what the last delivery left open."""
-        return self.table.read().where("NOT is_open").union(self._open_rows()).drop("is_open")
+        return self.table.read().where("NOT is_open").union(self._open_rows()).select(GOLD.names)
 
     def superseded(self) -> list[str]:
         """The folders with the open rows of earlier deliveries, for a retention policy to expire."""
@@ -86,6 +85,24 @@ class IncrementalGold:
         folders = [load / "is_open=true" for load in self.table.load_folders(earlier)]
         return [folder.path for folder in folders if folder.exists()]
 
+    def _unfinished_pairs(self, open_rows: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:
+        """What a full match would give now, less the pairs that are final already."""
+        arrived = self.table.aligned(payments.select("txn_id").union(settlements.select("txn_id")))
+        final = self.table.read_by_id().where(F.col("reconciliation").isin(*_FINAL))
+        reused = stage(final.join(arrived, "txn_id", "left_semi")) if self.table.load_ids() else final
+        earlier = open_rows.drop("is_open").unionByName(reused)
+        old_payments = earlier.dropna(subset="payment_txn_id").select(schemas.TRANSACTIONS_PARSED.names)
+        old_settlements = earlier.dropna(subset="settlement_txn_id").withColumn("rrn", F.col("settlement_rrn"))
+        old_settlements = old_settlements.select(*schemas.SETTLEMENT.names, "ingested_time", *_LINE.names)
+        pairs = match(
+            _together(old_payments, payments, TRANSACTIONS),
+            _together(old_settlements, settlements, SETTLEMENTS),
+            carried=[*_LINE.names, "old_transactions", "old_settlements"],
+        )
+        columns = [*schemas.MATCHED.names, *_LINE.names]
+        unseen = pairs.where("(old_transactions AND old_settlements) IS NOT TRUE").select(columns)
+        return unseen.union(open_rows.dropna(subset=["payment_txn_id", "settlement_txn_id"]).select(columns))
+
     def _last_delivery(self) -> int | None:
         return max(map(int, self.table.load_ids()), default=None)
 
@@ -95,11 +112,8 @@ class IncrementalGold:
         return touched.where("is_open")
 
 
-def _old_value_stays(column: str) -> str:
-    """The SQL condition under which an open row already has the side that the column comes from."""
-    if column == "txn_id":
-        return "old.txn_id IS NOT NULL"
-    if column == "ingested_time":
-        return "old.payment_txn_id IS NOT NULL OR old.txn_id IS NOT NULL AND new.payment_txn_id IS NULL"
-    side = "settlement" if column in schemas.SETTLEMENT_SIDE.names else "payment"
-    return f"old.{side}_txn_id IS NOT NULL"
+def _together(old: DataFrame, new: DataFrame, feed: Feed) -> DataFrame:
+    """One side of earlier gold rows, each message or line once, and the new rows. ``old_<feed>`` tells them apart."""
+    flag = f"old_{feed.name}"
+    once = old.dropDuplicates(["txn_id", feed.container, feed.position])
+    return once.withColumn(flag, F.lit(True)).union(new.select(old.columns).withColumn(flag, F.lit(False)))

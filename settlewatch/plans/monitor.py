@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.monitoring import anomalies, baseline
-from settlewatch.monitoring.catalogue import BASELINE_RUNS
-from settlewatch.monitoring.metrics import ingestion_spans, logged_run_metrics
+from settlewatch.monitoring.catalogue import BASELINE_RUNS, DISCREPANCY_METRICS
+from settlewatch.monitoring.metrics import LOGGED_RUN_COLUMNS, logged_run_metrics, new_discrepancies, reported_metrics
 from settlewatch.monitoring.narrative import Model, narrate
 from settlewatch.monitoring.progress import started_runs
 from settlewatch.monitoring.summaries import summarize
@@ -40,24 +40,25 @@ class Monitor:
         """Merge a single row of metrics as those of ``run``."""
         self.record(metrics.withColumns({"run_id": F.lit(run.run_id), "run_date": F.lit(run.run_date)}))
 
-    def record_logged_runs(self, log: DataFrame, schedule: DataFrame, spans: DataFrame | None = None) -> None:
-        """Measure the runs that start in ``log`` against the stored tables and merge their metrics."""
+    def record_logged_runs(self, log: DataFrame, schedule: DataFrame) -> None:
+        """Measure the runs of a log that is kept elsewhere against the stored tables, and merge their metrics."""
         lines, gold = self.warehouse.settlements_bronze.read(), self.warehouse.reconciled.read()
-        self.record(logged_run_metrics(log, schedule, lines, gold, spans))
+        self.record(logged_run_metrics(log, schedule, lines, gold))
 
     def measure(self, run: Run) -> None:
-        """Record the metrics of a run that has updated this warehouse."""
-        log, schedule = self.warehouse.run_log.read(run.run_id), run.to_frame(self.warehouse.spark)
-        self.record_logged_runs(log, schedule, self._ingestion_spans().where(F.col("run_id") == run.run_id))
+        """Record the metrics of a run that has updated this warehouse.
+
+        Its discrepancy counts are those that gold gained through it. Its rate is that of all gold.
+        """
+        self._measure_own_runs(run.to_frame(self.warehouse.spark), run.run_id)
 
     def backfill(self) -> None:
-        """Measure every run in the warehouse's log again, against gold as it stands now.
+        """Measure every run in the warehouse's log again.
 
-        A run that has no metrics yet is dated by its logged start.
+        A run that has no metrics yet is dated by its logged start. One whose versions of gold have
+        expired keeps the discrepancy metrics that it has.
         """
-        log = self.warehouse.run_log.read()
-        schedule = started_runs(log).withColumnRenamed("started_at", "run_date")
-        self.record_logged_runs(log, schedule, self._ingestion_spans())
+        self._measure_own_runs(started_runs(self.warehouse.run_log.read()).withColumnRenamed("started_at", "run_date"))
 
     def freeze(self, runs: DataFrame, size: int = BASELINE_RUNS, min_runs: int = 0) -> DataFrame:
         """The baseline's statistics. The first call stores the earliest ``size`` runs as the baseline.
@@ -77,14 +78,16 @@ class Monitor:
         self.scored.replace(baseline.score(runs, self.statistics.read()))
         return self.scored.read()
 
-    def report_latest(self, model: Model | None = None, ignore_zero: bool = False) -> DataFrame:
-        """Check the newest scored run, log and store a summary, and return the findings.
+    def report(self, run_id: str | None = None, model: Model | None = None, ignore_zero: bool = False) -> DataFrame:
+        """Check a scored run, by default the newest, log and store a summary, and return the findings.
 
         Each finding also has the run's ``origin_layer``. For ``ignore_zero``, see ``anomalies.verdicts``.
         """
-        found = anomalies.findings(baseline.latest_run(self.scored.read()), self.statistics.read(), ignore_zero)
+        scored = self.scored.read()
+        checked = baseline.latest_run(scored) if run_id is None else scored.where(F.col("run_id") == run_id)
+        found = anomalies.findings(checked, self.statistics.read(), ignore_zero)
         found = self.warehouse.store("latest_findings", found)
-        summary = self.warehouse.store("latest_summary", narrate(summarize(found), model, parallel_calls=1)).first()
+        summary = self.warehouse.store("latest_summary", narrate(summarize(found), model, tasks=1)).first()
         if summary:
             logger.warning("run %s: %s", summary.run_id, summary.narrative)
         elif self.statistics.version() is None:
@@ -93,9 +96,19 @@ class Monitor:
             logger.info("no findings for the latest run")
         return found.withColumn("origin_layer", F.lit(summary and summary.origin_layer).cast("string"))
 
-    def _ingestion_spans(self) -> DataFrame:
-        messages, lines = (
-            table.read_stamped().select("load_run_id", "ingested_time")
-            for table in (self.warehouse.transactions_bronze, self.warehouse.settlements_bronze)
-        )
-        return ingestion_spans(messages.union(lines))
+    def _measure_own_runs(self, schedule: DataFrame, only: str | None = None) -> None:
+        lines = self.warehouse.settlements_bronze.read_stamped().withColumnRenamed("load_run_id", "run_id")
+        lines = lines if only is None else lines.where(F.col("run_id") == only)
+        rescued = lines.groupBy("run_id").agg(F.count("rescued_columns").alias("settlement_rescued_count"))
+
+        gold = self.warehouse.reconciled
+        changes = {run_id: change for run_id, change in gold.changes_by_run().items() if only in (None, run_id)}
+        recorded = self.metrics.read().select("run_id", *DISCREPANCY_METRICS, "discrepancy_rate")
+        discrepancies = recorded.where(~F.col("run_id").isin([*changes]))
+        for run_id, (found, left) in changes.items():
+            gained = new_discrepancies(gold.read(left).limit(0) if found is None else gold.read(found), gold.read(left))
+            discrepancies = discrepancies.unionByName(gained.withColumn("run_id", F.lit(run_id)))
+
+        runs = reported_metrics(self.warehouse.run_log.read(only), schedule)
+        measured = runs.join(rescued, "run_id", "left").join(discrepancies, "run_id", "left")
+        self.record(measured.fillna(0, "settlement_rescued_count").select(LOGGED_RUN_COLUMNS))

@@ -1,6 +1,6 @@
-"""The whole update, from both sources through bronze and silver to gold, with its run log."""
+"""The whole update, from both sources through bronze and silver to gold, and its rebuild from bronze."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,52 +13,52 @@ from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.settlement_files import SettlementSource
 from settlewatch.sources.tables import AppendTable, SnapshotTable
 from settlewatch.sources.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: Endpoint) -> None:
-    """Take in what is new from both sources and rebuild gold.
+def refresh(warehouse: Warehouse, run: Run, messages: Endpoint, settlements: SettlementSource) -> None:
+    """Take in what is new from both sources, replace gold, and log every flow.
 
-    A flow starts once the table it reads is complete; flows that do not depend on each other run
-    side by side. After a stop, calling this again finishes the work without loss or repeats.
+    After a stop, calling this again does the batches that are left, without loss or repeats.
     """
-    flows, spark, log = Flows(warehouse, run), warehouse.spark, warehouse.run_log
+    log = warehouse.run_log
 
     def logged(table: AppendTable | SnapshotTable, flow: Callable[..., None], *arguments: object) -> None:
         log.flow_started(run.run_id, table.name)
         flow(*arguments)
-        # Counted in storage, so that the figure also covers what a stopped attempt had written.
-        written = table.read(run.run_id) if isinstance(table, AppendTable) else table.read()
-        log.flow_completed(run.run_id, table.name, written.count())
+        # Both figures come from storage, so they also cover what a stopped attempt had written.
+        streamed = isinstance(table, AppendTable)
+        rows = warehouse.batch_progress.rows_written(run.run_id, table) if streamed else table.read().count()
+        log.flow_completed(run.run_id, table.name, rows)
 
-    def route(feed: Feed) -> None:
-        typed = warehouse.typed(feed).read_stream()
-        in_parallel(
-            spark,
-            lambda: logged(warehouse.silver(feed), flows.clean, feed, typed),
-            lambda: logged(warehouse.quarantine(feed), flows.quarantine, feed, typed),
-        )
+    log.run_started(run.run_id)
+    _update(Flows(warehouse, run), logged, messages, settlements)
 
-    def payment_flows() -> None:
-        logged(warehouse.transactions_bronze, flows.load_messages, messages)
-        logged(warehouse.transactions_parsed, flows.parse, warehouse.transactions_bronze.read_stream())
-        route(TRANSACTIONS)
 
-    def settlement_flows() -> None:
-        logged(warehouse.settlements_bronze, flows.load_settlements, settlements)
-        route(SETTLEMENTS)
+def rebuild(warehouse: Warehouse, run: Run) -> Warehouse:
+    """Make all tables after bronze anew, as one first run over the stored bronze rows would.
 
-    log.run_started(run.run_id)
-    in_parallel(spark, payment_flows, settlement_flows)
-    logged(warehouse.reconciled, flows.replace_gold)
+    For when a rule has changed or a watermark has run ahead. No source is read, and their positions
+    stay. The old tables serve until the new ones are complete, and nothing is deleted. After a stop,
+    calling this again goes on from there. Returns the warehouse as it is opened from now on.
+    """
+    rebuilt = warehouse.next_generation()
+    _update(Flows(rebuilt, run), lambda table, flow, *arguments: flow(*arguments))
+    rebuilt.adopt()
+    return rebuilt
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of the tables that :func:`refresh` maintains, read back from storage."""
+    return control_totals({name: warehouse.tables[name].read() for name in FLOWS})
+
 
-    def totals(name: str) -> DataFrame:
-        rows = warehouse.tables[name].read()
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and the money of each named table."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
         payment, settlement = (
             column if column in rows.columns else F.lit(0) for column in ("amount", "settlement_amount")
         )
@@ -69,4 +69,39 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
             money_total(settlement).alias("settlement_total"),
         )
 
-    return reduce(DataFrame.union, map(totals, FLOWS))
+    return reduce(DataFrame.union, map(totals, tables, tables.values()))
+
+
+def _update(
+    flows: Flows,
+    perform: Callable[..., None],
+    messages: Endpoint | None = None,
+    settlements: SettlementSource | None = None,
+) -> None:
+    """Call ``perform(table, flow, *arguments)`` for each flow, once the table that it reads is complete.
+
+    Flows that do not depend on each other run side by side. A source that is not given is not loaded.
+    """
+    warehouse = flows.warehouse
+
+    def route(feed: Feed) -> None:
+        typed = warehouse.typed(feed)
+        in_parallel(
+            warehouse.spark,
+            lambda: perform(warehouse.silver(feed), flows.clean, feed, typed.read_stream()),
+            lambda: perform(warehouse.quarantine(feed), flows.quarantine, feed, warehouse.in_batches(typed)),
+        )
+
+    def payment_flows() -> None:
+        if messages:
+            perform(warehouse.transactions_bronze, flows.load_messages, messages)
+        perform(warehouse.transactions_parsed, flows.parse, warehouse.in_batches(warehouse.transactions_bronze))
+        route(TRANSACTIONS)
+
+    def settlement_flows() -> None:
+        if settlements:
+            perform(warehouse.settlements_bronze, flows.load_settlements, settlements)
+        route(SETTLEMENTS)
+
+    in_parallel(warehouse.spark, payment_flows, settlement_flows)
+    perform(warehouse.reconciled, flows.replace_gold)

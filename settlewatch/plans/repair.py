@@ -8,6 +8,9 @@ from settlewatch.operators.dedup import clean, stamp_processed
 from settlewatch.run import Run
 from settlewatch.sources.warehouse import Warehouse
 
+# How the ids of the silver loads with repaired payments begin.
+REPAIR_LOADS = "replay-"
+
 _REPAIRED_COLUMNS = ("status", "channel", "txn_type")
 
 
@@ -18,7 +21,7 @@ def replay_quarantined(warehouse: Warehouse, run: Run) -> DataFrame:
     """
     rejected = warehouse.transactions_quarantine.read()
     repaired = rejected.withColumns({name: F.upper(F.trim(name)) for name in _REPAIRED_COLUMNS})
-    return _insert_missing(warehouse, TRANSACTIONS, repaired, f"replay-{run.run_id}", run)
+    return _insert_missing(warehouse, TRANSACTIONS, repaired, f"{REPAIR_LOADS}{run.run_id}", run)
 
 
 def recover_late(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:

@@ -9,6 +9,7 @@ from settlewatch.plans.monitor import Monitor
 from settlewatch.plans.refresh import refresh
 from settlewatch.run import Run
 from settlewatch.sources.endpoint import Endpoint
+from settlewatch.sources.settlement_files import SettlementSource
 from settlewatch.sources.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ def run_scheduled(
     warehouse: Warehouse,
     run: Run,
     messages: Endpoint,
-    settlements: Endpoint,
+    settlements: SettlementSource,
     *,
     log: DataFrame | None = None,
     schedule: DataFrame | None = None,
@@ -24,13 +25,14 @@ def run_scheduled(
     min_baseline_runs: int = BASELINE_RUNS,
     ignore_zero: bool = False,
 ) -> DataFrame:
-    """Run the three tasks in order and return the findings of the newest run.
+    """Run the three tasks in order and return the run's findings.
 
     A task that fails raises, and the later ones do not start. Starting the job again under the same
     run id repeats no row.
 
     Args:
-        log: A run log kept elsewhere, whose latest run is then measured instead of ``run``.
+        log: A run log kept elsewhere, whose latest run is then measured instead of ``run``. The newest
+            run of the metrics table is then the one that is checked.
         schedule: ``run_id`` and ``run_date`` of the runs in such a log.
         model: The language model that words the summary.
         min_baseline_runs: There are no findings until this many earlier runs can be frozen as the baseline.
@@ -49,4 +51,4 @@ def run_scheduled(
         monitor.record_logged_runs(latest_run_events(log), schedule)
 
     monitor.score(monitor.metrics.read())
-    return monitor.report_latest(model, ignore_zero)
+    return monitor.report(run.run_id if log is None else None, model, ignore_zero)

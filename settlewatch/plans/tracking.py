@@ -1,31 +1,47 @@
 """The job that keeps the live tables and alerts in step with the layers."""
 
-from settlewatch.feeds import TRANSACTIONS
+from settlewatch import schemas
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.operators.validation import accepted
 from settlewatch.plans.flows import Flows
+from settlewatch.plans.repair import REPAIR_LOADS
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
 from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming import totals
 from settlewatch.streaming.alerts import DeadlineWatch
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.latest_status import LatestStatus
 from settlewatch.streaming.matching import confirm_payments
 
 
 def track(warehouse: Warehouse, run: Run) -> None:
-    """Feed what bronze, silver and the run log have gained into the live tables, and raise due alerts.
+    """Feed what the typed tables and the run log have gained into the live tables, and raise due alerts.
 
-    It only reads the tables that the update writes, so it may run beside it and as often as needed.
+    No row is too late for it, and repaired payments count too. It only reads the tables that the
+    update writes, so it may run beside it and as often as needed.
     """
-    parsed, lines, payments = warehouse.transactions_parsed, warehouse.settlements_bronze, warehouse.transactions_silver
+    spark, parsed, lines = warehouse.spark, warehouse.transactions_parsed, warehouse.settlements_bronze
+    repaired = warehouse.transactions_silver.read_stream(loads=REPAIR_LOADS).select(schemas.TRANSACTIONS_PARSED.names)
+
+    def follow_first_rows() -> None:
+        in_parallel(
+            spark,
+            lambda: FirstRows(warehouse, TRANSACTIONS).update(parsed.read_stream().union(repaired), run),
+            lambda: FirstRows(warehouse, SETTLEMENTS).update(lines.read_stream(), run),
+        )
+        in_parallel(
+            spark,
+            lambda: totals.update_hourly_volume(warehouse),
+            lambda: confirm_payments(warehouse, run),
+            lambda: DeadlineWatch(warehouse).update(warehouse.in_batches(lines), run),
+        )
+
     in_parallel(
-        warehouse.spark,
-        lambda: totals.update_hourly_volume(warehouse),
-        lambda: totals.update_rejection_windows(warehouse, parsed.read_stream()),
+        spark,
+        follow_first_rows,
+        lambda: totals.update_rejection_windows(warehouse, warehouse.in_batches(parsed)),
         lambda: totals.update_run_status(warehouse, warehouse.run_log.read_stream()),
         lambda: LatestStatus(warehouse).update(accepted(parsed.read_stream(), TRANSACTIONS), run.run_id),
-        lambda: DeadlineWatch(warehouse).update(payments.read_stream(), lines.read_stream(), run),
-        lambda: Flows(warehouse, run).collect_undecided(parsed.read_stream(), lines.read_stream()),
+        lambda: Flows(warehouse, run).collect_undecided(warehouse.in_batches(parsed), warehouse.in_batches(lines)),
     )
-    # Runs by itself because it changes the session's state store while it lasts.
-    confirm_payments(warehouse, run)

@@ -4,11 +4,14 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
+from settlewatch.operators.ingest import in_csv_file, parse_settlement_lines
 from settlewatch.queries.period import Period
 from settlewatch.session import in_parallel
+from settlewatch.sources.settlement_files import described_source, read_lines
 from settlewatch.sources.warehouse import Warehouse
 
 
@@ -31,9 +34,19 @@ class StoredLayers:
         """The typed messages."""
         return self._warehouse.transactions_parsed.read()
 
-    def settlements_bronze(self) -> DataFrame:
-        """The typed settlement lines."""
-        return self._warehouse.settlements_bronze.read()
+    def settlements_bronze(self, csv_only: bool = True) -> DataFrame:
+        """The typed settlement lines. Unless ``csv_only``, also those of the other files that their source holds."""
+        table = self._warehouse.settlements_bronze
+        loaded = table.read()
+        if csv_only:
+            return loaded
+        reports = self.batch_reports().where(F.col("query_name") == table.name)
+        description = reports.agg(F.max_by(F.col("sources")[0]["description"], "batch_id")).first()[0]
+        if description is None:
+            return loaded
+        others = read_lines(table.spark, described_source(description), ~in_csv_file())
+        skipped = others.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
+        return loaded.union(parse_settlement_lines(skipped, csv_only=False))
 
     def payments(self) -> DataFrame:
         """The silver payments."""
@@ -55,6 +68,10 @@ class StoredLayers:
         """The events of the run log."""
         return self._warehouse.run_log.read()
 
+    def batch_reports(self) -> DataFrame:
+        """The progress reports of the streams' batches."""
+        return self._warehouse.batch_progress.read()
+
     def schedule(self) -> DataFrame:
         """``run_id`` and ``run_date`` of every run that has recorded metrics."""
         return self.history().select(schemas.JOB_RUNS.names).dropna()

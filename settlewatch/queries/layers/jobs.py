@@ -1,17 +1,25 @@
 """The scheduled job and the hand-started ones, run from end to end."""
 
+import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS
-from settlewatch.monitoring.progress import flow_totals
+from settlewatch.monitoring.catalogue import DISCREPANCY_METRICS, FLOWS, LAYER_FLOWS
+from settlewatch.monitoring.metrics import LOGGED_RUN_COLUMNS
+from settlewatch.monitoring.progress import DURATIONS, batch_totals, flow_totals
 from settlewatch.plans import by_layer
-from settlewatch.plans.refresh import refresh, table_totals
+from settlewatch.plans.monitor import Monitor
+from settlewatch.plans.refresh import control_totals, rebuild, refresh, table_totals
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.queries.period import CUTS, LINES, MESSAGES, Period, numbered_run
 from settlewatch.reports.outcomes import totals_by_outcome
+from settlewatch.run import Run
+from settlewatch.sources.catalog import RECONCILABLE_VIEW, publish
+
+_PUBLISHED_NAMES = (*FLOWS, "run_metrics", "baseline_statistics", "scored_metrics", RECONCILABLE_VIEW)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +32,56 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the update after each of three deliveries and once more, and total gold after every run."""
     period = Period(spark, data_dir)
-    warehouse, gold_after_run = period.warehouse, []
+    totals = []
+    for run, sources in period.replay_and_idle():
+        refresh(period.warehouse, run, *sources)
+        totals.append(totals_by_outcome(period.warehouse.reconciled.read()))
+    return _numbered("run_no", totals).drop("flag", "row_share")
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all after bronze between the second and the third delivery, and total the tables at every stage."""
+    period = Period(spark, data_dir)
+    warehouse, totals = period.warehouse, []
     for run, sources in period.replay([MESSAGES, LINES]):
         refresh(warehouse, run, *sources)
-        gold_after_run.append(warehouse.reconciled.read())
-    refresh(warehouse, numbered_run(len(gold_after_run) + 1), *sources)
-    gold_after_run.append(warehouse.reconciled.read())
-    totals = [
-        totals_by_outcome(gold).select(F.lit(number).alias("run_no"), "*")
-        for number, gold in enumerate(gold_after_run, start=1)
-    ]
-    return reduce(DataFrame.union, totals).drop("flag", "row_share")
+        totals.append(table_totals(warehouse))
+        if run.clock == CUTS[-1]:
+            warehouse = rebuild(warehouse, Run.at("rebuild", run.clock))
+            totals.append(table_totals(warehouse))
+    return _numbered("stage_no", totals)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables after each of three updates, and total what a new session then reads by name."""
+    period, database = Period(spark, data_dir), f"settlewatch_{uuid.uuid4().hex}"
+    monitor, seen = Monitor(period.warehouse), []
+    monitor.metrics.write_once(period.history())
+    monitor.freeze(monitor.metrics.read())
+    monitor.score(monitor.metrics.read())
+    try:
+        for run, sources in period.replay([MESSAGES, LINES]):
+            refresh(period.warehouse, run, *sources)
+            publish(period.warehouse, database)
+            reader = spark.newSession()
+            named = {name: reader.sql(f"SELECT * FROM {database}.{name}") for name in _PUBLISHED_NAMES}
+            seen.append(period.warehouse.store("published_totals", control_totals(named)))
+    finally:
+        # The names would outlive the scratch warehouse that they point to.
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    return _numbered("run_no", seen).withColumnRenamed("table_name", "object_name")
+
+
+def record_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the update four times and total the reports that its streams stored of their batches."""
+    period = Period(spark, data_dir)
+    warehouse = period.warehouse
+    for run, sources in period.replay_and_idle():
+        refresh(warehouse, run, *sources)
+    flows = flow_totals(warehouse.run_log.read()).selectExpr("run_id", "flow_name AS query_name")
+    streams = flows.where(~F.col("query_name").isin(*LAYER_FLOWS["gold"]))
+    totals = streams.join(batch_totals(warehouse.batch_progress.read()), streams.columns, "left")
+    return totals.select(*streams.columns, "batch_count", "input_rows", "output_rows").fillna(0)
 
 
 def record_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +107,17 @@ def scheduled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_own_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the scheduled job four times and give each run's metrics with the names of its unusual counts and rates."""
+    period = Period(spark, data_dir)
+    Monitor(period.warehouse).freeze(period.history())
+    findings = [run_scheduled(period.warehouse, run, *sources) for run, sources in period.replay_and_idle()]
+    names = F.array_join(F.array_sort(F.collect_list("metric")), ",").alias("anomalous_metrics")
+    unusual = reduce(DataFrame.union, findings).where(~F.col("metric").isin(*DURATIONS)).groupBy("run_id").agg(names)
+    recorded = period.warehouse.run_metrics.read().select(LOGGED_RUN_COLUMNS)
+    return recorded.join(unusual, "run_id", "left").fillna("", "anomalous_metrics")
+
+
 def bronze_load_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the bronze job after each of two deliveries and give what each run recorded."""
     period = Period(spark, data_dir)
@@ -92,5 +150,10 @@ def gold_load_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recorded(period, "gold_count", *DISCREPANCY_METRICS, "discrepancy_rate")
 
 
+def _numbered(column: str, parts: Sequence[DataFrame]) -> DataFrame:
+    numbered = [part.select(F.lit(number).alias(column), "*") for number, part in enumerate(parts, start=1)]
+    return reduce(DataFrame.union, numbered)
+
+
 def _recorded(period: Period, *metrics: str) -> DataFrame:
     return period.warehouse.run_metrics.read().select("run_id", "run_date", *metrics)

@@ -1,22 +1,7 @@
--- uses: stream_dedup_transactions, stream_dedup_settlements, outcome_table
-WITH runs(run, today) AS (
-    VALUES (1, DATE '2024-01-10'), (2, DATE '2024-01-20'), (3, DATE '2024-01-30'), (4, DATE '2024-01-30')
-), payments AS (
-    SELECT run, today, txn_id, status, amount, timezone('UTC', initiated_timestamp) AS began
-    FROM stream_dedup_transactions JOIN runs ON run_no <= run
-    WHERE status <> 'FAILED'
-), settlements AS (
-    SELECT run, today, txn_id, settlement_status, settlement_amount, settlement_date
-    FROM stream_dedup_settlements JOIN runs ON run_no <= run
-)
-SELECT run AS run_no, reconciliation, count(*) AS row_count,
+-- uses: gold_states
+SELECT runs AS run_no, reconciliation, count(*) AS row_count,
        coalesce(sum(amount), 0)::DECIMAL(20, 2) AS payment_total,
        coalesce(sum(settlement_amount), 0)::DECIMAL(20, 2) AS settlement_total
-FROM payments
-FULL JOIN settlements USING (run, today, txn_id)
-JOIN outcome_table
-  ON pair = concat(status, '/', settlement_status)
- AND stale = coalesce(began < today - INTERVAL 12 HOURS, false)
- AND timely = coalesce(if(settlement_status IS NULL, began::DATE + 1 > today,
-                          began::DATE + 1 >= settlement_date), false)
+FROM gold_states
+WHERE state LIKE 'run%'
 GROUP BY ALL

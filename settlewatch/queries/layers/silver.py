@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.operators.validation import quarantined
-from settlewatch.plans.flows import RECONCILABLE_VIEW
 from settlewatch.plans.repair import replay_quarantined
 from settlewatch.queries.period import LINES, MESSAGES, Period
+from settlewatch.sources.catalog import RECONCILABLE_VIEW, define_reconcilable_view
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def reconcilable_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and read the payments that are expected to settle through their SQL view."""
     period = Period(spark, data_dir)
     period.bulk_load({period.warehouse.transactions_silver: period.payments()})
-    period.flows.define_reconcilable_view()
+    define_reconcilable_view(period.warehouse)
     return spark.table(RECONCILABLE_VIEW).select(*schemas.PAYLOAD.names, "late_flag", "txn_date", "txn_hour")
 
 

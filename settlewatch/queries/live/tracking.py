@@ -8,6 +8,7 @@ from settlewatch.plans.monitor import Monitor
 from settlewatch.queries.period import Period
 from settlewatch.session import in_parallel
 from settlewatch.streaming import alerts, totals
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.latest_status import LatestStatus
 from settlewatch.streaming.matching import confirm_payments
 
@@ -23,7 +24,7 @@ def latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals of payments by channel and status, in which late messages still count."""
     period = Period(spark, data_dir)
-    period.flows.clean_however_late(TRANSACTIONS, period.parsed_stream())
+    FirstRows(period.warehouse, TRANSACTIONS).update(period.parsed_stream(), period.flows.run)
     return totals.update_hourly_volume(period.warehouse)
 
 
@@ -40,24 +41,23 @@ def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two clean streams and confirm the payments that were answered within a day."""
+    """Match the two deduplicated streams and confirm the payments that were answered within a day."""
     period = Period(spark, data_dir)
-    flows = period.flows
+    warehouse, run = period.warehouse, period.flows.run
     in_parallel(
         spark,
-        lambda: flows.clean_however_late(TRANSACTIONS, period.parsed_stream()),
-        lambda: flows.clean_however_late(SETTLEMENTS, period.settlements_bronze_stream()),
+        lambda: FirstRows(warehouse, TRANSACTIONS).update(period.parsed_stream(), run),
+        lambda: FirstRows(warehouse, SETTLEMENTS).update(period.settlements_bronze_stream(), run),
     )
-    return confirm_payments(period.warehouse, flows.run)
+    return confirm_payments(warehouse, run)
 
 
 def stream_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each payment whose settlement is not confirmed by the end of the next day."""
     period = Period(spark, data_dir)
-    period.flows.clean_however_late(TRANSACTIONS, period.parsed_stream())
+    FirstRows(period.warehouse, TRANSACTIONS).update(period.parsed_stream(), period.flows.run)
     watch = alerts.DeadlineWatch(period.warehouse)
-    payments = period.warehouse.transactions_silver.read_stream()
-    watch.update(payments, period.settlements_bronze_stream(), period.flows.run)
+    watch.update(period.settlements_bronze_stream(), period.flows.run)
     return watch.alerts.read()
 
 

@@ -25,7 +25,7 @@ def layer_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each streaming query read and wrote in each run, with replayed batches counted once."""
-    return progress.batch_totals(Period(spark, data_dir).read("batch_progress"))
+    return progress.batch_totals(open_layers(spark, data_dir).batch_reports())
 
 
 def rescued_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

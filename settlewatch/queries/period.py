@@ -77,6 +77,10 @@ class Period(Recording):
         """The events of the run log."""
         return self.read("run_events")
 
+    def batch_reports(self) -> DataFrame:
+        """The progress reports of the streams' batches."""
+        return self.read("batch_progress")
+
     def schedule(self) -> DataFrame:
         """``run_id`` and ``run_date`` of every start of the job."""
         return self.read("job_runs")
@@ -124,3 +128,9 @@ class Period(Recording):
         for number, moment in enumerate([*cuts, self.clock], start=1):
             in_parallel(self.spark, *[partial(folder.append, next(rows)) for folder, rows in zip(folders, parts)])
             yield numbered_run(number, moment), folders
+
+    def replay_and_idle(self) -> Iterator[tuple[Run, list[Endpoint]]]:
+        """Replay both feeds, and then yield one more run, which finds nothing new."""
+        for run, sources in self.replay([MESSAGES, LINES]):
+            yield run, sources
+        yield numbered_run(len(CUTS) + 2), sources

@@ -58,11 +58,11 @@ def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsettled_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unsettled payment, whether its line was rejected, undecided, skipped, too late or never sent."""
     layers = open_layers(spark, data_dir)
+    lines = layers.settlements_bronze(csv_only=False)
     if isinstance(layers, Period):
-        lines = layers.settlements_bronze(csv_only=False)
         return _unmatched_in_first_run(exceptions.explain_unsettled(layers.payments(), lines, layers.clock))
     unsettled = layers.matched().where("settlement_txn_id IS NULL")
-    return exceptions.explain_unsettled(unsettled, layers.settlements_bronze(), layers.clock)
+    return exceptions.explain_unsettled(unsettled, lines, layers.clock)
 
 
 def rematch_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,17 @@ TRANSACTIONS_PARSED = struct_of(
 )
 TRANSACTIONS_QUARANTINE = struct_of(TRANSACTIONS_PARSED, failed_rules=STRING)
 TRANSACTIONS_SILVER = struct_of(TRANSACTIONS_PARSED, silver_processed_timestamp=TIMESTAMP)
+FIRST_PAYMENTS = struct_of(
+    txn_id=STRING,
+    payee_bank=STRING,
+    amount=MONEY,
+    channel=STRING,
+    status=STRING,
+    initiated_timestamp=TIMESTAMP,
+    late_flag=INT,
+    txn_date=STRING,
+    txn_hour=STRING,
+)
 
 # Settlements
 
@@ -87,6 +98,7 @@ SETTLEMENT = struct_of(
 SETTLEMENT_LINES = struct_of(
     file_name=STRING, line_no=LONG, line_text=STRING, landed_at=TIMESTAMP, fetched_at=TIMESTAMP
 )
+SETTLEMENT_FILES = struct_of(file_name=STRING, size=LONG, landed_at=TIMESTAMP, path=STRING)
 FILE_POSITION = struct_of(file_name=STRING, line_no=LONG, landed_at=TIMESTAMP, ingested_time=TIMESTAMP)
 SETTLEMENTS_BRONZE = struct_of(
     SETTLEMENT, struct_of(rescued_columns=STRING, rescued_data=STRING), FILE_POSITION

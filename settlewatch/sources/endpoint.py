@@ -7,6 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a file stream ignores new files that are dated a week before the newest, as restored ones may be.
+_ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+# The size assumed for a message, because Kafka limits a batch only by their number.
+_MESSAGE_BYTES = 500
+_BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger", "maxoffsetspertrigger"}
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -24,13 +31,21 @@ class Endpoint:
         """The endpoint with these options wherever it has none of its own."""
         return replace(self, options={**options, **self.options})
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def in_batches(self, batch_bytes: int | None) -> Self:
+        """The endpoint as a stream whose batches hold about that many bytes, unless it has a limit of its own."""
+        if batch_bytes is None or _BATCH_LIMITS & {name.lower() for name in self.options}:
+            return self
+        if self.format == "kafka":
+            return self.with_defaults(maxOffsetsPerTrigger=str(max(batch_bytes // _MESSAGE_BYTES, 1)))
+        return self.with_defaults(maxBytesPerTrigger=str(batch_bytes))
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """All that the endpoint holds now."""
-        return spark.read.load(format=self.format, **self.options)
+        return spark.read.load(format=self.format, schema=schema, **self.options)
 
     def read_stream(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Open the endpoint as a stream. Leave out ``schema`` for formats that bring their own."""
-        return spark.readStream.load(format=self.format, schema=schema, **self.options)
+        return spark.readStream.load(format=self.format, schema=schema, **self.with_defaults(**_ANY_FILE_AGE).options)
 
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df`` to the endpoint."""

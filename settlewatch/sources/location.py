@@ -1,6 +1,8 @@
 """Paths on whichever file system Spark is configured for, such as HDFS or a shared mount."""
 
+import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -12,6 +14,11 @@ def path_segment(text: str) -> str:
     return "".join(quote(char, safe="") if char.isascii() else char for char in text)
 
 
+def glob_escaped(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -27,6 +34,20 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        """The folder in which ``/`` made this path."""
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    def qualified(self) -> "Location":
+        """The same place with a scheme and an absolute path, which mean the same in every process."""
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
+    def sql_literal(self) -> str:
+        """The qualified path as a quoted SQL string."""
+        return "'" + re.sub(r"['\\]", r"\\\g<0>", self.qualified().path) + "'"
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()
@@ -40,6 +61,17 @@ class Location:
         entries = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return [name.removeprefix(prefix) for name in entries if name.startswith(prefix)]
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Path, size and modification time in milliseconds of every file in this folder or below it."""
+        file_system, path = self._resolve()
+        folders = [path]
+        while folders:
+            for entry in file_system.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
     def make_folder(self) -> "Location":
         """Create this folder, with its parents, unless it exists."""
         file_system, path = self._resolve()
@@ -57,6 +89,15 @@ class Location:
         """An unused place inside this folder that Spark's readers skip, for work in progress."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file here. Fails if there is one already."""
         self.write_bytes(text.encode())

@@ -1,6 +1,5 @@
 """A recorded period: the topic, the settlement folder and the job's own records as Parquet tables."""
 
-import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.sources.endpoint import Endpoint
-from settlewatch.sources.location import Location
+from settlewatch.sources.location import Location, glob_escaped
 
 TABLES = {
     "payment_messages": schemas.MESSAGES,
@@ -44,7 +43,7 @@ class Recording:
 
     def _glob(self, table: str) -> str:
         # A stream accepts a single file only if the path is a glob, hence the braces.
-        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.folder.path.rstrip("/"))
+        folder = glob_escaped(self.folder.path.rstrip("/"))
         return f"{folder}/{{{table}.parquet}}"
 
 

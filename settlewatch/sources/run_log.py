@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from settlewatch import schemas
+from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.location import Location, path_segment
 from settlewatch.sources.tables import empty_frame
 
@@ -37,8 +38,8 @@ class RunLog:
 
     def read_stream(self) -> DataFrame:
         """The events as a stream."""
-        reader = self.location.spark.readStream.schema(schemas.RUN_EVENTS)
-        return reader.json(self.location.make_folder().path, recursiveFileLookup=True)
+        files = Endpoint("json", {"path": self.location.make_folder().path, "recursiveFileLookup": "true"})
+        return files.read_stream(self.location.spark, schemas.RUN_EVENTS)
 
     def run_started(self, run_id: str) -> None:
         """Log the start of a run."""

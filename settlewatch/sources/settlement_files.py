@@ -1,14 +1,19 @@
-"""Settlement files: watching a landing folder, and writing files in the exchange format."""
+"""Settlement files: reading all that a source holds, and writing files in the exchange format."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
 from settlewatch.feeds import WIRE_TIME_OPTIONS
-from settlewatch.operators.ingest import CSV_SUFFIX
 from settlewatch.sources.endpoint import Endpoint
-from settlewatch.sources.scratch import stage
+from settlewatch.sources.landing import LandingFolder, read_files, with_readable_paths
+from settlewatch.sources.location import Location
+from settlewatch.sources.scratch import scratch_folder, stage
 
+SettlementSource = LandingFolder | Endpoint
+"""Real files, or a recording of their lines in the ``SETTLEMENT_LINES`` schema."""
+
+_LANDING = "landing"
 # RFC 4180 with a header. Spark's defaults escape with a backslash and trim what they write.
 _CSV_OPTIONS = {
     "header": "true",
@@ -18,37 +23,24 @@ _CSV_OPTIONS = {
 }
 
 
-def landing_folder(path: str, **options: str) -> Endpoint:
-    """A folder, with any subfolders, into which senders drop headered CSV files.
-
-    The files are read as lines of text and typed later, because Spark's CSV reader cannot say
-    which values of a row did not fit. A file counts however old its modification time is.
-    Names that begin with ``.`` or ``_`` are skipped, so senders can use them while they upload.
-    """
-    return Endpoint("text", {"path": path, "recursiveFileLookup": "true", "maxFileAge": "36500d", **options})
-
+def read_lines(spark: SparkSession, source: SettlementSource, wanted: Column | None = None) -> DataFrame:
+    """The lines of the files that a source holds now: of all, or of those whose ``file_name`` is ``wanted``."""
+    wanted = F.lit(True) if wanted is None else wanted
+    if isinstance(source, Endpoint):
+        return source.read(spark, schemas.SETTLEMENT_LINES).where(wanted)
+    return read_files(stage(with_readable_paths(source.files(spark).where(wanted), scratch_folder(spark))))
 
-def read_lines(spark: SparkSession, source: Endpoint, csv_only: bool = True) -> DataFrame:
-    """A stream of lines from a landing folder, or from files that hold the ``SETTLEMENT_LINES`` schema.
 
-    With ``csv_only``, a landing folder's other files are not even opened. Pass each batch through
-    :func:`with_line_numbers`.
-    """
-    if source.format != "text":
-        return source.read_stream(spark, schemas.SETTLEMENT_LINES)
-    files = source.with_defaults(pathGlobFilter=f"*{CSV_SUFFIX}") if csv_only else source
-    return _lines_of(files.read_stream(spark))
+def describe(spark: SparkSession, source: SettlementSource) -> str:
+    """The format and path of a source, for the batch reports. Other options may be secret, so they are left out."""
+    kind, path = (source.format, source.options["path"]) if isinstance(source, Endpoint) else (_LANDING, source.path)
+    return f"{kind} {Location(spark, path).qualified().path}"
 
 
-def with_line_numbers(batch: DataFrame) -> DataFrame:
-    """One micro-batch of :func:`read_lines` in the ``SETTLEMENT_LINES`` schema."""
-    # The tasks of a micro-batch are fixed, so every pass over it gives a line the same read order.
-    return batch if "line_no" in batch.columns else _numbered(_in_read_order(batch))
-
-
-def read_folder(spark: SparkSession, folder: Endpoint) -> DataFrame:
-    """The lines of all files that a landing folder holds now, in the ``SETTLEMENT_LINES`` schema."""
-    return _numbered(stage(_in_read_order(_lines_of(folder.read(spark)))))
+def described_source(description: str) -> SettlementSource:
+    """The source that :func:`describe` gave this text for."""
+    kind, _, path = description.partition(" ")
+    return LandingFolder(path) if kind == _LANDING else Endpoint(kind, {"path": path})
 
 
 def export_settlements(settlements: DataFrame, folder: str) -> None:
@@ -61,33 +53,3 @@ def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
     """The records of exported files with every field as text, which is what a recipient sees."""
     as_text = schemas.struct_of(**dict.fromkeys(schemas.SETTLEMENT.names, schemas.STRING))
     return spark.read.schema(as_text).options(**_CSV_OPTIONS, multiLine="true", lineSep="\n").csv(folder)
-
-
-def _lines_of(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-        "_metadata.file_modification_time AS landed_at",
-        "current_timestamp() AS fetched_at",
-    )
-
-
-def _in_read_order(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("read_order", F.monotonically_increasing_id())
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Turn the read order, which counts up within each split of a file, into line numbers.
-
-    A large file is read by many tasks. A first pass counts the lines of each split, which tells
-    every task where its numbering starts. Only those counts are shuffled, not the lines.
-    """
-    split = ["file_name", "split_start"]
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = lines.groupBy(split).agg((lines_so_far - F.max("read_order")).alias("offset"))
-    return (
-        lines.join(stage(offsets), split)
-        .withColumn("line_no", F.col("read_order") + F.col("offset"))
-        .select(schemas.SETTLEMENT_LINES.names)
-    )

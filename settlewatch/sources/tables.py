@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlewatch.schemas import STRING, struct_of
+from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.location import Location, path_segment
 
 _STAMP = struct_of(load_id=STRING, load_run_id=STRING)
 _RUN_PREFIX = "load_run_id="
+_WRITER_PREFIX = "_written-by-"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,11 +41,11 @@ class Table:
     @classmethod
     def found_at(cls, location: Location) -> Self | None:
         """The table of this kind that is stored there, with the columns of its files; None if there is none."""
-        writes = location.names(cls._PREFIX)
-        if not writes:
-            return None
-        folder = location / f"{cls._PREFIX}{writes[0]}"
-        return cls(location, location.spark.read.parquet(folder.path, recursiveFileLookup=True).schema)
+        for write in location.names(cls._PREFIX):
+            folder = location / f"{cls._PREFIX}{write}"
+            if any(path.endswith(".parquet") for path, _, _ in folder.files()):
+                return cls(location, location.spark.read.parquet(folder.path, recursiveFileLookup=True).schema)
+        return None
 
     @property
     def checkpoint(self) -> str:
@@ -75,8 +77,7 @@ class AppendTable(Table):
         if self.has_load(load_id):
             return False
         draft = self.location.draft()
-        writer = df.selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
-        writer.parquet((draft / f"{_RUN_PREFIX}{path_segment(run_id)}").path)
+        self._write(df.selectExpr(*self.schema.names), draft / f"{_RUN_PREFIX}{path_segment(run_id)}")
         draft.rename_to(self._folder(load_id))
         return True
 
@@ -88,6 +89,14 @@ class AppendTable(Table):
         """The ids of the stored loads."""
         return [unquote(name) for name in self.location.names(self._PREFIX)]
 
+    def run_of(self, load_id: int | str) -> str:
+        """The run that stored a load."""
+        return unquote(self._folder(load_id).names(_RUN_PREFIX)[0])
+
+    def current_folder(self) -> Location | None:
+        """The folder of which a plain Parquet read gives the table's rows; None until the first write."""
+        return self.location if self.load_ids() else None
+
     def load_folders(self, load_ids: Iterable[int | str]) -> list[Location]:
         """The folders that hold the files or the partitions of some loads, as far as they still exist."""
         loads = map(self._folder, load_ids)
@@ -114,10 +123,17 @@ class AppendTable(Table):
             return empty_frame(self.spark, self._stamped)
         return self.spark.read.schema(self._stamped).parquet(self.location.path)
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream, which gives a restarted query only what was appended since."""
-        rows = self.spark.readStream.schema(self._stamped).parquet(self.location.make_folder().path)
-        return rows.drop(*_STAMP.names)
+    def read_stream(self, batch_bytes: int | None = None, loads: str = "") -> DataFrame:
+        """The rows as a stream, which gives a restarted query only what was appended since.
+
+        Without ``batch_bytes``, all that is one batch. ``loads`` keeps the loads whose id starts so.
+        """
+        files = Endpoint.parquet(self.location.make_folder().path).in_batches(batch_bytes)
+        rows = files.read_stream(self.spark, self._stamped)
+        return (rows.where(F.col("load_id").startswith(loads)) if loads else rows).drop(*_STAMP.names)
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.partitionBy(self.partition_by).parquet(folder.path)
 
     @property
     def _stamped(self) -> StructType:
@@ -131,7 +147,12 @@ class SnapshotTable(Table):
 
     def version(self) -> int | None:
         """The current version; None until the first write."""
-        return max(map(int, self.location.names(self._PREFIX)), default=None)
+        return max(self._versions(), default=None)
+
+    def current_folder(self) -> Location | None:
+        """The folder of which a plain Parquet read gives the table's rows; None until the first write."""
+        version = self.version()
+        return None if version is None else self._folder(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one; none until the first write."""
@@ -140,11 +161,11 @@ class SnapshotTable(Table):
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(version).path)
 
-    def replace(self, df: DataFrame, version: int | None = None) -> bool:
+    def replace(self, df: DataFrame, version: int | None = None, run_id: str | None = None) -> bool:
         """Make the table's columns of ``df`` its content; ``df`` may read the table. True if it wrote.
 
         Passing a batch or delivery number as ``version`` makes the write repeatable: nothing
-        happens once the table has reached that version.
+        happens once the table has reached that version. ``run_id`` is noted as the version's writer.
         """
         current = self.version()
         next_free = 0 if current is None else current + 1
@@ -152,6 +173,8 @@ class SnapshotTable(Table):
             return False
         draft = self.location.draft()
         df.selectExpr(*self.schema.names).write.parquet(draft.path)
+        if run_id is not None:
+            (draft / f"{_WRITER_PREFIX}{path_segment(run_id)}").make_folder()
         draft.rename_to(self._folder(next_free if version is None else version))
         return True
 
@@ -159,7 +182,26 @@ class SnapshotTable(Table):
         """Store ``df`` only if the table has never been written. True if it wrote."""
         return self.replace(df, version=0)
 
+    def changes_by_run(self) -> dict[str, tuple[int | None, int]]:
+        """For each noted writer, the version that it found, if any, and the one that it left.
+
+        A retried run counts as one. A run is missing once either version has expired.
+        """
+        versions, written = self._versions(), {}
+        for version in versions:
+            for name in self._folder(version).names(_WRITER_PREFIX):
+                written.setdefault(unquote(name), []).append(version)
+        changes = {run_id: (own[0] - 1 if own[0] else None, own[-1]) for run_id, own in written.items()}
+        return {run_id: change for run_id, change in changes.items() if change[0] in (None, *versions)}
+
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, oldest first, for a retention policy to expire."""
-        versions = sorted(map(int, self.location.names(self._PREFIX)))
-        return [self._folder(version).path for version in versions[:-1]]
+        """The folders of earlier versions, oldest first, for a retention policy to expire.
+
+        What the last noted writer found is not among them, because that run is measured against it.
+        """
+        versions = self._versions()
+        needed = [found or 0 for found, left in self.changes_by_run().values() if left == versions[-1]]
+        return [self._folder(version).path for version in versions if version < min([*needed, versions[-1]])]
+
+    def _versions(self) -> list[int]:
+        return sorted(map(int, self.location.names(self._PREFIX)))

@@ -7,34 +7,69 @@ from pyspark.sql.types import StructType
 
 from settlewatch import schemas
 from settlewatch.feeds import TRANSACTIONS, Feed
+from settlewatch.sources.batch_reports import BatchReports
+from settlewatch.sources.buckets import BucketedTable
 from settlewatch.sources.location import Location
 from settlewatch.sources.run_log import RunLog
 from settlewatch.sources.tables import AppendTable, SnapshotTable
 
+BATCH_BYTES = 256 << 30
+
+# What cannot be computed again from bronze, and so outlasts a rebuild.
+_LASTING = {
+    "transactions_bronze",
+    "settlements_bronze",
+    "settlement_files",
+    "reconciled_by_run",
+    "run_log",
+    "batch_progress",
+    "run_status",
+    "run_metrics",
+    "baseline_runs",
+    "baseline_statistics",
+    "scored_metrics",
+    "latest_findings",
+    "latest_summary",
+    "metric_alerts",
+}
+_GENERATION_PREFIX = "generation-"
+_ADOPTED_PREFIX = "_adopted-"
+
 
 class Warehouse:
     """One folder on shared storage with a subfolder per table. A table is created by its first write.
 
+    The tables after bronze form a generation. The first lies in the folder itself. A rebuild makes the
+    next in a subfolder, and adopts it once it is complete.
+
+    Args:
+        batch_bytes: About how much input a stream commits at once, where its result does not depend on that.
+        generation: The generation to open, if not the one that was adopted last.
+
     Attributes:
         tables: The tables below, and any that jobs have declared since, by name.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES, generation: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self.batch_bytes = batch_bytes
+        self.generation = generation or max(self.root.names(_ADOPTED_PREFIX), default=None)
+        self._derived = self.root / f"{_GENERATION_PREFIX}{self.generation}" if self.generation else self.root
         self.tables: dict[str, AppendTable | SnapshotTable] = {}
         table = self.append_table
 
         self.transactions_bronze = table("transactions_bronze", schemas.TRANSACTIONS_BRONZE)
+        self.settlement_files = table("settlement_files", schemas.SETTLEMENT_FILES)
         self.settlements_bronze = table("settlements_bronze", schemas.SETTLEMENTS_BRONZE)
 
         self.transactions_parsed = table("transactions_parsed", schemas.TRANSACTIONS_PARSED)
         self.transactions_standardized = table("transactions_standardized", schemas.TRANSACTIONS_PARSED)
         self.transactions_quarantine = table("transactions_quarantine", schemas.TRANSACTIONS_QUARANTINE)
-        self.transactions_silver = table("transactions_silver", schemas.TRANSACTIONS_SILVER)
+        self.transactions_silver = self.bucketed_table("transactions_silver", schemas.TRANSACTIONS_SILVER)
         self.transactions_admissions = table("transactions_admissions", schemas.ADMISSIONS)
         self.settlements_quarantine = table("settlements_quarantine", schemas.SETTLEMENTS_QUARANTINE)
-        self.settlements_silver = table("settlements_silver", schemas.SETTLEMENTS_SILVER)
+        self.settlements_silver = self.bucketed_table("settlements_silver", schemas.SETTLEMENTS_SILVER)
         self.settlements_admissions = table("settlements_admissions", schemas.ADMISSIONS)
         self.undecided_rows = table("undecided_rows", schemas.UNDECIDED)
 
@@ -42,7 +77,8 @@ class Warehouse:
         self.reconciled_by_run = table("reconciled_by_run", schemas.RECONCILED)
 
         self.run_metrics = self.snapshot_table("run_metrics", schemas.RUN_METRICS)
-        self.run_log = RunLog(self.root / "run_log")
+        self.run_log = RunLog(self._folder("run_log"))
+        self.batch_progress = BatchReports(self._folder("batch_progress"))
 
     def typed(self, feed: Feed) -> AppendTable:
         """All rows of a feed, typed but not yet validated."""
@@ -52,7 +88,7 @@ class Warehouse:
         """The rows of a feed that broke a rule."""
         return self.tables[f"{feed.name}_quarantine"]
 
-    def silver(self, feed: Feed) -> AppendTable:
+    def silver(self, feed: Feed) -> BucketedTable:
         """The valid, standardized and deduplicated rows of a feed."""
         return self.tables[f"{feed.name}_silver"]
 
@@ -60,14 +96,23 @@ class Warehouse:
         """For each batch offered to a feed's silver table, its watermark and the rows it dropped as late."""
         return self.tables[f"{feed.name}_admissions"]
 
-    def append_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> AppendTable:
+    def in_batches(self, table: AppendTable) -> DataFrame:
+        """A table as a stream whose batches hold about ``batch_bytes``."""
+        return table.read_stream(self.batch_bytes)
+
+    def append_table(self, name: str, schema: StructType) -> AppendTable:
         """Declare the append-only table of that name."""
-        table = self.tables[name] = AppendTable(self.root / name, schema, partition_by)
+        table = self.tables[name] = AppendTable(self._folder(name), schema)
+        return table
+
+    def bucketed_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> BucketedTable:
+        """Declare the append-only table of that name, stored for joins on ``txn_id``."""
+        table = self.tables[name] = BucketedTable(self._folder(name), schema, partition_by)
         return table
 
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:
         """Declare the replaceable table of that name."""
-        table = self.tables[name] = SnapshotTable(self.root / name, schema)
+        table = self.tables[name] = SnapshotTable(self._folder(name), schema)
         return table
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -78,13 +123,33 @@ class Warehouse:
 
     def discover(self) -> dict[str, AppendTable | SnapshotTable]:
         """Declare the tables that other jobs have stored here, with the columns of their files; return all."""
-        for name in set(self.root.names()) - set(self.tables):
+        for name in {*self._derived.names(), *_LASTING} - set(self.tables):
             for kind in (AppendTable, SnapshotTable):
-                if table := kind.found_at(self.root / name):
+                if table := kind.found_at(self._folder(name)):
                     self.tables[name] = table
         return self.tables
 
-    def register_views(self) -> None:
-        """Make every table, as it stands now, and the run log available to SQL under its name."""
-        for name, table in {**self.discover(), "run_log": self.run_log}.items():
-            table.read().createOrReplaceTempView(name)
+    def next_generation(self) -> "Warehouse":
+        """This warehouse with empty tables after bronze, or with those of a stopped rebuild of the same bronze."""
+        number = len(self.root.names(_ADOPTED_PREFIX)) + 1
+        messages, lines = (len(table.load_ids()) for table in (self.transactions_bronze, self.settlements_bronze))
+        return Warehouse(self.spark, self.root.path, self.batch_bytes, f"{number:05}-{messages}-{lines}")
+
+    def adopt(self) -> None:
+        """Make this the generation that is opened from now on."""
+        (self.root / f"{_ADOPTED_PREFIX}{self.generation}").make_folder()
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations and of replaced table versions, for a retention policy to expire."""
+        snapshots = [table for table in self.discover().values() if isinstance(table, SnapshotTable)]
+        versions = [folder for table in snapshots for folder in table.superseded()]
+        earlier = filter(self._is_of_earlier_generation, sorted(self.root.names())) if self.generation else ()
+        return [*[(self.root / name).path for name in earlier], *versions]
+
+    def _is_of_earlier_generation(self, name: str) -> bool:
+        if name.startswith(_GENERATION_PREFIX):
+            return name < self._derived.name
+        return name not in _LASTING and any(kind.found_at(self.root / name) for kind in (AppendTable, SnapshotTable))
+
+    def _folder(self, name: str) -> Location:
+        return (self.root if name in _LASTING else self._derived) / name

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewatch.feeds import SETTLEMENTS
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.functions.times import utc_midnight
 from settlewatch.monitoring.anomalies import update_findings
 from settlewatch.operators.reconcile import reconcilable
@@ -11,34 +11,43 @@ from settlewatch.operators.validation import accepted
 from settlewatch.run import Run
 from settlewatch.schemas import MONEY, STRING, TIMESTAMP, struct_of
 from settlewatch.sources.warehouse import Warehouse
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.sinks import append_stream, drain
 
 _BREACH = struct_of(txn_id=STRING, status=STRING, amount=MONEY, payee_bank=STRING, deadline=TIMESTAMP)
-_WATCHED = struct_of(_BREACH, confirmed_at=TIMESTAMP)
+_CONFIRMATION = struct_of(txn_id=STRING, confirmed_at=TIMESTAMP)
 
 
 class DeadlineWatch:
     """Alerts on payments for which no SETTLED line has landed by the end of the next UTC day.
 
-    The watchlist holds only what is unresolved: payments with neither a timely confirmation nor an
-    alert, and confirmations without a watched payment. Deadlines are judged by the run's clock and
-    not by a watermark, so alerts fall due even when both feeds have gone silent.
+    The watchlist, which each batch of payments rewrites, holds only those with neither a timely
+    confirmation nor an alert. Confirmations are appended to a bucketed table and never expire, since
+    their payment may come at any time. Deadlines are judged by the run's clock and not by a
+    watermark, so alerts fall due even when both feeds have gone silent.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.watchlist = warehouse.snapshot_table("deadline_watchlist", _WATCHED)
+        self.payments = FirstRows(warehouse, TRANSACTIONS).table
+        self.confirmations = warehouse.bucketed_table("deadline_confirmations", _CONFIRMATION)
+        self.watchlist = warehouse.snapshot_table("deadline_watchlist", _BREACH)
         self.alerts = warehouse.append_table("deadline_alerts", _BREACH)
 
-    def update(self, payments: DataFrame, settlements: DataFrame, run: Run) -> None:
-        """Take in streams of silver payments and bronze settlements, then raise the alerts that are due."""
-        awaited = reconcilable(payments).withColumn("deadline", utc_midnight("initiated_timestamp", 2))
-        confirmations = accepted(settlements, SETTLEMENTS).where("settlement_status = 'SETTLED'")
-        news = awaited.select(_BREACH.names).unionByName(
-            confirmations.selectExpr("txn_id", "landed_at AS confirmed_at"), allowMissingColumns=True
-        )
-        drain(news, self.watchlist, self._watch)
+    def update(self, settlements: DataFrame, run: Run) -> None:
+        """Take in a stream of bronze settlements and the new first payments, then raise the alerts that are due."""
 
-        overdue = self._unreported().where(F.col("deadline") < run.clock)
+        def confirm(lines: DataFrame, batch_id: int) -> bool:
+            earliest = lines.groupBy("txn_id").agg(F.min("landed_at").alias("confirmed_at"))
+            return self.confirmations.append(self._unconfirmed(earliest, by="confirmed_at"), batch_id, run.run_id)
+
+        def watch(payments: DataFrame, batch_id: int) -> bool:
+            awaited = reconcilable(payments).withColumn("deadline", utc_midnight("initiated_timestamp", 2))
+            watched = self._unreported().unionByName(awaited.select(_BREACH.names))
+            return self.watchlist.replace(self._unconfirmed(watched, by="deadline"), version=batch_id)
+
+        drain(accepted(settlements, SETTLEMENTS).where("settlement_status = 'SETTLED'"), self.confirmations, confirm)
+        drain(self.payments.read_stream(), self.watchlist, watch)
+        overdue = self._unconfirmed(self._unreported().where(F.col("deadline") < run.clock), by="deadline")
         self.alerts.append(overdue, f"{self.watchlist.version()}-{len(self._raised())}", run.run_id)
 
     def _raised(self) -> list[str]:
@@ -49,18 +58,9 @@ class DeadlineWatch:
     def _unreported(self) -> DataFrame:
         return self.watchlist.read().join(self.alerts.read_load(*self._raised()), "txn_id", "left_anti")
 
-    def _watch(self, news: DataFrame, batch_id: int) -> bool:
-        known = (
-            self._unreported()
-            .unionByName(news)
-            .groupBy("txn_id")
-            .agg(
-                F.min_by(F.struct(*_BREACH.names[1:]), "deadline").alias("payment"),
-                F.min("confirmed_at").alias("confirmed_at"),
-            )
-            .select("txn_id", "payment.*", "confirmed_at")
-        )
-        return self.watchlist.replace(known.where("(confirmed_at <= deadline) IS NOT TRUE"), version=batch_id)
+    def _unconfirmed(self, rows: DataFrame, by: str) -> DataFrame:
+        """The rows for whose id no stored confirmation had landed at the time in the column ``by``."""
+        return self.confirmations.unmatched(rows, f"stored.confirmed_at <= given.{by}")
 
 
 def alert_on_metric_updates(

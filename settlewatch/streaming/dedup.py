@@ -19,7 +19,6 @@ from settlewatch.operators.validation import is_valid
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
 from settlewatch.sources.tables import AppendTable
-from settlewatch.streaming.sinks import drain
 
 logger = logging.getLogger(__name__)
 
@@ -43,21 +42,20 @@ class SilverWriter:
         admissions: Takes one row per batch, with its watermark and the rows it read and dropped as late.
     """
 
-    def __init__(self, feed: Feed, silver: AppendTable, admissions: AppendTable):
+    def __init__(self, feed: Feed, silver: AppendTable, admissions: AppendTable, run: Run):
         self.feed = feed
         self.silver = silver
         self.admissions = admissions
+        self.run = run
 
-    def run(self, typed: DataFrame, run: Run) -> None:
-        """Process all that the stream ``typed`` has available."""
-        drain(typed, self.silver, lambda batch, batch_id: self._admit(batch, batch_id, run))
-
-    def _admit(self, batch: DataFrame, batch_id: int, run: Run) -> bool:
+    def admit(self, batch: DataFrame, batch_id: int) -> int:
+        """Store what a batch of typed rows adds to silver, unless that is done. Returns the number of its rows."""
         memory = self._memory(batch_id)
         watermark = F.lit(memory.watermark).cast("timestamp")
         event_time, valid = F.col(self.feed.event_time), is_valid(self.feed)
         late = F.coalesce(event_time <= watermark, F.lit(False))
-        kept = _unseen(batch.where(~late), self.feed, memory.remembered, run)
+        firsts = stamp_processed(clean(batch.where(~late), self.feed), self.run.clock)
+        kept = firsts if memory.remembered is None else firsts.join(memory.remembered, "txn_id", "left_anti")
         report = batch.agg(
             F.lit(batch_id).cast("long").alias("batch_id"),
             watermark.alias("watermark"),
@@ -66,47 +64,31 @@ class SilverWriter:
             F.count_if(valid).alias("valid_rows"),
             F.count_if(valid & late).alias("late_rows"),
         )
+
+        def account() -> int:
+            self.admissions.append(report, batch_id, self.run.run_id)
+            read_rows, late_rows = self.admissions.read_load(batch_id).select("read_rows", "late_rows").first()
+            logger.info("run %s, batch %d: %d %s dropped as late", self.run.run_id, batch_id, late_rows, self.feed.name)
+            return read_rows
+
         # Both writes depend only on earlier batches, so after a stop either can be redone alone.
-        wrote = in_parallel(
-            self.silver.spark,
-            lambda: self.silver.append(kept, batch_id, run.run_id),
-            lambda: self.admissions.append(report, batch_id, run.run_id),
-        )
-        late_rows = 0 if memory.watermark is None else self.admissions.read_load(batch_id).first().late_rows
-        logger.info("run %s, batch %d: %d %s dropped as late", run.run_id, batch_id, late_rows, self.feed.name)
-        return any(wrote)
+        return in_parallel(self.silver.spark, account, lambda: self.silver.append(kept, batch_id, self.run.run_id))[0]
 
     def _memory(self, batch_id: int) -> _Memory:
-        stored = self.silver.read_stamped() if self.silver.load_ids() else None
-        if stored is None:
+        loads = self.silver.load_ids()
+        if not loads:
             return _Memory(None, None)
 
         delay = to_micros(self.feed.delay)
-        earlier = self.admissions.read().where(F.col("batch_id") < batch_id)
-        newest = F.unix_millis(F.max("newest_event_time")) * 1000
-        horizon = earlier.agg(F.timestamp_micros(newest - 2 * delay)).scalar()
-        recent = earlier.where(F.col("newest_event_time") >= horizon)
-        newest_micros, first_recent_batch = recent.agg(newest, F.min("batch_id")).first()
-        if newest_micros is None:
-            return _Memory(None, stored)
-
-        watermark = F.timestamp_micros(F.lit(newest_micros - delay))
-        # Folders of batches that hold only forgotten ids are never opened.
-        forgotten_load = F.coalesce(F.col("load_id").try_cast("long") < first_recent_batch, F.lit(False))
+        earlier = self.admissions.read().where(F.col("batch_id") < batch_id).dropna(subset="newest_event_time")
+        # One small row per earlier run.
+        newest_by_batch = dict(earlier.selectExpr("string(batch_id)", "unix_micros(newest_event_time)").collect())
+        if not newest_by_batch:
+            return _Memory(None, self.silver.read_load(*loads))
+
+        mark = max(newest_by_batch.values()) // 1000 * 1000 - delay
+        # Batches that hold only forgotten ids are not even listed. Loads that are no batch always are.
+        recent = [load for load in loads if newest_by_batch.get(load, mark) > mark - delay]
+        watermark = F.timestamp_micros(F.lit(mark))
         unexpired = F.col(self.feed.event_time) > shift(watermark, -self.feed.delay)
-        return _Memory(watermark, stored.where(~forgotten_load & unexpired))
-
-
-def append_unseen(typed: DataFrame, feed: Feed, silver: AppendTable, run: Run) -> None:
-    """Deduplicate a stream into a silver table when nothing counts as late and no id is ever forgotten."""
-
-    def append(batch: DataFrame, batch_id: int) -> bool:
-        stored = silver.read() if silver.load_ids() else None
-        return silver.append(_unseen(batch, feed, stored, run), batch_id, run.run_id)
-
-    drain(typed, silver, append)
-
-
-def _unseen(batch: DataFrame, feed: Feed, remembered: DataFrame | None, run: Run) -> DataFrame:
-    firsts = stamp_processed(clean(batch, feed), run.clock)
-    return firsts if remembered is None else firsts.join(remembered, "txn_id", "left_anti")
+        return _Memory(watermark, self.silver.read_load(*recent).where(unexpired))

@@ -1,57 +1,32 @@
-"""Confirming payments as their settlements arrive, with a join of the two silver streams."""
+"""Confirming payments as their settlements arrive.
+
+A stream join would need watermarks, and would lose a pair of which one side comes late. So the ids
+of each batch are looked up in the stored first rows, which are bucketed and stay where they are.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS, Feed
-from settlewatch.functions.times import SECONDS_PER_HOUR, seconds_between
+from settlewatch.feeds import FEEDS
+from settlewatch.functions.times import seconds_between
 from settlewatch.operators.reconcile import outcome, reconcilable
 from settlewatch.run import Run
-from settlewatch.session import default_settings
 from settlewatch.sources.warehouse import Warehouse
-from settlewatch.streaming.sinks import append_stream
+from settlewatch.streaming.first_rows import FirstRows
+from settlewatch.streaming.sinks import drain
 
 ANSWER_WITHIN = timedelta(hours=24)
 
-# The join remembers days of payments. Spark's default store would keep them all on the executors' heaps.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # An inner join emits nothing when rows expire, so the next batch with data may as well clear them.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def timely_pairs(
     payments: DataFrame, settlements: DataFrame, run: Run, within: timedelta = ANSWER_WITHIN
 ) -> DataFrame:
-    """Reconcilable payments whose settlement is dated from their start to ``within`` after it.
-
-    On streams, the time range and the watermarks let Spark drop a waiting row from its state once
-    no partner can come any more. Either side of a pair may arrive first.
-    """
-    limit = int(within.total_seconds())
-    # Intervals follow the session's zone. The spare hour covers a clock change; the filter is exact.
-    candidates = F.expr(
-        "txn_id = settlement_txn_id AND settlements_time >= transactions_time"
-        f" AND settlements_time <= transactions_time + INTERVAL {limit + SECONDS_PER_HOUR} SECONDS"
-    )
-    payment_side = reconcilable(payments).select("txn_id", "status", "amount", "initiated_timestamp")
-    settlement_side = settlements.selectExpr(
-        "txn_id AS settlement_txn_id",
-        "settlement_status",
-        "settlement_amount",
-        "settlement_date",
-        "settled_timestamp",
-    )
+    """Reconcilable payments whose settlement is dated from their start to ``within`` after it."""
     return (
-        _watermarked(payment_side, TRANSACTIONS)
-        .join(_watermarked(settlement_side, SETTLEMENTS), candidates)
+        reconcilable(payments)
+        .join(settlements, "txn_id")
         .select(
             "txn_id",
             "amount",
@@ -61,23 +36,21 @@ def timely_pairs(
             seconds_between("initiated_timestamp", "settled_timestamp").alias("latency_seconds"),
             outcome(run.clock).alias("reconciliation"),
         )
-        .where(F.col("latency_seconds").between(0, limit))
+        .where(F.col("latency_seconds").between(0, within.total_seconds()))
     )
 
 
 def confirm_payments(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Append newly completed pairs to the table ``confirmed_payments`` and return it."""
-    payments, settlements = warehouse.transactions_silver, warehouse.settlements_silver
-    pairs = timely_pairs(payments.read_stream(), settlements.read_stream(), run)
-    table = warehouse.append_table("confirmed_payments", pairs.schema)
-    store_is_chosen = warehouse.spark.conf.get(_STATE_STORE, None) is not None
-    with default_settings(warehouse.spark, {} if store_is_chosen else _STATE_ON_DISK):
-        append_stream(pairs, table, run.run_id)
+    """Append the pairs that new first rows complete to the table ``confirmed_payments`` and return it."""
+    payments, settlements = (FirstRows(warehouse, feed).table for feed in FEEDS)
+    schema = timely_pairs(payments.read_load(), settlements.read_load(), run).schema
+    table = warehouse.bucketed_table("confirmed_payments", schema)
+
+    def confirm(arrived: DataFrame, batch_id: int) -> bool:
+        touched = payments.read_by_id().join(payments.aligned(arrived), "txn_id", "left_semi")
+        pairs = timely_pairs(touched, settlements.read_by_id(), run)
+        # A batch that was redone after a stop may have seen a partner early.
+        return table.append(table.unmatched(pairs), batch_id, run.run_id)
+
+    drain(payments.read_stream().select("txn_id").union(settlements.read_stream().select("txn_id")), table, confirm)
     return table.read()
-
-
-def _watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``<feed>_time``: the event time, but after the epoch, which is where Spark's first watermark lies."""
-    time = f"{feed.name}_time"
-    timed = rows.withColumn(time, F.greatest(feed.event_time, F.timestamp_seconds(F.lit(1))))
-    return timed.withWatermark(time, f"{int(feed.delay.total_seconds())} seconds")

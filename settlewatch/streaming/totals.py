@@ -9,11 +9,12 @@ from settlewatch.monitoring.catalogue import VOLUME_FLOOR
 from settlewatch.monitoring.progress import run_overview
 from settlewatch.operators.validation import is_quarantined
 from settlewatch.sources.warehouse import Warehouse
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.sinks import upsert_stream
 
 
 def hourly_volume(payments: DataFrame) -> DataFrame:
-    """Silver payments per hour of initiation, channel and status."""
+    """Deduplicated payments per hour of initiation, channel and status."""
     return payments.groupBy("txn_date", "txn_hour", "channel", "status").agg(
         F.count("*").alias("payment_count"),
         money_total("amount").alias("total_amount"),
@@ -54,8 +55,8 @@ def run_status(log: DataFrame) -> DataFrame:
 
 
 def update_hourly_volume(warehouse: Warehouse) -> DataFrame:
-    """Add new silver payments to the table ``hourly_volume`` and return it."""
-    totals = hourly_volume(warehouse.transactions_silver.read_stream())
+    """Add the new first payments to the table ``hourly_volume`` and return it."""
+    totals = hourly_volume(FirstRows(warehouse, TRANSACTIONS).table.read_stream())
     return _keep_current(warehouse, "hourly_volume", totals, ["txn_date", "txn_hour", "channel", "status"])
 
 

@@ -1,5 +1,6 @@
 """Fixtures that the tests share."""
 
+import itertools
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -31,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,13 +58,18 @@ def sources(spark, tmp_path) -> Sources:
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """A block in which the job dies at its write to a table, before or just after that write becomes visible."""
+    """A block in which the job dies at its write to a table, before or just after that write becomes visible.
+
+    The first ``after`` writes to the table succeed.
+    """
     rename = Location.rename_to
 
     @contextmanager
-    def stopping(table: str, written: bool):
+    def stopping(table: str, written: bool, after: int = 0):
+        writes = itertools.count()
+
         def rename_or_die(draft: Location, target: Location) -> None:
-            in_table = target.path.split("/")[-2] == table
+            in_table = target.path.split("/")[-2] == table and next(writes) >= after
             if written or not in_table:
                 rename(draft, target)
             if in_table:

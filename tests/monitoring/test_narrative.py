@@ -9,10 +9,10 @@ from collections import defaultdict
 
 import pytest
 
-from settlewatch.monitoring.narrative import ChatModel
+from settlewatch.monitoring.narrative import ChatModel, narrate
 from settlewatch.queries.catalogue import sql_definition
 from settlewatch.queries.monitoring.findings import anomaly_digest, anomaly_narrative
-from tests.helpers import rows, run_sql
+from tests.helpers import column, rows, run_sql
 
 # The numbers that follow a finding's value in a digest.
 FIGURES = {
@@ -73,3 +73,18 @@ def test_a_chat_model_is_asked_again_and_then_given_up(monkeypatch, failures, ex
     assert [message["content"] for message in sent["messages"]] == ["Be brief.", "What happened?"]
     assert requests[0].get_header("Authorization") == "Bearer not-a-key"
     assert "not-a-key" not in repr(model)
+
+
+def test_an_answer_that_was_cut_off_is_not_used(monkeypatch):
+    cut_off = {"choices": [{"message": {"content": "All is"}, "finish_reason": "length"}]}
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: io.StringIO(json.dumps(cut_off)))
+    assert ChatModel("https://model.invalid/chat", "small")("Be brief.", "What happened?") is None
+
+
+def test_a_model_that_hangs_is_given_up(spark):
+    summaries = spark.range(500).selectExpr(
+        *[f"id AS {name}" for name in ("run_id", "run_date", "finding_count", "downstream_findings")],
+        *[f"'text' AS {name}" for name in ("origin_layer", "origin_metrics", "digest")],
+    )
+    told = narrate(summaries, lambda instructions, question: time.sleep(3600), tasks=1, patience_seconds=0.5)
+    assert column(told, "narrated_by") == ["template"] * 500

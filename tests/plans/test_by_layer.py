@@ -2,8 +2,9 @@
 
 from settlewatch.feeds import TRANSACTIONS
 from settlewatch.plans import by_layer
-from settlewatch.plans.flows import RECONCILABLE_VIEW, Flows
+from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
+from settlewatch.sources.catalog import RECONCILABLE_VIEW, define_reconcilable_view
 from tests.helpers import NOON, at, column, line, mapping, payload, rows
 
 
@@ -49,7 +50,7 @@ def test_each_layer_adds_its_metrics_to_the_run_and_retries_change_nothing(wareh
 
 def test_the_view_shows_payments_that_are_loaded_after_it_is_defined(spark, warehouse, sources):
     flows = Flows(warehouse, Run.at("run", NOON))
-    flows.define_reconcilable_view()
+    define_reconcilable_view(warehouse)
     assert spark.table(RECONCILABLE_VIEW).isEmpty()
     sources.deliver([payload("T1", status="PENDING"), payload("T2", status="FAILED"), payload("T2")])
     flows.clean(TRANSACTIONS, sources.parsed_stream())

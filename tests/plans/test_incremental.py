@@ -1,10 +1,12 @@
 """Gold that is merged delivery by delivery."""
 
 import shutil
+from datetime import timedelta
 
 from settlewatch import schemas
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.operators.reconcile import reconcile
+from settlewatch.plans.flows import Flows
 from settlewatch.plans.incremental import IncrementalGold
 from settlewatch.queries.period import Period
 from settlewatch.run import Run
@@ -50,3 +52,30 @@ def test_catching_up_equals_a_full_rebuild_after_every_run(spark, warehouse, rec
         gold.catch_up(run)
         rebuilt = reconcile(warehouse.transactions_silver.read(), warehouse.settlements_silver.read(), clock)
         assert_same_rows(gold.read().select(schemas.RECONCILED.names).toArrow(), rebuilt.toArrow())
+
+
+def test_ids_that_silver_lets_in_again_are_paired_as_in_a_full_rebuild(warehouse, sources):
+    paid_and_settled = [
+        (["open", "closed", "held"], ["closed", "orphan", "held"]),
+        (["open", "closed", "twice at once"], ["orphan"]),
+        (["twice at once", "held"], ["closed", "open"]),
+        (["orphan", "closed"], ["twice at once", "held"]),
+    ]
+    gold = IncrementalGold(warehouse)
+    for number, (paid, settled) in enumerate(paid_and_settled):
+        now = NOON + timedelta(days=10 * number)
+        # A row from a clock that runs ahead makes silver forget the others at once.
+        ahead = f"ahead {number}"
+        times = dict.fromkeys([*paid, *settled], now.isoformat()) | {ahead: (now + timedelta(days=5)).isoformat()}
+        status = {"held": {"status": "PENDING"}}
+        sources.deliver(
+            [payload(name, initiated_timestamp=times[name], **status.get(name, {})) for name in [*paid, ahead]],
+            [line(name, time=times[name], **status.get(name, {})) for name in [*settled, ahead]],
+        )
+        flows = Flows(warehouse, Run.at(str(number), now))
+        flows.clean(TRANSACTIONS, sources.parsed_stream())
+        flows.clean(SETTLEMENTS, sources.typed_stream())
+        if number != 1:
+            gold.catch_up(flows.run)
+            assert_same_rows(gold.read().select(schemas.RECONCILED.names).toArrow(), flows.reconciled().toArrow())
+    assert gold.read().where("txn_id = 'closed'").count() == 6

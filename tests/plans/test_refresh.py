@@ -1,16 +1,18 @@
 """The whole update and the scheduled job around it."""
 
 import logging
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from settlewatch import schemas
-from settlewatch.monitoring.progress import flow_totals, unfinished_runs
+from settlewatch.monitoring.progress import batch_totals, flow_totals, unfinished_runs
 from settlewatch.plans.monitor import Monitor
-from settlewatch.plans.refresh import refresh, table_totals
+from settlewatch.plans.refresh import rebuild, refresh, table_totals
 from settlewatch.plans.scheduled import run_scheduled
 from settlewatch.run import Run
+from settlewatch.sources.warehouse import Warehouse
 from tests.helpers import NOON, column, frame, line, mapping, payload
 
 RUN = Run.at("today", NOON)
@@ -49,6 +51,65 @@ def test_each_row_is_stored_and_logged_once_despite_stops_in_every_layer(warehou
     }
 
 
+def test_a_stopped_load_does_only_its_other_batches_and_drops_nothing(spark, tmp_path, sources, stopped_at):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), batch_bytes=1)
+    old = payload("T2", initiated_timestamp="2020-01-01")
+    for payloads, lines in ((PAYLOADS[:1], LINES[:2]), (PAYLOADS[1:2], LINES[2:]), ([old], []), (PAYLOADS[3:], [])):
+        sources.deliver(payloads, lines)
+    with stopped_at("transactions_bronze", written=True, after=1):
+        refresh(warehouse, Run.at("stopped", NOON), *sources.endpoints)
+    refresh(warehouse, RUN, *sources.endpoints)
+
+    assert mapping(table_totals(warehouse), "table_name", "row_count") == ROW_COUNTS
+    reported = batch_totals(warehouse.batch_progress.read())
+    assert sorted(reported.select("run_id", "query_name", "batch_count", "input_rows", "output_rows").collect()) == [
+        ("stopped", "settlements_bronze", 2, 3, 3),
+        ("stopped", "settlements_quarantine", 2, 3, 1),
+        ("stopped", "settlements_silver", 1, 3, 2),
+        ("stopped", "transactions_bronze", 2, 2, 2),
+        ("today", "transactions_bronze", 2, 3, 3),
+        ("today", "transactions_parsed", 4, 5, 5),
+        ("today", "transactions_quarantine", 4, 5, 2),
+        ("today", "transactions_silver", 1, 5, 2),
+    ]
+
+
+def test_a_rebuild_takes_effect_only_when_complete_and_the_next_run_goes_on_from_it(warehouse, sources, stopped_at):
+    def reopened() -> Warehouse:
+        return Warehouse(warehouse.spark, warehouse.root.path)
+
+    for payloads in ([payload("T1")], [payload("late", initiated_timestamp="2020-01-01")]):
+        sources.deliver(payloads)
+        refresh(warehouse, RUN, *sources.endpoints)
+    sources.deliver([payload("T1"), payload("next")])
+    with stopped_at("reconciled", written=True):
+        rebuild(warehouse, Run.at("rebuild", NOON))
+    assert column(reopened().reconciled.read(), "txn_id") == ["T1"]
+    rebuild(warehouse, Run.at("rebuild", NOON))
+    assert sorted(column(reopened().reconciled.read(), "txn_id")) == ["T1", "late"]
+
+    assert warehouse.transactions_silver.location.path in reopened().superseded()
+    for folder in reopened().superseded():
+        shutil.rmtree(folder)
+    refresh(reopened(), Run.at("next", NOON), *sources.endpoints)
+    assert sorted(column(reopened().reconciled.read(), "txn_id")) == ["T1", "late", "next"]
+    assert reopened().transactions_bronze.read().count() == reopened().transactions_parsed.read().count() == 4
+
+
+def test_a_payment_counts_as_stale_once_in_the_run_in_which_it_ages(warehouse, sources):
+    sources.deliver([payload("ages", status="PENDING"), payload("T1")], [line("T1")])
+    monitor = Monitor(warehouse)
+    for days in (0, 2, 2, 3):
+        run = Run.at(f"day {days}", NOON + timedelta(days=days))
+        refresh(warehouse, run, *sources.endpoints)
+        monitor.measure(run)
+    for folder in warehouse.reconciled.superseded():
+        shutil.rmtree(folder)
+    monitor.backfill()
+    recorded = monitor.metrics.read().select("run_id", "gold_discrep_stale_pending_count", "discrepancy_rate")
+    assert sorted(recorded.collect()) == [("day 0", 0, 0), ("day 2", 1, 0.5), ("day 3", 0, 0.5)]
+
+
 def test_the_scheduled_job_measures_its_own_run_and_can_be_started_again(spark, warehouse, sources, stopped_at, caplog):
     history = [
         {"run_id": f"past-{count}", "run_date": NOON - timedelta(days=count), "txn_bronze_count": count}

@@ -1,14 +1,17 @@
 """The topic's options, envelope and wire format."""
 
 import json
+import os
 from datetime import timedelta, timezone
 from decimal import Decimal
 
 from settlewatch import schemas
+from settlewatch.plans.flows import Flows
 from settlewatch.queries.layers.outbound import publish_payment_messages
 from settlewatch.queries.period import Period
+from settlewatch.run import Run
 from settlewatch.sources.messages import from_kafka_envelope, kafka_topic
-from tests.helpers import NOON, parsed, rows
+from tests.helpers import NOON, column, parsed, payload, rows
 
 SENDERS_ZONE = timezone(timedelta(hours=5, minutes=30))
 ENVELOPE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -29,6 +32,22 @@ def test_kafka_records_take_the_declared_schema(spark):
     assert list(rows(records.drop("fetched_at"))[0].values()) == [b"k", b"v", "payments", 3, 40, NOON, 1]
 
 
+def test_a_restored_file_is_loaded_however_old_it_is(warehouse, sources, tmp_path):
+    flows = Flows(warehouse, Run.at("run", NOON))
+    sources.deliver([payload("new")])
+    flows.load_messages(sources.endpoints[0])
+    sources.deliver([payload("restored")])
+    os.utime(tmp_path / "topic" / "1.parquet", (86_400, 86_400))
+    flows.load_messages(sources.endpoints[0])
+    assert sorted(column(warehouse.transactions_bronze.read(), "msg_offset")) == [0, 1]
+
+
+def test_a_batch_limit_fits_the_source_and_yields_to_its_own(sources):
+    assert kafka_topic("broker.invalid:9092", "payments").in_batches(5000).options["maxOffsetsPerTrigger"] == "10"
+    limited = sources.endpoints[0].with_defaults(maxFilesPerTrigger="3")
+    assert limited.in_batches(5000) == limited
+
+
 def test_published_messages_parse_back_to_the_silver_rows(spark, any_recording):
     silver = rows(Period(spark, any_recording).payments().select(schemas.PAYLOAD.names).sort("txn_id"))
     published = rows(publish_payment_messages(spark, any_recording).sort("msg_key"))

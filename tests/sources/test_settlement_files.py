@@ -6,7 +6,8 @@ import os
 from settlewatch import schemas
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
-from settlewatch.sources.settlement_files import export_settlements, landing_folder
+from settlewatch.sources.landing import LandingFolder
+from settlewatch.sources.settlement_files import export_settlements
 from settlewatch.sources.warehouse import Warehouse
 from tests.helpers import HEADER, NOON, assert_same_rows, column, line, mapping, typed
 
@@ -15,8 +16,8 @@ def content(*txn_ids: str, line_break: str = "\n") -> bytes:
     return line_break.join([HEADER, *map(line, txn_ids)]).encode()
 
 
-def load(warehouse: Warehouse, folder, run_id: str = "run", csv_only: bool = True) -> None:
-    Flows(warehouse, Run.at(run_id, NOON)).load_settlements(landing_folder(str(folder)), csv_only)
+def load(warehouse: Warehouse, folder, run_id: str = "run", csv_only: bool = True, **options) -> None:
+    Flows(warehouse, Run.at(run_id, NOON)).load_settlements(LandingFolder(str(folder), **options), csv_only)
 
 
 def test_each_file_is_loaded_once_by_the_run_that_finds_it(warehouse, tmp_path):
@@ -38,13 +39,39 @@ def test_each_file_is_loaded_once_by_the_run_that_finds_it(warehouse, tmp_path):
     assert set(column(bronze, "rescued_columns")) == {None}
 
 
-def test_files_of_any_suffix_load_on_request(warehouse, tmp_path):
+def test_files_of_any_name_load_once_under_that_name(warehouse, tmp_path):
+    plain = ["a.txt", "_b.csv", ".c.csv", "plain.gz", "s_12:00.csv", "{é} [1]*+%41?.csv", "_in/k=v/d", "e._COPYING_"]
+    packed = ["packed.csv.gz", "_packed.gz", "LOUD.GZ"]
     folder = tmp_path / "landing"
+    (folder / "_in" / "k=v").mkdir(parents=True)
+    for names, pack in ((plain, bytes), (packed, gzip.compress), ([], None)):
+        for name in names:
+            (folder / name).write_bytes(pack(content(name)))
+        load(warehouse, folder, csv_only=False)
+    found = mapping(warehouse.settlements_bronze.read(), "txn_id", "file_name")
+    assert found == {name: f"file:{folder}/{name}" for name in [*plain, *packed]}
+    assert len(warehouse.settlements_bronze.load_ids()) == 2
+
+
+def test_upload_names_are_skipped_on_request(warehouse, tmp_path):
+    folder = tmp_path / "_landing"
     folder.mkdir()
-    (folder / "plain.txt").write_bytes(content("T1"))
-    (folder / "packed.csv.gz").write_bytes(gzip.compress(content("T2")))
-    load(warehouse, folder, csv_only=False)
-    assert sorted(column(warehouse.settlements_bronze.read(), "txn_id")) == ["T1", "T2"]
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        (folder / name).write_bytes(content(name))
+    load(warehouse, folder, skip_uploads=True)
+    assert column(warehouse.settlements_bronze.read(), "txn_id") == ["a.csv"]
+
+
+def test_a_backlog_of_files_is_committed_in_parts(spark, tmp_path, stopped_at):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), batch_bytes=2 * len(content("T0")))
+    (tmp_path / "landing").mkdir()
+    for number in range(5):
+        (tmp_path / "landing" / f"{number}.csv").write_bytes(content(f"T{number}"))
+    with stopped_at("settlements_bronze", written=True, after=1):
+        load(warehouse, tmp_path / "landing", "stopped")
+    load(warehouse, tmp_path / "landing", "next")
+    runs = mapping(warehouse.settlements_bronze.read_stamped(), "txn_id", "load_run_id")
+    assert sorted(runs.values()) == ["next", *["stopped"] * 4]
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from settlewatch.monitoring.progress import flow_totals
 from settlewatch.schemas import LONG, struct_of
+from settlewatch.sources.catalog import register_views
 from settlewatch.sources.warehouse import Warehouse
 from tests.helpers import column, mapping
 
@@ -61,12 +62,20 @@ def test_a_snapshot_can_be_rebuilt_from_itself_and_keeps_what_it_replaced(spark,
     assert table.superseded() == [f"{table.location.path}/version=0"]
 
 
+def test_what_the_last_run_found_is_kept_however_often_that_run_is_retried(spark, warehouse):
+    table = warehouse.snapshot_table("numbers", NUMBERS)
+    for run_id in ("first", "second", "a=b/c", "a=b/c"):
+        table.replace(spark.range(1), run_id=run_id)
+    assert table.changes_by_run() == {"first": (None, 0), "second": (0, 1), "a=b/c": (1, 3)}
+    assert table.superseded() == [f"{table.location.path}/version=0"]
+
+
 def test_sql_sees_the_tables_that_other_jobs_stored(spark, warehouse):
     warehouse.append_table("added", NUMBERS).append(spark.range(2), 0, "run")
     warehouse.store("replaced", spark.range(7))
     warehouse.store("replaced", spark.range(3))
     session = spark.newSession()
-    Warehouse(session, warehouse.root.path).register_views()
+    register_views(Warehouse(session, warehouse.root.path))
     assert [session.table(name).count() for name in ("added", "replaced", "reconciled", "run_log")] == [2, 3, 0, 0]
 
 

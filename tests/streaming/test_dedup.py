@@ -7,6 +7,7 @@ import pytest
 from settlewatch.feeds import TRANSACTIONS
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.sinks import append_stream
 from tests.helpers import NOON, at, column, mapping, payload, rows
 
@@ -86,7 +87,8 @@ def test_a_stop_at_either_write_loses_and_repeats_nothing(run_with, warehouse, s
 
 
 def test_without_a_watermark_nothing_is_late_or_forgotten(warehouse, sources):
+    firsts = FirstRows(warehouse, TRANSACTIONS)
     for times in ({"a": "01:00:00", "b": "11:00:00"}, {"a": "11:01:00", "c": "00:00:00"}):
         sources.deliver([begun(txn_id, time) for txn_id, time in times.items()])
-        Flows(warehouse, Run.at("run", NOON)).clean_however_late(TRANSACTIONS, sources.parsed_stream())
-    assert mapping(warehouse.transactions_silver.read(), "txn_id", "msg_offset") == {"a": 0, "b": 1, "c": 3}
+        firsts.update(sources.parsed_stream(), Run.at("run", NOON))
+    assert mapping(firsts.table.read(), "txn_id", "txn_hour") == {"a": "01", "b": "11", "c": "00"}

@@ -7,7 +7,6 @@ import pytest
 
 from settlewatch.feeds import TRANSACTIONS
 from settlewatch.operators.validation import accepted
-from settlewatch.plans.flows import Flows
 from settlewatch.plans.monitor import Monitor
 from settlewatch.queries.catalogue import sql_definition
 from settlewatch.queries.period import Period
@@ -15,6 +14,7 @@ from settlewatch.run import Run
 from settlewatch.sources.recording import TABLES
 from settlewatch.streaming import totals
 from settlewatch.streaming.alerts import alert_on_metric_updates
+from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.latest_status import LatestStatus
 from tests.awkward import Awkward
 from tests.helpers import NOON, assert_same_rows, drop_file, payload, run_sql, write_recording
@@ -27,7 +27,7 @@ def latest_status(warehouse, period):
 
 
 def hourly_volume(warehouse, period):
-    Flows(warehouse, Run.at("run", NOON)).clean_however_late(TRANSACTIONS, period.parsed_stream())
+    FirstRows(warehouse, TRANSACTIONS).update(period.parsed_stream(), Run.at("run", NOON))
     return totals.update_hourly_volume(warehouse)
 
 

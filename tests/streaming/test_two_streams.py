@@ -3,22 +3,27 @@
 import pytest
 
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
-from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
-from settlewatch.sources.warehouse import Warehouse
 from settlewatch.streaming.alerts import DeadlineWatch
-from settlewatch.streaming.matching import confirm_payments, timely_pairs
-from settlewatch.streaming.sinks import append_stream
+from settlewatch.streaming.first_rows import FirstRows
+from settlewatch.streaming.matching import confirm_payments
 from tests.helpers import NOON, at, column, line, mapping, payload
 
 
-def test_a_pair_is_confirmed_once_whichever_side_comes_first(spark, warehouse, sources, stopped_at):
-    def confirmed():
-        flows = Flows(warehouse, Run.at("run", NOON))
-        flows.clean_however_late(TRANSACTIONS, sources.parsed_stream())
-        flows.clean_however_late(SETTLEMENTS, sources.typed_stream())
-        return mapping(confirm_payments(warehouse, flows.run), "txn_id", "latency_seconds")
+@pytest.fixture
+def confirmed(warehouse, sources):
+    """Take in what was delivered and give the latency of each confirmed payment."""
+
+    def confirm() -> dict[str, float]:
+        run = Run.at("run", NOON)
+        FirstRows(warehouse, TRANSACTIONS).update(sources.parsed_stream(), run)
+        FirstRows(warehouse, SETTLEMENTS).update(sources.typed_stream(), run)
+        return mapping(confirm_payments(warehouse, run), "txn_id", "latency_seconds")
+
+    return confirm
 
+
+def test_a_pair_is_confirmed_once_whichever_side_comes_first(spark, confirmed, sources, stopped_at):
     settings = dict(spark.conf.getAll)
     sources.deliver([payload("paid first"), payload("a day"), payload("too slow")], [line("settled first")])
     assert confirmed() == {}
@@ -39,40 +44,22 @@ def test_a_pair_is_confirmed_once_whichever_side_comes_first(spark, warehouse, s
     assert dict(spark.conf.getAll) == settings
 
 
-def test_a_first_run_also_confirms_pairs_dated_at_or_before_the_epoch(warehouse, sources):
+def test_a_first_run_also_confirms_pairs_dated_at_or_before_the_epoch(confirmed, sources):
     began = {"epoch": "1970-01-01", "earlier": "1960-01-01", "too slow": "1950-01-01"}
     settled = began | {"too slow": "1951-01-01"}
     sources.deliver(
         [payload(name, initiated_timestamp=day) for name, day in began.items()],
         [line(name, time=day) for name, day in settled.items()],
     )
-    flows = Flows(warehouse, Run.at("run", NOON))
-    flows.clean(TRANSACTIONS, sources.parsed_stream())
-    flows.clean(SETTLEMENTS, sources.typed_stream())
-    assert sorted(column(confirm_payments(warehouse, flows.run), "txn_id")) == ["earlier", "epoch"]
-
+    assert confirmed() == {"earlier": 0, "epoch": 0}
 
-def test_a_state_store_that_the_session_names_is_respected(spark, warehouse, sources):
-    session = spark.newSession()
-    session.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
-    )
-    sources.deliver([payload("T1")], [line("T1")])
-    flows = Flows(warehouse, Run.at("run", NOON))
-    flows.clean(TRANSACTIONS, sources.parsed_stream())
-    flows.clean(SETTLEMENTS, sources.typed_stream())
-    assert column(confirm_payments(Warehouse(session, warehouse.root.path), flows.run), "txn_id") == ["T1"]
 
-
-def test_the_join_forgets_rows_that_no_partner_can_reach_any_more(warehouse, sources):
-    removed = []
-    for day in ("2024-01-01", "2024-01-10", "2024-01-20"):
-        sources.deliver([payload(day, initiated_timestamp=day)], [line(f"orphan {day}", time=day)])
-        pairs = timely_pairs(sources.parsed_stream(), sources.typed_stream(), Run.at("run", NOON))
-        query = append_stream(pairs, warehouse.append_table("pairs", pairs.schema), "run")
-        removed.append(sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress))
-    assert removed == [0, 2, 2]
+def test_a_partner_that_comes_weeks_late_during_a_stop_is_confirmed_once(confirmed, sources, stopped_at):
+    sources.deliver([payload("recent")], [line("recent"), line("old", time="2024-01-01T01:00:00Z")])
+    with stopped_at("confirmed_payments", written=False):
+        confirmed()
+    sources.deliver([payload("old", initiated_timestamp="2024-01-01")])
+    assert confirmed() == {"recent": 3600, "old": 3600}
 
 
 @pytest.fixture
@@ -81,7 +68,8 @@ def alerts_at(warehouse, sources):
 
     def run(time: str) -> list[str]:
         watch = DeadlineWatch(warehouse)
-        watch.update(sources.parsed_stream(), sources.typed_stream(), Run.at(time, at(time)))
+        FirstRows(warehouse, TRANSACTIONS).update(sources.parsed_stream(), Run.at(time, at(time)))
+        watch.update(sources.typed_stream(), Run.at(time, at(time)))
         return sorted(column(watch.alerts.read(time), "txn_id"))
 
     return run
@@ -101,7 +89,18 @@ def test_alerts_fall_due_without_new_input_and_are_never_repeated(alerts_at, war
     assert alerts_at("2024-02-02 00:00") == ["sent late"]
     watch = DeadlineWatch(warehouse)
     assert watch.alerts.read().count() == 3
-    assert column(watch.watchlist.read().dropna(subset="deadline"), "txn_id") == ["sent late"]
+    assert column(watch.watchlist.read(), "txn_id") == ["sent late"]
+
+
+def test_resent_and_orphan_confirmations_are_stored_once_and_never_watched(alerts_at, warehouse, sources):
+    for number in range(2):
+        sources.deliver([payload("paid"), payload(f"open {number}")], [line("paid"), line("orphan")])
+        assert alerts_at(f"2024-01-30 1{number}:00") == []
+    watch = DeadlineWatch(warehouse)
+    assert sorted(column(watch.watchlist.read(), "txn_id")) == ["open 0", "open 1"]
+    assert sorted(column(watch.confirmations.read(), "txn_id")) == ["orphan", "paid"]
+    sources.deliver(lines=[line("open 0")])
+    assert alerts_at("2024-02-02 00:00") == ["open 1"]
 
 
 @pytest.mark.parametrize("table", ["deadline_watchlist", "deadline_alerts"])

@@ -21,6 +21,7 @@ def deployment(spark, tmp_path_factory) -> Warehouse:
     """A warehouse after two scheduled runs, between which the quarantine was repaired."""
     root = tmp_path_factory.mktemp("deployment")
     (root / "landing").mkdir()
+    (root / "landing" / "_misnamed.txt").write_text("\n".join([HEADER, line("T2")]))
     warehouse = Warehouse(spark, str(root / "warehouse"))
     for number, (day, (payloads, settled)) in enumerate(DAYS.items()):
         drop_file(root / "topic", messages(payloads, 10 * number), schemas.without(schemas.MESSAGES, "fetched_at"))
@@ -38,7 +39,7 @@ def start(command: str, warehouse: Warehouse, *arguments) -> None:
 def test_scheduled_runs_record_their_metrics_and_a_backfill_finds_the_same(deployment):
     columns = ["run_id", "txn_bronze_count", "txn_silver_reject_count", "settlement_rescued_count", "gold_count"]
     columns += ["gold_discrep_unsettled_success_count", "discrepancy_rate"]
-    expected = [("2024-01-30", 4, 1, 1, 2, 1, 0.5), ("2024-02-02", 1, 0, 1, 4, 1, 0.25)]
+    expected = [("2024-01-30", 4, 1, 1, 2, 1, 0.5), ("2024-02-02", 1, 0, 1, 4, 1, 0.5)]
     assert sorted(deployment.run_metrics.read().select(columns).collect()) == expected
     start("backfill", deployment)
     assert sorted(deployment.run_metrics.read().select(columns).collect()) == expected
@@ -63,6 +64,8 @@ def test_the_other_jobs_fill_tables_that_sql_can_read(spark, deployment, tmp_pat
         "confirmed_payments": 2,
         "undecided_rows": 1,
         "reconciled_incremental": 4,
+        "reconcilable_transactions": 4,
+        "batch_progress": 14,
     }
     counts = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in tables)
     start("sql", deployment, counts, "--output", tmp_path / "counts")
@@ -80,7 +83,7 @@ def test_a_report_reads_the_stored_gold_table(spark, deployment, tmp_path):
     [
         ("offset_gaps", 1),
         ("payload_field_drift", 12),
-        ("unsettled_causes", 2),
+        ("progress_row_counts", 14),
         ("rematch_orphans", 0),
         ("bank_scorecard", 3),
         ("rescued_value_shapes", 1),
@@ -93,6 +96,17 @@ def test_reports_run_on_every_stored_layer(spark, deployment, name, row_count):
     assert named_queries()[name](spark, deployment.root.path).count() == row_count
 
 
+def test_a_line_in_a_file_that_was_not_loaded_explains_an_unsettled_payment(spark, deployment):
+    causes = named_queries()["unsettled_causes"](spark, deployment.root.path)
+    assert mapping(causes, "txn_id", "cause") == {"T2": "skipped_file", "T5": "no_line"}
+
+
+def test_a_job_enters_its_tables_in_the_catalog_on_request(spark, deployment):
+    start("backfill", deployment, "--database", "deployed")
+    assert spark.newSession().sql("SELECT count(*) FROM deployed.reconciled WHERE flag = 1").first()[0] == 2
+    spark.sql("DROP DATABASE deployed CASCADE")
+
+
 def test_silver_can_be_published_and_exported(spark, deployment, tmp_path):
     start("publish", deployment, "--to", tmp_path / "topic")
     start("export", deployment, "--to", tmp_path / "files")

@@ -2,8 +2,14 @@
 
 import pytest
 
+from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
+from settlewatch.plans.flows import Flows
 from settlewatch.queries.catalogue import named_queries
 from settlewatch.queries.period import Period
+from settlewatch.run import Run
+from settlewatch.sources.warehouse import Warehouse
+from settlewatch.streaming.first_rows import FirstRows
+from tests.helpers import NOON, column, line, parsed, payload
 
 
 @pytest.fixture
@@ -22,6 +28,28 @@ def test_reconciling_from_raw_input_shuffles_each_feed_once_after_thinning_its_r
     assert all("WindowGroupLimit" in step and "Partial" in step for step in before_shuffles)
 
 
+def test_stored_history_is_joined_without_a_shuffle(spark, warehouse, sources, plan_of):
+    run = Run.at("run", NOON)
+    for name in ("T1", "T2"):
+        sources.deliver([payload(name)], [line(name)])
+        Flows(warehouse, run).clean(TRANSACTIONS, sources.parsed_stream())
+        Flows(warehouse, run).clean(SETTLEMENTS, sources.typed_stream())
+        FirstRows(warehouse, TRANSACTIONS).update(sources.parsed_stream(), run)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "21")
+    reopened = Warehouse(session, warehouse.root.path)
+    gold = Flows(reopened, run).reconciled()
+    assert "Exchange" not in plan_of(gold)
+    assert column(gold, "reconciliation") == ["RECONCILED"] * 2
+
+    unseen = FirstRows(reopened, TRANSACTIONS).unseen(parsed(session, payload("T2"), payload("T3")))
+    assert "Bucketed: true" in plan_of(unseen)
+    assert not any("Exchange" in step for step in plan_of(unseen).splitlines() if not step.lstrip().startswith(":"))
+    assert column(unseen, "txn_id") == ["T3"]
+
+
 def test_validation_does_not_copy_the_parsers_into_its_filters(spark, data_dir, plan_of):
     filters = [step for step in plan_of(Period(spark, data_dir).reconciled()).splitlines() if "- Filter" in step]
     assert filters
