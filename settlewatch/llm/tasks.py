@@ -92,7 +92,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         shared = scratch_folder(spark) / f"{package.name}{unused_name()}.zip"
         shared.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(shared.path)
+        spark.sparkContext.addPyFile(shared.qualified().path)
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
