@@ -18,6 +18,7 @@ from settlewatch.queries.period import CUTS, LINES, MESSAGES, Period, numbered_r
 from settlewatch.reports.outcomes import totals_by_outcome
 from settlewatch.run import Run
 from settlewatch.sources.catalog import RECONCILABLE_VIEW, publish
+from settlewatch.sources.scratch import stage
 
 _PUBLISHED_NAMES = (*FLOWS, "run_metrics", "baseline_statistics", "scored_metrics", RECONCILABLE_VIEW)
 
@@ -45,10 +46,11 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, totals = period.warehouse, []
     for run, sources in period.replay([MESSAGES, LINES]):
         refresh(warehouse, run, *sources)
-        totals.append(table_totals(warehouse))
+        # Computed now, because within one plan Spark takes all scans of a folder to be the same.
+        totals.append(stage(table_totals(warehouse)))
         if run.clock == CUTS[-1]:
             warehouse = rebuild(warehouse, Run.at("rebuild", run.clock))
-            totals.append(table_totals(warehouse))
+            totals.append(stage(table_totals(warehouse)))
     return _numbered("stage_no", totals)
 
 

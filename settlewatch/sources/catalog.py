@@ -53,7 +53,8 @@ def _reconcilable_rows(warehouse: Warehouse) -> str:
 
 def _current_rows(table: AppendTable | SnapshotTable) -> str:
     if folder := table.current_folder():
-        return f"SELECT {', '.join(table.schema.names)} FROM parquet.{_quoted(folder.qualified().path)}"
+        columns = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        return f"SELECT {', '.join(columns)} FROM parquet.{_quoted(folder.qualified().path)}"
     return f"SELECT inline(CAST(NULL AS array<{table.schema.simpleString()}>))"
 
 

@@ -35,7 +35,7 @@ _SIGNATURES = {
     ".zstd": b"\x28\xb5\x2f\xfd",
 }
 _UPLOAD_NAME = r"/[._]|\._COPYING_$"
-_UNREADABLE_NAME = r"/[._][^/]*$|\._COPYING_$|/.*:"
+_UNREADABLE_NAME = r"/[._][^/]*$|\._COPYING_$|:[^/]*$"
 _LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("ms", "UTC")})
 
 

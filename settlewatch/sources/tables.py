@@ -5,7 +5,7 @@ therefore leaves a table as it was, and nothing that is stored is ever overwritt
 one writer at a time, and needs a file system that renames a folder atomically.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import ClassVar, Self
 from urllib.parse import unquote
 
@@ -194,14 +194,15 @@ class SnapshotTable(Table):
         changes = {run_id: (own[0] - 1 if own[0] else None, own[-1]) for run_id, own in written.items()}
         return {run_id: change for run_id, change in changes.items() if change[0] in (None, *versions)}
 
-    def superseded(self) -> list[str]:
+    def superseded(self, unfinished: Callable[[str], bool] | None = None) -> list[str]:
         """The folders of earlier versions, oldest first, for a retention policy to expire.
 
-        What the last noted writer found is not among them, because that run is measured against it.
+        While the current version's writer is ``unfinished``, the version that it found is held back.
         """
         versions = self._versions()
-        needed = [found or 0 for found, left in self.changes_by_run().values() if left == versions[-1]]
-        return [self._folder(version).path for version in versions if version < min([*needed, versions[-1]])]
+        changes = self.changes_by_run().items() if unfinished else ()
+        held = [found or 0 for run_id, (found, left) in changes if left == versions[-1] and unfinished(run_id)]
+        return [self._folder(version).path for version in versions if version < min([*held, versions[-1]])]
 
     def _versions(self) -> list[int]:
         return sorted(map(int, self.location.names(self._PREFIX)))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlewatch import schemas
@@ -140,9 +141,16 @@ class Warehouse:
         (self.root / f"{_ADOPTED_PREFIX}{self.generation}").make_folder()
 
     def superseded(self) -> list[str]:
-        """The folders of earlier generations and of replaced table versions, for a retention policy to expire."""
+        """The folders of earlier generations and of replaced table versions, for a retention policy to expire.
+
+        The gold that the last run replaced is not among them until that run has been measured against it.
+        """
+
+        def unmeasured(run_id: str) -> bool:
+            return self.run_metrics.read().where(F.col("run_id") == run_id).isEmpty()
+
         snapshots = [table for table in self.discover().values() if isinstance(table, SnapshotTable)]
-        versions = [folder for table in snapshots for folder in table.superseded()]
+        versions = [folder for table in snapshots for folder in table.superseded(unmeasured)]
         earlier = filter(self._is_of_earlier_generation, sorted(self.root.names())) if self.generation else ()
         return [*[(self.root / name).path for name in earlier], *versions]
 

@@ -15,13 +15,14 @@ from tests.helpers import Sources, write_recording
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone far from UTC and with clock changes, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -62,12 +62,13 @@ def test_a_snapshot_can_be_rebuilt_from_itself_and_keeps_what_it_replaced(spark,
     assert table.superseded() == [f"{table.location.path}/version=0"]
 
 
-def test_what_the_last_run_found_is_kept_however_often_that_run_is_retried(spark, warehouse):
+def test_what_an_unfinished_run_found_is_kept_however_often_that_run_is_retried(spark, warehouse):
     table = warehouse.snapshot_table("numbers", NUMBERS)
     for run_id in ("first", "second", "a=b/c", "a=b/c"):
         table.replace(spark.range(1), run_id=run_id)
     assert table.changes_by_run() == {"first": (None, 0), "second": (0, 1), "a=b/c": (1, 3)}
-    assert table.superseded() == [f"{table.location.path}/version=0"]
+    assert table.superseded(unfinished=lambda run_id: True) == [f"{table.location.path}/version=0"]
+    assert len(table.superseded()) == 3
 
 
 def test_sql_sees_the_tables_that_other_jobs_stored(spark, warehouse):
