@@ -17,9 +17,8 @@ from settlewatch.sources.scratch import stage
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
-# What a text may hold per byte and still teach the model what prose is like.
-_PROSE_SYMBOLS = 0.01
-_PROSE_CAPITALS = 0.1
+# The share of a text's bytes that may be of each kind, if it is to teach the model what prose is like.
+_PROSE_SHARES = {SYMBOLS: 0.01, string.ascii_uppercase.encode(): 0.1, string.digits.encode(): 0.1}
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -29,15 +28,17 @@ class Limits:
     """When a document is rejected.
 
     A language's band lies around its median cross-entropy. It reaches ``band_spreads`` interquartile
-    ranges to either side, and at least a factor of ``min_band_ratio`` in perplexity. Every text may
-    stray ``spare_bits`` in all beyond the band, so that one address or key does not condemn a short one.
+    ranges to either side, and at least the two ratios in perplexity. The upper one is the larger,
+    to leave room for quotations from other languages. Every text may stray ``spare_bits`` in all
+    beyond the band, so that one address or key does not condemn a short one.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 3
     band_spreads: float = 4.0
-    min_band_ratio: float = 2.0
+    ratio_below: float = 2.0
+    ratio_above: float = 3.0
     spare_bits: float = 400.0
 
 
@@ -59,17 +60,17 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits(), model: DataFrame |
     from all different texts of each ``lang``, so copies do not shift them; null is a language of its own.
 
     ``model`` is from ``kneser_ney.estimate``. By default it learns from the corpus itself, from every
-    text that is not full of symbols or capitals: a model that had learned junk would find junk likely.
+    text that ``prose_only`` lets through: a model that had learned junk would find junk likely.
     It does learn prose that has the wrong ``lang``; only a model of trusted texts rejects that.
     """
     model = kneser_ney.estimate(docs, limits.order, prose_only) if model is None else model
     scores = stage(kneser_ney.cross_entropies(docs, model))
-    reach = F.col("reach") + limits.spare_bits / F.col("symbols")
+    slack = limits.spare_bits / F.col("symbols")
     perplexities = attach(scores, F.col("key.group"), _bands(scores, limits), F.col("key")).select(
         "key",
         F.pow(2, F.col("entropy")).alias("perplexity"),
-        F.pow(2, F.col("median") - reach).alias("min_perplexity"),
-        F.pow(2, F.col("median") + reach).alias("max_perplexity"),
+        F.pow(2, F.col("lower") - slack).alias("min_perplexity"),
+        F.pow(2, F.col("upper") + slack).alias("max_perplexity"),
     )
     judged = attach(with_measures(docs), kneser_ney.text_key(), perplexities, F.col("doc_id"))
     words = F.col("n_words")
@@ -84,18 +85,20 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), model: DataFrame | Non
 
 
 def prose_only(texts: pa.Array) -> pa.Array:
-    """The texts that are not full of symbols or capitals."""
+    """The texts that are not full of symbols, capitals or digits."""
     size = pc.binary_length(texts).to_numpy()
-    capitals = _count_bytes(texts, string.ascii_uppercase.encode())
-    return texts.filter((_count_bytes(texts, SYMBOLS) <= _PROSE_SYMBOLS * size) & (capitals <= _PROSE_CAPITALS * size))
+    within = [_count_bytes(texts, kind) <= share * size for kind, share in _PROSE_SHARES.items()]
+    return texts.filter(np.all(within, axis=0))
 
 
 def _bands(scores: DataFrame, limits: Limits) -> DataFrame:
     # Rounding bounds the values that an exact percentile has to hold.
     quartiles = F.percentile(F.round("entropy", 3), [0.25, 0.5, 0.75])
-    reach = F.greatest(limits.band_spreads * (quartiles[2] - quartiles[0]), F.log2(F.lit(limits.min_band_ratio)))
-    by_language = scores.groupBy(F.col("key.group").alias("group"))
-    return by_language.agg(quartiles[1].alias("median"), reach.alias("reach")).withColumnRenamed("group", "key")
+    spread = limits.band_spreads * (quartiles[2] - quartiles[0])
+    lower = quartiles[1] - F.greatest(spread, F.log2(F.lit(limits.ratio_below)))
+    upper = quartiles[1] + F.greatest(spread, F.log2(F.lit(limits.ratio_above)))
+    by_language = scores.selectExpr("key.group AS key", "entropy").groupBy("key")
+    return by_language.agg(lower.alias("lower"), upper.alias("upper"))
 
 
 def _measures(texts: pa.Array) -> list[np.ndarray]:

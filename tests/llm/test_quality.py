@@ -77,7 +77,7 @@ def test_entropies_equal_the_textbook_recursion_however_the_model_is_sharded(spa
 
 
 def test_only_prose_teaches_the_default_model():
-    texts = [prose("north", 30, 0), prose("north", 30, 0).upper(), "a | b | c", ""]
+    texts = [prose("north", 30, 0), prose("north", 30, 0).upper(), "a | b | c", "pi is 3.14159", ""]
     assert quality.prose_only(pa.array(texts)).to_pylist() == [texts[0], ""]
 
 
