@@ -97,9 +97,10 @@ class Monitor:
         return found.withColumn("origin_layer", F.lit(summary and summary.origin_layer).cast("string"))
 
     def _measure_own_runs(self, schedule: DataFrame, only: str | None = None) -> None:
-        lines = self.warehouse.settlements_bronze.read_stamped().withColumnRenamed("load_run_id", "run_id")
-        lines = lines if only is None else lines.where(F.col("run_id") == only)
-        rescued = lines.groupBy("run_id").agg(F.count("rescued_columns").alias("settlement_rescued_count"))
+        bronze = self.warehouse.settlements_bronze
+        lines = bronze.read_stamped() if only is None else bronze.read(only).withColumn("load_run_id", F.lit(only))
+        by_run = lines.groupBy(F.col("load_run_id").alias("run_id"))
+        rescued = by_run.agg(F.count("rescued_columns").alias("settlement_rescued_count"))
 
         gold = self.warehouse.reconciled
         changes = {run_id: change for run_id, change in gold.changes_by_run().items() if only in (None, run_id)}

@@ -103,11 +103,11 @@ class AppendTable(Table):
         return [load / f"{_RUN_PREFIX}{run}" for load in loads for run in load.names(_RUN_PREFIX)]
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """All rows, or those that one run appended."""
-        rows = self.read_stamped()
-        if run_id is not None:
-            rows = rows.where(F.col("load_run_id") == run_id)
-        return rows.drop(*_STAMP.names)
+        """All rows, or those that one run appended. The files of other runs are then not listed."""
+        if run_id is None:
+            return self.read_stamped().drop(*_STAMP.names)
+        stamp = f"{_RUN_PREFIX}{path_segment(run_id)}"
+        return self.read_load(*[load_id for load_id in self.load_ids() if (self._folder(load_id) / stamp).exists()])
 
     def read_load(self, *load_ids: int | str) -> DataFrame:
         """The rows of some stored loads. The rest of the table is not even listed."""
