@@ -4,10 +4,11 @@ A reader takes the name of the column that holds the text.
 """
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import DataType, MapType
 
 from settlewatch.schemas import MONEY, STRING, struct_of
 
@@ -70,38 +71,44 @@ def parse_timestamp(column: str) -> Column:
     return F.when(moment.between(F.expr(_FIRST_MOMENT), F.expr(_LAST_MOMENT)), moment)
 
 
-def parse_json(column: str | Column, schema: StructType | MapType) -> Column:
-    """The value of text that is exactly one well-formed JSON object of the given shape.
+def parse_json(column: str | Column, schema: DataType) -> Column:
+    """The value of text that is exactly one well-formed JSON document of the given shape.
 
     ``from_json`` alone ignores whatever follows the first value. Here the text is read as the first
-    of two array items. The second is a seal, which text that breaks out of its place cannot supply.
+    of two entries of a map. The second is a seal, which text that breaks out of its place cannot supply.
     """
-    is_struct = isinstance(schema, StructType)
-    sealable = struct_of(schema, **{_SEAL: STRING}) if is_struct else schema
     framed = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":"1"}}]}}')),
-        struct_of(**{_SEAL: ArrayType(sealable)}, unreadable=STRING),
+        F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), column, F.lit(f',"{_SEAL}":null}}}}')),
+        struct_of(**{_SEAL: MapType(STRING, schema)}, unreadable=STRING),
         _STRICT_JSON,
     )
-    items = framed[_SEAL]
-    intact = framed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-    return F.when(intact, F.get(F.transform(items, lambda item: item.dropFields(_SEAL)) if is_struct else items, 0))
+    entries = framed[_SEAL]
+    return F.when(framed["unreadable"].isNull() & (F.map_keys(entries) == F.lit(["text", _SEAL])), entries["text"])
 
 
-def protect_numbers(column: str) -> Column:
-    """JSON text with each number as a marked string, which the parser does not pass through a double."""
-    return F.regexp_replace(column, _UP_TO_NUMBER + _JSON_NUMBER, f'$1"{_SEAL}$2"')
-
-
-def restore_numbers(column: str) -> Column:
-    """A value that was parsed from :func:`protect_numbers`, with the numbers as they were written."""
+def may_be_respelled(column: str) -> Column:
+    """Whether a value that :func:`parse_json` gave as text may be, or hold, a number that went through a double."""
     return F.expr(
-        f"""CASE WHEN startswith({column}, '{_SEAL}') THEN substr({column}, {len(_SEAL) + 1})
-                 WHEN contains({column}, '{_SEAL}') THEN regexp_replace({column}, '"{_SEAL}([^"]*)"', '$1')
-                 ELSE {column} END"""
+        f"""{column} < ':' AND (contains({column}, '.') OR contains({column}, 'Infinity') OR {column} = '0')
+            OR startswith({column}, '[') OR startswith({column}, '{{')"""
     )
 
 
+def parse_json_verbatim(column: str, names: Sequence[str]) -> Column:
+    """A struct of some fields of a JSON object as text, with numbers as they were written. Slow.
+
+    Each number crosses the parser as a marked string.
+    """
+
+    def unmarked(text: Column) -> Column:
+        return F.regexp_replace(text, f'\\A{_SEAL}|"{_SEAL}([^"]*)"', "$1")
+
+    marked = F.regexp_replace(column, _UP_TO_NUMBER + _JSON_NUMBER, f'$1"{_SEAL}$2"')
+    # Arrays of one item name each intermediate value, so that it is computed once.
+    parsed = F.transform(F.array(marked), lambda text: parse_json(text, struct_of(**dict.fromkeys(names, STRING))))
+    return F.transform(parsed, lambda fields: F.struct([unmarked(fields[name]).alias(name) for name in names]))[0]
+
+
 def split_csv(column: str) -> Column:
     """The fields of one RFC 4180 line, still quoted, so that their number can be checked."""
     honouring_quotes = f"regexp_extract_all({column} || ',', r'{_CSV_FIELD}')"

@@ -1,6 +1,8 @@
 """From raw messages and lines to typed rows. All of it works on batches and on streams."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,12 @@ from settlewatch import schemas
 from settlewatch.functions.labels import names_where
 from settlewatch.functions.parsing import (
     csv_field,
+    may_be_respelled,
     parse_amount,
     parse_date,
     parse_json,
+    parse_json_verbatim,
     parse_timestamp,
-    protect_numbers,
-    restore_numbers,
     split_csv,
 )
 from settlewatch.functions.times import shift, utc_date, utc_hour
@@ -51,12 +53,7 @@ def parse_payloads(bronze: DataFrame, late_after: timedelta = LATE_AFTER) -> Dat
     ``late_flag`` marks messages that reached the broker more than ``late_after`` after the payment
     began. It is information only and drops nothing.
     """
-    payloads = bronze.withColumn("payload", parse_json(protect_numbers("msg_value"), _PAYLOAD_AS_TEXT))
-    texts = with_computed_once(
-        payloads.selectExpr("inline_outer(array(payload))", "*"),
-        {name: restore_numbers(name) for name in schemas.PAYLOAD.names},
-    )
-    typed = with_computed_once(texts, {name: read(name) for name, read in _PAYLOAD_READERS.items()})
+    typed = with_computed_once(_payload_texts(bronze), {name: read(name) for name, read in _PAYLOAD_READERS.items()})
     initiated = F.col("initiated_timestamp")
     return typed.withColumns(
         {
@@ -106,3 +103,17 @@ def parse_settlement_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame
             "ingested_time": F.col("fetched_at"),
         }
     ).selectExpr(*schemas.SETTLEMENTS_BRONZE.names)
+
+
+def _payload_texts(bronze: DataFrame) -> DataFrame:
+    """Add each payload field as the text that was sent.
+
+    Spark passes bare numbers through a double, so the few payloads in which that may matter are parsed
+    again, verbatim. An amount that comes out with two decimals is safe, being far from any half cent.
+    """
+    doubts = [may_be_respelled(f"quick.{name}") for name in schemas.PAYLOAD.names if name not in _PAYLOAD_READERS]
+    long_amount = F.expr("instr(quick.amount, '.') BETWEEN 1 AND length(quick.amount) - 3")
+    doubtful = reduce(or_, doubts, F.isnull("quick") | long_amount)
+    payload = F.when(doubtful, parse_json_verbatim("msg_value", schemas.PAYLOAD.names)).otherwise(F.col("quick"))
+    payloads = bronze.withColumn("quick", parse_json("msg_value", _PAYLOAD_AS_TEXT)).withColumn("payload", payload)
+    return payloads.selectExpr("inline_outer(array(payload))", "*")

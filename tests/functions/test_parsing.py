@@ -92,7 +92,7 @@ def test_json_must_be_exactly_one_object(spark):
         '{"A": "x"}': {"a": None},
     }
     broken = ["", "null", "7", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"}}', '{"a": "x"} y', "{},{}", "{'a': 'x'}", None]
-    breaking_out = ['{"a": "x"},null]} garbage', '{"a": "x"},{}]}', '{"a": "x"},{}],"other":[{}']
+    breaking_out = ['{"a": "x"},null]} garbage', '{},"b":null}} garbage', '{},"text":{}', '{}},"b":{"text":{}']
     cases = readable | dict.fromkeys(broken + breaking_out)
     assert read_all(spark, lambda text: parse_json(text, struct_of(a=STRING)), cases) == cases
 

@@ -61,6 +61,8 @@ def test_headers_blank_lines_and_other_files_are_skipped(spark):
 def test_bare_numbers_keep_the_text_that_was_sent(spark):
     kept = ["123456789012.0", "1.50", "1.5", "-0", "1E+400", "9" * 2000, '[0.10,{"a \\" 1,":2e0}]']
     malformed = ['{"rrn": 01.5}', '{"rrn": 1.}', '{1.5: 2, "rrn": 1}', '{"rrn": 1 2}']
-    payloads = [f'{{"txn_id": "1.0, \\\\", "rrn" : {text} , "amount":99999.994999999999999}}' for text in kept]
+    payloads = [f'{{"txn_id": "1.0, \\\\", "rrn" : {text} , "amount": 99999.99}}' for text in kept]
+    payloads.append('{"txn_id": "1.0, \\\\", "amount": 99999.994999999999999}')
     found = parsed(spark, *payloads, *malformed).sort("msg_offset").select("txn_id", "rrn", "amount").collect()
-    assert found == [("1.0, \\", text, Decimal("99999.99")) for text in kept] + [(None, None, None)] * len(malformed)
+    assert found[: len(payloads)] == [("1.0, \\", text, Decimal("99999.99")) for text in [*kept, None]]
+    assert found[len(payloads) :] == [(None, None, None)] * len(malformed)
