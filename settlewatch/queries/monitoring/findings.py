@@ -22,7 +22,7 @@ def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all runs, then list and summarize what is unusual about the newest."""
-    return _scored_history(spark, data_dir).report_latest().drop("origin_layer")
+    return _scored_history(spark, data_dir).report().drop("origin_layer")
 
 
 def run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
