@@ -55,7 +55,9 @@ def build_index(
             }
         )
 
-    return stage(rows.withColumn("shard", _dealt(shards)).groupBy("length", "shard").applyInArrow(build, _NODES))
+    # A shard is few bytes but much work, so each gets a task of its own.
+    dealt = rows.withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
+    return stage(dealt.groupBy("length", "shard").applyInArrow(build, _NODES))
 
 
 def search(
