@@ -63,7 +63,9 @@ def drop_near_duplicates(
     _, firsts, roots = _linked(docs, shingle_words, max_distance)
     leaders = firsts.select("node").join(roots, "node", "left_anti")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64(F.col("original").cast("string"))))
-    rows = boxed(docs, "doc_id", "text").select("original", _node().alias("node"))
+    # With exactly the stored type, the join needs no cast, and so reuses the window's shuffle of the texts.
+    node = _node().cast(leaders.schema["node"].dataType)
+    rows = boxed(docs, "doc_id", "text").select("original", node.alias("node"))
     return unboxed(rows.withColumn("place", place).where("place = 1").join(leaders, "node"))
 
 
