@@ -8,11 +8,11 @@ sorted by hash, and the shards' sums add up to the exact score.
 
 import math
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def estimate(docs: DataFrame, order: int, select: Callable[[pa.Array], pa.Array]
 
     It learns from every text, or from all those that ``select`` returns.
     """
-    counts = stage(_with_continuations(stage(count_ngrams(docs, _language(), order, select)), order))
+    counts = stage(_with_continuations(stage(count_ngrams(docs, language_key(), order, select)), order))
     context = Window.partitionBy("group", "n", F.shiftright("gram", 8))
     total = F.sum("count").over(context)
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
@@ -63,36 +63,50 @@ def estimate(docs: DataFrame, order: int, select: Callable[[pa.Array], pa.Array]
     return stage(grams.unionByName(contexts.agg(F.log2(F.max("backoff")).alias("weight"))))
 
 
+def language_key() -> Column:
+    """The model's ``group`` for a row's ``lang``."""
+    return F.xxhash64(F.col("lang").cast("string"))
+
+
 def text_key() -> Column:
     """What the result of ``cross_entropies`` is keyed by: a row's language and a digest of its text."""
-    return F.struct(_language().alias("group"), digest("text").alias("digest"))
+    return F.struct(language_key().alias("group"), digest("text").alias("digest"))
+
+
+def shard_count(model: DataFrame, shard_entries: int = SHARD_ENTRIES) -> int:
+    """Into how many shards the model must be cut for each to be broadcast."""
+    return max(math.ceil(model.count() / shard_entries), 1)
+
+
+def shard_scorer(model: DataFrame, number: int = 0, of: int = 1) -> Callable[[pa.Array, pa.Array], list[np.ndarray]]:
+    """Broadcast one shard. Returns a function from texts and their ``language_key`` to its part of their entropy."""
+    table = model.where(F.pmod(F.xxhash64("group", "entry"), F.lit(of)) == number).toArrow()
+    entries = table["entry"].to_numpy()
+    hashes, order = _hashes(table["group"].to_numpy(), entries), int(entries.max(initial=0)) // (2 * _TAG)
+    by_hash = np.argsort(hashes)
+    shard = model.sparkSession.sparkContext.broadcast((hashes[by_hash], table["weight"].to_numpy()[by_hash]))
+
+    def score(texts: pa.Array, groups: pa.Array) -> list[np.ndarray]:
+        symbols = pc.binary_length(texts).to_numpy() + 1
+        return [_UNIFORM_BITS / of - _gains(*shard.value, order, texts, groups.to_numpy()) / symbols]
+
+    return score
 
 
 def cross_entropies(docs: DataFrame, model: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
-    """``key``, ``symbols`` and ``entropy`` for each different pair of ``lang`` and ``text``.
+    """``key`` and ``entropy`` for each different pair of ``lang`` and ``text``. The texts are read once per shard.
 
-    The symbols are the text's bytes and its end, and the entropy is in bits per symbol. A null text is
-    empty. A language that the model lacks costs 8 bits a symbol. The texts are read once per shard.
+    The entropy is in bits per symbol, and the symbols are the text's bytes and its end. A null text
+    is empty. A language that the model lacks costs 8 bits a symbol.
     """
-    entries, top = model.agg(F.count("*"), F.max("entry")).first()
-    shards, order = max(math.ceil(entries / shard_entries), 1), (top or 0) // (2 * _TAG)
-    texts = docs.select(text_key().alias("key"), whole_text().alias("text"))
-    parts = []
+    shards, parts = shard_count(model, shard_entries), []
     for number in range(shards):
-        table = model.where(F.pmod(F.xxhash64("group", "entry"), F.lit(shards)) == number).toArrow()
-        hashes = _hashes(table["group"].to_numpy(), table["entry"].to_numpy())
-        by_hash = np.argsort(hashes)
-        shard = docs.sparkSession.sparkContext.broadcast((hashes[by_hash], table["weight"].to_numpy()[by_hash]))
-        gains = with_computed(texts, "gain double", partial(_gains, shard, order), F.col("text"), F.col("key.group"))
-        per_text = gains.groupBy("key", (F.octet_length("text") + 1).alias("symbols"))
-        parts.append(stage(per_text.agg(F.max("gain").alias("gain"))))
-        shard.unpersist()
-    summed = reduce(DataFrame.union, parts).groupBy("key", "symbols")
-    return summed.agg((_UNIFORM_BITS - F.sum("gain") / F.col("symbols")).alias("entropy"))
-
-
-def _language() -> Column:
-    return F.xxhash64(F.col("lang").cast("string"))
+        scorer = shard_scorer(model, number, shards)
+        scored = with_computed(docs.select("text", "lang"), "entropy double", scorer, whole_text(), language_key())
+        parts.append(stage(scored.groupBy(text_key().alias("key")).agg(F.max("entropy").alias("entropy"))))
+    if shards == 1:
+        return parts[0]
+    return stage(reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("entropy").alias("entropy")))
 
 
 def _with_continuations(counts: DataFrame, order: int) -> DataFrame:
@@ -118,11 +132,10 @@ def _hashes(groups: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return scramble(entries).view(np.int64) ^ groups
 
 
-def _gains(shard: Broadcast, order: int, texts: pa.Array, groups: pa.Array) -> list[np.ndarray]:
+def _gains(hashes: np.ndarray, weights: np.ndarray, order: int, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
     """For each text, the bits that the entries of one shard save over the uniform guess."""
-    hashes, weights = shard.value
-    gains, groups = np.zeros(len(texts)), groups.to_numpy()
-    for group in np.unique(groups) if len(hashes) else ():
+    gains = np.zeros(len(texts))
+    for group in np.unique(groups):
         grams, offsets = byte_ngrams(texts.filter(groups == group), order)
         different, index = distinct(grams)
         gain = np.zeros(len(different))
@@ -133,4 +146,4 @@ def _gains(shard: Broadcast, order: int, texts: pa.Array, groups: pa.Array) -> l
                 at = np.searchsorted(hashes[:-1], wanted)
                 gain += np.where(hashes[at] == wanted, weights[at], 0)
         gains[groups == group] = row_sums(gain[index], offsets)
-    return [gains]
+    return gains

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from settlewatch.llm import arrays, kneser_ney
 from settlewatch.llm.joins import attach, boxed, unboxed
-from settlewatch.llm.tasks import whole_text, with_computed
-from settlewatch.sources.scratch import stage
+from settlewatch.llm.tasks import unused_name, whole_text, with_computed
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -52,7 +51,12 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return with_computed(docs, _MEASURES, _measures, whole_text())
 
 
-def with_verdicts(docs: DataFrame, limits: Limits = Limits(), model: DataFrame | None = None) -> DataFrame:
+def with_verdicts(
+    docs: DataFrame,
+    limits: Limits = Limits(),
+    model: DataFrame | None = None,
+    shard_entries: int = kneser_ney.SHARD_ENTRIES,
+) -> DataFrame:
     """Add the measures, ``perplexity`` per byte with its two bounds, ``base_failed`` and ``kept``.
 
     A document fails the base rules if it is too short or too repetitive, as a null or empty text is.
@@ -64,15 +68,25 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits(), model: DataFrame |
     It does learn prose that has the wrong ``lang``; only a model of trusted texts rejects that.
     """
     model = kneser_ney.estimate(docs, limits.order, prose_only) if model is None else model
-    scores = stage(kneser_ney.cross_entropies(docs, model))
-    slack = limits.spare_bits / F.col("symbols")
-    perplexities = attach(scores, F.col("key.group"), _bands(scores, limits), F.col("key")).select(
-        "key",
-        F.pow(2, F.col("entropy")).alias("perplexity"),
-        F.pow(2, F.col("lower") - slack).alias("min_perplexity"),
-        F.pow(2, F.col("upper") + slack).alias("max_perplexity"),
-    )
-    judged = attach(with_measures(docs), kneser_ney.text_key(), perplexities, F.col("doc_id"))
+    scores, language = kneser_ney.cross_entropies(docs, model, shard_entries), kneser_ney.language_key()
+    entropy, band = unused_name(), unused_name()
+    if kneser_ney.shard_count(model, shard_entries) == 1:
+        # Scoring the texts a second time spares a filter from shuffling them.
+        score, columns = kneser_ney.shard_scorer(model), f"{_MEASURES}, {entropy} double"
+        measured = with_computed(
+            docs, columns, lambda texts, groups: _measures(texts) + score(texts, groups), whole_text(), language
+        )
+    else:
+        measured = attach(with_measures(docs), kneser_ney.text_key(), scores.toDF("key", entropy), F.col("doc_id"))
+
+    slack = limits.spare_bits / (F.octet_length(whole_text()) + 1)
+    perplexities = {
+        "perplexity": F.pow(2, F.col(entropy)),
+        "min_perplexity": F.pow(2, F.col(band)["lower"] - slack),
+        "max_perplexity": F.pow(2, F.col(band)["upper"] + slack),
+    }
+    banded = attach(measured, language, _bands(scores, limits).toDF("key", band), F.col("doc_id"))
+    judged = banded.withColumns(perplexities).drop(entropy, band)
     words = F.col("n_words")
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     in_band = F.expr("perplexity BETWEEN min_perplexity AND max_perplexity")
@@ -98,7 +112,7 @@ def _bands(scores: DataFrame, limits: Limits) -> DataFrame:
     lower = quartiles[1] - F.greatest(spread, F.log2(F.lit(limits.ratio_below)))
     upper = quartiles[1] + F.greatest(spread, F.log2(F.lit(limits.ratio_above)))
     by_language = scores.selectExpr("key.group AS key", "entropy").groupBy("key")
-    return by_language.agg(lower.alias("lower"), upper.alias("upper"))
+    return by_language.agg(F.struct(lower.alias("lower"), upper.alias("upper")))
 
 
 def _measures(texts: pa.Array) -> list[np.ndarray]:

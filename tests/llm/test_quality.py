@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from settlewatch.llm import kneser_ney, quality
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, prose, records, table, words
 
 
@@ -107,3 +107,11 @@ def test_a_model_of_trusted_texts_also_rejects_prose_in_another_language(spark):
     model = kneser_ney.estimate(table(spark, records(own[:10], lang="north")), 3)
     docs = table(spark, records([*own[10:], prose("south", 200, "foreign")], lang="north"))
     assert {row["text"] for row in rows(quality.keep_good(docs, model=model))} == set(own[10:])
+
+
+def test_a_model_too_large_for_one_shard_gives_the_same_verdicts(spark):
+    docs = table(spark, records([None, "LOUD " * 99, *[prose("north", 50, seed) for seed in range(9)]]) * 2)
+    model = kneser_ney.estimate(docs, 2, quality.prose_only)
+    whole, sharded = (quality.with_verdicts(docs, model=model, shard_entries=size) for size in (10_000, 100))
+    assert kneser_ney.shard_count(model, 100) > 1
+    assert_same_rows(sharded.toArrow(), whole.toArrow())
