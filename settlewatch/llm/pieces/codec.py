@@ -21,7 +21,7 @@ from settlewatch.llm.pieces.transducer import Transducer
 from settlewatch.llm.tasks import whole_text, with_computed
 
 # How many segments a worker remembers, and up to how many bytes.
-_CACHED_SEGMENTS = 1 << 18
+_CACHED_SEGMENTS = 1 << 17
 _CACHED_SEGMENT_BYTES = 32
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")

@@ -18,7 +18,7 @@ from settlewatch.llm.pieces.model import Kind, PieceModel
 # By how much an unknown character is less likely than the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _CACHED_PIECES = 1 << 16
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 17
 
 # The symbols that stand at one edge of a piece in turn, each with the worst rank merged while it does.
 _Edge = list[tuple[str, float]]

@@ -104,6 +104,8 @@ def _chunks(batches: Iterable[list[pa.Array]], chunk_bytes: int) -> Iterator[lis
             rows = int(np.clip(fitting, 1, CHUNK_ROWS))
             yield [column.slice(start, rows) for column in columns]
             start += rows
+    # The worker outlives its task, and would otherwise hold on to the most that it has ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def _byte_offsets(values: pa.Array) -> np.ndarray:
