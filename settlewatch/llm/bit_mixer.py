@@ -9,6 +9,7 @@ Log-odds are signed towards the bit that really comes, so the cost of a bit is `
 """
 
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 
@@ -28,8 +29,8 @@ _MAP_LEVELS = 9
 _TRAINING_BATCH, _TRAINING_RATE = 512, 0.05
 # Within a text, the weights take a step of this size after each block of bytes.
 _BLOCK, _ONLINE_RATE = 128, 0.002
-# How many n-grams pass through the first layer at once, so that they fit the processor's cache.
-_SLICE = 1 << 12
+# How many n-grams pass through the first layer at once, and texts through the second, to fit the processor's cache.
+_SLICE, _TEXTS_AT_ONCE = 1 << 11, 32
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
 _SIGNS = (2 * _BITS - 1) * np.float32(LOGIT_STEP)
@@ -39,6 +40,8 @@ _PREFIXES = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 # first of them, and in the last row, which stands for no guess.
 _REPEAT_INPUTS = np.vstack([3 * (1 - 2 * _BITS) * (_BITS.cumsum(axis=1) == _BITS), np.zeros(8)]).astype(np.float32)
 _NO_GUESS = 256
+_POSITION_BITS = 0xFFFFFFFF << 8
+_ONES = np.ones(8 * _BLOCK, np.float32)
 
 
 @dataclass
@@ -98,7 +101,7 @@ def learn(grams: np.ndarray, counts: np.ndarray, table: np.ndarray) -> Mixer:
 def code_lengths(grams: np.ndarray, offsets: np.ndarray, table: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The bits that each text costs. The text's own predictor takes all but the last byte of an n-gram as context.
 
-    Every text tunes its own second layer, so it never affects another. All texts advance together,
+    Every text tunes its own second layer, so it never affects another. Texts of like length advance together,
     a block at a time.
     """
     different, index = arrays.distinct(grams & (256**GRAM_BYTES - 1))
@@ -114,32 +117,44 @@ def code_lengths(grams: np.ndarray, offsets: np.ndarray, table: np.ndarray, mixe
     index = np.insert(index, filler, len(different)).reshape(-1, _BLOCK)
     misses = np.insert(_repeat_misses(grams, offsets), filler, _NO_GUESS).reshape(-1, _BLOCK)
 
-    first_block, by_length = arrays.offsets_of(blocks), np.argsort(-blocks, kind="stable")
-    bits = 8.0 * (lengths - blocks * _BLOCK)
-    corpus_weight, own_weight = np.ones((len(lengths), 1), np.float32), np.zeros((len(lengths), 1), np.float32)
-    for step, texts in enumerate(np.bincount(arrays.places(first_block)).tolist()):
-        block = first_block[by_length[:texts]] + step
-        corpus = first_layer.take(index[block], axis=0).reshape(texts, -1)
-        own = _REPEAT_INPUTS.take(misses[block], axis=0).reshape(texts, -1)
-        # The inverse of the probability given to each bit.
-        surprise = 1 + np.exp(np.minimum(-corpus_weight[:texts] * corpus - own_weight[:texts] * own, 80))
-        bits[by_length[:texts]] += np.log2(surprise).sum(axis=1)
-        error = 1 - 1 / surprise
-        corpus_weight[:texts, 0] += _ONLINE_RATE * np.vecdot(error, corpus)
-        own_weight[:texts, 0] += _ONLINE_RATE * np.vecdot(error, own)
+    first_block, bits = arrays.offsets_of(blocks), 8.0 * (lengths - blocks * _BLOCK)
+    for texts in np.split(np.argsort(-blocks, kind="stable"), range(_TEXTS_AT_ONCE, len(blocks), _TEXTS_AT_ONCE)):
+        corpus_weight, own_weight = np.ones((len(texts), 1), np.float32), np.zeros((len(texts), 1), np.float32)
+        starts, costs = first_block[texts], np.zeros(len(texts))
+        for step, count in enumerate(np.bincount(arrays.places(arrays.offsets_of(blocks[texts]))).tolist()):
+            block = starts[:count] + step
+            corpus = first_layer.take(index[block], axis=0).reshape(count, -1)
+            own = _REPEAT_INPUTS.take(misses[block], axis=0).reshape(count, -1)
+            costs[:count] += _mix_and_learn(corpus, own, corpus_weight[:count], own_weight[:count])
+        bits[texts] += costs
     return bits
 
 
+def _mix_and_learn(corpus: np.ndarray, own: np.ndarray, of_corpus: np.ndarray, of_own: np.ndarray) -> np.ndarray:
+    """The cost of one block of each text under the second layer, whose two weights then take their step."""
+    # One array is reused for the log-odds against each bit, its inverse probability, and its error.
+    work = corpus * -of_corpus
+    work -= own * of_own
+    np.exp(np.minimum(work, 80, out=work), out=work)
+    work += 1
+    cost = np.vecdot(np.log2(work), _ONES)
+    np.subtract(1, np.divide(1, work, out=work), out=work)
+    of_corpus[:, 0] += _ONLINE_RATE * np.vecdot(work, corpus)
+    of_own[:, 0] += _ONLINE_RATE * np.vecdot(work, own)
+    return cost
+
+
 def _repeat_misses(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each byte XOR the one that last followed the same hashed context in its text, if any did."""
     misses = np.full(len(grams), _NO_GUESS, np.int16)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    positions = np.arange(np.diff(offsets).max()) << 8
+    for start, end in pairwise(offsets.tolist()):
         own = grams[start:end]
         # Sorted keys of context, position and byte put each use of a context after the one before.
-        keys = np.sort(arrays.buckets(own >> 8, 23) << 40 | np.arange(0, len(own) << 8, 1 << 8) | own & 255)
-        change = keys[1:] ^ keys[:-1]
-        again = change < 1 << 40
-        misses[start:end][keys[1:][again] >> 8 & 0xFFFFFFFF] = change[again] & 255
+        keys = arrays.buckets(own >> 8, 23) << 40 | positions[: len(own)] | own & 255
+        keys.sort()
+        change = (keys[1:] ^ keys[:-1]) & ~_POSITION_BITS
+        misses[start:end][(keys[1:] & _POSITION_BITS) >> 8] = np.minimum(change, _NO_GUESS).astype(np.int16)
     return misses
 
 
