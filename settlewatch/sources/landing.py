@@ -2,13 +2,16 @@
 
 Spark's file sources skip names that begin with ``.`` or ``_``, fail on a colon, and unpack by suffix
 alone. So the files are listed here, and the executors copy the few with such names to safe ones.
+They also test compressed files, so that a damaged one does not hold up the others.
 The files are then read as lines of text and typed later, because Spark's CSV reader cannot say which
 values of a row did not fit.
 """
 
+import logging
 import re
 import shutil
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +26,8 @@ from settlewatch.sources.location import Location, glob_escaped
 from settlewatch.sources.scratch import stage
 from settlewatch.sources.tables import AppendTable, empty_frame
 
+logger = logging.getLogger(__name__)
+
 # The suffixes by which Spark unpacks a file, and how files of those formats begin.
 _SIGNATURES = {
     ".bz2": b"BZh",
@@ -34,6 +39,9 @@ _SIGNATURES = {
     ".zst": b"\x28\xb5\x2f\xfd",
     ".zstd": b"\x28\xb5\x2f\xfd",
 }
+# Arrow's names for those formats that it frames as Hadoop does.
+_CODECS = {".bz2": "bz2", ".gz": "gzip", ".gzip": "gzip", ".zst": "zstd", ".zstd": "zstd"}
+_BLOCK_BYTES = 1 << 16
 _UPLOAD_NAME = r"/[._]|\._COPYING_$"
 _UNREADABLE_NAME = r"/[._][^/]*$|\._COPYING_$|:[^/]*$"
 _LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("ms", "UTC")})
@@ -64,16 +72,20 @@ class LandingFolder:
 
 def register_new_files(files: DataFrame, register: AppendTable, batch_bytes: int, run_id: str) -> None:
     """Append the files that ``register`` lacks, in loads of one Parquet file that name about ``batch_bytes`` each."""
-    new = files.join(register.read(), "file_name", "left_anti").toArrow().sort_by("landed_at")
+    unseen = files.join(register.read(), "file_name", "left_anti")
+    new = readable_files(unseen, register.location / "_copies").sort_by("landed_at")
     sizes = new["size"].to_numpy()
     batches = (sizes.cumsum() - sizes) // batch_bytes
     for load_id, batch in enumerate(sorted(set(batches)), len(register.load_ids())):
         some = files.sparkSession.createDataFrame(new.filter(batches == batch))
-        register.append(with_readable_paths(some, register.location / "_copies").repartition(1), load_id, run_id)
+        register.append(some.repartition(1), load_id, run_id)
+
 
+def readable_files(files: DataFrame, copies: Location) -> pa.Table:
+    """The listing with ``path``, where Spark can read each file: its own, or that of a copy in the folder ``copies``.
 
-def with_readable_paths(files: DataFrame, copies: Location) -> DataFrame:
-    """Add ``path``, where Spark can read each file: its own, or that of a copy in the shared folder ``copies``."""
+    A file that does not unpack to its end is left out with a warning. LZ4 and Snappy are not tested.
+    """
     folder = copies.make_folder().qualified().path
 
     def opened(address: str, method: str) -> pa.NativeFile:
@@ -81,11 +93,29 @@ def with_readable_paths(files: DataFrame, copies: Location) -> DataFrame:
         file_system, root = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
         return getattr(file_system, method)(root.rstrip("/") + path, compression=None)
 
-    def readable(address: str) -> str:
+    def unpacks(address: str, suffix: str) -> bool:
+        with opened(address, "open_input_stream") as packed:
+            try:
+                if suffix == ".deflate":
+                    inflater = zlib.decompressobj()
+                    while not inflater.eof and (block := packed.read(_BLOCK_BYTES)):
+                        inflater.decompress(block)
+                    return inflater.eof
+                if suffix in _CODECS:
+                    unpacked = pa.CompressedInputStream(packed, _CODECS[suffix])
+                    while unpacked.read(_BLOCK_BYTES):
+                        pass
+            except (OSError, zlib.error):
+                return False
+        return True
+
+    def readable(address: str) -> str | None:
         suffix = "." + address.rpartition(".")[2].lower()
         with opened(address, "open_input_stream") as original:
             head = original.read(4)
             packed = head.startswith(_SIGNATURES.get(suffix, ()))
+            if packed and not unpacks(address, suffix):
+                return None
             if packed and address.endswith(suffix) and not re.search(_UNREADABLE_NAME, address):
                 return address
             # Each attempt has a name of its own, so a task that is run again never disturbs a finished copy.
@@ -102,7 +132,10 @@ def with_readable_paths(files: DataFrame, copies: Location) -> DataFrame:
     name = F.col("file_name")
     doubtful = name.rlike(_UNREADABLE_NAME) | F.lower(F.regexp_extract(name, r"\.\w+$", 0)).isin(*_SIGNATURES)
     examined = files.where(doubtful).withColumn("path", readable_paths.asNondeterministic()(name))
-    return files.where(~doubtful).withColumn("path", name).union(examined)
+    listing = files.where(~doubtful).withColumn("path", name).union(examined).toArrow()
+    for damaged in listing["file_name"].filter(listing["path"].is_null()):
+        logger.warning("%s does not unpack, and is left out until it is replaced", damaged)
+    return listing.filter(listing["path"].is_valid())
 
 
 def read_files(files: DataFrame) -> DataFrame:

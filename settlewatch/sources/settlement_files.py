@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from settlewatch import schemas
 from settlewatch.feeds import WIRE_TIME_OPTIONS
 from settlewatch.sources.endpoint import Endpoint
-from settlewatch.sources.landing import LandingFolder, read_files, with_readable_paths
+from settlewatch.sources.landing import LandingFolder, read_files, readable_files
 from settlewatch.sources.location import Location
-from settlewatch.sources.scratch import scratch_folder, stage
+from settlewatch.sources.scratch import scratch_folder
 
 SettlementSource = LandingFolder | Endpoint
 """Real files, or a recording of their lines in the ``SETTLEMENT_LINES`` schema."""
@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, source: SettlementSource, wanted: Column | N
     wanted = F.lit(True) if wanted is None else wanted
     if isinstance(source, Endpoint):
         return source.read(spark, schemas.SETTLEMENT_LINES).where(wanted)
-    return read_files(stage(with_readable_paths(source.files(spark).where(wanted), scratch_folder(spark))))
+    return read_files(spark.createDataFrame(readable_files(source.files(spark).where(wanted), scratch_folder(spark))))
 
 
 def describe(spark: SparkSession, source: SettlementSource) -> str:

@@ -1,13 +1,15 @@
 """Loading real files from a landing folder, and writing files that load again. All content is made up."""
 
+import bz2
 import gzip
 import os
+import zlib
 
 from settlewatch import schemas
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.sources.landing import LandingFolder
-from settlewatch.sources.settlement_files import export_settlements
+from settlewatch.sources.settlement_files import export_settlements, read_lines
 from settlewatch.sources.warehouse import Warehouse
 from tests.helpers import HEADER, NOON, assert_same_rows, column, line, mapping, typed
 
@@ -53,6 +55,26 @@ def test_files_of_any_name_load_once_under_that_name(warehouse, tmp_path):
     assert len(warehouse.settlements_bronze.load_ids()) == 2
 
 
+def test_a_damaged_file_holds_up_no_other_and_loads_once_it_is_replaced(spark, warehouse, tmp_path, caplog):
+    packers = {"a.gz": gzip.compress, "_b.gz": gzip.compress, "c.bz2": bz2.compress, "d.deflate": zlib.compress}
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, pack in packers.items():
+        # Cut off on purpose, like an upload that broke.
+        (folder / name).write_bytes(pack(content(name))[:-20])
+    assert read_lines(spark, LandingFolder(str(folder))).isEmpty()
+    (folder / "good.gz").write_bytes(gzip.compress(content("good")))
+    caplog.clear()
+    load(warehouse, folder, "first", csv_only=False)
+    assert all(f"{name} does not unpack" in caplog.text for name in packers)
+
+    for name, pack in packers.items():
+        (folder / name).write_bytes(pack(content(name)))
+    load(warehouse, folder, "second", csv_only=False)
+    runs = mapping(warehouse.settlements_bronze.read_stamped(), "txn_id", "load_run_id")
+    assert runs == {"good": "first", **dict.fromkeys(packers, "second")}
+
+
 def test_upload_names_are_skipped_on_request(warehouse, tmp_path):
     folder = tmp_path / "_landing"
     folder.mkdir()
