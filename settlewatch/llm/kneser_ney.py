@@ -1,4 +1,4 @@
-"""Interpolated modified Kneser-Ney models over bytes (Chen and Goodman, 1998), one per language.
+"""Interpolated modified Kneser-Ney models over bytes (Chen and Goodman, 1998), one per group of texts.
 
 Spark counts and smooths; nothing is pruned. The model is kept in additive form: the log-probability
 of a byte is that of the uniform guess, plus one weight for each of its contexts and each of its
@@ -7,6 +7,7 @@ sorted by hash, and the shards' sums add up to the exact score.
 """
 
 import math
+import string
 from collections.abc import Callable
 from functools import reduce
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlewatch.llm.arrays import distinct, row_sums, scramble
+from settlewatch.llm.arrays import byte_set, distinct, row_sums, scramble, to_bytes
 from settlewatch.llm.joins import attach, digest
 from settlewatch.llm.ngrams import MAX_ORDER, byte_ngrams, count_ngrams
 from settlewatch.llm.tasks import whole_text, with_computed
@@ -30,14 +31,21 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNIFORM_BITS = 8
 # The byte above an entry's n-gram holds twice its order, plus one for a context.
 _TAG = 256**MAX_ORDER
+# The ASCII letters, and the bytes of all characters beyond ASCII.
+_LETTERS = byte_set(string.ascii_letters.encode() + bytes(range(128, 256)))
+# In a script without spaces, so many bytes of letters count as a word.
+_LONGEST_WORD = 24
 
+SCORES = "entropy double, word_length double"
 
-def estimate(docs: DataFrame, order: int, select: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
-    """The model of each ``lang``, null included, as a stored table of ``group``, ``entry`` and ``weight``.
 
-    It learns from every text, or from all those that ``select`` returns.
+def estimate(docs: DataFrame, order: int, group: Column | None = None) -> DataFrame:
+    """The models of all texts, as a stored table of ``group``, ``entry`` and ``weight``.
+
+    There is one for each ``group``, by default for each ``lang``, null included.
     """
-    counts = stage(_with_continuations(stage(count_ngrams(docs, language_key(), order, select)), order))
+    group = language_key() if group is None else group
+    counts = stage(_with_continuations(stage(count_ngrams(docs, group, order)), order))
     context = Window.partitionBy("group", "n", F.shiftright("gram", 8))
     total = F.sum("count").over(context)
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
@@ -68,6 +76,11 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang").cast("string"))
 
 
+def half_key(other: bool = False) -> Column:
+    """A ``group`` for the half of the corpus that a text falls in, or for the other half. Copies fall in one."""
+    return F.xxhash64((F.xxhash64(whole_text()) < 0) != other)
+
+
 def text_key() -> Column:
     """What the result of ``cross_entropies`` is keyed by: a row's language and a digest of its text."""
     return F.struct(language_key().alias("group"), digest("text").alias("digest"))
@@ -79,7 +92,7 @@ def shard_count(model: DataFrame, shard_entries: int = SHARD_ENTRIES) -> int:
 
 
 def shard_scorer(model: DataFrame, number: int = 0, of: int = 1) -> Callable[[pa.Array, pa.Array], list[np.ndarray]]:
-    """Broadcast one shard. Returns a function from texts and their ``language_key`` to its part of their entropy."""
+    """Broadcast one shard. Returns a function from texts and groups to ``SCORES``, with its part of the entropy."""
     table = model.where(F.pmod(F.xxhash64("group", "entry"), F.lit(of)) == number).toArrow()
     entries = table["entry"].to_numpy()
     hashes, order = _hashes(table["group"].to_numpy(), entries), int(entries.max(initial=0)) // (2 * _TAG)
@@ -88,25 +101,39 @@ def shard_scorer(model: DataFrame, number: int = 0, of: int = 1) -> Callable[[pa
 
     def score(texts: pa.Array, groups: pa.Array) -> list[np.ndarray]:
         symbols = pc.binary_length(texts).to_numpy() + 1
-        return [_UNIFORM_BITS / of - _gains(*shard.value, order, texts, groups.to_numpy()) / symbols]
+        gains = _gains(*shard.value, order, texts, groups.to_numpy())
+        return [_UNIFORM_BITS / of - gains / symbols, symbols / (_word_counts(texts) + 1)]
 
     return score
 
 
-def cross_entropies(docs: DataFrame, model: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
-    """``key`` and ``entropy`` for each different pair of ``lang`` and ``text``. The texts are read once per shard.
+def cross_entropies(
+    docs: DataFrame, model: DataFrame, shard_entries: int = SHARD_ENTRIES, group: Column | None = None
+) -> DataFrame:
+    """``key``, ``entropy`` and ``word_length`` for each different pair of ``lang`` and ``text``.
 
-    The entropy is in bits per symbol, and the symbols are the text's bytes and its end. A null text
-    is empty. A language that the model lacks costs 8 bits a symbol.
+    The entropy is in bits per symbol, and the symbols are the text's bytes and its end. The length is
+    in symbols per word, and the words are its runs of letters and its end. A null text is empty. A
+    group that the model lacks costs 8 bits a symbol. The texts are read once per shard.
     """
-    shards, parts = shard_count(model, shard_entries), []
+    group = language_key() if group is None else group
+    shards, parts, word_length = shard_count(model, shard_entries), [], F.max("word_length").alias("word_length")
     for number in range(shards):
         scorer = shard_scorer(model, number, shards)
-        scored = with_computed(docs.select("text", "lang"), "entropy double", scorer, whole_text(), language_key())
-        parts.append(stage(scored.groupBy(text_key().alias("key")).agg(F.max("entropy").alias("entropy"))))
+        scored = with_computed(docs.select("text", "lang"), SCORES, scorer, whole_text(), group)
+        parts.append(stage(scored.groupBy(text_key().alias("key")).agg(F.max("entropy").alias("entropy"), word_length)))
     if shards == 1:
         return parts[0]
-    return stage(reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("entropy").alias("entropy")))
+    return stage(reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("entropy").alias("entropy"), word_length))
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    data, offsets = to_bytes(texts)
+    letter = _LETTERS[data]
+    after_gap = np.concatenate([[True], ~letter])
+    after_gap[offsets] = True
+    runs, gaps = (np.diff(np.flatnonzero(mask).searchsorted(offsets)) for mask in (letter & after_gap[:-1], ~letter))
+    return np.maximum(runs, (np.diff(offsets) - gaps) / _LONGEST_WORD)
 
 
 def _with_continuations(counts: DataFrame, order: int) -> DataFrame:

@@ -31,16 +31,14 @@ def byte_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 def count_ngrams(
     docs: DataFrame, group: Column, order: int, prepare: Callable[[pa.Array], pa.Array] | None = None
 ) -> DataFrame:
-    """``group``, ``gram`` and ``count`` over all texts. ``prepare`` may first rewrite or select the texts."""
+    """``group``, ``gram`` and ``count`` over all texts. ``prepare`` may first rewrite the texts."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}, not {order}")
 
     def count(texts: pa.Array, groups: pa.Array) -> Iterator[pa.Table]:
         for member in groups.unique():
             own = texts.filter(pc.equal(groups, member))
-            own = prepare(own) if prepare else own
-            if len(own):
-                grams, counts = np.unique(byte_ngrams(own, order)[0], return_counts=True)
-                yield pa.table({"group": pa.repeat(member, len(grams)), "gram": grams, "count": counts})
+            grams, counts = np.unique(byte_ngrams(prepare(own) if prepare else own, order)[0], return_counts=True)
+            yield pa.table({"group": pa.repeat(member, len(grams)), "gram": grams, "count": counts})
 
     return total_counts(docs, "group long, gram long", count, whole_text(), group.cast("long"))

@@ -1,6 +1,5 @@
 """Quality rules: counts of words, symbols and repeats, then perplexity bands per language."""
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +15,6 @@ from settlewatch.llm.tasks import unused_name, whole_text, with_computed
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
-# The share of a text's bytes that may be of each kind, if it is to teach the model what prose is like.
-_PROSE_SHARES = {SYMBOLS: 0.01, string.ascii_uppercase.encode(): 0.1, string.digits.encode(): 0.1}
-
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -26,18 +22,18 @@ _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 class Limits:
     """When a document is rejected.
 
-    A language's band lies around its median cross-entropy. It reaches ``band_spreads`` interquartile
-    ranges to either side, and at least the two ratios in perplexity. The upper one is the larger,
-    to leave room for quotations from other languages. Every text may stray ``spare_bits`` in all
-    beyond the band, so that one address or key does not condemn a short one.
+    A language's band lies around its median cross-entropy per word. Symbols and digits cost bits but
+    are no words, so texts full of them lie above it, even if they are common enough to be learned.
+    The band reaches ``band_spreads`` interquartile ranges to either side, and at least the share
+    ``min_margin`` of the median. Every text may stray ``spare_bits`` in all beyond the band, so that
+    one address or key does not condemn a short one.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 3
     band_spreads: float = 4.0
-    ratio_below: float = 2.0
-    ratio_above: float = 3.0
+    min_margin: float = 0.4
     spare_bits: float = 400.0
 
 
@@ -63,30 +59,33 @@ def with_verdicts(
     It is kept if it passes them and its perplexity lies within the bounds, or on one. The bands come
     from all different texts of each ``lang``, so copies do not shift them; null is a language of its own.
 
-    ``model`` is from ``kneser_ney.estimate``. By default it learns from the corpus itself, from every
-    text that ``prose_only`` lets through: a model that had learned junk would find junk likely.
-    It does learn prose that has the wrong ``lang``; only a model of trusted texts rejects that.
+    ``model`` is from ``kneser_ney.estimate``. Without one, every document is counted into the model of
+    one half of the corpus and scored by that of the other, so neither it nor its copies vouch for it.
+    Both halves hold all languages, so a text may quote from any of them.
     """
-    model = kneser_ney.estimate(docs, limits.order, prose_only) if model is None else model
-    scores, language = kneser_ney.cross_entropies(docs, model, shard_entries), kneser_ney.language_key()
-    entropy, band = unused_name(), unused_name()
+    language = group = kneser_ney.language_key()
+    if model is None:
+        model, group = kneser_ney.estimate(docs, limits.order, kneser_ney.half_key()), kneser_ney.half_key(other=True)
+    scores = kneser_ney.cross_entropies(docs, model, shard_entries, group)
+    entropy, length, band = unused_name(), unused_name(), unused_name()
     if kneser_ney.shard_count(model, shard_entries) == 1:
         # Scoring the texts a second time spares a filter from shuffling them.
-        score, columns = kneser_ney.shard_scorer(model), f"{_MEASURES}, {entropy} double"
+        score, columns = kneser_ney.shard_scorer(model), f"{_MEASURES}, {entropy} double, {length} double"
         measured = with_computed(
-            docs, columns, lambda texts, groups: _measures(texts) + score(texts, groups), whole_text(), language
+            docs, columns, lambda texts, groups: _measures(texts) + score(texts, groups), whole_text(), group
         )
     else:
-        measured = attach(with_measures(docs), kneser_ney.text_key(), scores.toDF("key", entropy), F.col("doc_id"))
+        renamed = scores.toDF("key", entropy, length)
+        measured = attach(with_measures(docs), kneser_ney.text_key(), renamed, F.col("doc_id"))
 
     slack = limits.spare_bits / (F.octet_length(whole_text()) + 1)
     perplexities = {
         "perplexity": F.pow(2, F.col(entropy)),
-        "min_perplexity": F.pow(2, F.col(band)["lower"] - slack),
-        "max_perplexity": F.pow(2, F.col(band)["upper"] + slack),
+        "min_perplexity": F.pow(2, F.col(band)["lower"] / F.col(length) - slack),
+        "max_perplexity": F.pow(2, F.col(band)["upper"] / F.col(length) + slack),
     }
     banded = attach(measured, language, _bands(scores, limits).toDF("key", band), F.col("doc_id"))
-    judged = banded.withColumns(perplexities).drop(entropy, band)
+    judged = banded.withColumns(perplexities).drop(entropy, length, band)
     words = F.col("n_words")
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     in_band = F.expr("perplexity BETWEEN min_perplexity AND max_perplexity")
@@ -98,21 +97,14 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), model: DataFrame | Non
     return unboxed(with_verdicts(boxed(docs, "doc_id", "text", "lang"), limits, model).where("kept"))
 
 
-def prose_only(texts: pa.Array) -> pa.Array:
-    """The texts that are not full of symbols, capitals or digits."""
-    size = pc.binary_length(texts).to_numpy()
-    within = [_count_bytes(texts, kind) <= share * size for kind, share in _PROSE_SHARES.items()]
-    return texts.filter(np.all(within, axis=0))
-
-
 def _bands(scores: DataFrame, limits: Limits) -> DataFrame:
-    # Rounding bounds the values that an exact percentile has to hold.
-    quartiles = F.percentile(F.round("entropy", 3), [0.25, 0.5, 0.75])
-    spread = limits.band_spreads * (quartiles[2] - quartiles[0])
-    lower = quartiles[1] - F.greatest(spread, F.log2(F.lit(limits.ratio_below)))
-    upper = quartiles[1] + F.greatest(spread, F.log2(F.lit(limits.ratio_above)))
-    by_language = scores.selectExpr("key.group AS key", "entropy").groupBy("key")
-    return by_language.agg(F.struct(lower.alias("lower"), upper.alias("upper")))
+    """Each language's bounds, in bits per word."""
+    # Rounding the logarithm bounds the values that an exact percentile has to hold.
+    bits = F.exp(F.round(F.log(F.col("entropy") * F.col("word_length")), 3))
+    quartiles = F.percentile(F.coalesce(bits, F.lit(0.0)), [0.25, 0.5, 0.75])
+    margin = F.greatest(limits.band_spreads * (quartiles[2] - quartiles[0]), limits.min_margin * quartiles[1])
+    bounds = F.struct((quartiles[1] - margin).alias("lower"), (quartiles[1] + margin).alias("upper"))
+    return scores.groupBy("key.group").agg(bounds)
 
 
 def _measures(texts: pa.Array) -> list[np.ndarray]:

@@ -4,12 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
 from settlewatch.llm import kneser_ney, quality
 from tests.helpers import assert_same_rows, rows
-from tests.llm.corpus import ODD_TEXTS, prose, records, table, words
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, records, table, words
 
 
 def measures(text: str | None) -> tuple[int, ...]:
@@ -76,9 +75,23 @@ def test_entropies_equal_the_textbook_recursion_however_the_model_is_sharded(spa
             assert row["entropy"] == pytest.approx(plain[row["lang"]].entropy(row["text"]))
 
 
-def test_only_prose_teaches_the_default_model():
-    texts = [prose("north", 30, 0), prose("north", 30, 0).upper(), "a | b | c", "pi is 3.14159", ""]
-    assert quality.prose_only(pa.array(texts)).to_pylist() == [texts[0], ""]
+def test_every_document_is_counted_and_each_is_scored_by_the_half_that_lacks_it(spark):
+    texts = [None, "a | b | c", "LOUD!!!", "pi is 3.14159", *[prose("north", 30, seed) for seed in (0, 0, 1, 2, 3, 4)]]
+    judged = quality.with_verdicts(table(spark, records(texts, lang="north")))
+    found = rows(judged.withColumn("half", kneser_ney.half_key()))
+    assert len({row["half"] for row in found}) == 2
+    for row in found:
+        others = [other["text"] for other in found if other["half"] != row["half"]]
+        assert row["text"] not in others
+        assert math.log2(row["perplexity"]) == pytest.approx(PlainKneserNey(others, 3).entropy(row["text"]))
+
+
+def test_words_are_runs_of_letters_and_a_script_without_spaces_is_measured_by_its_length(spark):
+    lengths = {"": 1, "ab": 3 / 2, "cd | é***f": 12 / 4, "1 2 3": 6, "漢字" * 12: 73 / 4}
+    docs = table(spark, records(lengths))
+    scores = kneser_ney.cross_entropies(docs, kneser_ney.estimate(docs, 1))
+    found = rows(scores.join(docs.withColumn("key", kneser_ney.text_key()), "key"))
+    assert {row["text"]: row["word_length"] for row in found} == lengths
 
 
 def test_junk_falls_outside_the_bands_and_prose_stays_however_often_it_is_copied(spark):
@@ -91,7 +104,9 @@ def test_junk_falls_outside_the_bands_and_prose_stays_however_often_it_is_copied
         "missing": (None, True, False),
         "shouted": (prose("north", 200, "loud").upper().replace(" ", "!! "), False, False),
         "noise": (" ".join(f"{draw.getrandbits(32):x}" for _ in range(100)), False, False),
-        "too predictable": (" ".join("ult" * size for size in range(40, 70)), False, False),
+        "stuttered": (" ".join("ult" * size for size in range(40, 70)), False, False),
+        "foreign": (prose("east", 200, "foreign"), False, False),
+        "too predictable": (" ".join(draw.choices(SYLLABLES["north"].split(), k=1000)), False, False),
     }
     clean = [{"text": prose(name, 200, seed), "lang": name} for name in ("north", "south") for seed in range(30)]
     planted = [{"text": text, "lang": "north", "source": name} for name, (text, _, _) in verdicts.items()]
@@ -102,6 +117,19 @@ def test_junk_falls_outside_the_bands_and_prose_stays_however_often_it_is_copied
     assert by_name["too predictable"]["perplexity"] < by_name["too predictable"]["min_perplexity"]
 
 
+def test_junk_that_is_common_enough_to_be_learned_is_rejected_all_the_same(spark):
+    clean = [prose("north", 400, seed) for seed in range(60)]
+    junk = [" ".join(f"{word} | {place % 10}" for place, word in enumerate(words(text))) for text in clean[:8]]
+    kept = quality.keep_good(table(spark, records(clean + junk, lang="north")))
+    assert sorted(row["text"] for row in rows(kept)) == sorted(clean)
+
+
+def test_a_text_may_quote_at_length_from_another_language_of_the_corpus(spark):
+    clean = [{"text": prose(name, 200, seed), "lang": name} for name in ("north", "south") for seed in range(20)]
+    quoting = {"text": f"{prose('north', 300, 'own')} {prose('south', 250, 'quoted')}", "lang": "north"}
+    assert quality.keep_good(table(spark, [*clean, quoting])).count() == 41
+
+
 def test_a_model_of_trusted_texts_also_rejects_prose_in_another_language(spark):
     own = [prose("north", 200, seed) for seed in range(20)]
     model = kneser_ney.estimate(table(spark, records(own[:10], lang="north")), 3)
@@ -111,7 +139,7 @@ def test_a_model_of_trusted_texts_also_rejects_prose_in_another_language(spark):
 
 def test_a_model_too_large_for_one_shard_gives_the_same_verdicts(spark):
     docs = table(spark, records([None, "LOUD " * 99, *[prose("north", 50, seed) for seed in range(9)]]) * 2)
-    model = kneser_ney.estimate(docs, 2, quality.prose_only)
+    model = kneser_ney.estimate(docs, 2)
     whole, sharded = (quality.with_verdicts(docs, model=model, shard_entries=size) for size in (10_000, 100))
     assert kneser_ney.shard_count(model, 100) > 1
     assert_same_rows(sharded.toArrow(), whole.toArrow())
