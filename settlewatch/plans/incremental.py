@@ -32,8 +32,9 @@ class IncrementalGold:
     A complete pair is final as soon as the clock cannot change it. Load ``n`` of the table holds
     what delivery ``n`` touched, in two partitions: the rows that it made final, which are never
     written again, and all that are still open. A delivery shuffles and writes only its own rows and
-    the open ones. The final ones are just scanned, in their buckets, for ids that come again; as in
-    a full rebuild, each payment of such an id is paired with each of its settlements.
+    the open ones. Its own move once, into the buckets, where they are matched and stored. The final
+    ones are just scanned, in their buckets, for ids that come again; as in a full rebuild, each
+    payment of such an id is paired with each of its settlements.
 
     ``first_run`` and ``changed_run`` name the deliveries that opened an id and last gave it this outcome.
     """
@@ -63,17 +64,14 @@ class IncrementalGold:
         last = self._last_delivery()
         if last is not None and delivery <= last:
             return False
-        open_rows = self._open_rows()
-        opened = open_rows.groupBy("txn_id").agg(F.min("first_run").alias("first_run"))
-        changed = open_rows.groupBy("txn_id", "reconciliation").agg(F.max("changed_run").alias("changed_run"))
         touched = (
-            classify(self._unfinished_pairs(open_rows, payments, settlements), run.clock)
-            .join(opened, "txn_id", "left")
-            .join(changed, ["txn_id", "reconciliation"], "left")
+            classify(self._unfinished_pairs(self._open_rows(), payments, settlements), run.clock)
+            .withColumn("first_run", F.col("past.first_run"))
+            .withColumn("changed_run", F.try_element_at("past.changed_runs", "reconciliation"))
             .fillna(delivery, ["first_run", "changed_run"])
             .withColumn("is_open", ~F.col("reconciliation").isin(*_FINAL))
         )
-        return self.table.append(touched, delivery, run.run_id)
+        return self.table.append_aligned(touched, delivery, run.run_id)
 
     def read(self) -> DataFrame:
         """The current gold rows: everything final, and what the last delivery left open."""
@@ -86,22 +84,49 @@ class IncrementalGold:
         return [folder.path for folder in folders if folder.exists()]
 
     def _unfinished_pairs(self, open_rows: DataFrame, payments: DataFrame, settlements: DataFrame) -> DataFrame:
-        """What a full match would give now, less the pairs that are final already."""
-        arrived = self.table.aligned(payments.select("txn_id").union(settlements.select("txn_id")))
-        final = self.table.read_by_id().where(F.col("reconciliation").isin(*_FINAL))
-        reused = stage(final.join(arrived, "txn_id", "left_semi")) if self.table.load_ids() else final
+        """What a full match would give now, less the pairs that are final already. Each has the ``past`` of its id."""
+        pasts = self._pasts(open_rows)
+
+        # Joined to the sides, because Spark would shuffle the result of their full join once more.
+        def with_past(rows: DataFrame, name: str) -> DataFrame:
+            return self.table.aligned(rows).join(pasts.withColumnRenamed("past", name), "txn_id", "left")
+
+        reused = self._final_rows_of(payments.select("txn_id").union(settlements.select("txn_id")))
         earlier = open_rows.drop("is_open").unionByName(reused)
         old_payments = earlier.dropna(subset="payment_txn_id").select(schemas.TRANSACTIONS_PARSED.names)
         old_settlements = earlier.dropna(subset="settlement_txn_id").withColumn("rrn", F.col("settlement_rrn"))
         old_settlements = old_settlements.select(*schemas.SETTLEMENT.names, "ingested_time", *_LINE.names)
         pairs = match(
-            _together(old_payments, payments, TRANSACTIONS),
-            _together(old_settlements, settlements, SETTLEMENTS),
-            carried=[*_LINE.names, "old_transactions", "old_settlements"],
-        )
-        columns = [*schemas.MATCHED.names, *_LINE.names]
+            with_past(_together(old_payments, payments, TRANSACTIONS), "payment_past"),
+            with_past(_together(old_settlements, settlements, SETTLEMENTS), "settlement_past"),
+            carried=[*_LINE.names, "old_transactions", "old_settlements", "payment_past", "settlement_past"],
+        ).withColumn("past", F.coalesce("payment_past", "settlement_past"))
+        columns = [*schemas.MATCHED.names, *_LINE.names, "past"]
         unseen = pairs.where("(old_transactions AND old_settlements) IS NOT TRUE").select(columns)
-        return unseen.union(open_rows.dropna(subset=["payment_txn_id", "settlement_txn_id"]).select(columns))
+        open_pairs = with_past(open_rows.dropna(subset=["payment_txn_id", "settlement_txn_id"]), "past")
+        return unseen.union(open_pairs.select(columns))
+
+    def _pasts(self, open_rows: DataFrame) -> DataFrame:
+        """For each open id, the struct ``past``: its ``first_run``, and its ``changed_runs`` by outcome."""
+        first_run = F.min("first_run").alias("first_run")
+        changed_runs = F.map_from_entries(F.collect_list(F.struct("reconciliation", "changed_run")))
+        return (
+            self.table.aligned(open_rows)
+            .groupBy("txn_id", "reconciliation")
+            .agg(first_run, F.max("changed_run").alias("changed_run"))
+            .groupBy("txn_id")
+            .agg(F.struct(first_run, changed_runs.alias("changed_runs")).alias("past"))
+        )
+
+    def _final_rows_of(self, ids: DataFrame) -> DataFrame:
+        """The final rows that have one of the ids. Few ids come again, so those are found first, from the ids alone."""
+        final = self.table.read_by_id().where(F.col("reconciliation").isin(*_FINAL))
+        if not self.table.load_ids():
+            return final
+        again = stage(final.select("txn_id").join(self.table.aligned(ids), "txn_id", "left_semi"))
+        if again.isEmpty():
+            return final.limit(0)
+        return stage(final.join(self.table.aligned(again), "txn_id", "left_semi"))
 
     def _last_delivery(self) -> int | None:
         return max(map(int, self.table.load_ids()), default=None)

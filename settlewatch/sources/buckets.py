@@ -48,8 +48,18 @@ class BucketedTable(AppendTable):
         joined = self.aligned(rows).alias("given").join(self.read_by_id().alias("stored"), partner, "left")
         return joined.where("stored.txn_id IS NULL").select("given.*")
 
+    def append_aligned(self, df: DataFrame, load_id: int | str, run_id: str) -> bool:
+        """Like ``append``, without a shuffle, for rows that are dealt like the buckets although Spark cannot tell.
+
+        A full join of aligned sides gives such rows. Any others are stored rightly too, but in many small files.
+        """
+        return self._store(df, load_id, run_id, self._write_buckets)
+
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        writer = self.aligned(rows).write.partitionBy(self.partition_by).bucketBy(self._bucket_count(), "txn_id")
+        self._write_buckets(self.aligned(rows), folder)
+
+    def _write_buckets(self, rows: DataFrame, folder: Location) -> None:
+        writer = rows.write.partitionBy(self.partition_by).bucketBy(self._bucket_count(), "txn_id")
         with _catalog_entry(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=folder.qualified().path)
         if not self.partition_by and not folder.names("part-"):

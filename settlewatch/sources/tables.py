@@ -74,12 +74,7 @@ class AppendTable(Table):
 
     def append(self, df: DataFrame, load_id: int | str, run_id: str) -> bool:
         """Store the table's columns of ``df``, unless that load is stored already. True if it wrote."""
-        if self.has_load(load_id):
-            return False
-        draft = self.location.draft()
-        self._write(df.selectExpr(*self.schema.names), draft / f"{_RUN_PREFIX}{path_segment(run_id)}")
-        draft.rename_to(self._folder(load_id))
-        return True
+        return self._store(df, load_id, run_id, self._write)
 
     def has_load(self, load_id: int | str) -> bool:
         """Whether that load is stored."""
@@ -132,6 +127,16 @@ class AppendTable(Table):
         rows = files.read_stream(self.spark, self._stamped)
         return (rows.where(F.col("load_id").startswith(loads)) if loads else rows).drop(*_STAMP.names)
 
+    def _store(
+        self, df: DataFrame, load_id: int | str, run_id: str, write: Callable[[DataFrame, Location], None]
+    ) -> bool:
+        if self.has_load(load_id):
+            return False
+        draft = self.location.draft()
+        write(df.selectExpr(*self.schema.names), draft / f"{_RUN_PREFIX}{path_segment(run_id)}")
+        draft.rename_to(self._folder(load_id))
+        return True
+
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.partitionBy(self.partition_by).parquet(folder.path)
 

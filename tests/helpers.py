@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -154,6 +155,21 @@ def mapping(df: DataFrame, key: str, value: str) -> dict:
     return result
 
 
+def stage_total(spark: SparkSession, metric: str, work: Callable[[], object]) -> int:
+    """The sum of a metric, such as ``shuffleWriteRecords``, over the stages that ``work`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(core.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a recording."""
     with duckdb.connect() as database:

@@ -11,7 +11,8 @@ from settlewatch.plans.incremental import IncrementalGold
 from settlewatch.queries.period import Period
 from settlewatch.run import Run
 from settlewatch.sources.recording import deliveries
-from tests.helpers import NOON, assert_same_rows, at, column, line, parsed, payload, typed
+from settlewatch.sources.warehouse import Warehouse
+from tests.helpers import NOON, assert_same_rows, at, column, line, parsed, payload, stage_total, typed
 
 
 def test_incremental_gold_ages_open_rows_and_never_rewrites_final_ones(spark, warehouse):
@@ -79,3 +80,34 @@ def test_ids_that_silver_lets_in_again_are_paired_as_in_a_full_rebuild(warehouse
             gold.catch_up(flows.run)
             assert_same_rows(gold.read().select(schemas.RECONCILED.names).toArrow(), flows.reconciled().toArrow())
     assert gold.read().where("txn_id = 'closed'").count() == 6
+
+
+def test_a_delivery_is_shuffled_once_and_its_ids_once_more(spark, tmp_path):
+    session, size = spark.newSession(), 500
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    gold = IncrementalGold(Warehouse(session, str(tmp_path / "warehouse")))
+
+    def deliver(number: int) -> None:
+        ids = [f"T{number}-{index}" for index in range(size)]
+        payments, settlements = parsed(session, *map(payload, ids)), typed(session, *map(line, ids[1:]))
+        gold.apply(number, payments, settlements, Run.at(str(number), NOON))
+
+    deliver(1)
+    buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", "21")
+    assert 2 * size <= stage_total(session, "shuffleWriteRecords", lambda: deliver(2)) < 4.1 * size
+    # A file of final rows per bucket, and one for each of the two unsettled payments.
+    assert len(gold.table.read_load(2).inputFiles()) == buckets + 2
+    assert gold.read().count() == 2 * size
+
+
+def test_an_id_with_several_open_outcomes_keeps_the_delivery_of_each(spark, warehouse):
+    gold = IncrementalGold(warehouse)
+    payments = parsed(spark, payload("T1"), payload("T1", status="PENDING"), payload("T1"))
+    for number in (1, 2, 3):
+        gold.apply(number, payments.where(f"msg_offset = {number - 1}"), typed(spark), Run.at(str(number), NOON))
+    assert sorted(gold.read().select("msg_offset", "reconciliation", "first_run", "changed_run").collect()) == [
+        (0, "DISCREPANCY UNSETTLED SUCCESS", 1, 1),
+        (1, "PENDING WITHIN SLA", 1, 2),
+        (2, "DISCREPANCY UNSETTLED SUCCESS", 1, 1),
+    ]
