@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch import schemas
@@ -12,6 +12,7 @@ from settlewatch.operators.reconcile import Sla, reconcile
 from settlewatch.operators.validation import accepted, quarantined, undecided
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
+from settlewatch.sources.encoding import writing_session
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.landing import LandingFolder, read_files, register_new_files
 from settlewatch.sources.messages import read_messages
@@ -91,18 +92,20 @@ class Flows:
         rows = undecided(parsed, TRANSACTIONS).unionByName(undecided(settlements_bronze, SETTLEMENTS))
         append_stream(rows, self.warehouse.undecided_rows, self.run.run_id, sparse=True)
 
-    def reconciled(self, sla: Sla = Sla.ROLLING) -> DataFrame:
+    def reconciled(self, sla: Sla = Sla.ROLLING, spark: SparkSession | None = None) -> DataFrame:
         """The match of both silver tables at the run's clock. They are bucketed alike, so it needs no shuffle."""
         payments, settlements = self.warehouse.transactions_silver, self.warehouse.settlements_silver
-        return reconcile(payments.read_by_id(), settlements.read_by_id(), self.run.clock, sla)
+        return reconcile(payments.read_by_id(spark), settlements.read_by_id(spark), self.run.clock, sla)
 
     def replace_gold(self, sla: Sla = Sla.ROLLING) -> None:
         """Replace ``reconciled`` with that match."""
-        self.warehouse.reconciled.replace(self.reconciled(sla), run_id=self.run.run_id)
+        gold = self.reconciled(sla, writing_session(self.warehouse.spark))
+        self.warehouse.reconciled.replace(gold, run_id=self.run.run_id)
 
     def append_gold(self, sla: Sla = Sla.CALENDAR) -> None:
         """Append that match to ``reconciled_by_run``, which keeps one result per run."""
-        self.warehouse.reconciled_by_run.append(self.reconciled(sla), self.run.run_id, self.run.run_id)
+        gold = self.reconciled(sla, writing_session(self.warehouse.spark))
+        self.warehouse.reconciled_by_run.append(gold, self.run.run_id, self.run.run_id)
 
     def _convert(self, stream: DataFrame, step: _Step, table: AppendTable, source: str) -> None:
         """Run a flow that stores every record which it reads."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch.schemas import without
+from settlewatch.sources.encoding import WRITE_OPTIONS
 from settlewatch.sources.location import Location
 from settlewatch.sources.tables import AppendTable, empty_frame
 
@@ -25,17 +26,20 @@ class BucketedTable(AppendTable):
     ``spark.sql.shuffle.partitions``.
     """
 
-    def read_by_id(self) -> DataFrame:
-        """All rows, already partitioned by ``txn_id``. The columns of ``partition_by`` are left out."""
-        schema = without(self.schema, *self.partition_by)
+    def read_by_id(self, spark: SparkSession | None = None) -> DataFrame:
+        """All rows, already partitioned by ``txn_id``. The columns of ``partition_by`` are left out.
+
+        ``spark`` is the session that is to read them, if not the table's own.
+        """
+        spark, schema = spark or self.spark, without(self.schema, *self.partition_by)
         if not self.load_ids():
-            return empty_frame(self.spark, schema)
-        with _catalog_entry(self.spark) as name:
-            self.spark.sql(
+            return empty_frame(spark, schema)
+        with _catalog_entry(spark) as name:
+            spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)"
                 f" CLUSTERED BY (txn_id) INTO {self._bucket_count()} BUCKETS LOCATION {self.location.sql_literal()}"
             )
-            return self.spark.table(name)
+            return spark.table(name)
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """The rows dealt like the buckets. Spark would otherwise move the table, if the session has more partitions."""
@@ -61,7 +65,7 @@ class BucketedTable(AppendTable):
     def _write_buckets(self, rows: DataFrame, folder: Location) -> None:
         writer = rows.write.partitionBy(self.partition_by).bucketBy(self._bucket_count(), "txn_id")
         with _catalog_entry(rows.sparkSession) as name:
-            writer.saveAsTable(name, format="parquet", path=folder.qualified().path)
+            writer.saveAsTable(name, format="parquet", path=folder.qualified().path, **WRITE_OPTIONS)
         if not self.partition_by and not folder.names("part-"):
             # A bucketed write of no rows leaves no file, but readers without this library need one for the columns.
             empty_frame(self.spark, self.schema).write.parquet(folder.path, mode="append")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlewatch.schemas import STRING, struct_of
+from settlewatch.sources.encoding import WRITE_OPTIONS
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.location import Location, path_segment
 
@@ -138,7 +139,7 @@ class AppendTable(Table):
         return True
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.partitionBy(self.partition_by).parquet(folder.path)
+        rows.write.options(**WRITE_OPTIONS).partitionBy(self.partition_by).parquet(folder.path)
 
     @property
     def _stamped(self) -> StructType:
@@ -177,7 +178,7 @@ class SnapshotTable(Table):
         if version is not None and version < next_free:
             return False
         draft = self.location.draft()
-        df.selectExpr(*self.schema.names).write.parquet(draft.path)
+        df.selectExpr(*self.schema.names).write.options(**WRITE_OPTIONS).parquet(draft.path)
         if run_id is not None:
             (draft / f"{_WRITER_PREFIX}{path_segment(run_id)}").make_folder()
         draft.rename_to(self._folder(next_free if version is None else version))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from settlewatch.operators.merge import upsert
+from settlewatch.sources.encoding import write_times_as_numbers
 from settlewatch.sources.tables import AppendTable, SnapshotTable, Table
 
 BatchWriter = Callable[[DataFrame, int], bool]
@@ -19,6 +20,8 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session that started it.
+        write_times_as_numbers(batch.sparkSession)
         if not write(batch, batch_id):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
