@@ -7,6 +7,9 @@ _MICROS = "TIMESTAMP_MICROS"
 _ID_COLUMNS = ("txn_id", "payment_txn_id", "settlement_txn_id", "msg_key", "rrn", "settlement_rrn")
 
 WRITE_OPTIONS = {
+    # Snappy only removes repeats, so it leaves ids and amounts nearly whole. This level is about as fast.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Ids hardly repeat, so every file would build a dictionary of them only to discard it.
     **{f"parquet.enable.dictionary#{name}": "false" for name in _ID_COLUMNS},
     # These are gathered value by value, and Spark never reads them.

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from settlewatch.monitoring.catalogue import FLOWS
-from settlewatch.plans.refresh import refresh
+from settlewatch.plans.refresh import rebuild, refresh
 from settlewatch.run import Run
 from settlewatch.sources.warehouse import Warehouse
 from tests.helpers import NOON, Sources, at, line, mapping, payload
@@ -42,3 +42,9 @@ def test_neither_the_times_nor_the_callers_session_change(updated):
     stored = mapping(updated.reconciled.read(), "txn_id", "initiated_timestamp")
     assert stored == {txn_id: at(time) for txn_id, time in BEGAN.items()}
     assert updated.spark.conf.get(TIME_ENCODING) == "INT96"
+
+
+def test_both_generations_of_a_rebuilt_warehouse_are_packed_with_zstandard(updated):
+    for warehouse in (updated, rebuild(updated, Run.at("rebuild", NOON))):
+        codecs = {table: {chunk.compression for chunk in stored_columns(warehouse, table)} for table in FLOWS}
+        assert codecs == dict.fromkeys(FLOWS, {"ZSTD"})
