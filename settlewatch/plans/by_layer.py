@@ -44,11 +44,10 @@ def load_silver(warehouse: Warehouse, run: Run) -> None:
     flows, spark = Flows(warehouse, run), warehouse.spark
 
     def route(feed: Feed) -> None:
-        whole, batches = warehouse.typed(feed).read_stream(), warehouse.in_batches(warehouse.typed(feed))
-        in_parallel(spark, lambda: flows.clean(feed, whole), lambda: flows.quarantine(feed, batches))
+        in_parallel(spark, lambda: flows.clean(feed), lambda: flows.quarantine(feed))
 
     def payment_flows() -> None:
-        flows.parse(warehouse.in_batches(warehouse.transactions_bronze))
+        flows.parse()
         parsed = warehouse.in_batches(warehouse.transactions_parsed)
         in_parallel(spark, lambda: route(TRANSACTIONS), lambda: flows.standardize(parsed))
 

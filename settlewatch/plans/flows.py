@@ -23,12 +23,17 @@ from settlewatch.streaming.dedup import SilverWriter
 from settlewatch.streaming.sinks import append_stream, drain
 
 _Step = Callable[[DataFrame], DataFrame]
+_Write = Callable[[DataFrame, int], int | None]
+
+# Parsing is slow for its bytes. With one task per core, a single task more would double its time.
+_PARSE_TASKS_PER_CORE = 4
 
 
 class Flows:
     """The flows as one run performs them on one warehouse.
 
     A flow that takes a stream saves its place in it, so every run must pass a stream of the same source.
+    Where the stream is optional, it defaults to the warehouse's own table, which is cheaper to read that way.
     Each batch of the layers' tables is reported in ``batch_progress``.
     """
 
@@ -65,27 +70,37 @@ class Flows:
 
         self._convert(stream, typed, warehouse.settlements_bronze, describe(warehouse.spark, source))
 
-    def parse(self, bronze: DataFrame) -> None:
+    def parse(self, bronze: DataFrame | None = None) -> None:
         """Append a stream of bronze messages to ``transactions_parsed``, so that each payload is parsed once."""
-        self._convert(bronze, parse_payloads, self.warehouse.transactions_parsed, "transactions_bronze")
+        stored, parsed = self.warehouse.transactions_bronze, self.warehouse.transactions_parsed
+
+        def parse_files(batch: DataFrame) -> DataFrame:
+            tasks = _PARSE_TASKS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism
+            batch.sparkSession.conf.set("spark.sql.files.minPartitionNum", tasks)
+            return parse_payloads(stored.read_files(batch))
+
+        if bronze is None:
+            self._convert(stored.file_stream(self.warehouse.batch_bytes), parse_files, parsed, stored.name)
+        else:
+            self._convert(bronze, parse_payloads, parsed, stored.name)
 
     def standardize(self, parsed: DataFrame) -> None:
         """Append a stream's valid messages, repeats included, to ``transactions_standardized``."""
         table = self.warehouse.transactions_standardized
         self._select(TRANSACTIONS, parsed, lambda batch: accepted(batch, TRANSACTIONS), table)
 
-    def quarantine(self, feed: Feed, typed: DataFrame) -> None:
+    def quarantine(self, feed: Feed, typed: DataFrame | None = None) -> None:
         """Append a stream's rows that break a rule to the feed's quarantine table, gathered into few files."""
         table = self.warehouse.quarantine(feed)
         self._select(feed, typed, lambda batch: quarantined(batch, feed).hint("rebalance"), table)
 
-    def clean(self, feed: Feed, typed: DataFrame) -> None:
+    def clean(self, feed: Feed, typed: DataFrame | None = None) -> None:
         """Append each payment's first valid row to the feed's silver table, unless it comes too late.
 
         Each batch moves the watermark, so the stream should give all that a run has as one.
         """
         writer = SilverWriter(feed, self.warehouse.silver(feed), self.warehouse.admissions(feed), self.run)
-        self._drain(typed, writer.admit, writer.silver, self.warehouse.typed(feed).name)
+        self._drain_typed(feed, typed, writer.admit, writer.silver)
 
     def collect_undecided(self, parsed: DataFrame, settlements_bronze: DataFrame) -> None:
         """Append what neither silver nor quarantine takes from two streams to ``undecided_rows``."""
@@ -115,18 +130,30 @@ class Flows:
 
         self._drain(stream, write, table, source)
 
-    def _select(self, feed: Feed, typed: DataFrame, step: _Step, table: AppendTable) -> None:
+    def _select(self, feed: Feed, typed: DataFrame | None, step: _Step, table: AppendTable) -> None:
         """Run a flow that stores some of a feed's rows."""
 
         def write(batch: DataFrame, batch_id: int) -> int:
             steps = batch.count, lambda: table.append(step(batch), batch_id, self.run.run_id)
             return in_parallel(table.spark, *steps)[0]
 
-        self._drain(typed, write, table, self.warehouse.typed(feed).name)
+        self._drain_typed(feed, typed, write, table, self.warehouse.batch_bytes)
 
-    def _drain(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], int | None], table: AppendTable, source: str
+    def _drain_typed(
+        self, feed: Feed, typed: DataFrame | None, write: _Write, table: AppendTable, batch_bytes: int | None = None
     ) -> None:
+        """Drain a stream of a feed's typed rows or, without one, its stored ones in batches of ``batch_bytes``."""
+        stored = self.warehouse.typed(feed)
+
+        def write_files(batch: DataFrame, batch_id: int) -> int | None:
+            return write(stored.read_files(batch), batch_id)
+
+        if typed is None:
+            self._drain(stored.file_stream(batch_bytes), write_files, table, stored.name)
+        else:
+            self._drain(typed, write, table, stored.name)
+
+    def _drain(self, stream: DataFrame, write: _Write, table: AppendTable, source: str) -> None:
         """Store and report each batch of a stateless stream. ``write`` gives the rows read, if it drops some."""
 
         def write_and_report(batch: DataFrame, batch_id: int) -> bool:

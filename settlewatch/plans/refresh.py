@@ -85,17 +85,16 @@ def _update(
     warehouse = flows.warehouse
 
     def route(feed: Feed) -> None:
-        typed = warehouse.typed(feed)
         in_parallel(
             warehouse.spark,
-            lambda: perform(warehouse.silver(feed), flows.clean, feed, typed.read_stream()),
-            lambda: perform(warehouse.quarantine(feed), flows.quarantine, feed, warehouse.in_batches(typed)),
+            lambda: perform(warehouse.silver(feed), flows.clean, feed),
+            lambda: perform(warehouse.quarantine(feed), flows.quarantine, feed),
         )
 
     def payment_flows() -> None:
         if messages:
             perform(warehouse.transactions_bronze, flows.load_messages, messages)
-        perform(warehouse.transactions_parsed, flows.parse, warehouse.in_batches(warehouse.transactions_bronze))
+        perform(warehouse.transactions_parsed, flows.parse)
         route(TRANSACTIONS)
 
     def settlement_flows() -> None:

@@ -13,7 +13,7 @@ from settlewatch.operators.reconcile import classify, match
 from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.session import in_parallel
-from settlewatch.sources.encoding import WRITE_OPTIONS, writing_session
+from settlewatch.sources.encoding import RAW_WRITE_OPTIONS, writing_session
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.recording import Recording, deliveries
 from settlewatch.sources.scratch import scratch_folder
@@ -27,8 +27,6 @@ CUTS = (datetime(2024, 1, 10, 12, tzinfo=UTC), datetime(2024, 1, 20, 12, tzinfo=
 MESSAGES = "payment_messages"
 LINES = "settlement_lines"
 _ARRIVAL_TIMES = {MESSAGES: TRANSACTIONS.arrival_time, LINES: SETTLEMENTS.arrival_time}
-# A recording is in time order, so few tasks write each delivery. Small row groups let many tasks parse it.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
 
 
 def numbered_run(number: int, moment: datetime = CLOCK) -> Run:
@@ -124,8 +122,8 @@ class Period(Recording):
 
     def replay(self, tables: Sequence[str], cuts: Sequence[datetime] = CUTS) -> Iterator[tuple[Run, list[Endpoint]]]:
         """Let the tables arrive again in growing folders. After each delivery, yield a run and the folders."""
-        recording, options = Recording(writing_session(self.spark), self.folder.path), WRITE_OPTIONS | _SMALL_ROW_GROUPS
-        folders = [Endpoint.parquet(scratch_folder(self.spark).path, **options) for _ in tables]
+        recording = Recording(writing_session(self.spark), self.folder.path)
+        folders = [Endpoint.parquet(scratch_folder(self.spark).path, **RAW_WRITE_OPTIONS) for _ in tables]
         parts = [deliveries(recording.read(table), _ARRIVAL_TIMES[table], cuts) for table in tables]
         for number, moment in enumerate([*cuts, self.clock], start=1):
             in_parallel(self.spark, *[partial(folder.append, next(rows)) for folder, rows in zip(folders, parts)])

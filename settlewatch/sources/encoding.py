@@ -15,6 +15,8 @@ WRITE_OPTIONS = {
     # These are gathered value by value, and Spark never reads them.
     "parquet.size.statistics.enabled": "false",
 }
+# For text that is yet to be parsed. Small row groups let many tasks share a file.
+RAW_WRITE_OPTIONS = WRITE_OPTIONS | {"parquet.block.row.count.limit": "20000"}
 
 
 def write_times_as_numbers(spark: SparkSession) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlewatch.schemas import STRING, struct_of
-from settlewatch.sources.encoding import WRITE_OPTIONS
+from settlewatch.sources.encoding import RAW_WRITE_OPTIONS, WRITE_OPTIONS
 from settlewatch.sources.endpoint import Endpoint
 from settlewatch.sources.location import Location, path_segment
 
@@ -109,9 +109,7 @@ class AppendTable(Table):
         """The rows of some stored loads. The rest of the table is not even listed."""
         if not load_ids:
             return empty_frame(self.spark, self.schema)
-        folders = [self._folder(load_id).path for load_id in load_ids]
-        reader = self.spark.read.schema(self._stamped).option("basePath", self.location.path)
-        return reader.parquet(*folders).drop(*_STAMP.names)
+        return self._scan(self.spark, load_ids).drop(*_STAMP.names)
 
     def read_stamped(self) -> DataFrame:
         """All rows, with their ``load_id`` and ``load_run_id``."""
@@ -124,10 +122,34 @@ class AppendTable(Table):
 
         Without ``batch_bytes``, all that is one batch. ``loads`` keeps the loads whose id starts so.
         """
-        files = Endpoint.parquet(self.location.make_folder().path).in_batches(batch_bytes)
-        rows = files.read_stream(self.spark, self._stamped)
+        rows = self._stamped_stream(batch_bytes)
         return (rows.where(F.col("load_id").startswith(loads)) if loads else rows).drop(*_STAMP.names)
 
+    def file_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The batches of ``read_stream``, with only each row's ``load_id`` and ``file``. See ``read_files``."""
+        return self._stamped_stream(batch_bytes).selectExpr("load_id", "_metadata.file_name AS file")
+
+    def read_files(self, batch: DataFrame) -> DataFrame:
+        """The rows for which a batch of ``file_stream`` stands, in the batch's session.
+
+        Spark decodes every column of a streamed batch anew for each use, even to count it. A use of
+        these rows reads only the columns and row groups that it needs.
+        """
+        # One small row per file.
+        files = batch.distinct().collect()
+        if not files:
+            return empty_frame(batch.sparkSession, self.schema)
+        loads = self._scan(batch.sparkSession, sorted({row.load_id for row in files}))
+        return loads.where(F.col("_metadata.file_name").isin([row.file for row in files])).drop(*_STAMP.names)
+
+    def _scan(self, spark: SparkSession, load_ids: Iterable[int | str]) -> DataFrame:
+        folders = [self._folder(load_id).path for load_id in load_ids]
+        return spark.read.schema(self._stamped).option("basePath", self.location.path).parquet(*folders)
+
+    def _stamped_stream(self, batch_bytes: int | None) -> DataFrame:
+        files = Endpoint.parquet(self.location.make_folder().path).in_batches(batch_bytes)
+        return files.read_stream(self.spark, self._stamped)
+
     def _store(
         self, df: DataFrame, load_id: int | str, run_id: str, write: Callable[[DataFrame, Location], None]
     ) -> bool:
@@ -146,6 +168,13 @@ class AppendTable(Table):
         return struct_of(self.schema, _STAMP)
 
 
+class RawTable(AppendTable):
+    """An append-only table of text that is yet to be parsed."""
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.options(**RAW_WRITE_OPTIONS).partitionBy(self.partition_by).parquet(folder.path)
+
+
 class SnapshotTable(Table):
     """A table that is replaced as a whole, in folders ``version=<n>``. The highest version counts."""
 

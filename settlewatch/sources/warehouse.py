@@ -12,7 +12,7 @@ from settlewatch.sources.batch_reports import BatchReports
 from settlewatch.sources.buckets import BucketedTable
 from settlewatch.sources.location import Location
 from settlewatch.sources.run_log import RunLog
-from settlewatch.sources.tables import AppendTable, SnapshotTable
+from settlewatch.sources.tables import AppendTable, RawTable, SnapshotTable
 
 BATCH_BYTES = 256 << 30
 
@@ -60,7 +60,8 @@ class Warehouse:
         self.tables: dict[str, AppendTable | SnapshotTable] = {}
         table = self.append_table
 
-        self.transactions_bronze = table("transactions_bronze", schemas.TRANSACTIONS_BRONZE)
+        self.transactions_bronze = RawTable(self._folder("transactions_bronze"), schemas.TRANSACTIONS_BRONZE)
+        self.tables["transactions_bronze"] = self.transactions_bronze
         self.settlement_files = table("settlement_files", schemas.SETTLEMENT_FILES)
         self.settlements_bronze = table("settlements_bronze", schemas.SETTLEMENTS_BRONZE)
 

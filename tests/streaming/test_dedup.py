@@ -9,7 +9,7 @@ from settlewatch.plans.flows import Flows
 from settlewatch.run import Run
 from settlewatch.streaming.first_rows import FirstRows
 from settlewatch.streaming.sinks import append_stream
-from tests.helpers import NOON, at, column, mapping, payload, rows
+from tests.helpers import NOON, at, column, mapping, parsed, payload, rows
 
 
 def begun(txn_id: str, time: str, **changes) -> str:
@@ -92,3 +92,14 @@ def test_without_a_watermark_nothing_is_late_or_forgotten(warehouse, sources):
         sources.deliver([begun(txn_id, time) for txn_id, time in times.items()])
         firsts.update(sources.parsed_stream(), Run.at("run", NOON))
     assert mapping(firsts.table.read(), "txn_id", "txn_hour") == {"a": "01", "b": "11", "c": "00"}
+
+
+def test_the_stored_rows_are_taken_up_where_a_stream_of_them_left_off(spark, warehouse):
+    table = warehouse.transactions_parsed
+    table.append(parsed(spark, begun("a", "10:00:00")), 0, "1")
+    Flows(warehouse, Run.at("1", NOON)).clean(TRANSACTIONS, table.read_stream())
+    table.append(parsed(spark, begun("a", "10:01:00"), begun("b", "10:01:00")), "007", "50% é *{x}")
+    table.append(parsed(spark, begun("c", "10:02:00")), "a/b=c", "2")
+    Flows(warehouse, Run.at("2", NOON)).clean(TRANSACTIONS)
+    assert mapping(warehouse.transactions_silver.read_stamped(), "txn_id", "load_id") == {"a": "0", "b": "1", "c": "1"}
+    assert mapping(warehouse.transactions_admissions.read(), "batch_id", "read_rows") == {0: 1, 1: 3}

@@ -4,6 +4,7 @@ import pytest
 
 from settlewatch.feeds import SETTLEMENTS, TRANSACTIONS
 from settlewatch.plans.flows import Flows
+from settlewatch.plans.refresh import refresh
 from settlewatch.queries.catalogue import named_queries
 from settlewatch.queries.period import Period
 from settlewatch.run import Run
@@ -50,6 +51,31 @@ def test_stored_history_is_joined_without_a_shuffle(spark, warehouse, sources, p
     assert column(unseen, "txn_id") == ["T3"]
 
 
+def test_the_update_counts_a_batch_from_the_columns_that_its_rules_name(warehouse, sources, plan_of, monkeypatch):
+    append, plans = warehouse.transactions_admissions.append, []
+
+    def explain_and_append(report, *stamp):
+        plans.append(plan_of(report))
+        return append(report, *stamp)
+
+    monkeypatch.setattr(warehouse.transactions_admissions, "append", explain_and_append)
+    sources.deliver([payload()], [line()])
+    refresh(warehouse, Run.at("run", NOON), *sources.endpoints)
+    (scan,) = [step for step in plans[0].splitlines() if "Scan" in step]
+    assert "npci_response_code" in scan
+    assert "payer_vpa" not in scan
+
+
+def test_several_tasks_parse_one_file_of_messages(spark, tmp_path, sources):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1024")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    sources.deliver([payload(f"T{number}") for number in range(60_000)])
+    refresh(warehouse, Run.at("run", NOON), *sources.endpoints)
+    rows_by_file = warehouse.transactions_parsed.read_stamped().groupBy("_metadata.file_name").count()
+    assert column(rows_by_file, "count") == [20_000] * 3
+
+
 def test_validation_does_not_copy_the_parsers_into_its_filters(spark, data_dir, plan_of):
     filters = [step for step in plan_of(Period(spark, data_dir).reconciled()).splitlines() if "- Filter" in step]
     assert filters
